@@ -62,7 +62,6 @@ class Release:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
-    writer: str = ""
 
 
 def partition_values(folder: str) -> dict[str, str]:
@@ -142,7 +141,7 @@ class Draft:
         for name, mine in self._folders.items():
             before, after = set(self._base.folders.get(name, ())), set(mine)
             folders[name] = sorted(set(folders.get(name, ())) - (before - after) | (after - before))
-        return Release(head.number + 1, folders, head.notes | notes, uuid.uuid4().hex)
+        return Release(head.number + 1, folders, head.notes | notes)
 
     def _scan(
         self, table: Table, source: str, columns: Mapping[str, str], scope: Mapping[str, Collection]
@@ -184,6 +183,7 @@ class Store:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
+        self._last_used = Release()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -197,10 +197,11 @@ class Store:
         """Load a release; by default the latest, which is empty for a new store."""
         if number is None:
             number = max(map(int, self.files.find(f"{self.root}/_releases", "[0-9]*")), default=0)
-        if not number:
-            return Release()
-        text = self.files.read_text(f"{self._release_folder(number)}/release.json")
-        return Release(**json.loads(text))
+        release = self._last_used if number else Release()
+        if release.number != number:
+            text = self.files.read_text(f"{self._release_folder(number)}/release.json")
+            release = self._last_used = Release(**json.loads(text))
+        return release
 
     def snapshot(self, number: int | None = None) -> Draft:
         """Open one release, to read several tables that agree with each other."""
@@ -237,8 +238,19 @@ class Store:
         return f"{self.root}/_releases/{number:010d}"
 
     def _claim(self, release: Release) -> bool:
-        """Take the release's number. Of two folders renamed to one name, only the first gets it."""
-        proposal = f"{self.root}/_proposals/{release.writer}"
+        """Try to take the release's number.
+
+        Of two folders that are renamed to one name, the first gets it, and the second is
+        refused or ends up inside the first, where it does no harm.
+        """
+        name = uuid.uuid4().hex
+        proposal, target = f"{self.root}/_proposals/{name}", self._release_folder(release.number)
         self.files.create_text(f"{proposal}/release.json", json.dumps(asdict(release)))
-        self.files.rename(proposal, self._release_folder(release.number))
-        return self.release(release.number).writer == release.writer
+        if not self.files.rename(proposal, target):
+            if not self.files.exists(target):
+                raise OSError(f"Couldn't publish {target}")
+            return False
+        if self.files.exists(f"{target}/{name}"):
+            return False
+        self._last_used = release
+        return True
