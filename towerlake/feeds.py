@@ -14,8 +14,8 @@ from towerlake.settings import Policy
 DUPLICATE_RULE = "duplicate_business_key"
 DATE_MISMATCH_RULE = "event_date_differs_from_filename_date"
 
-# Time comes first because it tells keys apart soonest, which makes sorting by the key cheaper.
-READING_KEY = ("epoch_seconds", "tower_id", "region")
+TOWER = ("region", "tower_id")
+READING_KEY = (*TOWER, "epoch_seconds")
 READING_MEASURES = ("signal_strength", "data_volume_mb")
 
 
@@ -31,20 +31,31 @@ class Rule:
 class Feed:
     """A business key, the rules for single rows and the columns derived before they apply.
 
-    Besides ``errors``, a key that occurs more than once in a run is an error for every copy.
-    ``derive`` receives the feed's time zone and may only use key columns, so that operators can
-    repeat it after a shuffle instead of carrying its results along.
+    The key is a ``sender`` and a ``time``; ``seconds`` is SQL for that time in Unix seconds.
+    ``derive`` receives the feed's time zone and gives cleaned or new columns, among them
+    ``event_date``. ``errors`` must reject rows that lack a part of the key or the date. Besides
+    them, a key that occurs more than once in a run is an error for every copy.
     """
 
-    key: tuple[str, ...]
+    sender: tuple[str, ...]
+    time: str
+    seconds: str
+    derive: Callable[[str], dict[str, Column]]
     errors: tuple[Rule, ...]
     warnings: tuple[Rule, ...] = ()
-    derive: Callable[[str], dict[str, Column]] = lambda timezone: {}
     timezone: str = "UTC"
 
     def standardise(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self.derive(self.timezone))
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (*self.sender, self.time)
+
+    @property
+    def event_date(self) -> Column:
+        return self.derive(self.timezone)["event_date"]
+
     @property
     def error_names(self) -> list[str]:
         return [*(rule.name for rule in self.errors), DUPLICATE_RULE]
@@ -75,8 +86,15 @@ def tower_feed(policy: Policy = Policy()) -> Feed:
     ]
     if policy.require_finite_volume:
         errors.append(Rule("data_volume_mb_not_finite", "abs(data_volume_mb) >= double('inf')"))
-    warnings = (Rule(DATE_MISMATCH_RULE, "event_date <> file_date"),)
-    return Feed(READING_KEY, tuple(errors), warnings, _reading_columns, policy.timezone)
+    return Feed(
+        sender=TOWER,
+        time="epoch_seconds",
+        seconds="epoch_seconds",
+        derive=_reading_columns,
+        errors=tuple(errors),
+        warnings=(Rule(DATE_MISMATCH_RULE, "event_date <> file_date"),),
+        timezone=policy.timezone,
+    )
 
 
 def _event_columns(timezone: str) -> dict[str, Column]:
@@ -87,7 +105,10 @@ def _event_columns(timezone: str) -> dict[str, Column]:
 TOWER_FEED = tower_feed()
 
 EVENT_FEED = Feed(
-    key=("ts", "user_id", "event_type"),
+    sender=("event_type", "user_id"),
+    time="ts",
+    seconds="floor(CAST(ts - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)))::bigint",
+    derive=_event_columns,
     errors=(
         Rule("event_type_null_or_blank", "event_type IS NULL OR event_type = ''"),
         Rule("user_id_null", "user_id IS NULL"),
@@ -95,5 +116,4 @@ EVENT_FEED = Feed(
         Rule("value_null", "value IS NULL"),
         Rule("value_negative", "value < 0"),
     ),
-    derive=_event_columns,
 )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +18,9 @@ def lower_median(ascending: Column) -> Column:
 
 
 def median_deviation(values: Column, median: Column) -> Column:
-    return lower_median(F.sort_array(F.transform(values, lambda value: F.abs(value - median))))
+    """Take the MAD of values that aren't null; saying so lets Spark sort them unboxed."""
+    distances = F.transform(values, lambda value: F.coalesce(F.abs(value - median), F.lit(0)))
+    return lower_median(F.sort_array(distances))
 
 
 def robust_z(value: Column, median: Column, mad: Column) -> Column:
@@ -31,8 +31,3 @@ def robust_z(value: Column, median: Column, mad: Column) -> Column:
     change = value - median
     direction = F.when(F.abs(change) <= NO_CHANGE, 0).when(change > 0, 1).otherwise(-1)
     return F.coalesce(F.try_divide(NORMAL_MAD * change, mad), direction * EXTREME_SCORE)
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``use``; array lambdas share no subexpressions."""
-    return F.transform(F.array(value), use)[0]

@@ -65,6 +65,7 @@ BRONZE = Table(
     PARSED_LINE | LINEAGE | {"file_name_valid": "boolean"},
     BY_RUN,
     ("epoch_seconds", "region", "tower_id"),
+    clustered_by=("epoch_seconds",),
 )
 QUARANTINE = Table(
     "quarantine", BRONZE.columns | EVENT_TIMES | VERDICT | QUARANTINED, BY_RUN, BRONZE.order_by

@@ -24,7 +24,7 @@ from towerlake.operators.baselines import (
     with_baselines,
     with_season,
 )
-from towerlake.operators.versions import is_among
+from towerlake.operators.dates import is_among
 from towerlake.settings import Detector
 
 

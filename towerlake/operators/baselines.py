@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions.labels import first_label, label_list
-from towerlake.functions.robust import bind, lower_median, median_deviation, robust_z
+from towerlake.functions.robust import lower_median, median_deviation, robust_z
 from towerlake.settings import Detector
 
 
@@ -57,15 +57,15 @@ def summarise_histories(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame
     They come out of a one-row generator, which keeps the optimizer from copying the array work
     into every later filter that mentions them.
     """
-    fields = []
-    for metric in metrics:
-        history = F.col(f"{metric.name}_history")
-        median = lower_median(history)
-        fields.append(median.alias(f"{metric.name}_median"))
-        mad = bind(median, lambda middle: median_deviation(history, middle))
-        fields.append(mad.alias(f"{metric.name}_mad"))
-    summarised = rows.select("*", F.inline(F.array(F.struct(*fields))))
-    return summarised.drop(*(f"{metric.name}_history" for metric in metrics))
+    histories = {metric.name: F.col(f"{metric.name}_history") for metric in metrics}
+    medians = {f"{name}_median": lower_median(values) for name, values in histories.items()}
+    mads = {
+        f"{name}_mad": median_deviation(values, F.col(f"{name}_median"))
+        for name, values in histories.items()
+    }
+    summary = F.struct(*(name for pair in zip(medians, mads, strict=True) for name in pair))
+    others = rows.drop(*(f"{name}_history" for name in histories)).columns
+    return rows.withColumns(medians).withColumns(mads).select(*others, F.inline(F.array(summary)))
 
 
 def with_baselines(
@@ -75,8 +75,9 @@ def with_baselines(
 
     Rows whose metrics are null get a baseline without becoming part of any.
     """
+    series = (*entity, "hour_of_day_utc")
     earlier_days = (
-        Window.partitionBy(*entity, "hour_of_day_utc")
+        Window.partitionBy(F.xxhash64(*series), *series)
         .orderBy("day")
         .rangeBetween(-detector.lookback_days, -1)
     )
@@ -128,58 +129,3 @@ def score_hours(
 
 def only_anomalies(scores: DataFrame) -> DataFrame:
     return scores.where("anomaly_status = 'ANOMALY'")
-
-
-def score_on_clean_history(hourly: DataFrame, detector: Detector = Detector()) -> DataFrame:
-    """Score regional hours with earlier anomalies left out of the baselines.
-
-    Each verdict depends on those before it, so a series is folded in date order, while the many
-    series run in parallel. Only the days of one series are ever held together.
-    """
-
-    def z_score(hour: Column, kept: Column, metric: Metric) -> Column:
-        values = kept[metric.column]
-        return bind(
-            lower_median(F.sort_array(values)),
-            lambda median: robust_z(hour[metric.column], median, median_deviation(values, median)),
-        )
-
-    def verdict(hour: Column, used: Column, recent: Column, reasons: Column) -> Column:
-        return F.struct(
-            hour.alias("hour"),
-            F.nullif(used, F.lit(0)).cast("bigint").alias("baseline_count"),
-            (recent - used).cast("bigint").alias("excluded_count"),
-            reasons.alias("anomaly_reasons"),
-            anomaly_status(used, reasons, detector).alias("anomaly_status"),
-        )
-
-    def judge(hour: Column, recent: Column, kept: Column) -> Column:
-        scores = {metric: z_score(hour, kept, metric) for metric in GOLD_METRICS}
-        return bind(
-            anomaly_reasons(scores, detector),
-            lambda reasons: verdict(hour, F.size(kept), F.size(recent), reasons),
-        )
-
-    def step(judged: Column, hour: Column) -> Column:
-        def against(recent: Column) -> Column:
-            kept = F.filter(recent, lambda row: row["anomaly_status"] != "ANOMALY")["hour"]
-            return bind(kept, lambda history: judge(hour, recent, history))
-
-        first_day = hour["day"] - detector.lookback_days
-        recent = F.filter(judged, lambda row: row["hour"]["day"] >= first_day)
-        return F.concat(judged, F.array(bind(recent, against)))
-
-    hour = F.struct("day", "event_hour_utc", *(metric.column for metric in GOLD_METRICS))
-    series = (
-        with_season(hourly)
-        .repartition("region", "hour_of_day_utc")
-        .groupBy("region", "hour_of_day_utc")
-        .agg(F.sort_array(F.collect_list(hour)).alias("hours"))
-    )
-    hour_type = series.schema["hours"].dataType.elementType.simpleString()
-    nothing_judged = F.array().cast(
-        f"array<struct<hour: {hour_type}, baseline_count: bigint, excluded_count: bigint,"
-        " anomaly_reasons: array<string>, anomaly_status: string>>"
-    )
-    judged = series.select("region", F.inline(F.aggregate("hours", nothing_judged, step)))
-    return judged.withColumn("event_hour_utc", F.col("hour.event_hour_utc")).drop("hour")

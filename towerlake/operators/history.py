@@ -12,7 +12,9 @@ from towerlake.feeds import DUPLICATE_RULE, READING_MEASURES, Feed
 from towerlake.functions.labels import first_label
 from towerlake.functions.sums import is_finite, join_parts, split_parts
 from towerlake.operators.validation import broken_rules
-from towerlake.operators.versions import LOAD_ORDER, load_versions, newest_first, run_versions
+from towerlake.operators.versions import LOAD_ORDER, as_versions, of_key, with_standing
+
+_LOAD_TIME = ["processed_timestamp_utc"]
 
 
 def reopened_dates(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -36,13 +38,8 @@ def reopened_dates(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def row_fates(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Count per run the rows that are quarantined, published, superseded and withdrawn."""
-    by_age = newest_first(feed).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    versions = run_versions(bronze, feed).select(
-        "run_id",
-        "copies",
-        "is_valid",
-        (F.row_number().over(by_age) == 1).alias("is_latest"),
-        F.first("is_valid").over(by_age).alias("key_is_published"),
+    versions = with_standing(as_versions(bronze, feed), feed).withColumn(
+        "key_is_published", F.bool_or(F.expr("is_valid AND is_latest")).over(of_key(feed))
     )
     return versions.groupBy("run_id").agg(
         F.expr("sum(copies) AS bronze_rows"),
@@ -57,15 +54,13 @@ def arrival_delays(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Profile per region how many days after their own date readings first arrive valid."""
     of_region = Window.partitionBy("region")
     so_far = F.sum("readings").over(of_region.orderBy("delay_days"))
-    first_arrivals = (
-        run_versions(bronze, feed)
-        .where("is_valid")
-        .groupBy(*feed.key)
-        .agg(F.min("processed_timestamp_utc").alias("arrived_at"))
-    )
+    delay = F.datediff(F.to_date("processed_timestamp_utc"), "event_date")
     return (
-        feed.standardise(first_arrivals)
-        .groupBy("region", F.datediff(F.to_date("arrived_at"), "event_date").alias("delay_days"))
+        with_standing(as_versions(bronze, feed), feed)
+        .where("is_valid")
+        .withColumn("first_load", F.min(F.struct(*LOAD_ORDER)).over(of_key(feed)))
+        .where("run_id = first_load.run_id")
+        .groupBy("region", delay.alias("delay_days"))
         .agg(F.count("*").alias("readings"))
         .withColumn("cumulative_share", so_far / F.sum("readings").over(of_region))
     )
@@ -73,49 +68,52 @@ def arrival_delays(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def version_trail(bronze: DataFrame, feed: Feed) -> DataFrame:
     """List the versions of each reading that has several, with the time when each one ruled."""
-    identified = bronze.where(
-        "trim(region) <> '' AND tower_id IS NOT NULL AND epoch_seconds IS NOT NULL"
+    identified = as_versions(bronze, feed).where(
+        "region <> '' AND tower_id IS NOT NULL AND epoch_seconds IS NOT NULL"
     )
-    oldest_first = Window.partitionBy(*feed.key).orderBy(*LOAD_ORDER)
-    trail = load_versions(identified, feed).select(
-        "region",
-        "tower_id",
-        "epoch_seconds",
-        F.row_number().over(oldest_first).alias("version_number"),
-        "run_id",
-        F.col("processed_timestamp_utc").alias("valid_from"),
-        F.lead("processed_timestamp_utc").over(oldest_first).alias("valid_to"),
-        "is_valid",
-        *(F.when(F.col("is_valid"), F.col(name)).alias(name) for name in READING_MEASURES),
+    values = (F.when(F.col("is_valid"), F.col(name)).alias(name) for name in READING_MEASURES)
+    oldest_first = of_key(feed).orderBy(*LOAD_ORDER)
+    return (
+        with_standing(identified, feed, keep_apart=_LOAD_TIME)
+        .where("has_rivals")
+        .select("slot", *feed.key, "event_date", *LOAD_ORDER, "is_valid", *values)
+        .distinct()
+        .select(
+            *feed.key,
+            F.row_number().over(oldest_first).alias("version_number"),
+            "run_id",
+            F.col("processed_timestamp_utc").alias("valid_from"),
+            F.lead("processed_timestamp_utc").over(oldest_first).alias("valid_to"),
+            "is_valid",
+            *READING_MEASURES,
+        )
+        .where("version_number > 1 OR valid_to IS NOT NULL")
     )
-    return trail.where("version_number > 1 OR valid_to IS NOT NULL")
 
 
 def withdrawals(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Find the readings whose latest version is invalid, with the last good values."""
-    own_errors = F.array_join(broken_rules(feed.errors), ",").alias("own_errors")
-    rows = feed.standardise(bronze).select(*bronze.columns, own_errors)
-    all_errors = f"concat_ws(',', nullif(own_errors, ''), if(copies > 1, '{DUPLICATE_RULE}', NULL))"
-    order = (
-        Window.partitionBy(*feed.key)
-        .orderBy(*map(F.desc, LOAD_ORDER), "quality_errors")
+    own_errors = F.array_join(broken_rules(feed.errors), ",")
+    versions = as_versions(bronze, feed).withColumn("own_errors", own_errors)
+    all_errors = F.concat_ws(
+        ",", F.nullif("own_errors", F.lit("")), F.when(F.col("is_repeated"), DUPLICATE_RULE)
     )
-    whole_key = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    newest_first = of_key(feed).orderBy(*map(F.desc, LOAD_ORDER), "quality_errors")
+    whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     good_values = F.when(F.col("is_valid"), F.struct("run_id", *READING_MEASURES))
     return (
-        load_versions(rows, feed, "own_errors")
-        .withColumn("quality_errors", F.expr(all_errors))
+        with_standing(versions, feed, keep_apart=[*_LOAD_TIME, "own_errors"])
+        .where("has_rivals")
+        .withColumn("quality_errors", all_errors)
         .withColumns(
             {
-                "is_latest": F.lag("run_id").over(order).isNull(),
+                "is_newest": F.lag("run_id").over(newest_first).isNull(),
                 "last_good": F.first(good_values, ignorenulls=True).over(whole_key),
             }
         )
-        .where("is_latest AND NOT is_valid AND last_good IS NOT NULL")
+        .where("is_newest AND NOT is_valid AND last_good IS NOT NULL")
         .selectExpr(
-            "region",
-            "tower_id",
-            "epoch_seconds",
+            *feed.key,
             "run_id AS withdrawn_by",
             "quality_errors",
             "last_good.run_id AS last_valid_run_id",
@@ -141,10 +139,10 @@ def restatements(bronze: DataFrame, feed: Feed) -> DataFrame:
         "steps": steps,
         "rest": rest,
     }
-    oldest_first = Window.partitionBy(*feed.key).orderBy(*LOAD_ORDER)
+    dated = as_versions(bronze, feed).where("region <> '' AND event_date IS NOT NULL")
+    oldest_first = of_key(feed).orderBy(*LOAD_ORDER)
     changes = (
-        feed.standardise(load_versions(bronze, feed))
-        .where("region <> '' AND event_date IS NOT NULL")
+        with_standing(dated, feed, keep_apart=_LOAD_TIME)
         .withColumns(shares)
         .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(oldest_first) for name in shares})
         .groupBy("region", "event_date", *LOAD_ORDER)
@@ -179,14 +177,14 @@ def differences(
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*columns).alias(name))
+        return rows.select(F.xxhash64(*key).alias("slot"), *key, F.struct(*columns).alias(name))
 
     change = first_label(
         {"INSERT": F.col("old").isNull(), "DELETE": F.col("new").isNull()}, "UPDATE"
     )
     return (
         side(before, "old")
-        .join(side(after, "new"), list(key), "full")
+        .join(side(after, "new"), ["slot", *key], "full")
         .where("old IS DISTINCT FROM new")
         .select(
             *key,

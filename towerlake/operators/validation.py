@@ -1,8 +1,4 @@
-"""Judge the rows of a feed by its rules, naming every rule that a row breaks.
-
-Duplicates are found by counting before the shuffle, never with a window over the key: a source
-that repeats one line, or sends only null keys, then costs one counter per task.
-"""
+"""Judge the rows of a feed by its rules, naming every rule that a row breaks."""
 
 from __future__ import annotations
 
@@ -13,6 +9,7 @@ from pyspark.sql import functions as F
 
 from towerlake.feeds import DUPLICATE_RULE, Feed, Rule
 from towerlake.functions.labels import first_label, label_list
+from towerlake.operators.skew import with_copies
 
 _REPEATED = Rule(DUPLICATE_RULE, "copies > 1")
 
@@ -48,16 +45,8 @@ def validate(rows: DataFrame, feed: Feed, *, check_duplicates: bool = True) -> D
     rows = feed.standardise(rows)
     if not check_duplicates:
         return with_verdict(rows, feed.errors, feed.warnings)
-    aliases = {name: f"repeated_{name}" for name in (*feed.key, "run_id")}
-    repeated = (
-        rows.groupBy(*(F.col(name).alias(alias) for name, alias in aliases.items()))
-        .agg(F.count("*").alias("copies"))
-        .where(_REPEATED.broken_when)
-    )
-    same_key = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
-    counted = rows.join(repeated, same_key, "left")
-    judged = with_verdict(counted, (*feed.errors, _REPEATED), feed.warnings)
-    return judged.drop("copies", *aliases.values())
+    counted = with_copies(rows, (*feed.key, "run_id"))
+    return with_verdict(counted, (*feed.errors, _REPEATED), feed.warnings).drop("copies")
 
 
 def rejected(judged: DataFrame) -> DataFrame:

@@ -1,133 +1,121 @@
 """Resolve corrected and late rows to the current version of each business key.
 
-Rows are first folded to one *version* per key and run, which Spark does before the shuffle. The
-window that picks the latest then sees at most one row per run, however many copies a key has.
+One shuffle and one sort bring the versions of a key together. A *layout* decides what else they
+achieve: rows in order of time, ready to be stored by date, or by sender, ready to be rolled up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from datetime import date
-from itertools import groupby
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from towerlake.feeds import Feed
-from towerlake.functions.times import DAY_SECONDS, HOUR_SECONDS, event_times
+from towerlake.operators.skew import fold_crowded
 from towerlake.operators.validation import breaks_any, with_verdict
-from towerlake.runtime import distinct_dates
 
 LOAD_ORDER = ("processed_timestamp_utc", "run_id")
 
-_WIDEST_ZONE_OFFSET = 18 * HOUR_SECONDS
-_MOST_PUSHED_RANGES = 64
+# A layout distributes rows by their key and adds ``slot``: one number that follows from the key
+# and nearly identifies it, so that the sort rarely has to compare whole rows.
+Layout = Callable[[DataFrame, Feed], DataFrame]
 
 
-def newest_first(feed: Feed) -> WindowSpec:
-    return Window.partitionBy(*feed.key).orderBy(*map(F.desc, LOAD_ORDER))
+def by_key(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Spread the keys evenly, even those that have no sender or no date."""
+    return rows.withColumn("slot", F.xxhash64(*feed.key))
+
+
+def by_time(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Give each task a stretch of time; a busy second is split among tasks by sender."""
+    slot = F.expr(f"shiftleft({feed.seconds}, 24) + pmod(hash({', '.join(feed.sender)}), 16777216)")
+    return rows.withColumn("slot", slot).repartitionByRange("slot")
+
+
+def by_sender(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Keep a sender's day in one task, where a rollup can count it without another shuffle."""
+    slot = F.expr(f"shiftleft(bigint(hash({', '.join(feed.sender)})), 32) ^ {feed.seconds}")
+    return rows.withColumn("slot", slot).repartition(*feed.sender, "event_date")
+
+
+def of_key(feed: Feed) -> WindowSpec:
+    """The versions of one key, for rows that have a layout."""
+    return Window.partitionBy("slot", *feed.key, "event_date")
 
 
 def as_versions(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Make each row a version with ``copies`` of 1; ``sound`` means it breaks no error rule."""
-    return feed.standardise(rows).select(
-        *rows.columns,
-        F.lit(1).cast("bigint").alias("copies"),
-        (~breaks_any(feed.errors)).alias("sound"),
+    """Standardise rows and add ``copies`` of 1 and ``sound``: the row breaks no error rule."""
+    return feed.standardise(rows).withColumns(
+        {"copies": F.lit(1).cast("bigint"), "sound": ~breaks_any(feed.errors)}
     )
 
 
-def fold_copies(versions: DataFrame, feed: Feed, *also_by: str) -> DataFrame:
-    """Merge the versions of a key that share a run, and add ``is_valid``.
+def fold_copies(versions: DataFrame, feed: Feed, also_by: Sequence[str] = ()) -> DataFrame:
+    """Merge the versions of a key that share a run, keeping the run's latest processing time.
 
-    The result has the run's latest processing time. Its other values matter only if there is a
-    single copy, so any aggregate would do for them. Folded versions can be folded again.
+    The other values matter only if there is a single copy, so any aggregate would do for them.
     """
     group = [*feed.key, "run_id", *also_by]
-    carried = [name for name in versions.columns if name not in {*group, "copies", "is_valid"}]
-    return (
-        versions.groupBy(*group)
-        .agg(F.expr("sum(copies) AS copies"), *(F.expr(f"max({c}) AS {c}") for c in carried))
-        .withColumn("is_valid", F.expr("sound AND copies = 1"))
+    carried = [name for name in versions.columns if name not in {*group, "copies"}]
+    return versions.groupBy(*group).agg(
+        F.expr("sum(copies) AS copies"), *(F.expr(f"max({name}) AS {name}") for name in carried)
     )
 
 
-def run_versions(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One row per key and run."""
-    return fold_copies(as_versions(rows, feed), feed)
-
-
-def load_versions(rows: DataFrame, feed: Feed, *also_by: str) -> DataFrame:
-    """One row per key, run and processing time, clustered by key for further windows.
+def with_standing(
+    versions: DataFrame, feed: Feed, layout: Layout = by_key, keep_apart: Sequence[str] = ()
+) -> DataFrame:
+    """Tell how each version stands among those of its key.
 
-    Duplicates are still counted per run, so a run id that was used twice invalidates both loads.
+    Adds ``is_repeated`` (its run has another copy), ``is_valid`` (sound and not repeated),
+    ``is_latest`` (its run is the key's latest) and ``has_rivals`` (the key has other rows). The
+    copies of a crowded key come out folded, unless they differ in a column of ``keep_apart``.
     """
-    loads = fold_copies(as_versions(rows, feed), feed, "processed_timestamp_utc", *also_by)
+    bounded = fold_crowded(versions, feed.key, lambda rows: fold_copies(rows, feed, keep_apart))
+    by_run = of_key(feed).orderBy("run_id")
+    whole_key = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    surroundings = {
+        "previous_run": F.lag("run_id").over(by_run),
+        "next_run": F.lead("run_id").over(by_run),
+        "latest_load": F.max(F.struct(*LOAD_ORDER)).over(whole_key),
+    }
     return (
-        loads.repartition(*feed.key)
-        .withColumn("copies", F.sum("copies").over(Window.partitionBy(*feed.key, "run_id")))
-        .withColumn("is_valid", F.expr("sound AND copies = 1"))
+        layout(bounded, feed)
+        .withColumns(surroundings)
+        .selectExpr(
+            *versions.columns,
+            "slot",
+            "copies > 1 OR run_id <=> previous_run OR run_id <=> next_run AS is_repeated",
+            "run_id = latest_load.run_id AS is_latest",
+            "coalesce(previous_run, next_run) IS NOT NULL AS has_rivals",
+        )
+        .withColumn("is_valid", F.expr("sound AND NOT is_repeated"))
     )
 
 
-def latest_valid(versions: DataFrame, feed: Feed) -> DataFrame:
-    """Keep each key's latest version if it is valid, with its derived columns and warnings.
+def latest_valid(versions: DataFrame, feed: Feed, layout: Layout = by_sender) -> DataFrame:
+    """Keep each key's latest version if it is valid.
 
-    Choosing comes before filtering: an invalid correction withdraws the key rather than
-    bringing an outdated value back.
+    Choosing comes before filtering: an invalid correction withdraws the key rather than bringing
+    an outdated value back. Only rows without a whole key or a date can be dropped beforehand.
     """
-    latest = (
-        versions.withColumn("is_latest", F.lag("run_id").over(newest_first(feed)).isNull())
+    identified = " AND ".join(f"{name} IS NOT NULL" for name in (*feed.key, "event_date"))
+    return (
+        with_standing(versions.where(identified), feed, layout)
         .where("is_latest AND is_valid")
-        .drop("is_latest", "is_valid", "sound", "copies")
+        .select(*versions.columns)
+        .drop("sound", "copies")
     )
-    return with_verdict(feed.standardise(latest), (), feed.warnings).drop("quality_errors")
 
 
-def build_silver(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Go from Bronze history to the current valid reading of every key."""
-    return latest_valid(run_versions(bronze, feed), feed)
+def build_silver(bronze: DataFrame, feed: Feed, layout: Layout = by_sender) -> DataFrame:
+    """Go from Bronze history to the current valid reading of every key, with its warnings."""
+    current = latest_valid(as_versions(bronze, feed), feed, layout)
+    return with_verdict(current, (), feed.warnings).drop("quality_errors")
 
 
 def newest_run(bronze: DataFrame) -> str | None:
-    latest = bronze.select(*LOAD_ORDER).orderBy(*map(F.desc, LOAD_ORDER)).first()
+    """Name the run that was processed last; None if there are no rows."""
+    latest = bronze.select(*LOAD_ORDER).distinct().orderBy(*map(F.desc, LOAD_ORDER)).first()
     return latest["run_id"] if latest else None
-
-
-def affected_dates(rows: DataFrame, feed: Feed) -> list[date]:
-    """List the event dates of the rows, valid or not, since an invalid row can withdraw a key."""
-    return distinct_dates(feed.standardise(rows))
-
-
-def _day_ranges(dates: Collection[date]) -> Iterator[tuple[int, int]]:
-    """Merge consecutive dates into (first, last) day numbers since 1970."""
-    days = sorted({(day - date(1970, 1, 1)).days for day in dates})
-    for _, streak in groupby(enumerate(days), lambda pair: pair[1] - pair[0]):
-        numbers = [day for _, day in streak]
-        yield numbers[0], numbers[-1]
-
-
-def is_among(dates: Collection[date], column: str = "event_date") -> Column:
-    """Test a date column against a list, in a form that prunes partitions."""
-    literals = ", ".join(f"DATE '{day}'" for day in dates)
-    return F.expr(f"{column} IN ({literals})" if dates else "false")
-
-
-def on_dates(bronze: DataFrame, dates: Collection[date], feed: Feed) -> DataFrame:
-    """Keep the Bronze rows of some event dates, with a filter that reaches the Parquet reader.
-
-    The date follows from the key, so all versions of a key stay or go together. Ranges of raw
-    time skip pages of the history; the test on the date itself keeps the result exact.
-    """
-    ranges = list(_day_ranges(dates))
-    if len(ranges) > _MOST_PUSHED_RANGES:
-        ranges = [(ranges[0][0], ranges[-1][1])]
-    margin = 0 if feed.timezone == "UTC" else _WIDEST_ZONE_OFFSET
-    in_range = " OR ".join(
-        f"(epoch_seconds >= {first * DAY_SECONDS - margin}"
-        f" AND epoch_seconds < {(last + 1) * DAY_SECONDS + margin})"
-        for first, last in ranges
-    )
-    event_date = event_times(F.col("epoch_seconds"), feed.timezone)["event_date"]
-    dated = bronze.where(in_range or "false").withColumn("event_date", event_date)
-    return dated.where(is_among(dates)).select(*bronze.columns)

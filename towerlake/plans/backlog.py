@@ -11,18 +11,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from towerlake.feeds import tower_feed
 from towerlake.functions.times import utc_now
-from towerlake.layers import BRONZE, GOLD_DAILY, MANIFEST, RUN_LOG
+from towerlake.layers import GOLD_DAILY, MANIFEST, RUN_LOG
 from towerlake.operators.health import STAGES
-from towerlake.operators.versions import is_among
+from towerlake.plans.bronze import publish_bronze, read_runs
 from towerlake.plans.errors import LoadError
 from towerlake.plans.journal import Journal, Record, manifest_entry, skip_entry, stage_entry
 from towerlake.plans.monitor import monitor_store, require_reconciled
-from towerlake.plans.publish import publish_bronze, publish_layers, screen_runs
+from towerlake.plans.publish import publish_both_gold, publish_silver, screen_runs
 from towerlake.plans.stages import bronze_result, require_passed, require_rows, silver_result
 from towerlake.runtime import together
 from towerlake.settings import Policy
@@ -122,26 +122,28 @@ class Backlog:
 
         def ingest(tables: Draft) -> dict[str, Row]:
             publish_bronze(tables, sources, self.policy)
-            return screen_runs(tables, tables.read(BRONZE, run_id=run_ids), run_ids, self.policy)
+            return screen_runs(tables, read_runs(tables, run_ids), run_ids, self.policy)
 
         summaries = self.store.publish(ingest)
         for entry in entries:
             entry.summary = summaries.get(entry.source.run_id)
 
-    def _visible(self, bronze: DataFrame) -> DataFrame:
-        """Hide a failed file's rows on the dates that no later success would have rebuilt."""
-        hidden = F.lit(False)
+    def _held_back(self) -> Column:
+        """Match a failed file's rows on the dates that no later success would have rebuilt."""
+        held = F.lit(False)
         for position, entry in enumerate(self.queue):
             if entry.outcome == "GATE_FAILED":
                 rebuilt_later = last_rebuilders(self.queue[position:])
                 dates = set(entry.summary.affected_dates) - rebuilt_later.keys()
-                hidden |= (F.col("run_id") == entry.source.run_id) & is_among(dates)
-        return self.feed.standardise(bronze).where(~hidden).select(*bronze.columns)
+                on_those_dates = self.feed.event_date.cast("string").isin(list(map(str, dates)))
+                held |= (F.col("run_id") == entry.source.run_id) & on_those_dates
+        return held
 
     def _rebuild(self, tables: Draft, run_dates: dict[str, list[date]]) -> list:
         """Rebuild and monitor all affected dates; gives the checks and the row counts per date."""
         dates = list(last_rebuilders(self.queue))
-        publish_layers(tables, self._visible(tables.read(BRONZE)), self.feed, dates)
+        silver = publish_silver(tables, self.feed, dates, leave_out=self._held_back())
+        publish_both_gold(tables, silver, dates)
         days = (
             tables.read(GOLD_DAILY, event_date=dates)
             .groupBy("event_date")

@@ -3,83 +3,81 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.feeds import READING_KEY, READING_MEASURES, tower_feed
-from towerlake.layers import GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
+from towerlake.layers import ANOMALIES, BRONZE, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
+from towerlake.operators.dates import distinct_dates
 from towerlake.operators.history import differences
 from towerlake.operators.quality import run_summaries
 from towerlake.operators.reconcile import mismatches
 from towerlake.operators.validation import accepted, validate
-from towerlake.operators.versions import affected_dates, build_silver, is_among, on_dates
+from towerlake.plans.bronze import read_history, roll_back, run_dates
 from towerlake.plans.journal import log_checks
 from towerlake.plans.monitor import reconciliation_check
 from towerlake.plans.publish import (
     GOLD_GRAINS,
-    ROLLED_BACK_RUNS,
-    admitted,
-    publish_both_gold,
     publish_gold,
     publish_quarantine,
+    publish_scores,
     publish_silver,
 )
-from towerlake.runtime import distinct_dates, together
+from towerlake.runtime import materialise, together
 from towerlake.settings import Policy, SignalRange
 from towerlake.sources.store import Draft, Table
 
-_DATED_KEY = (*READING_KEY, "event_date")
 
+def _rescore(tables: Draft, dates: Collection[date], policy: Policy) -> None:
+    if tables.has(ANOMALIES):
+        publish_scores(tables, tables.read(GOLD_HOURLY), policy.detector, dates)
 
-def _republish(tables: Draft, bronze: DataFrame, dates: Collection[date], policy: Policy) -> DataFrame:
-    """Rebuild some dates of Silver, and of Gold if the store has it; returns their new Silver."""
-    publish_silver(tables, bronze, tower_feed(policy), dates)
-    silver = tables.read(SILVER, event_date=dates)
-    if tables.has(GOLD_DAILY):
-        publish_both_gold(tables, silver, dates)
-    return silver
 
+def _follow_silver(tables: Draft, dates: Collection[date], policy: Policy) -> None:
+    """Bring some dates of the later layers, where the store has them, in line with Silver."""
+    for table in filter(tables.has, GOLD_GRAINS):
+        publish_gold(tables, table, tables.read(SILVER, event_date=dates), dates)
+    _rescore(tables, dates, policy)
 
-def merge_run(tables: Draft, bronze: DataFrame, run_id: str, policy: Policy = Policy()) -> DataFrame:
+
+def merge_run(tables: Draft, run_id: str, policy: Policy = Policy()) -> DataFrame:
     """Merge a run into Silver, without the gate, and return the changes to published measures."""
-    dates = affected_dates(bronze.where(F.col("run_id") == run_id), tower_feed(policy))
+    feed = tower_feed(policy)
+    dates = run_dates(tables, run_id, feed)
     before = tables.read(SILVER, event_date=dates)
-    after = _republish(tables, bronze, dates, policy)
+    after = publish_silver(tables, feed, dates)
+    _follow_silver(tables, dates, policy)
     return differences(before, after, READING_KEY, READING_MEASURES)
 
 
-def roll_back_failed_runs(tables: Draft, bronze: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def roll_back_failed_runs(tables: Draft, policy: Policy = Policy()) -> DataFrame:
     """Take the runs that fail the gate out of Silver, and return the keys whose version changes.
 
-    Their rows stay in Bronze, but are noted so that later rebuilds leave them out as well.
+    Their rows stay in Bronze, but later rebuilds leave them out as well.
     """
     feed = tower_feed(policy)
-    summaries = run_summaries(bronze, feed, policy.gate)
+    summaries = run_summaries(read_history(tables, feed), feed, policy.gate)
     failed = summaries.where("status = 'FAIL'").select("run_id", "affected_dates").collect()
-    noted = tables.notes.get(ROLLED_BACK_RUNS, [])
-    tables.notes[ROLLED_BACK_RUNS] = sorted({*noted, *(run.run_id for run in failed)})
+    roll_back(tables, [run.run_id for run in failed])
 
     touched = {day for run in failed for day in run.affected_dates}
-    without = build_silver(admitted(tables, on_dates(bronze, touched, feed)), feed)
-    stored = tables.read(SILVER, event_date=touched)
-    dates = distinct_dates(differences(stored, without, _DATED_KEY, ["run_id"]))
+    before = tables.read(SILVER, event_date=touched)
+    after = publish_silver(tables, feed, touched)
+    compared = differences(before, after, (*READING_KEY, "event_date"), ["run_id", "data_volume_mb"])
+    changes = materialise(compared, "rollback")
+    changed = distinct_dates(changes)
+    tables.revert(SILVER, event_date=touched.difference(changed))
+    _follow_silver(tables, changed, policy)
 
-    before = tables.read(SILVER, event_date=dates)
-    after = _republish(tables, bronze, dates, policy)
-    effect = F.expr(
-        "CASE change_type WHEN 'DELETE' THEN 'REMOVED' WHEN 'INSERT' THEN 'RESTORED'"
-        " ELSE 'REVERTED' END"
-    )
-    changes = differences(before, after, READING_KEY, ["run_id", "data_volume_mb"])
-    return changes.withColumn("change_type", effect).withColumnRenamed("change_type", "effect")
+    effect = F.expr("decode(change_type, 'DELETE', 'REMOVED', 'INSERT', 'RESTORED', 'REVERTED')")
+    values = changes.drop(*READING_KEY, "event_date", "change_type").columns
+    return changes.select(*READING_KEY, effect.alias("effect"), *values)
 
 
-def widen_signal_range(
-    tables: Draft, bronze: DataFrame, wider: SignalRange, policy: Policy = Policy()
-) -> DataFrame:
+def widen_signal_range(tables: Draft, wider: SignalRange, policy: Policy = Policy()) -> DataFrame:
     """Release the rows that a wider signal range accepts, and tell which of them got published.
 
     A wider range can't invalidate a row, and the quarantine holds every copy of a repeated key.
@@ -87,19 +85,20 @@ def widen_signal_range(
     """
     if not wider.covers(policy.signal_range):
         raise ValueError(f"{wider} doesn't cover {policy.signal_range}; that takes a full rebuild")
-    policy = replace(policy, signal_range=wider)
-    feed = tower_feed(policy)
-    released = accepted(validate(tables.read(QUARANTINE).select(*bronze.columns), feed))
+    feed = tower_feed(replace(policy, signal_range=wider))
+    released = accepted(validate(tables.read(QUARANTINE).select(*BRONZE.columns), feed))
     touched = released.select("run_id", "event_date").distinct().collect()
     run_ids, dates = {row.run_id for row in touched}, {row.event_date for row in touched}
-    held = tables.read(QUARANTINE, run_id=run_ids).select(*bronze.columns)
+    held = tables.read(QUARANTINE, run_id=run_ids).select(*BRONZE.columns)
     silver, _ = together(
         tables.spark,
-        lambda: _republish(tables, bronze, dates, policy),
+        lambda: publish_silver(tables, feed, dates),
         lambda: publish_quarantine(tables, held, feed, run_ids),
     )
+    _follow_silver(tables, dates, policy)
     version = [*READING_KEY, "run_id"]
-    winners = silver.select(*version, F.lit(True).alias("published"))
+    was_rejected = ~F.col("signal_strength").between(*astuple(policy.signal_range))
+    winners = silver.where(was_rejected).select(*version, F.lit(True).alias("published"))
     return released.join(winners, version, "left").fillna({"published": False})
 
 
@@ -139,5 +138,6 @@ def repair_gold(tables: Draft, silver: DataFrame, run_id: str, policy: Policy =
         lambda: _repair_table(tables, GOLD_HOURLY, silver, dates, run_id),
         lambda: _repair_table(tables, GOLD_DAILY, silver, dates, run_id),
     )
+    _rescore(tables, distinct_dates(tables.added(GOLD_HOURLY)) if tables.has(ANOMALIES) else (), policy)
     log_checks(tables, hourly_check.union(daily_check), "gold", policy.feed_id)
     return hourly.union(daily)

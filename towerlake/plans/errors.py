@@ -1,5 +1,13 @@
 """The ways in which a load refuses its data, as opposed to faults of the platform."""
 
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+logger = logging.getLogger(__name__)
+
 
 class LoadError(RuntimeError):
     """A load stopped because of what it was given."""
@@ -19,3 +27,12 @@ class GateFailed(LoadError):
 
 class ReconciliationFailed(LoadError):
     """Published Gold disagrees with Silver."""
+
+
+@contextmanager
+def reporting_refusals() -> Iterator[None]:
+    """Log a refusal and go on, for callers that want to see what the store holds afterwards."""
+    try:
+        yield
+    except LoadError as error:
+        logger.error("%s: %s", type(error).__name__, error)

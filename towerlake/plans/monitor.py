@@ -13,8 +13,8 @@ from towerlake.functions.labels import severity
 from towerlake.layers import ANOMALIES, GOLD_DAILY, GOLD_HOURLY, SILVER
 from towerlake.operators.anomalies import overall_status, score_counts
 from towerlake.operators.baselines import dates_with_history
+from towerlake.operators.dates import is_among
 from towerlake.operators.reconcile import mismatches
-from towerlake.operators.versions import is_among
 from towerlake.plans.errors import ReconciliationFailed
 from towerlake.plans.journal import Record, counts_text, log_checks
 from towerlake.plans.publish import GOLD_GRAINS, publish_scores

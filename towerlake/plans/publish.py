@@ -2,55 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from towerlake.feeds import TOWER_FEED, Feed, tower_feed
 from towerlake.functions.times import instant, utc_now
-from towerlake.layers import ANOMALIES, BRONZE, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
+from towerlake.layers import ANOMALIES, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
 from towerlake.operators.baselines import dates_with_history, score_hours
+from towerlake.operators.dates import is_among
 from towerlake.operators.health import ROW_QUALITY_CHECK
 from towerlake.operators.quality import run_summaries
 from towerlake.operators.rollups import DAILY, HOURLY, rollup
 from towerlake.operators.validation import rejected, validate
-from towerlake.operators.versions import build_silver, is_among, on_dates
+from towerlake.operators.versions import build_silver, by_time
+from towerlake.plans.bronze import attach_archive, read_history
 from towerlake.plans.journal import counts_text, log_checks
 from towerlake.runtime import together
 from towerlake.settings import Detector, Policy
-from towerlake.sources.deliveries import SourceFile, read_bronze
 from towerlake.sources.store import Draft, Table
 
 GOLD_GRAINS = {GOLD_HOURLY: HOURLY, GOLD_DAILY: DAILY}
 SUMMARY_COUNTS = ("input_rows", "invalid_rows", "warning_rows", "date_mismatch_rows", "invalid_rate")
 
-# The note that lists runs whose rows stay in Bronze but must not enter any rebuild.
-ROLLED_BACK_RUNS = "rolled_back_runs"
-
 Dates = Collection[date] | None
 
 
-def _replace_dates(tables: Draft, table: Table, rows: DataFrame, dates: Dates) -> None:
+def _replace_dates(
+    tables: Draft, table: Table, rows: DataFrame, dates: Dates, rebalance: bool = True
+) -> None:
     """Replace some dates, clearing those that have no rows left, or with None the whole table."""
     stamped = rows.withColumn("updated_timestamp_utc", instant(utc_now()))
     if dates is None:
-        tables.rewrite(table, stamped)
+        tables.rewrite(table, stamped, rebalance=rebalance)
     else:
-        tables.replace(table, stamped, event_date=dates)
-
-
-def publish_bronze(tables: Draft, sources: Sequence[SourceFile], policy: Policy = Policy()) -> None:
-    """Load files into Bronze. Each replaces its run's earlier rows, on any ingestion date.
-
-    The splits of a file become its Parquet files, so the rows aren't shuffled.
-    """
-    run_ids = [source.run_id for source in sources]
-    if rolled_back := tables.notes.get(ROLLED_BACK_RUNS):
-        tables.notes[ROLLED_BACK_RUNS] = [run for run in rolled_back if run not in run_ids]
-    rows = read_bronze(tables.spark, sources, policy)
-    tables.replace(BRONZE, rows, rebalance=False, run_id=run_ids)
+        tables.replace(table, stamped, rebalance=rebalance, event_date=dates)
 
 
 def stamp_quarantined(rows: DataFrame) -> DataFrame:
@@ -105,17 +93,18 @@ def screen_runs(
     return {summary.run_id: summary for summary in summaries}
 
 
-def admitted(tables: Draft, bronze: DataFrame) -> DataFrame:
-    """Leave out the runs that were rolled back."""
-    return bronze.where(~F.col("run_id").isin(tables.notes.get(ROLLED_BACK_RUNS, [])))
-
-
 def publish_silver(
-    tables: Draft, bronze: DataFrame, feed: Feed = TOWER_FEED, dates: Dates = None
-) -> None:
-    """Rebuild some dates of Silver, or all of it, from Bronze history."""
-    history = admitted(tables, bronze if dates is None else on_dates(bronze, dates, feed))
-    _replace_dates(tables, SILVER, build_silver(history, feed), dates)
+    tables: Draft, feed: Feed = TOWER_FEED, dates: Dates = None, leave_out: Column | None = None
+) -> DataFrame:
+    """Rebuild some dates of Silver, or all of it, from Bronze, and return them as stored.
+
+    ``leave_out`` is a condition for Bronze rows that shouldn't count yet. The rebuild leaves rows
+    in order of time, so each task writes a date or two without another shuffle.
+    """
+    history = read_history(tables, feed, dates)
+    counted = history if leave_out is None else history.where(~leave_out)
+    _replace_dates(tables, SILVER, build_silver(counted, feed, by_time), dates, rebalance=False)
+    return tables.read(SILVER) if dates is None else tables.read(SILVER, event_date=dates)
 
 
 def publish_gold(tables: Draft, table: Table, silver: DataFrame, dates: Dates = None) -> None:
@@ -132,15 +121,6 @@ def publish_both_gold(tables: Draft, silver: DataFrame, dates: Dates = None) ->
     )
 
 
-def publish_layers(
-    tables: Draft, bronze: DataFrame, feed: Feed = TOWER_FEED, dates: Dates = None
-) -> None:
-    """Rebuild Silver and, from it, both Gold tables."""
-    publish_silver(tables, bronze, feed, dates)
-    scope = {} if dates is None else {"event_date": dates}
-    publish_both_gold(tables, tables.read(SILVER, **scope), dates)
-
-
 def publish_scores(
     tables: Draft, hourly: DataFrame, detector: Detector = Detector(), dates: Dates = None
 ) -> None:
@@ -153,10 +133,7 @@ def publish_scores(
     _replace_dates(tables, ANOMALIES, scores, dates)
 
 
-def adopt_history(tables: Draft, bronze: DataFrame, feed: Feed = TOWER_FEED) -> None:
+def adopt_history(tables: Draft, location: str, feed: Feed = TOWER_FEED) -> None:
     """Start a store from existing Bronze history, with the Silver and Gold that it implies."""
-    together(
-        tables.spark,
-        lambda: tables.rewrite(BRONZE, bronze),
-        lambda: publish_layers(tables, bronze, feed),
-    )
+    attach_archive(tables, location)
+    publish_both_gold(tables, publish_silver(tables, feed))

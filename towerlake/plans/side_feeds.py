@@ -16,7 +16,7 @@ from towerlake.plans.publish import publish_quarantine, stamp_quarantined
 from towerlake.runtime import materialise
 from towerlake.settings import Policy
 from towerlake.sources.deliveries import with_lineage
-from towerlake.sources.folders import list_files, read_lines, with_header_lines
+from towerlake.sources.folders import list_files, listing_in_bulk, read_lines, with_header_lines
 from towerlake.sources.store import Draft, Table
 
 # A folder per run would be a folder per small file, so these tables have one per sweep.
@@ -46,13 +46,14 @@ def ingest_folder(
     """
     feed = tower_feed(policy)
     listed = with_header_lines(list_files(tables.spark, root), root)
-    files = materialise(listed.join(registry, "source_path"), "landed-files")
+    files = materialise(listed, "landed-files").join(registry, "source_path")
     runs = (
         audit_files(files, policy.file_prefix)
         .where("accepted")
         .selectExpr("source_path", "file_id", "feed_id", "file_date", "'file-' || file_id AS run_id")
     )
-    lines = read_lines(tables.spark.read, root, policy.file_prefix).join(runs, "source_path")
+    with listing_in_bulk(tables.spark):
+        lines = read_lines(tables.spark.read, root, policy.file_prefix).join(runs, "source_path")
     rows = with_lineage(lines, processed_at, policy).withColumn("sweep_id", F.lit(sweep_id))
     tables.replace(FOLDER_BRONZE, rows, sweep_id=[sweep_id])
 

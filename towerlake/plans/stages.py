@@ -4,22 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 
 from towerlake.feeds import tower_feed
-from towerlake.layers import BRONZE, SILVER
-from towerlake.operators.versions import affected_dates
+from towerlake.layers import SILVER
+from towerlake.plans.bronze import publish_bronze, read_runs, run_dates
 from towerlake.plans.errors import GateFailed, SourceRejected, UnknownRun
 from towerlake.plans.journal import Record
 from towerlake.plans.monitor import monitor_store, require_reconciled
-from towerlake.plans.publish import (
-    SUMMARY_COUNTS,
-    publish_bronze,
-    publish_gold,
-    publish_silver,
-    screen_runs,
-)
+from towerlake.plans.publish import SUMMARY_COUNTS, publish_gold, publish_silver, screen_runs
 from towerlake.settings import Gate, Policy
 from towerlake.sources.deliveries import SourceFile
 from towerlake.sources.store import Draft, Store, Table
@@ -59,46 +52,34 @@ def silver_result(summary: Row, published_rows: int) -> Record:
 
 
 class Run:
-    """Each stage publishes its own layer and returns its results for the run log.
+    """Each stage publishes its own layer and returns its results for the run log."""
 
-    ``history`` takes the place of the store's Bronze where that is kept elsewhere.
-    """
-
-    def __init__(
-        self, store: Store, run_id: str, policy: Policy = Policy(), history: DataFrame | None = None
-    ):
+    def __init__(self, store: Store, run_id: str, policy: Policy = Policy()):
         self.store = store
         self.run_id = run_id
         self.policy = policy
         self.feed = tower_feed(policy)
-        self._history = history
-        self._dates: list[date] | None = None
 
     def dates(self) -> list[date]:
         """List the event dates that the run touches."""
-        if self._dates is None:
-            self._dates = affected_dates(self._own_rows(self.store.snapshot()), self.feed)
-        if not self._dates:
-            raise UnknownRun(
-                f"Bronze has no event dates of run {self.run_id!r}; all stages need the same run id"
-            )
-        return self._dates
+        if dates := run_dates(self.store.snapshot(), self.run_id, self.feed):
+            return dates
+        raise UnknownRun(
+            f"Bronze has no event dates of run {self.run_id!r}; all stages need the same run id"
+        )
 
     def bronze(self, source: SourceFile) -> Record:
         require_conforming(source)
-        self._dates = None
-        self.store.publish(lambda tables: publish_bronze(tables, [source], self.policy))
-        return bronze_result(source, self.store.read(BRONZE, run_id=[self.run_id]).count())
+        counts = self.store.publish(lambda tables: publish_bronze(tables, [source], self.policy))
+        return bronze_result(source, counts[source.run_id])
 
     def silver(self) -> Record:
         """Publish the quarantine and the summary first, so that a failing run leaves evidence."""
         summary = self.store.publish(self._screen)
         require_passed(summary, self.policy.gate)
-        self._dates = summary.affected_dates
-        self.store.publish(
-            lambda tables: publish_silver(tables, self._all_rows(tables), self.feed, self._dates)
-        )
-        return silver_result(summary, self.store.read(SILVER, event_date=self._dates).count())
+        dates = summary.affected_dates
+        rebuilt = self.store.publish(lambda tables: publish_silver(tables, self.feed, dates))
+        return silver_result(summary, rebuilt.count())
 
     def gold(self, table: Table) -> Record:
         dates = self.dates()
@@ -115,13 +96,6 @@ class Run:
         return require_reconciled(checks, self.run_id) | {"affected_dates": dates}
 
     def _screen(self, tables: Draft) -> Row:
-        summaries = screen_runs(tables, self._own_rows(tables), [self.run_id], self.policy)
+        own = [self.run_id]
+        summaries = screen_runs(tables, read_runs(tables, own), own, self.policy)
         return require_rows(summaries.get(self.run_id), self.run_id)
-
-    def _all_rows(self, tables: Draft) -> DataFrame:
-        return tables.read(BRONZE) if self._history is None else self._history
-
-    def _own_rows(self, tables: Draft) -> DataFrame:
-        if self._history is None:
-            return tables.read(BRONZE, run_id=[self.run_id])
-        return self._history.where(F.col("run_id") == self.run_id)

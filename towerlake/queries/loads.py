@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import json
-import logging
 import posixpath
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,32 +11,22 @@ from pyspark.sql import functions as F
 
 from towerlake.feeds import TOWER_FEED
 from towerlake.layers import BRONZE, GOLD_DAILY, GOLD_HOURLY, GOLD_MEASURES, PARSED_LINE, RUN_LOG
+from towerlake.operators.dates import is_among
 from towerlake.operators.health import STAGES
 from towerlake.operators.landing import conforming
 from towerlake.operators.quality import run_summaries
-from towerlake.operators.versions import is_among
 from towerlake.plans.backlog import Backlog, last_rebuilders
-from towerlake.plans.errors import LoadError
+from towerlake.plans.bronze import publish_bronze
+from towerlake.plans.errors import reporting_refusals
 from towerlake.plans.load import DailyLoad, new_run_id
-from towerlake.plans.publish import adopt_history, publish_bronze
+from towerlake.plans.publish import adopt_history
 from towerlake.runtime import local_frame, together, work_folder
 from towerlake.settings import Settings
-from towerlake.sources.archive import read_table
+from towerlake.sources.archive import read_table, table_path
 from towerlake.sources.deliveries import Delivery, inspect, read_bronze
 from towerlake.sources.store import Store, partition_values
 from towerlake.sources.unpack import unpack_deliveries
 
-logger = logging.getLogger(__name__)
-
-
-@contextmanager
-def reporting_refusals() -> Iterator[None]:
-    """Go on after a load has refused its data; what the store holds then is still the answer."""
-    try:
-        yield
-    except LoadError as error:
-        logger.warning("%s: %s", type(error).__name__, error)
-
 
 def _unpack(spark: SparkSession, data_dir: str, only_next: bool = False) -> dict[int, Delivery]:
     """Restore all deliveries as files, or only the earliest that meets the landing contract."""
@@ -54,7 +41,7 @@ def _store_and_queue(
     spark: SparkSession, data_dir: str, only_next: bool = False
 ) -> tuple[Store, list[Delivery]]:
     """Start a store from the archived Bronze history, with deliveries waiting to be loaded."""
-    store, bronze = Store.scratch(spark), read_table(spark, data_dir, "bronze_readings")
+    store, bronze = Store.scratch(spark), table_path(data_dir, "bronze_readings")
     queue, _ = together(
         spark,
         lambda: _unpack(spark, data_dir, only_next),

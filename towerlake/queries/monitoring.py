@@ -11,15 +11,16 @@ from towerlake.feeds import TOWER_FEED
 from towerlake.functions.labels import as_text
 from towerlake.layers import ANOMALIES, BASELINE, GOLD_MEASURES, SCORES
 from towerlake.operators import anomalies, tickets
-from towerlake.operators.baselines import only_anomalies, score_hours, score_on_clean_history
+from towerlake.operators.baselines import only_anomalies, score_hours
+from towerlake.operators.clean_history import score_on_clean_history
+from towerlake.operators.dates import distinct_dates, is_among
 from towerlake.operators.reconcile import grain_mismatches, mismatches
 from towerlake.operators.rollups import DAILY, HOURLY, rollup, volume_matrix
-from towerlake.operators.versions import build_silver, is_among
+from towerlake.operators.versions import build_silver
+from towerlake.plans.errors import reporting_refusals
 from towerlake.plans.load import new_run_id
 from towerlake.plans.monitor import monitor, require_reconciled
 from towerlake.plans.publish import publish_scores
-from towerlake.queries.loads import reporting_refusals
-from towerlake.runtime import distinct_dates
 from towerlake.settings import Detector
 from towerlake.sources.archive import read_table
 from towerlake.sources.store import Store

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlake.feeds import EVENT_FEED, READING_MEASURES, TOWER_FEED
+from towerlake.feeds import EVENT_FEED, READING_KEY, READING_MEASURES, TOWER_FEED
 from towerlake.functions.labels import as_text
 from towerlake.functions.times import instant
 from towerlake.layers import (
@@ -26,9 +26,11 @@ from towerlake.layers import (
 )
 from towerlake.operators.preview import DEFAULT_ROWS, preview
 from towerlake.operators.rollups import DAILY, EVENT_MEASURES, HOURLY, local_daily_rollup, rollup
-from towerlake.operators.versions import build_silver, newest_run, on_dates
+from towerlake.operators.versions import build_silver, newest_run
 from towerlake.plans import corrections
+from towerlake.plans.bronze import attach_archive, read_history, read_runs
 from towerlake.plans.compaction import compact, compact_log, file_counts
+from towerlake.plans.errors import reporting_refusals
 from towerlake.plans.journal import with_log_date
 from towerlake.plans.load import new_run_id
 from towerlake.plans.publish import (
@@ -40,62 +42,60 @@ from towerlake.plans.publish import (
 )
 from towerlake.plans.side_feeds import screen_feed
 from towerlake.plans.stages import Run
-from towerlake.queries.loads import reporting_refusals
-from towerlake.runtime import cached, local_frame, together
+from towerlake.runtime import local_frame, materialise, together
 from towerlake.settings import SignalRange
-from towerlake.sources.archive import ARCHIVED_AS, read_dataset, read_table
+from towerlake.sources.archive import ARCHIVED_AS, read_dataset, read_table, table_path
 from towerlake.sources.store import Draft, Store, Table
 
 logger = logging.getLogger(__name__)
 
-KEY_COLUMNS = ("region", "tower_id", "epoch_seconds")
-SILVER_COLUMNS = (*KEY_COLUMNS, "event_date", *READING_MEASURES, "run_id", "quality_status")
+SILVER_COLUMNS = (*READING_KEY, "event_date", *READING_MEASURES, "run_id", "quality_status")
 
 
-def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, DataFrame]:
-    """Give all of Bronze, its newest run, and Bronze as it was before that run."""
-    bronze = read_table(spark, data_dir, "bronze_readings")
-    run_id = newest_run(bronze)
-    return bronze, run_id, bronze.where(F.col("run_id") != run_id)
+def _store_with_history(spark: SparkSession, data_dir: str) -> Store:
+    """Open a new store whose Bronze is the archived history."""
+    store = Store.scratch(spark)
+    store.publish(lambda tables: attach_archive(tables, table_path(data_dir, "bronze_readings")))
+    return store
 
 
-def _store_with_silver(bronze: DataFrame) -> Store:
-    store = Store.scratch(bronze.sparkSession)
-    store.publish(lambda tables: publish_silver(tables, bronze))
-    return store
+def _newest_run(store: Store) -> Run:
+    """Take the run that was loaded last; for an empty history, one that no stage will accept."""
+    run_id = newest_run(read_runs(store.snapshot()))
+    return Run(store, new_run_id() if run_id is None else run_id)
 
 
-def _key_first(changes: DataFrame) -> DataFrame:
-    return changes.select(*KEY_COLUMNS, *changes.drop(*KEY_COLUMNS).columns)
+def _publish_silver_before(run: Run) -> None:
+    own_rows = F.col("run_id") == run.run_id
+    run.store.publish(lambda tables: publish_silver(tables, leave_out=own_rows))
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all of Silver: the latest version of each reading, if that version is valid."""
-    store = _store_with_silver(read_table(spark, data_dir, "bronze_readings"))
-    return store.read(SILVER).select(*SILVER_COLUMNS)
+    return _store_with_history(spark, data_dir).publish(publish_silver).select(*SILVER_COLUMNS)
 
 
 def silver_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Silver stage for the newest run; gives its dates, or nothing if the gate fails it."""
-    bronze, run_id, earlier = _history(spark, data_dir)
-    store, dates = _store_with_silver(earlier), []
+    run, dates = _newest_run(_store_with_history(spark, data_dir)), []
+    _publish_silver_before(run)
     with reporting_refusals():
-        dates = Run(store, run_id, history=bronze).silver()["affected_dates"]
-    return store.read(SILVER, event_date=dates).select(*SILVER_COLUMNS)
+        dates = run.silver()["affected_dates"]
+    return run.store.read(SILVER, event_date=dates).select(*SILVER_COLUMNS)
 
 
 def silver_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest run into Silver; gives the inserts, updates and deletes."""
-    bronze, run_id, earlier = _history(spark, data_dir)
-    store = _store_with_silver(earlier)
-    return _key_first(store.publish(lambda tables: corrections.merge_run(tables, bronze, run_id)))
+    run = _newest_run(_store_with_history(spark, data_dir))
+    _publish_silver_before(run)
+    return run.store.publish(lambda tables: corrections.merge_run(tables, run.run_id))
 
 
 def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the runs that failed the gate out of Silver; gives the readings that this changes."""
-    bronze = read_table(spark, data_dir, "bronze_readings")
-    store = _store_with_silver(bronze)
-    return _key_first(store.publish(lambda tables: corrections.roll_back_failed_runs(tables, bronze)))
+    store = _store_with_history(spark, data_dir)
+    store.publish(publish_silver)
+    return store.publish(corrections.roll_back_failed_runs)
 
 
 def quarantine_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,22 +111,22 @@ def quarantine_replay(
     spark: SparkSession, data_dir: str, wider: SignalRange = SignalRange(-150.0, -10.0)
 ) -> DataFrame:
     """Widen the allowed signal range; gives the released rows and whether each enters Silver."""
-    store, bronze = Store.scratch(spark), read_table(spark, data_dir, "bronze_readings")
+    store = _store_with_history(spark, data_dir)
     together(
         spark,
-        lambda: store.publish(lambda tables: publish_silver(tables, bronze)),
-        lambda: store.publish(lambda tables: publish_quarantine(tables, bronze)),
+        lambda: store.publish(publish_silver),
+        lambda: store.publish(lambda tables: publish_quarantine(tables, read_runs(tables))),
     )
-    released = store.publish(lambda tables: corrections.widen_signal_range(tables, bronze, wider))
-    return released.select("run_id", *KEY_COLUMNS, "event_date", *READING_MEASURES, "published")
+    released = store.publish(lambda tables: corrections.widen_signal_range(tables, wider))
+    return released.select("run_id", *READING_KEY, "event_date", *READING_MEASURES, "published")
 
 
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild hourly and daily Gold over the whole history; gives both, told apart by ``grain``."""
     store = Store.scratch(spark)
     silver = build_silver(read_table(spark, data_dir, "bronze_readings"), TOWER_FEED)
-    with cached(silver.select(*HOURLY, "tower_id", *READING_MEASURES)) as readings:
-        store.publish(lambda tables: publish_both_gold(tables, readings))
+    readings = materialise(silver.select(*HOURLY, "tower_id", *READING_MEASURES), "readings")
+    store.publish(lambda tables: publish_both_gold(tables, readings))
     hourly = store.read(GOLD_HOURLY).selectExpr(
         "'hourly' AS grain", "region", "event_hour_utc AS period_start", *GOLD_MEASURES
     )
@@ -137,17 +137,20 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _republish_gold(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    bronze, run_id, earlier = _history(spark, data_dir)
-    store = Store.scratch(spark)
-    before = build_silver(earlier, TOWER_FEED)
-    dates, _ = together(
-        spark,
-        Run(store, run_id, history=bronze).dates,
-        lambda: store.publish(lambda tables: publish_gold(tables, table, before)),
-    )
-    after = build_silver(on_dates(bronze, dates, TOWER_FEED), TOWER_FEED)
-    store.publish(lambda tables: publish_gold(tables, table, after, dates))
-    return store.read(table, event_date=dates).select(*GOLD_GRAINS[table], *GOLD_MEASURES)
+    """Store Gold as it was before the newest run, then republish the dates of that run."""
+    run = _newest_run(_store_with_history(spark, data_dir))
+
+    def publish_earlier(tables: Draft) -> None:
+        earlier = read_runs(tables).where(F.col("run_id") != run.run_id)
+        publish_gold(tables, table, build_silver(earlier, run.feed))
+
+    def republish(tables: Draft) -> DataFrame:
+        silver = build_silver(read_history(tables, run.feed, dates), run.feed)
+        publish_gold(tables, table, silver, dates)
+        return tables.read(table, event_date=dates)
+
+    dates, _ = together(spark, run.dates, lambda: run.store.publish(publish_earlier))
+    return run.store.publish(republish).select(*GOLD_GRAINS[table], *GOLD_MEASURES)
 
 
 def gold_hourly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +204,7 @@ def events_feed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, data_dir: str, writers: int = 3) -> DataFrame:
     """Store Bronze as several writers would, then compact it; gives rows and files per run."""
     store, bronze = Store.scratch(spark), read_table(spark, data_dir, "bronze_readings")
-    tasks = max(writers, bronze.rdd.getNumPartitions())
+    tasks = max(writers, spark.sparkContext.defaultParallelism)
     scattered = bronze.repartition(tasks, "_metadata.file_name", "_metadata.row_index")
     store.publish(lambda tables: tables.append(BRONZE, scattered, rebalance=False))
 

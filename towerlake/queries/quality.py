@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlake.feeds import READING_MEASURES, TOWER_FEED, tower_feed
+from towerlake.feeds import READING_KEY, READING_MEASURES, TOWER_FEED, tower_feed
 from towerlake.functions.labels import as_text
 from towerlake.layers import READING
 from towerlake.operators import history, quality, tower_ids
 from towerlake.operators.validation import validate
 from towerlake.operators.versions import build_silver
 from towerlake.plans.publish import log_summaries
-from towerlake.queries.publishing import KEY_COLUMNS
 from towerlake.runtime import materialise
 from towerlake.settings import Policy
 from towerlake.sources.archive import read_table
@@ -52,7 +51,7 @@ def rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_run_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that one run delivered more than once, and whether the copies disagree."""
     repeated = quality.duplicate_keys(_bronze(spark, data_dir), TOWER_FEED, READING_MEASURES)
-    return repeated.select("run_id", *KEY_COLUMNS, "copies", "distinct_values", "conflicting")
+    return repeated.select("run_id", *READING_KEY, "copies", "distinct_values", "conflicting")
 
 
 def worst_towers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def date_warning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         build_silver(_bronze(spark, data_dir), TOWER_FEED)
         .where("quality_status = 'VALID_WITH_WARNING'")
-        .select(*KEY_COLUMNS, "run_id", "file_date", "event_date")
+        .select(*READING_KEY, "run_id", "file_date", "event_date")
         .withColumn("day_offset", F.datediff("event_date", "file_date"))
     )
 

@@ -7,12 +7,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import date
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +53,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change session settings inside the block. A stream that starts there keeps them."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once, so that the tail of one leaves no cores idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:
@@ -73,8 +85,3 @@ def local_frame(
     records = list(records)
     values = {name: [record.get(name) for record in records] for name in columns}
     return spark.createDataFrame(pa.table(values), ddl(columns))
-
-
-def distinct_dates(rows: DataFrame, day: str | Column = "event_date") -> list[date]:
-    """List the dates that occur, ascending. The calendar bounds the list, not the row count."""
-    return sorted(row[0] for row in rows.select(day).dropna().distinct().collect())

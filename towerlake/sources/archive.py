@@ -69,18 +69,18 @@ SCHEMAS = {
 }
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one archived table under its declared schema, which saves a job to infer it."""
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(_path(data_dir, name))
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
 
 
 def read_dataset(spark: SparkSession, data_dir: str, table: Table) -> DataFrame | None:
     """Read the archived copy of a stored table; None if there isn't one."""
     name = ARCHIVED_AS.get(table)
-    if name and FileSystem(spark, data_dir).exists(_path(data_dir, name)):
+    if name and FileSystem(spark, data_dir).exists(table_path(data_dir, name)):
         return read_table(spark, data_dir, name)
     return None

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from towerlake.runtime import local_frame
+from towerlake.runtime import configured, local_frame
 from towerlake.sources import blobs, csv_format
 
 _LISTING = {"source_path": "string", "size_bytes": "bigint"}
 
+# The CSV parser allocates its buffer anew for each file, by default a million characters.
+_SMALL_FILE_OPTIONS = csv_format.OPTIONS | {"inputBufferSize": "65536"}
+
 
 def _descend(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace each folder, which is an entry without a size, by what lies in it."""
@@ -53,6 +57,12 @@ def with_header_lines(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(read_headers, schema)
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark's readers list paths with a task per core rather than a task per path."""
+    tasks = spark.sparkContext.defaultParallelism
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def read_lines(
     reader: DataFrameReader | DataStreamReader, root: str, prefix: str = "readings"
 ) -> DataFrame:
@@ -63,7 +73,7 @@ def read_lines(
     """
     lines = (
         reader.schema(csv_format.SCHEMA)
-        .options(header=True, recursiveFileLookup=True, **csv_format.OPTIONS)
+        .options(header=True, recursiveFileLookup=True, **_SMALL_FILE_OPTIONS)
         .option("pathGlobFilter", f"{prefix}_{'[0-9]' * 8}.csv")
         .csv(root)
     )

@@ -47,12 +47,16 @@ class PublishConflict(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table: its columns with their types, its folders and the order within its files."""
+    """A stored table: its typed columns, its folders and the order in which it is shown.
+
+    Each file is sorted by ``clustered_by``, so that filters on those columns skip pages.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -96,21 +100,27 @@ class Draft:
         """Tell whether the table was ever written, even without rows."""
         return table.name in self._folders
 
+    def partitions(self, table: Table, column: str) -> set[str]:
+        """List the values of a partition column, as text."""
+        return {partition_values(folder)[column] for folder in self._live(table, {})}
+
     def paths(self, table: Table, **scope: Collection) -> list[str]:
         """List the folders of plain Parquet files, which any other engine can read as well."""
-        in_scope = _within(scope)
-        self._relied_on.append((table.name, in_scope))
-        location = self._store.location(table)
-        return [f"{location}/{name}" for name in self._folders.get(table.name, ()) if in_scope(name)]
+        return [f"{self._store.location(table)}/{folder}" for folder in self._live(table, scope)]
 
     def read(self, table: Table, **scope: Collection) -> DataFrame:
         """Read with the declared schema, so that a run id such as 001 stays text."""
-        return self._scan(table, "parquet", table.columns, scope)
+        return self._scan(table, self._live(table, scope), "parquet", table.columns)
+
+    def added(self, table: Table) -> DataFrame:
+        """Read only what this draft has written."""
+        folders = set(self._folders.get(table.name, ())) - set(self._base.folders.get(table.name, ()))
+        return self._scan(table, sorted(folders), "parquet", table.columns)
 
     def files(self, table: Table) -> DataFrame:
         """List a table's data files with their partition values, without opening them."""
-        partition = {name: table.columns[name] for name in table.partition_by}
-        return self._scan(table, "binaryFile", _FILE_COLUMNS | partition, {}).drop("content")
+        columns = _FILE_COLUMNS | {name: table.columns[name] for name in table.partition_by}
+        return self._scan(table, self._live(table, {}), "binaryFile", columns).drop("content")
 
     def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
         self._swap(table, lambda folder: False, self._write(table, rows, rebalance))
@@ -128,6 +138,11 @@ class Draft:
         """Replace the whole table."""
         self._swap(table, lambda folder: True, self._write(table, rows, rebalance))
 
+    def revert(self, table: Table, **scope: Collection) -> None:
+        """Take back this draft's changes within the scope."""
+        in_scope = _within(scope)
+        self._swap(table, in_scope, list(filter(in_scope, self._base.folders.get(table.name, ()))))
+
     def on_top_of(self, head: Release) -> Release | None:
         """Apply the changes to a later release; None if that changed what this draft relied on."""
         for name, matters in self._relied_on:
@@ -143,12 +158,19 @@ class Draft:
             folders[name] = sorted(set(folders.get(name, ())) - (before - after) | (after - before))
         return Release(head.number + 1, folders, head.notes | notes)
 
+    def _live(self, table: Table, scope: Mapping[str, Collection]) -> list[str]:
+        in_scope = _within(scope)
+        self._relied_on.append((table.name, in_scope))
+        return list(filter(in_scope, self._folders.get(table.name, ())))
+
     def _scan(
-        self, table: Table, source: str, columns: Mapping[str, str], scope: Mapping[str, Collection]
+        self, table: Table, folders: list[str], source: str, columns: Mapping[str, str]
     ) -> DataFrame:
-        if not (paths := self.paths(table, **scope)):
+        if not folders:
             return local_frame(self.spark, [], columns)
-        rows = self.spark.read.load(paths, source, ddl(columns), basePath=self._store.location(table))
+        base = self._store.location(table)
+        paths = [f"{base}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, source, ddl(columns), basePath=base)
         # Spark stores empty text in a partition column as it does null; these are never null.
         texts = [name for name in table.partition_by if columns[name] == "string"]
         return rows.selectExpr(*(f"coalesce({c}, '') AS {c}" if c in texts else c for c in columns))
@@ -169,8 +191,8 @@ class Draft:
         rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.columns.items()))
         if rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
-        if order := list(dict.fromkeys(table.partition_by + table.order_by)):
-            rows = rows.sortWithinPartitions(*order)
+        if table.clustered_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.clustered_by)
         rows.write.partitionBy(*table.partition_by).parquet(f"{location}/{edition}")
         pattern = "/".join([edition, *(f"{column}=*" for column in table.partition_by)])
         return self._store.files.find(location, pattern)

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from towerlake import layers
 from towerlake.functions.times import hours, instant, unix_minutes, whole_seconds_between
 from towerlake.operators.baselines import dates_with_history, only_anomalies, score_hours
+from towerlake.operators.dates import distinct_dates
 from towerlake.operators.incidents import INCIDENT, incident_states, stage_outcomes
-from towerlake.runtime import cached, distinct_dates, together
+from towerlake.runtime import cached, together
 from towerlake.settings import Detector
 from towerlake.sources.store import Draft, Store, Table
 from towerlake.streaming.runner import start
@@ -30,7 +31,7 @@ ALERTS = Table(
 _STAGE = {"feed_id": "bigint", "run_id": "string", "stage": "string"}
 _OUTCOME = _STAGE | {"status": "string", "time": "timestamp_ntz"}
 SEEN_FAILURES = Table("seen-failures", _OUTCOME)
-SEEN_SUCCESSES = Table("seen-successes", _OUTCOME, order_by=("time",))
+SEEN_SUCCESSES = Table("seen-successes", _OUTCOME, clustered_by=("time",))
 INCIDENTS = Table(
     "incidents",
     _STAGE

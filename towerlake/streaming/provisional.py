@@ -19,7 +19,7 @@ from towerlake.functions.labels import first_label
 from towerlake.functions.times import HOUR_SECONDS
 from towerlake.operators.rollups import HOURLY, rollup
 from towerlake.operators.versions import LOAD_ORDER, as_versions, fold_copies, latest_valid
-from towerlake.runtime import together
+from towerlake.runtime import materialise, together
 from towerlake.sources.store import Draft, Store, Table
 from towerlake.streaming.runner import start
 
@@ -57,7 +57,7 @@ def _closed_hours_and_arrivals(
         .withColumn("window", F.window("event_time", "1 hour"))
         .drop("event_time")
     )
-    closed = fold_copies(versions, TOWER_FEED, "window").drop("window")
+    closed = fold_copies(versions, TOWER_FEED, ["window"]).drop("window")
     return closed.unionByName(arrivals, allowMissingColumns=True)
 
 
@@ -74,7 +74,8 @@ def emit_provisional_hours(
         # Spark drops a batch's rows by the watermark of the batch before, and closes hours by
         # the current one. Both follow from the greatest time seen, in Unix seconds from 0.
         previous, current = tables.notes.get(_WATERMARKS, (0, 0))
-        closed, arrivals = batch.where("copies IS NOT NULL"), batch.where("copies IS NULL")
+        batch = materialise(batch, "batch")
+        closed, arrivals = TOWER_FEED.standardise(batch.where("copies IS NOT NULL")), batch.where("copies IS NULL")
         is_late = F.col("epoch_seconds") < previous - previous % HOUR_SECONDS
         unusable = arrivals.withColumn("reason", F.coalesce("reason", F.when(is_late, "late")))
         newest, _, _ = together(

@@ -1,34 +1,28 @@
 """Keep the validated layers current from a stream of Bronze rows.
 
-No row is too late here, so the state is all history. It is kept in tables by event date rather
-than in Spark's state store: a batch then pays only for the dates that it touches.
+No row is too late here, so the state is all history. It is kept in Bronze rather than in Spark's
+state store: a batch then pays only for the dates that it touches, and batch jobs can share it.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake import layers
 from towerlake.feeds import TOWER_FEED, Feed
-from towerlake.layers import GOLD_HOURLY, QUARANTINE, SILVER
+from towerlake.layers import GOLD_HOURLY, QUARANTINE
 from towerlake.operators.validation import accepted, rejected, validate
-from towerlake.operators.versions import affected_dates, as_versions, fold_copies, latest_valid
-from towerlake.plans.publish import publish_gold, stamp_quarantined
+from towerlake.operators.versions import build_silver
+from towerlake.plans.bronze import append_bronze, read_history
+from towerlake.plans.publish import publish_gold, publish_silver, stamp_quarantined
 from towerlake.runtime import together
 from towerlake.sources.store import Draft, Store, Table
 from towerlake.streaming.runner import start
 
 ACCEPTED = Table(
-    "accepted",
-    layers.BRONZE.columns | layers.EVENT_TIMES | layers.VERDICT,
-    layers.BY_RUN,
-    layers.BRONZE.order_by,
+    "accepted", layers.BRONZE.columns | layers.EVENT_TIMES | layers.VERDICT, ("ingestion_date",)
 )
-_VERSION = layers.READING | layers.LINEAGE | {"copies": "bigint", "sound": "boolean"}
-VERSIONS = Table("versions", _VERSION | {"event_date": "date"}, layers.BY_DATE)
 
 
 def route_rows(
@@ -40,50 +34,39 @@ def route_rows(
         judged = validate(batch, feed, check_duplicates=False)
         together(
             tables.spark,
-            lambda: tables.append(ACCEPTED, accepted(judged)),
+            lambda: tables.append(ACCEPTED, accepted(judged), rebalance=False),
             lambda: tables.append(QUARANTINE, stamp_quarantined(rejected(judged))),
         )
 
     return start(bronze, store, "validation", route, interval)
 
 
-def upsert_silver(tables: Draft, batch: DataFrame, feed: Feed = TOWER_FEED) -> list[date]:
-    """Merge a batch into Silver and return the dates that it touched.
+def maintain_silver(
+    bronze: DataFrame, store: Store, feed: Feed = TOWER_FEED, interval: str | None = None
+) -> StreamingQuery:
+    """Insert, update and delete in Silver after each batch, whatever order the rows come in.
 
-    Invalid and outdated versions are remembered too. They keep an older row from reviving a
+    Bronze remembers invalid and outdated versions too. They keep an older row from reviving a
     withdrawn key, and let a second copy in a later batch be recognised as a duplicate.
     """
-    dates = affected_dates(batch, feed)
-    known = tables.read(VERSIONS, event_date=dates).select(*_VERSION)
-    arrived = feed.standardise(as_versions(batch, feed)).where("event_date IS NOT NULL")
-    current = latest_valid(fold_copies(known.unionByName(arrived.select(*_VERSION)), feed), feed)
-    together(
-        tables.spark,
-        lambda: tables.append(VERSIONS, arrived),
-        lambda: tables.replace(SILVER, current, event_date=dates),
-    )
-    return dates
 
+    def upsert(tables: Draft, batch: DataFrame) -> None:
+        publish_silver(tables, feed, append_bronze(tables, batch, feed))
 
-def maintain_silver(
-    bronze: DataFrame, store: Store, feed: Feed = TOWER_FEED, interval: str | None = None
-) -> StreamingQuery:
-    """Insert, update and delete in Silver after each batch, whatever order the rows come in."""
-    return start(
-        bronze, store, "silver", lambda tables, batch: upsert_silver(tables, batch, feed), interval
-    )
+    return start(bronze, store, "silver", upsert, interval)
 
 
 def maintain_hourly_gold(
     bronze: DataFrame, store: Store, feed: Feed = TOWER_FEED, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep Silver and hourly Gold current together; run this or ``maintain_silver``, not both.
+    """Keep hourly Gold current, in a store to which no other job adds the same rows.
 
     Touched dates are recomputed, because a distinct count can't take a correction back.
     """
 
     def refresh(tables: Draft, batch: DataFrame) -> None:
-        dates = upsert_silver(tables, batch, feed)
-        publish_gold(tables, GOLD_HOURLY, tables.read(SILVER, event_date=dates), dates)
+        dates = append_bronze(tables, batch, feed)
+        silver = build_silver(read_history(tables, feed, dates), feed)
+        publish_gold(tables, GOLD_HOURLY, silver, dates)
 
     return start(bronze, store, "gold-hourly", refresh, interval)

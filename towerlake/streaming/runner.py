@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from towerlake.runtime import cached, distinct_dates
+from towerlake.operators.dates import distinct_dates
 from towerlake.sources.store import Draft, Store
 
 REPLAY_WAVES = 3
@@ -37,8 +37,7 @@ def start(
                 # Stateful operators save their state only when the batch is read to its end.
                 batch.count()
 
-        with cached(batch):
-            store.publish(once)
+        store.publish(once)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
