@@ -15,6 +15,13 @@ def archive(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """Collect some columns or SQL expressions, sorted with nulls first; tuples if several."""
+    found = [tuple(row) for row in rows.selectExpr(*columns).collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
 def sql_over(data_dir: str | Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -1,4 +1,4 @@
-"""The command line: load daily files into a store, look at it, correct it and tidy it."""
+"""Load daily files into a store, look at it, correct it, tidy it, and run reports."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from towerlake.feeds import tower_feed
 from towerlake.functions.times import utc_now
-from towerlake.layers import BRONZE, DATASETS, GOLD_HOURLY, LOG_TIMES, QUARANTINE, SILVER
+from towerlake.layers import BRONZE, DATASETS, LOG_TIMES, QUARANTINE, SILVER
 from towerlake.operators.health import STAGES
 from towerlake.operators.preview import DEFAULT_ROWS, preview
 from towerlake.plans import corrections
@@ -19,7 +20,9 @@ from towerlake.plans.backlog import Backlog
 from towerlake.plans.compaction import compact, compact_log
 from towerlake.plans.errors import LoadError
 from towerlake.plans.load import DailyLoad, expected_delivery, new_run_id
-from towerlake.plans.publish import publish_layers, publish_scores
+from towerlake.plans.outbox import alerts_since, write_payloads
+from towerlake.plans.publish import adopt_history
+from towerlake.queries.catalogue import QUERIES
 from towerlake.settings import Settings, SignalRange
 from towerlake.sources.store import Draft, Store
 
@@ -58,6 +61,12 @@ def _backfill(store: Store, settings: Settings, arguments: argparse.Namespace) -
         raise LoadError(f"Not loaded: {', '.join(failed)}")
 
 
+def _adopt(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
+    """Start the store from existing Bronze history, which is read where it lies."""
+    feed = tower_feed(settings.policy)
+    store.publish(lambda tables: adopt_history(tables, arguments.history, feed))
+
+
 def _preview(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Show a dataset's schema, its size and its first rows."""
     table, tables = DATASETS[arguments.dataset], store.snapshot(arguments.release)
@@ -69,14 +78,21 @@ def _preview(store: Store, settings: Settings, arguments: argparse.Namespace) ->
     preview(rows, table.order_by, arguments.rows).show(arguments.rows, truncate=False)
 
 
+def _alerts(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
+    """Write the failures and recoveries logged since a date as JSON lines for an alert relay."""
+    alerts = alerts_since(store.snapshot(), arguments.since, arguments.runbook_url)
+    write_payloads(alerts, arguments.outbox)
+
+
 def _rebuild(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
-    """Rebuild Silver, Gold and the anomaly scores from all of Bronze."""
+    """Rebuild the quarantine, Silver, Gold and the anomaly scores from all of Bronze."""
+    store.publish(lambda tables: corrections.rebuild_layers(tables, settings.policy))
 
-    def rebuild(tables: Draft) -> None:
-        publish_layers(tables, tables.read(BRONZE), tower_feed(settings.policy))
-        publish_scores(tables, tables.read(GOLD_HOURLY), settings.policy.detector)
 
-    store.publish(rebuild)
+def _merge(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
+    """Publish the valid rows of a run although it failed the gate."""
+    merge = partial(corrections.merge_run, run_id=arguments.run_id, policy=settings.policy)
+    store.publish(merge).groupBy("change_type").count().show()
 
 
 def _repair_gold(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
@@ -89,79 +105,127 @@ def _repair_gold(store: Store, settings: Settings, arguments: argparse.Namespace
 
 def _roll_back(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Take the runs that failed the gate out of Silver and Gold."""
-    policy = settings.policy
-    changes = store.publish(
-        lambda tables: corrections.roll_back_failed_runs(tables, tables.read(BRONZE), policy)
-    )
-    changes.groupBy("effect").count().show()
+    roll_back = partial(corrections.roll_back_failed_runs, policy=settings.policy)
+    store.publish(roll_back).groupBy("effect").count().show()
 
 
 def _widen_signal_range(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
-    """Release the quarantined rows that a wider range accepts; then update the settings file."""
-    wider, policy = SignalRange(arguments.low, arguments.high), settings.policy
-    released = store.publish(
-        lambda tables: corrections.widen_signal_range(tables, tables.read(BRONZE), wider, policy)
-    )
-    released.groupBy("published").count().show()
+    """Release the quarantined rows that a wider range accepts. Put it in the settings as well."""
+    wider = SignalRange(arguments.low, arguments.high)
+    widen = partial(corrections.widen_signal_range, wider=wider, policy=settings.policy)
+    store.publish(widen).groupBy("published").count().show()
 
 
 def _compact(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Merge the small files of Bronze, the quarantine and the logs."""
+
+    def compact_logs(tables: Draft) -> None:
+        for log in filter(tables.has, LOG_TIMES):
+            compact_log(tables, log, tables.read(log))
+
     for table in (BRONZE, QUARANTINE):
-        store.publish(lambda tables: compact(tables, table))
-    for log in LOG_TIMES:
-        store.publish(lambda tables: compact_log(tables, log, tables.read(log)))
+        store.publish(partial(compact, table=table))
+    store.publish(compact_logs)
+
+
+def _retired(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
+    """List the folders that no table uses any more, for the storage's retention policy."""
+    for table in DATASETS.values():
+        for path in store.retired_paths(table):
+            print(path)
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("towerlake").config("spark.ui.enabled", False).getOrCreate()
+
+
+def _on_store(command: Command, arguments: argparse.Namespace) -> int:
+    """Run a command on the configured store. Settings are checked before Spark starts."""
+    try:
+        settings = Settings.from_file(
+            arguments.config,
+            input_path=arguments.input_path,
+            output_root=arguments.output_root,
+            processing_date=arguments.processing_date,
+        )
+    except (OSError, TypeError, ValueError) as error:
+        logger.error("Unusable settings: %s", error)
+        return EXIT_BAD_SETTINGS
+    command(Store(_session(), settings.output_root), settings, arguments)
+    return 0
+
+
+def _query(arguments: argparse.Namespace) -> int:
+    """Run a job or report over a folder of archived tables."""
+    rows = QUERIES[arguments.name](_session(), arguments.data_dir)
+    if arguments.output:
+        rows.write.parquet(arguments.output)
+    else:
+        rows.show(truncate=False)
+    return 0
+
+
+def _list_queries(arguments: argparse.Namespace) -> int:
+    """List the jobs and reports that the query command knows."""
+    for name, query in QUERIES.items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="towerlake", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
+    def add(name: str, summary: str, run: Callable) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=summary, description=summary)
+        options.set_defaults(run=run)
+        return options
+
+    def on_store(name: str, command: Command) -> argparse.ArgumentParser:
+        options = add(name, command.__doc__, partial(_on_store, command))
         options.add_argument("--config", required=True, help="path or URI of the JSON settings")
         for setting in ("input-path", "output-root", "processing-date"):
             options.add_argument(f"--{setting}", help="overrides the setting")
         return options
 
-    load = add("load", _load)
+    load = on_store("load", _load)
     load.add_argument("--run-id", help="the same for all stages and retries of one run")
     load.add_argument("--stage", choices=["all", *STAGES], default="all")
-    add("backfill", _backfill).add_argument("--since", type=date.fromisoformat, required=True)
-    look = add("preview", _preview)
+    on_store("backfill", _backfill).add_argument("--since", type=date.fromisoformat, required=True)
+    on_store("adopt", _adopt).add_argument("history", help="absolute path or URI of Bronze rows")
+    look = on_store("preview", _preview)
     look.add_argument("dataset", choices=list(DATASETS))
     look.add_argument("--rows", type=int, default=DEFAULT_ROWS)
     look.add_argument("--release", type=int, help="an earlier release instead of the latest")
-    add("rebuild", _rebuild)
-    add("repair-gold", _repair_gold).add_argument("--run-id", help="the run whose check failed")
-    add("roll-back", _roll_back)
-    widen = add("widen-signal-range", _widen_signal_range)
+    alerts = on_store("alerts", _alerts)
+    alerts.add_argument("--since", type=date.fromisoformat, required=True)
+    alerts.add_argument("--outbox", required=True, help="a new folder")
+    alerts.add_argument("--runbook-url")
+    on_store("rebuild", _rebuild)
+    on_store("merge", _merge).add_argument("--run-id", required=True)
+    on_store("repair-gold", _repair_gold).add_argument("--run-id", help="the run that failed")
+    on_store("roll-back", _roll_back)
+    widen = on_store("widen-signal-range", _widen_signal_range)
     widen.add_argument("--low", type=float, required=True)
     widen.add_argument("--high", type=float, required=True)
-    add("compact", _compact)
+    on_store("compact", _compact)
+    on_store("retired", _retired)
+
+    query = add("query", _query.__doc__, _query)
+    query.add_argument("name", choices=list(QUERIES), metavar="name")
+    query.add_argument("--data-dir", required=True, help="the folder of <table>.parquet")
+    query.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    add("queries", _list_queries.__doc__, _list_queries)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status. Settings are checked before Spark starts."""
+    """Run a command and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
     try:
-        settings = Settings.from_file(
-            arguments.config,
-            input_path=arguments.input_path,
-            output_root=arguments.output_root,
-            processing_date=arguments.processing_date,
-        )
-    except (OSError, TypeError, ValueError) as error:
-        logger.error("Unusable settings: %s", error)
-        return EXIT_BAD_SETTINGS
-    spark = SparkSession.builder.appName("towerlake").config("spark.ui.enabled", False).getOrCreate()
-    try:
-        arguments.command(Store(spark, settings.output_root), settings, arguments)
+        return arguments.run(arguments)
     except LoadError as error:
         logger.error("%s: %s", type(error).__name__, error)
         return EXIT_FAILED
-    return 0

@@ -62,7 +62,7 @@ class Feed:
 
 
 def _reading_columns(timezone: str) -> dict[str, Column]:
-    return {"region": F.trim("region"), **event_times(F.col("epoch_seconds"), timezone)}
+    return {"region": F.trim("region"), **event_times("epoch_seconds", timezone)}
 
 
 def tower_feed(policy: Policy = Policy()) -> Feed:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The MAD of a standard normal distribution, the largest difference that counts as no change,
@@ -12,22 +14,44 @@ NO_CHANGE = 1e-9
 EXTREME_SCORE = 1e12
 
 
-def lower_median(ascending: Column) -> Column:
-    """Take the middle of a sorted array, the lower one for even sizes; null if it is empty."""
-    return F.get(ascending, F.shiftright(F.size(ascending) - 1, 1))
-
-
-def median_deviation(values: Column, median: Column) -> Column:
-    """Take the MAD of values that aren't null; saying so lets Spark sort them unboxed."""
-    distances = F.transform(values, lambda value: F.coalesce(F.abs(value - median), F.lit(0)))
-    return lower_median(F.sort_array(distances))
+def with_median_and_mad(rows: DataFrame, names: Sequence[str], longest: int) -> DataFrame:
+    """Replace each sorted ``<name>_history`` by ``<name>_median`` and ``<name>_mad``.
 
+    Both are lower medians, and null for an empty history. The half of the values that lies nearest
+    to the median is a stretch of the sorted array, and the MAD is the distance to its farther end.
+    A binary search finds where that stretch starts, in arrays of up to ``longest`` values. Unlike
+    sorting all distances, this stays in generated code.
+    """
 
-def robust_z(value: Column, median: Column, mad: Column) -> Column:
+    def each(suffix: str, sql: str) -> dict[str, Column]:
+        return {f"{name}_{suffix}": F.expr(sql.replace("@", f"{name}_")) for name in names}
+
+    others = [name for name in rows.columns if name.removesuffix("_history") not in names]
+    rows = rows.withColumns(
+        each("half", "shiftright(size(@history) + 1, 1)")
+        | each("median", "get(@history, shiftright(size(@history) - 1, 1))")
+        | each("start", "0")
+    )
+    for bit in reversed(range((longest // 2).bit_length())):
+        dropped = f"@start + {2**bit - 1}"
+        is_nearer = f"get(@history, {dropped} + @half) - @median < @median - get(@history, {dropped})"
+        rows = rows.withColumns(each("start", f"@start + if({is_nearer}, {2**bit}, 0)"))
+    ends = "@median - get(@history, @start), get(@history, @start + @half - 1) - @median"
+    summary = ", ".join(f"{name}_median, {name}_mad" for name in names)
+    # A one-row generator keeps the optimizer from copying this work into every later filter.
+    return rows.withColumns(each("mad", f"abs(greatest({ends}))")).selectExpr(
+        *others, f"inline(array(struct({summary})))"
+    )
+
+
+def robust_z(value: str, median: str, mad: str) -> Column:
     """Express a value's distance from the median in standard deviations estimated by the MAD.
 
     Without spread, any change is extreme. Without history, the score is the negative extreme.
     """
-    change = value - median
-    direction = F.when(F.abs(change) <= NO_CHANGE, 0).when(change > 0, 1).otherwise(-1)
-    return F.coalesce(F.try_divide(NORMAL_MAD * change, mad), direction * EXTREME_SCORE)
+    change = f"({value} - {median})"
+    return F.expr(
+        f"CASE WHEN {mad} > 0 THEN {NORMAL_MAD}D * {change} / {mad}"
+        f" WHEN abs({change}) <= {NO_CHANGE}D THEN 0D"
+        f" WHEN {change} > 0 THEN {EXTREME_SCORE}D ELSE -{EXTREME_SCORE}D END"
+    )

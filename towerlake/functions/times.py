@@ -30,10 +30,6 @@ def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {count} HOURS")
 
 
-def from_unix_seconds(seconds: Column) -> Column:
-    return instant(datetime(1970, 1, 1)) + seconds.cast("interval second")
-
-
 def unix_minutes(moment: Column | str) -> Column:
     """Number the minute that a timestamp falls in."""
     day = F.unix_date(F.to_date(moment)).cast("bigint")
@@ -50,21 +46,28 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
-def event_times(epoch_seconds: Column, timezone: str = "UTC") -> dict[str, Column]:
+def _in_calendar(seconds: str) -> str:
+    return f"if({seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}, {seconds}, NULL)"
+
+
+def _moment(seconds: str) -> str:
+    return f"(TIMESTAMP_NTZ '1970-01-01' + CAST({seconds} AS INTERVAL SECOND))"
+
+
+def event_times(epoch_seconds: str, timezone: str = "UTC") -> dict[str, Column]:
     """Derive a reading's time, the start of its hour and its date; null outside years 1 to 9999.
 
     Hours and dates are cut in ``timezone``, but both timestamps stay in UTC, so the hour that
     repeats when clocks go back remains two hours.
     """
-    seconds = F.when(epoch_seconds.between(FIRST_SECOND, LAST_SECOND), epoch_seconds)
-    moment = from_unix_seconds(seconds)
-    local_seconds = seconds
+    seconds = local_seconds = _in_calendar(epoch_seconds)
+    moment = _moment(seconds)
     if timezone != "UTC":
-        local_time = F.convert_timezone(F.lit("UTC"), F.lit(timezone), moment)
-        local_seconds = seconds + whole_seconds_between(moment, local_time)
-        local_seconds = F.when(local_seconds.between(FIRST_SECOND, LAST_SECOND), local_seconds)
+        offset = f"bigint(convert_timezone('UTC', '{timezone}', {moment}) - {moment})"
+        local_seconds = _in_calendar(f"({seconds} + {offset})")
+    hour = _moment(f"{seconds} - pmod({local_seconds}, {HOUR_SECONDS})")
     return {
-        "event_timestamp_utc": moment,
-        "event_hour_utc": from_unix_seconds(seconds - F.pmod(local_seconds, HOUR_SECONDS)),
-        "event_date": F.date_from_unix_date(F.floor(local_seconds / DAY_SECONDS).cast("int")),
+        "event_timestamp_utc": F.expr(moment),
+        "event_hour_utc": F.expr(hour),
+        "event_date": F.expr(f"date_from_unix_date(int(floor({local_seconds} / {DAY_SECONDS})))"),
     }

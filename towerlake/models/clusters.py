@@ -38,7 +38,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     K-means runs until no region changes sides, so each ends up with its nearest mean. It reads
     the profiles many times; pass them materialised.
     """
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().count() < 2:
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     kmeans = KMeans(predictionCol="cluster_id", k=clusters, tol=0.0, maxIter=300, seed=seed)

@@ -18,6 +18,7 @@ from towerlake.operators.baselines import (
     SIGNAL,
     TOWERS,
     VOLUME,
+    Metric,
     only_anomalies,
     score_hours,
     summarise_histories,
@@ -46,13 +47,14 @@ def overall_status() -> Column:
     return first_label(conditions, "PASS")
 
 
+def _raises(metric: Metric) -> Column:
+    return F.array_contains("anomaly_reasons", metric.reason)
+
+
 def daily_summary(scores: DataFrame) -> DataFrame:
     """Count each date's scores, in all and per reason, and give the date one status."""
     anomalous = F.col("anomaly_status") == "ANOMALY"
-    per_reason = (
-        F.count_if(anomalous & F.array_contains("anomaly_reasons", m.reason)).alias(f"{m.name}_rows")
-        for m in GOLD_METRICS
-    )
+    per_reason = (F.count_if(anomalous & _raises(m)).alias(f"{m.name}_rows") for m in GOLD_METRICS)
     regions = F.count_distinct(F.when(anomalous, F.col("region"))).alias("regions_affected")
     return (
         scores.groupBy("event_date")
@@ -64,10 +66,7 @@ def daily_summary(scores: DataFrame) -> DataFrame:
 def episodes(scores: DataFrame) -> DataFrame:
     """Merge a region's consecutive anomalous hours, so that one incident gives one notice."""
     position = F.row_number().over(Window.partitionBy("region").orderBy("event_hour_utc"))
-    carried = {
-        metric.reason: F.bool_or(F.array_contains("anomaly_reasons", metric.reason))
-        for metric in GOLD_METRICS
-    }
+    carried = {metric.reason: F.bool_or(_raises(metric)) for metric in GOLD_METRICS}
     return (
         only_anomalies(scores)
         .withColumn("streak", unix_minutes("event_hour_utc") - 60 * position)
@@ -102,6 +101,7 @@ def changed_towers(
     now, volume = F.col("read_hour") == hour, F.col("data_volume_mb")
     change = F.round(F.abs(F.col("volume_mb") - F.col("previous_volume_mb")), 3)
     ranking = Window.partitionBy("region", hour).orderBy(change.desc(), "tower_id")
+    shown = ("tower_id", "volume_mb", "previous_volume_mb", "silent")
     return (
         silver.withColumnRenamed("event_hour_utc", "read_hour")
         .join(probes, ["region", "read_hour"])
@@ -111,9 +111,8 @@ def changed_towers(
             stable_sum(F.when(~now, volume).otherwise(0.0)).alias("previous_volume_mb"),
             (~F.bool_or(now)).alias("silent"),
         )
-        .withColumn("tower_rank", F.row_number().over(ranking))
+        .select("region", hour, F.row_number().over(ranking).alias("tower_rank"), *shown)
         .where(F.col("tower_rank") <= count)
-        .select("region", hour, "tower_rank", "tower_id", "volume_mb", "previous_volume_mb", "silent")
     )
 
 
@@ -183,7 +182,7 @@ def next_day_limits(hourly: DataFrame, detector: Detector = Detector()) -> DataF
     )
     volume_margin = detector.threshold * F.col("volume_mad") / NORMAL_MAD
     signal_margin = detector.threshold * F.col("signal_mad") / NORMAL_MAD
-    baselines = summarise_histories(histories, GOLD_METRICS)
+    baselines = summarise_histories(histories, GOLD_METRICS, detector)
     return baselines.select(
         *baselines.columns[:2],
         baseline_date.alias("baseline_date"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions.labels import first_label, label_list
-from towerlake.functions.robust import lower_median, median_deviation, robust_z
+from towerlake.functions.robust import robust_z, with_median_and_mad
 from towerlake.settings import Detector
 
 
@@ -51,21 +51,9 @@ def dates_with_history(dates: Collection[date], detector: Detector) -> set[date]
     return {date.fromordinal(day) for day in days if day > 0}
 
 
-def summarise_histories(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """Replace each metric's sorted ``<name>_history`` by ``<name>_median`` and ``<name>_mad``.
-
-    They come out of a one-row generator, which keeps the optimizer from copying the array work
-    into every later filter that mentions them.
-    """
-    histories = {metric.name: F.col(f"{metric.name}_history") for metric in metrics}
-    medians = {f"{name}_median": lower_median(values) for name, values in histories.items()}
-    mads = {
-        f"{name}_mad": median_deviation(values, F.col(f"{name}_median"))
-        for name, values in histories.items()
-    }
-    summary = F.struct(*(name for pair in zip(medians, mads, strict=True) for name in pair))
-    others = rows.drop(*(f"{name}_history" for name in histories)).columns
-    return rows.withColumns(medians).withColumns(mads).select(*others, F.inline(F.array(summary)))
+def summarise_histories(rows: DataFrame, metrics: Sequence[Metric], detector: Detector) -> DataFrame:
+    """Replace each metric's sorted ``<name>_history`` by ``<name>_median`` and ``<name>_mad``."""
+    return with_median_and_mad(rows, [metric.name for metric in metrics], detector.longest_history)
 
 
 def with_baselines(
@@ -87,7 +75,7 @@ def with_baselines(
     }
     count = F.nullif(F.size(next(iter(histories))), F.lit(0)).cast("bigint")
     counted = seasonal.withColumns(histories).withColumn("baseline_count", count)
-    return summarise_histories(counted, metrics)
+    return summarise_histories(counted, metrics, detector)
 
 
 def anomaly_reasons(scores: dict[Metric, Column], detector: Detector) -> Column:
@@ -113,8 +101,7 @@ def score_hours(
     """
     names = {metric: f"{metric.name}_robust_z" for metric in metrics}
     scores = {
-        name: robust_z(F.col(m.column), F.col(f"{m.name}_median"), F.col(f"{m.name}_mad"))
-        for m, name in names.items()
+        name: robust_z(m.column, f"{m.name}_median", f"{m.name}_mad") for m, name in names.items()
     }
     reasons = anomaly_reasons({metric: F.col(name) for metric, name in names.items()}, detector)
     status = anomaly_status(F.col("baseline_count"), F.col("anomaly_reasons"), detector)

@@ -24,7 +24,7 @@ def _ends_in(status: str, time: str, among: str = "true") -> Column:
 
 
 def run_verdicts(run_log: DataFrame, quality_log: DataFrame) -> DataFrame:
-    """Judge each run by the last attempt at each stage and check, so mended failures don't count."""
+    """Judge each run by its last attempt at each stage and check; mended failures don't count."""
     failed = {s: _ends_in("FAILED", "completed_timestamp_utc", f"stage = '{s}'") for s in STAGES}
     missing = {stage: F.expr(f"NOT bool_or(stage = '{stage}')") for stage in STAGES}
     runs = run_log.groupBy(*RUN).agg(
@@ -78,7 +78,8 @@ def stage_statistics(run_log: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(succeeded, _rows_written())), F.lit(0)).alias("rows_written"),
     )
     percents = {"median_seconds": 50, "p95_seconds": 95}
-    return totals.join(exact_percentiles(attempts, group, "seconds", percents), group, "left").select(
+    durations = exact_percentiles(attempts, group, "seconds", percents)
+    return totals.join(durations, group, "left").select(
         *group, "attempts", "failures", *percents, "max_seconds", "rows_written"
     )
 

@@ -69,7 +69,7 @@ def failure_alerts(
 
 
 def incidents(run_log: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Collapse the failures of one run and stage into one incident, so retries page nobody twice."""
+    """Collapse the failures of a run's stage into one incident, so retries page nobody twice."""
     first = F.min(F.struct("failed_at", F.isnull("error_type"), "error_type"))
     collapsed = (
         _failures(run_log)
@@ -113,8 +113,9 @@ def recoveries(run_log: DataFrame, manifest: DataFrame) -> DataFrame:
     stage_of_day = ["feed_id", "processing_date", "stage"]
     succeeded = F.col("status") == "SUCCESS"
     events = stage_outcomes(run_log).distinct().join(processing_dates(manifest), RUN)
+    ties = succeeded, F.col("run_id")
     return (
-        running_count(events, "successes", succeeded, stage_of_day, "time", succeeded, F.col("run_id"))
+        running_count(events, "successes", succeeded, stage_of_day, "time", *ties)
         .groupBy(*stage_of_day, (F.col("successes") - succeeded.cast("int")).alias("series"))
         .agg(
             F.expr("max(time) FILTER (WHERE status = 'SUCCESS') AS recovered_at"),

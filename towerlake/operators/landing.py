@@ -94,11 +94,9 @@ def freshness(
     arrival = F.col("first_arrival")
     deadline = F.col("processing_date").cast("timestamp_ntz") + hours(deadline_hours)
     lateness = whole_seconds_between(deadline, F.greatest(arrival, deadline))
+    status = first_label({"MISSING": arrival.isNull(), "LATE": arrival > deadline}, "ON_TIME")
     return expected.join(arrivals, ["feed_id", "processing_date"], "left").withColumns(
-        {
-            "status": first_label({"MISSING": arrival.isNull(), "LATE": arrival > deadline}, "ON_TIME"),
-            "seconds_late": F.when(arrival.isNotNull(), lateness),
-        }
+        {"status": status, "seconds_late": F.when(arrival.isNotNull(), lateness)}
     )
 
 

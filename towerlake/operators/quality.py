@@ -24,7 +24,8 @@ def apply_gate(counts: DataFrame, gate: Gate) -> DataFrame:
     rate = ratio(F.col("invalid_rows"), F.col("input_rows"), if_empty=1.0)
     noteworthy = (rate >= gate.warning) | (F.col("warning_rows") > 0)
     status = first_label({"FAIL": rate >= gate.failure, "WARN": noteworthy}, "PASS")
-    return counts.withColumns({"invalid_rate": rate, "status": status, "severity": severity(status)})
+    verdict = {"invalid_rate": rate, "status": status, "severity": severity(status)}
+    return counts.withColumns(verdict)
 
 
 def run_summaries(rows: DataFrame, feed: Feed, gate: Gate = Gate()) -> DataFrame:
@@ -91,4 +92,5 @@ def worst_towers(bronze: DataFrame, feed: Feed, count: int = 100) -> DataFrame:
     offenders = towers.select(
         "region", "tower_id", "total_rows", "invalid_rows", commonest.alias("top_reason")
     )
-    return ranked_top(offenders, [F.desc("invalid_rows"), "region", "tower_id"], count, "tower_rank")
+    worst_first = [F.desc("invalid_rows"), "region", "tower_id"]
+    return ranked_top(offenders, worst_first, count, "tower_rank")

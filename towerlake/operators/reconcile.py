@@ -42,8 +42,12 @@ def mismatches(
 ) -> DataFrame:
     """List the groups in which Gold differs from a fresh rollup of Silver, with both values.
 
-    A group on one side only is a mismatch even if its volume is zero.
+    A group on one side only is a mismatch even if its volume is zero. Towers are compared only if
+    both tables know them.
     """
+    if "tower_id" not in silver.columns or "distinct_tower_count" not in gold.columns:
+        silver = silver.withColumn("tower_id", F.lit(None).cast("bigint"))
+        gold = gold.withColumn("distinct_tower_count", F.lit(0).cast("bigint"))
     recomputed = _side(rollup(silver, grain), grain, "silver")
     pairs = recomputed.join(_side(gold, grain, "gold"), list(grain), "full")
     checks = {
@@ -56,7 +60,9 @@ def mismatches(
     return _disagreeing(pairs, ("gold", "silver"), checks).select(*grain, "reasons", *values)
 
 
-def grain_mismatches(hourly: DataFrame, daily: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def grain_mismatches(
+    hourly: DataFrame, daily: DataFrame, tolerance: float = TOLERANCE
+) -> DataFrame:
     """List the region-days on which the two Gold tables contradict each other.
 
     Distinct towers don't add up, so a day only has to lie between its busiest hour and the sum.

@@ -61,7 +61,7 @@ def local_daily_rollup(silver: DataFrame, timezone: str) -> DataFrame:
 
     A day has fewer than 64 hours, so a bit per hour counts them without a second distinct count.
     """
-    local_date = event_times(F.col("epoch_seconds"), timezone)["event_date"]
+    local_date = event_times("epoch_seconds", timezone)["event_date"]
     hour_bit = F.expr(f"shiftleft(1L, int(pmod(floor(epoch_seconds / {HOUR_SECONDS}), 64)))")
     hours = F.bit_count(F.bit_or(hour_bit)).cast("bigint").alias("hours_with_data")
     dated = silver.withColumn("local_date", local_date)

@@ -29,11 +29,11 @@ def ticket_cover(hourly: DataFrame, tickets: DataFrame) -> DataFrame:
         (F.col("started_at") - hours(1)).alias("reaches_back_to"),
         "ended_at",
     )
-    region_hours = hourly.select("region", "event_hour_utc")
+    moments = hourly.select("region", "event_hour_utc")
     maintenance = F.expr("min(ticket_id) FILTER (WHERE ticket_kind = 'MAINTENANCE')")
     disposition = first_label({"MAINTENANCE": maintenance.isNotNull()}, "KNOWN_INCIDENT")
     return (
-        join_within(region_hours, spans, ["region"], "event_hour_utc", "reaches_back_to", "ended_at")
+        join_within(moments, spans, ["region"], "event_hour_utc", "reaches_back_to", "ended_at")
         .where("event_hour_utc > reaches_back_to AND event_hour_utc < ended_at")
         .groupBy("region", "event_hour_utc")
         .agg(
@@ -73,7 +73,8 @@ def threshold_sweep(
         )
         for threshold in thresholds
     ]
-    hits, false_alarms, misses = map(F.col, ("true_positives", "false_positives", "false_negatives"))
+    hits, misses = F.col("true_positives"), F.col("false_negatives")
+    false_alarms = F.col("false_positives")
     ranking = Window.orderBy(F.desc("f1"), F.desc("threshold"))
     return (
         labelled.withColumn("strength", strength)

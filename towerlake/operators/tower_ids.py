@@ -10,7 +10,7 @@ from towerlake.runtime import materialise
 
 
 def id_collisions(silver: DataFrame) -> DataFrame:
-    """List the ids used in several regions, and the readings that a key without region would lose."""
+    """List the ids used in several regions, and what a key without region would lose."""
     shared_ids = (
         silver.groupBy("tower_id", "region")
         .count()

@@ -18,10 +18,10 @@ from towerlake.feeds import tower_feed
 from towerlake.functions.times import utc_now
 from towerlake.layers import GOLD_DAILY, MANIFEST, RUN_LOG
 from towerlake.operators.health import STAGES
-from towerlake.plans.bronze import publish_bronze, read_runs
+from towerlake.plans.bronze import publish_bronze, read_runs, run_dates
 from towerlake.plans.errors import LoadError
 from towerlake.plans.journal import Journal, Record, manifest_entry, skip_entry, stage_entry
-from towerlake.plans.monitor import monitor_store, require_reconciled
+from towerlake.plans.monitor import RunDates, monitor_store, require_reconciled
 from towerlake.plans.publish import publish_both_gold, publish_silver, screen_runs
 from towerlake.plans.stages import bronze_result, require_passed, require_rows, silver_result
 from towerlake.runtime import together
@@ -38,6 +38,7 @@ class Admission:
     loaded: bool = False
     original_run_id: str | None = None
     summary: Row | None = None
+    dates: Sequence[date] = ()
     error: LoadError | None = None
 
     @property
@@ -62,7 +63,7 @@ def last_rebuilders(queue: Sequence[Admission]) -> dict[date, str]:
         day: entry.source.run_id
         for entry in queue
         if entry.outcome == "SUCCESS"
-        for day in entry.summary.affected_dates
+        for day in entry.dates
     }
 
 
@@ -83,14 +84,11 @@ class Backlog:
         """Load the queue. A file that is rejected or fails the gate doesn't hold up the others."""
         with self.journal.on_failure(MANIFEST, self._all_failed):
             self._admit()
-            run_dates = {
-                entry.source.run_id: entry.summary.affected_dates
-                for entry in self.queue
-                if entry.outcome == "SUCCESS"
-            }
+            passed = (entry for entry in self.queue if entry.outcome == "SUCCESS")
+            dates = {entry.source.run_id: entry.dates for entry in passed}
             checks, days = None, []
-            if run_dates:
-                checks, days = self.store.publish(lambda tables: self._rebuild(tables, run_dates))
+            if dates:
+                checks, days = self.store.publish(lambda tables: self._rebuild(tables, dates))
         self._log(checks, days)
         return self.queue
 
@@ -124,9 +122,10 @@ class Backlog:
             publish_bronze(tables, sources, self.policy)
             return screen_runs(tables, read_runs(tables, run_ids), run_ids, self.policy)
 
-        summaries = self.store.publish(ingest)
+        summaries, stored = self.store.publish(ingest), self.store.snapshot()
         for entry in entries:
             entry.summary = summaries.get(entry.source.run_id)
+            entry.dates = run_dates(stored, entry.source.run_id, self.feed)
 
     def _held_back(self) -> Column:
         """Match a failed file's rows on the dates that no later success would have rebuilt."""
@@ -134,12 +133,12 @@ class Backlog:
         for position, entry in enumerate(self.queue):
             if entry.outcome == "GATE_FAILED":
                 rebuilt_later = last_rebuilders(self.queue[position:])
-                dates = set(entry.summary.affected_dates) - rebuilt_later.keys()
+                dates = set(entry.dates) - rebuilt_later.keys()
                 on_those_dates = self.feed.event_date.cast("string").isin(list(map(str, dates)))
                 held |= (F.col("run_id") == entry.source.run_id) & on_those_dates
         return held
 
-    def _rebuild(self, tables: Draft, run_dates: dict[str, list[date]]) -> list:
+    def _rebuild(self, tables: Draft, dates_by_run: RunDates) -> list:
         """Rebuild and monitor all affected dates; gives the checks and the row counts per date."""
         dates = list(last_rebuilders(self.queue))
         silver = publish_silver(tables, self.feed, dates, leave_out=self._held_back())
@@ -150,7 +149,7 @@ class Backlog:
             .agg(F.count("*").alias("regions"), F.sum("record_count").alias("readings"))
         )
         return together(
-            tables.spark, lambda: monitor_store(tables, run_dates, self.policy), days.collect
+            tables.spark, lambda: monitor_store(tables, dates_by_run, self.policy), days.collect
         )
 
     def _results(
@@ -161,10 +160,11 @@ class Backlog:
         results = {"bronze": bronze_result(entry.source, entry.count("input_rows"))}
         try:
             require_passed(require_rows(entry.summary, run_id), self.policy.gate)
-            dates = {"affected_dates": entry.summary.affected_dates}
-            own_days = [day for day in days if day.event_date in entry.summary.affected_dates]
+            dates = {"affected_dates": entry.dates}
+            own_days = [day for day in days if day.event_date in entry.dates]
             hours = max(c.evaluated_rows or 0 for c in checks.collect() if c.run_id == run_id)
-            results["silver"] = silver_result(entry.summary, sum(day.readings for day in own_days))
+            readings = sum(day.readings for day in own_days)
+            results["silver"] = silver_result(entry.summary, readings) | dates
             results["gold-hourly"] = {"rows": hours} | dates
             results["gold-daily"] = {"rows": sum(day.regions for day in own_days)} | dates
             results["monitoring"] = require_reconciled(checks, run_id) | dates

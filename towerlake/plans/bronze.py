@@ -33,7 +33,8 @@ def attach_archive(tables: Draft, location: str) -> None:
 
 
 def _marked_runs(tables: Draft, mark: str) -> list[str]:
-    return [key.removeprefix(mark) for key, on in tables.notes.items() if key.startswith(mark) and on]
+    marked = (key for key, is_set in tables.notes.items() if key.startswith(mark) and is_set)
+    return [key.removeprefix(mark) for key in marked]
 
 
 def _with_archive(tables: Draft, stored: DataFrame) -> DataFrame:
@@ -66,14 +67,18 @@ def publish_bronze(
 ) -> dict[str, int]:
     """Load files and count their rows. Each replaces its run's earlier rows, on any date.
 
-    The splits of a file become its Parquet files, so the rows aren't shuffled.
+    The dates of the replaced rows remain the run's dates, so that whatever was published from
+    those rows is taken back. The splits of a file become its Parquet files, without a shuffle.
     """
     feed, run_ids = tower_feed(policy), [source.run_id for source in sources]
-    tables.replace(BRONZE, read_bronze(tables.spark, sources, policy), rebalance=False, run_id=run_ids)
+    reloaded = tables.partitions(BRONZE, "run_id", run_id=run_ids)
+    replaced = {run_id: run_dates(tables, run_id, feed) for run_id in reloaded}
+    rows = read_bronze(tables.spark, sources, policy)
+    tables.replace(BRONZE, rows, rebalance=False, run_id=run_ids)
     written = dict.fromkeys(run_ids, (0, set())) | _written_runs(tables, feed)
     for run_id in run_ids:
         tables.notes |= {_LOADED + run_id: True, _ROLLED_BACK + run_id: False}
-        _note_dates(tables, run_id, feed, written[run_id][1])
+        _note_dates(tables, run_id, feed, written[run_id][1].union(replaced.get(run_id, ())))
     return {run_id: written[run_id][0] for run_id in run_ids}
 
 

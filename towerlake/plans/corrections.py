@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from towerlake.feeds import READING_KEY, READING_MEASURES, tower_feed
 from towerlake.layers import ANOMALIES, BRONZE, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
+from towerlake.operators.baselines import dates_with_history
 from towerlake.operators.dates import distinct_dates
 from towerlake.operators.history import differences
 from towerlake.operators.quality import run_summaries
 from towerlake.operators.reconcile import mismatches
 from towerlake.operators.validation import accepted, validate
-from towerlake.plans.bronze import read_history, roll_back, run_dates
+from towerlake.plans.bronze import read_history, read_runs, roll_back, run_dates
 from towerlake.plans.journal import log_checks
 from towerlake.plans.monitor import reconciliation_check
 from towerlake.plans.publish import (
     GOLD_GRAINS,
+    publish_both_gold,
     publish_gold,
     publish_quarantine,
     publish_scores,
@@ -32,15 +34,24 @@ from towerlake.sources.store import Draft, Table
 
 
 def _rescore(tables: Draft, dates: Collection[date], policy: Policy) -> None:
-    if tables.has(ANOMALIES):
-        publish_scores(tables, tables.read(GOLD_HOURLY), policy.detector, dates)
+    history = tables.read(GOLD_HOURLY, event_date=dates_with_history(dates, policy.detector))
+    publish_scores(tables, history, policy.detector, dates)
 
 
 def _follow_silver(tables: Draft, dates: Collection[date], policy: Policy) -> None:
     """Bring some dates of the later layers, where the store has them, in line with Silver."""
     for table in filter(tables.has, GOLD_GRAINS):
         publish_gold(tables, table, tables.read(SILVER, event_date=dates), dates)
-    _rescore(tables, dates, policy)
+    if tables.has(ANOMALIES):
+        _rescore(tables, dates, policy)
+
+
+def rebuild_layers(tables: Draft, policy: Policy = Policy()) -> None:
+    """Rebuild the quarantine, Silver, Gold and the scores from all of Bronze under a policy."""
+    feed = tower_feed(policy)
+    publish_quarantine(tables, read_runs(tables), feed)
+    publish_both_gold(tables, publish_silver(tables, feed))
+    publish_scores(tables, tables.read(GOLD_HOURLY), policy.detector)
 
 
 def merge_run(tables: Draft, run_id: str, policy: Policy = Policy()) -> DataFrame:
@@ -66,14 +77,14 @@ def roll_back_failed_runs(tables: Draft, policy: Policy = Policy()) -> DataFrame
     touched = {day for run in failed for day in run.affected_dates}
     before = tables.read(SILVER, event_date=touched)
     after = publish_silver(tables, feed, touched)
-    compared = differences(before, after, (*READING_KEY, "event_date"), ["run_id", "data_volume_mb"])
-    changes = materialise(compared, "rollback")
+    key = (*READING_KEY, "event_date")
+    changes = materialise(differences(before, after, key, ["run_id", "data_volume_mb"]), "rollback")
     changed = distinct_dates(changes)
     tables.revert(SILVER, event_date=touched.difference(changed))
     _follow_silver(tables, changed, policy)
 
     effect = F.expr("decode(change_type, 'DELETE', 'REMOVED', 'INSERT', 'RESTORED', 'REVERTED')")
-    values = changes.drop(*READING_KEY, "event_date", "change_type").columns
+    values = changes.drop(*key, "change_type").columns
     return changes.select(*READING_KEY, effect.alias("effect"), *values)
 
 
@@ -127,7 +138,9 @@ def _repair_table(
     return report.select(F.lit(table.name.removeprefix("gold-")).alias("grain"), "*"), check
 
 
-def repair_gold(tables: Draft, silver: DataFrame, run_id: str, policy: Policy = Policy()) -> DataFrame:
+def repair_gold(
+    tables: Draft, silver: DataFrame, run_id: str, policy: Policy = Policy()
+) -> DataFrame:
     """Republish the Gold dates that disagree with Silver, check them again and log the result.
 
     Dates that Silver no longer holds are left alone. Returns what changed per grain and date.
@@ -138,6 +151,7 @@ def repair_gold(tables: Draft, silver: DataFrame, run_id: str, policy: Policy =
         lambda: _repair_table(tables, GOLD_HOURLY, silver, dates, run_id),
         lambda: _repair_table(tables, GOLD_DAILY, silver, dates, run_id),
     )
-    _rescore(tables, distinct_dates(tables.added(GOLD_HOURLY)) if tables.has(ANOMALIES) else (), policy)
+    if tables.has(ANOMALIES):
+        _rescore(tables, distinct_dates(hourly), policy)
     log_checks(tables, hourly_check.union(daily_check), "gold", policy.feed_id)
     return hourly.union(daily)

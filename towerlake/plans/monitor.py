@@ -37,7 +37,7 @@ def _all_dates(run_dates: RunDates) -> set[date]:
 
 
 def _per_run(daily_counts: DataFrame, run_dates: RunDates) -> DataFrame:
-    """Add up counts per date over each run's dates; the result is computed and has a row per run."""
+    """Add up the counts of each run's dates. The result, a row per run, is already computed."""
     names = daily_counts.drop("event_date").columns
     days = daily_counts.collect()
     totals = (
@@ -69,7 +69,9 @@ def reconciliation_check(
     )
 
 
-def _anomaly_check(tables: Draft, hourly: DataFrame, run_dates: RunDates, policy: Policy) -> DataFrame:
+def _anomaly_check(
+    tables: Draft, hourly: DataFrame, run_dates: RunDates, policy: Policy
+) -> DataFrame:
     dates, detector = _all_dates(run_dates), policy.detector
     publish_scores(tables, hourly, detector, dates)
     per_date = tables.read(ANOMALIES, event_date=dates).groupBy("event_date").agg(*score_counts())
@@ -127,9 +129,8 @@ def require_reconciled(checks: DataFrame, run_id: str) -> Record:
     """Raise if one of the run's checks failed; otherwise summarise its anomaly scores."""
     found = {check.check_name: check for check in checks.collect() if check.run_id == run_id}
     if failed := [check for check in found.values() if check.status == "FAIL"]:
-        raise ReconciliationFailed(
-            "; ".join(f"{check.check_name}: {check.mismatched_groups} groups differ" for check in failed)
-        )
+        counts = (f"{check.check_name}: {check.mismatched_groups}" for check in failed)
+        raise ReconciliationFailed(f"Groups that differ from Silver: {', '.join(counts)}")
     scores = found[ANOMALY_CHECK]
     return {
         "rows": scores.evaluated_rows,

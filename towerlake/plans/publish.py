@@ -25,7 +25,13 @@ from towerlake.settings import Detector, Policy
 from towerlake.sources.store import Draft, Table
 
 GOLD_GRAINS = {GOLD_HOURLY: HOURLY, GOLD_DAILY: DAILY}
-SUMMARY_COUNTS = ("input_rows", "invalid_rows", "warning_rows", "date_mismatch_rows", "invalid_rate")
+SUMMARY_COUNTS = (
+    "input_rows",
+    "invalid_rows",
+    "warning_rows",
+    "date_mismatch_rows",
+    "invalid_rate",
+)
 
 Dates = Collection[date] | None
 

@@ -50,7 +50,8 @@ def ingest_folder(
     runs = (
         audit_files(files, policy.file_prefix)
         .where("accepted")
-        .selectExpr("source_path", "file_id", "feed_id", "file_date", "'file-' || file_id AS run_id")
+        .select("source_path", "file_id", "feed_id", "file_date")
+        .withColumn("run_id", F.expr("'file-' || file_id"))
     )
     with listing_in_bulk(tables.spark):
         lines = read_lines(tables.spark.read, root, policy.file_prefix).join(runs, "source_path")

@@ -47,8 +47,7 @@ def bronze_result(source: SourceFile, rows: int) -> Record:
 
 
 def silver_result(summary: Row, published_rows: int) -> Record:
-    counts = {name: summary[name] for name in SUMMARY_COUNTS}
-    return {"affected_dates": summary.affected_dates, "published_rows": published_rows, **counts}
+    return {"published_rows": published_rows} | {name: summary[name] for name in SUMMARY_COUNTS}
 
 
 class Run:
@@ -77,9 +76,9 @@ class Run:
         """Publish the quarantine and the summary first, so that a failing run leaves evidence."""
         summary = self.store.publish(self._screen)
         require_passed(summary, self.policy.gate)
-        dates = summary.affected_dates
+        dates = self.dates()
         rebuilt = self.store.publish(lambda tables: publish_silver(tables, self.feed, dates))
-        return silver_result(summary, rebuilt.count())
+        return silver_result(summary, rebuilt.count()) | {"affected_dates": dates}
 
     def gold(self, table: Table) -> Record:
         dates = self.dates()

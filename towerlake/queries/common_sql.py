@@ -37,7 +37,7 @@ def judged(
                 CASE WHEN epoch_seconds IS NULL THEN 'timestamp_null' END,
                 CASE WHEN event_timestamp_utc IS NULL THEN 'timestamp_unparseable' END,
                 CASE WHEN signal_strength IS NULL THEN 'signal_strength_null' END,
-                CASE WHEN signal_strength < {low} OR signal_strength > {high}
+                CASE WHEN signal_strength NOT BETWEEN {low} AND {high} OR isnan(signal_strength)
                      THEN 'signal_strength_out_of_range' END,
                 CASE WHEN data_volume_mb IS NULL THEN 'data_volume_mb_null' END,
                 CASE WHEN data_volume_mb < 0 THEN 'data_volume_mb_negative' END,

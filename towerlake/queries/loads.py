@@ -70,8 +70,9 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store, queue = _store_and_queue(spark, data_dir, only_next=True)
     untouched = set(store.release().folders[GOLD_HOURLY.name])
     for delivery in queue:
+        settings = _settings(store, delivery)
         with reporting_refusals():
-            DailyLoad(spark, _settings(store, delivery), delivery.run_id, delivery.processed_at).run()
+            DailyLoad(spark, settings, delivery.run_id, delivery.processed_at).run()
     written = set(store.release().folders[GOLD_HOURLY.name]) - untouched
     rebuilt = is_among([partition_values(folder)["event_date"] for folder in written])
     return store.read(GOLD_HOURLY).select(

@@ -66,7 +66,7 @@ def reconcile_hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitoring stage on the dates that Silver holds; gives its three checks."""
-    silver, hourly, daily = _silver(spark, data_dir), _hourly(spark, data_dir), _daily(spark, data_dir)
+    silver, hourly, daily = (read(spark, data_dir) for read in (_silver, _hourly, _daily))
     run_id = new_run_id()
     run_dates = {run_id: distinct_dates(silver)}
     checks = Store.scratch(spark).publish(

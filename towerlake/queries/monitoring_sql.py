@@ -191,7 +191,10 @@ flags AS (
     SELECT threshold, is_incident, abs(volume_robust_z) >= threshold
         OR signal_robust_z <= -threshold OR records_robust_z <= -threshold
         OR towers_robust_z <= -threshold AS flagged
-    FROM (SELECT *, unnest((SELECT list(threshold) FROM thresholds)) AS threshold FROM {LABELLED_HOURS})
+    FROM (
+        SELECT *, unnest((SELECT list(threshold) FROM thresholds)) AS threshold
+        FROM {LABELLED_HOURS}
+    )
 )
 SELECT *, row_number() OVER (ORDER BY f1 DESC, threshold DESC) = 1 AS best
 FROM (

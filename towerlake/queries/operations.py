@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.operators import health, incidents, manifest
+from towerlake.plans.outbox import write_payloads
 from towerlake.runtime import materialise, work_folder
 from towerlake.sources.archive import read_table
 
@@ -22,9 +23,8 @@ def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hand_to_relay(alerts: DataFrame, outbox: str | None) -> DataFrame:
-    """Write the payloads as JSON lines into a new folder; sending them is the relay's job."""
     alerts = materialise(alerts, "alerts")
-    alerts.select("payload_json").write.text(outbox or work_folder(alerts.sparkSession, "outbox"))
+    write_payloads(alerts, outbox or work_folder(alerts.sparkSession, "outbox"))
     return alerts
 
 

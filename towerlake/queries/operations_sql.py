@@ -1,7 +1,8 @@
 """The results of the operational queries, in plain SQL."""
 
 _RUN_DATES = """(
-    SELECT feed_id, run_id, min(processing_date) AS processing_date FROM manifest_events GROUP BY ALL
+    SELECT feed_id, run_id, min(processing_date) AS processing_date
+    FROM manifest_events GROUP BY ALL
 )"""
 
 MANIFEST_LATEST_SUCCESS = """

@@ -88,7 +88,8 @@ FROM (
         count(*) FILTER (reasons = 'missing_in_silver') AS groups_removed,
         count(*) FILTER (reasons NOT LIKE 'missing%') AS groups_corrected
     FROM damage GROUP BY ALL
-) d LEFT JOIN (SELECT *, count(*) AS stored_rows FROM stored GROUP BY ALL) USING (grain, event_date)"""
+) d
+LEFT JOIN (SELECT *, count(*) AS stored_rows FROM stored GROUP BY ALL) USING (grain, event_date)"""
 
 _KNOWN_THEN = "(FROM bronze_readings WHERE processed_timestamp_utc <= TIMESTAMP '2024-10-28 12:00')"
 GOLD_AS_OF = f"SELECT * FROM {daily_gold(silver(_KNOWN_THEN))}"

@@ -100,7 +100,7 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tower_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tower ids used in several regions, and the readings that would collide without region."""
+    """Find tower ids used in several regions, and the readings that only region tells apart."""
     return tower_ids.id_collisions(read_table(spark, data_dir, "silver_archive"))
 
 

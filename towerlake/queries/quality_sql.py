@@ -122,7 +122,9 @@ WITH dated AS MATERIALIZED (
     FROM {JUDGED} WHERE region <> '' AND event_date IS NOT NULL
 ), known_then AS (
     SELECT l.*, r.quality_errors, r.data_volume_mb
-    FROM (SELECT DISTINCT region, event_date, revision, run_id, processed_timestamp_utc FROM dated) l
+    FROM (
+        SELECT DISTINCT region, event_date, revision, run_id, processed_timestamp_utc FROM dated
+    ) l
     JOIN dated r ON r.region = l.region AND r.event_date = l.event_date AND r.revision <= l.revision
     QUALIFY row_number() OVER (
         PARTITION BY l.region, l.revision, r.tower_id, r.epoch_seconds ORDER BY r.revision DESC

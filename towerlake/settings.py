@@ -53,6 +53,11 @@ class Detector:
         if not self.threshold > 0:
             raise ValueError(f"The detector needs a positive threshold: {self}")
 
+    @property
+    def longest_history(self) -> int:
+        """A history has a row per day, and may have two more where clocks were put back."""
+        return self.lookback_days + 2
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -104,7 +109,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         for name in ("input_path", "output_root"):
-            if not getattr(self, name).strip():
+            if not (getattr(self, name) or "").strip():
                 raise ValueError(f"The setting {name} is missing or blank")
 
     @classmethod

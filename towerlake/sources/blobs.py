@@ -20,7 +20,9 @@ CHUNK_BYTES = 1 << 20
 # Hadoop schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_LOCATION = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.S)
+_LOCATION = re.compile(
+    r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL
+)
 _remote_roots: dict[str, tuple[fs.FileSystem, str]] = {}
 
 

@@ -21,7 +21,7 @@ from towerlake.layers import BRONZE
 from towerlake.runtime import local_frame
 from towerlake.settings import Policy
 from towerlake.sources import blobs, csv_format
-from towerlake.sources.filesystem import FileSystem
+from towerlake.sources.filesystem import FileSystem, literally
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def with_lineage(lines: DataFrame, processed_at: datetime, policy: Policy) -> Da
 def _read(spark: SparkSession, source: SourceFile, policy: Policy) -> DataFrame:
     def scan(parts: Sequence[str], header: bool) -> DataFrame:
         reader = spark.read.schema(csv_format.SCHEMA).options(header=header, **csv_format.OPTIONS)
-        return reader.csv(list(parts))
+        return reader.csv([literally(part) for part in parts])
 
     lines = scan(source.parts[:1], header=True)
     if len(source.parts) > 1:

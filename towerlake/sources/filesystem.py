@@ -7,6 +7,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """Escape a path for Hadoop and for Spark's readers, which would take it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -27,8 +32,7 @@ class FileSystem:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """List the paths below ``folder`` that match a glob, relative to it and sorted."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        statuses = self._fs.globStatus(self._path(f"{literal}/{pattern}"))
+        statuses = self._fs.globStatus(self._path(f"{literally(folder)}/{pattern}"))
         if not statuses:
             return []
         # The listing crosses from the JVM as one text, "{path,path,...}", not path by path.

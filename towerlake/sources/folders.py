@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from towerlake.runtime import configured, local_frame
 from towerlake.sources import blobs, csv_format
+from towerlake.sources.filesystem import literally
 
 _LISTING = {"source_path": "string", "size_bytes": "bigint"}
 
@@ -75,7 +76,7 @@ def read_lines(
         reader.schema(csv_format.SCHEMA)
         .options(header=True, recursiveFileLookup=True, **_SMALL_FILE_OPTIONS)
         .option("pathGlobFilter", f"{prefix}_{'[0-9]' * 8}.csv")
-        .csv(root)
+        .csv(literally(root))
     )
     location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     above = rf"\A[^/]*(?://[^/]*)?{re.escape(blobs.path_of(root))}/"

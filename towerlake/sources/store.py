@@ -25,7 +25,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.runtime import ddl, local_frame, work_folder
-from towerlake.sources.filesystem import FileSystem
+from towerlake.sources.filesystem import FileSystem, literally
 
 PUBLISH_ATTEMPTS = 10
 
@@ -100,9 +100,9 @@ class Draft:
         """Tell whether the table was ever written, even without rows."""
         return table.name in self._folders
 
-    def partitions(self, table: Table, column: str) -> set[str]:
+    def partitions(self, table: Table, column: str, **scope: Collection) -> set[str]:
         """List the values of a partition column, as text."""
-        return {partition_values(folder)[column] for folder in self._live(table, {})}
+        return {partition_values(folder)[column] for folder in self._live(table, scope)}
 
     def paths(self, table: Table, **scope: Collection) -> list[str]:
         """List the folders of plain Parquet files, which any other engine can read as well."""
@@ -114,8 +114,9 @@ class Draft:
 
     def added(self, table: Table) -> DataFrame:
         """Read only what this draft has written."""
-        folders = set(self._folders.get(table.name, ())) - set(self._base.folders.get(table.name, ()))
-        return self._scan(table, sorted(folders), "parquet", table.columns)
+        before = set(self._base.folders.get(table.name, ()))
+        folders = [folder for folder in self._folders.get(table.name, ()) if folder not in before]
+        return self._scan(table, folders, "parquet", table.columns)
 
     def files(self, table: Table) -> DataFrame:
         """List a table's data files with their partition values, without opening them."""
@@ -169,7 +170,7 @@ class Draft:
         if not folders:
             return local_frame(self.spark, [], columns)
         base = self._store.location(table)
-        paths = [f"{base}/{folder}" for folder in folders]
+        paths = [literally(f"{base}/{folder}") for folder in folders]
         rows = self.spark.read.load(paths, source, ddl(columns), basePath=base)
         # Spark stores empty text in a partition column as it does null; these are never null.
         texts = [name for name in table.partition_by if columns[name] == "string"]
@@ -188,7 +189,7 @@ class Draft:
         """
         edition = f"edition=e{uuid.uuid4().hex}"
         location = self._store.location(table)
-        rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.columns.items()))
+        rows = rows.selectExpr(*(f"{c}::{kind} AS {c}" for c, kind in table.columns.items()))
         if rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.clustered_by:

@@ -39,7 +39,8 @@ def unpack_deliveries(deliveries: DataFrame, lines: DataFrame, folder: str) -> d
     unpacked = {}
     for row in queue:
         name = row.file_name if _PLAIN_NAME.fullmatch(row.file_name) else "misnamed"
-        parts, path = f"{folder}/parts/delivery_id={row.delivery_id}", f"{folder}/{row.delivery_id}/{name}"
+        parts = f"{folder}/parts/delivery_id={row.delivery_id}"
+        path = f"{folder}/{row.delivery_id}/{name}"
         if row.header_line is None:
             files.create_text(path, "")
         elif not files.rename(parts, path):

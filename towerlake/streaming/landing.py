@@ -53,7 +53,8 @@ def watch_folder(
             .where("accepted")
             .select("source_path", "file_date", F.col("source_path").alias("run_id"))
         )
-        tables.append(LANDED_BRONZE, with_lineage(lines.join(runs, "source_path"), utc_now(), policy))
+        rows = with_lineage(lines.join(runs, "source_path"), utc_now(), policy)
+        tables.append(LANDED_BRONZE, rows)
 
     with listing_in_bulk(store.spark):
         stream = read_lines(store.spark.readStream, root, policy.file_prefix)

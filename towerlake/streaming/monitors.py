@@ -73,7 +73,9 @@ def raise_anomalies(
     return start(hourly, store, "anomalies", score, interval)
 
 
-def track_incidents(run_log: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def track_incidents(
+    run_log: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table of open and recovered incidents current from log rows in any order.
 
     Successes make up most of the log. One can only matter if it is the recovery already on record

@@ -75,14 +75,16 @@ def emit_provisional_hours(
         # the current one. Both follow from the greatest time seen, in Unix seconds from 0.
         previous, current = tables.notes.get(_WATERMARKS, (0, 0))
         batch = materialise(batch, "batch")
-        closed, arrivals = TOWER_FEED.standardise(batch.where("copies IS NOT NULL")), batch.where("copies IS NULL")
+        closed = TOWER_FEED.standardise(batch.where("copies IS NOT NULL"))
+        totals = rollup(latest_valid(closed, TOWER_FEED), HOURLY)
+        arrivals = batch.where("copies IS NULL")
         is_late = F.col("epoch_seconds") < previous - previous % HOUR_SECONDS
         unusable = arrivals.withColumn("reason", F.coalesce("reason", F.when(is_late, "late")))
         newest, _, _ = together(
             tables.spark,
             arrivals.where("reason IS NULL").agg(F.max("epoch_seconds")).first,
             lambda: tables.append(SET_ASIDE, unusable.where("reason IS NOT NULL")),
-            lambda: tables.append(PROVISIONAL_HOURS, rollup(latest_valid(closed, TOWER_FEED), HOURLY)),
+            lambda: tables.append(PROVISIONAL_HOURS, totals),
         )
         reached = (newest[0] or 0) - lateness // timedelta(seconds=1)
         tables.notes[_WATERMARKS] = [current, max(current, reached)]
