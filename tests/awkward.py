@@ -126,7 +126,8 @@ class AwkwardTables:
         """Files 5 and 7 repeat a good and a bad one; a later good file shares a bad one's date."""
 
         def good(days: int, volume: float) -> list[str]:
-            return [line(n, at(days, hours), volume=volume) for n in range(1, 99) for hours in (0, 24)]
+            keys = product(range(1, 99), (at(days), at(days + 1)))
+            return [line(tower, moment, volume=volume) for tower, moment in keys]
 
         first, bad = [*good(-8, 2.5), line(1, at(-9), signal=0)], [*good(0, 4), *_BAD_LINES]
         contents = {1: first, 3: first, 4: bad, 5: first, 7: bad, 10: good(1, 1)[::3], 99: bad}
@@ -195,11 +196,12 @@ class AwkwardTables:
     def manifest_events(self) -> Iterator[Record]:
         for _ in range(400):
             content = self._any(*self.texts[:15]).encode()
+            status = self._any("RUNNING", "RUNNING", "SUCCESS", "FAILED")
             event = {
                 "source_path": "in/file.csv",
                 "source_sha256": hashlib.sha256(content).hexdigest(),
                 "processing_date": day(self._any(0, 1, 1)),
-                "status": self._mostly(self._any("RUNNING", "RUNNING", "SUCCESS", "FAILED"), "lost"),
+                "status": self._mostly(status, "lost"),
                 "event_timestamp_utc": self._log_time(),
             }
             yield from self._twice_at_times(self._run() | event)

@@ -50,7 +50,8 @@ def test_an_hour_without_history_has_no_baseline_and_all_reasons(spark):
 
 
 def test_history_is_the_same_region_and_hour_within_the_lookback(spark):
-    counted = [gold_row(at(days), volume) for days, volume in {1: 1.0, 5: 2.0, 9: 4.0, 28: 9.0}.items()]
+    volumes = {1: 1.0, 5: 2.0, 9: 4.0, 28: 9.0}
+    counted = [gold_row(at(days), volume) for days, volume in volumes.items()]
     ignored = [gold_row(at(0)), gold_row(at(28, hours=1)), gold_row(at(28), region="north")]
     score = latest_score(spark, *counted, *ignored, gold_row(at(29)))
     assert (score.baseline_count, score.volume_median, score.volume_mad) == (4, 2.0, 1.0)
@@ -92,15 +93,16 @@ def _lower_median(numbers):
     return sorted(numbers, key=lambda x: (math.isnan(x), x))[(len(numbers) - 1) // 2]
 
 
-def _deviates(value, history, two_sided, threshold):
+def _deviates(metric, row, used, threshold):
+    value, history = row[metric.column], [past[metric.column] for past in used]
     if not history:
         return True
     median = _lower_median(history)
     mad, change = _lower_median([abs(x - median) for x in history]), value - median
     if mad == 0:
-        return not abs(change) <= 1e-9 and (two_sided or change < 0)
+        return not abs(change) <= 1e-9 and (metric.two_sided or change < 0)
     z = 0.6745 * change / mad
-    return not abs(z) < threshold if two_sided else z <= -threshold
+    return not abs(z) < threshold if metric.two_sided else z <= -threshold
 
 
 def _judge_one_by_one(rows, detector):
@@ -113,11 +115,7 @@ def _judge_one_by_one(rows, detector):
             if (row.event_date - past.event_date).days <= detector.lookback_days
         ]
         used = [past for past, status in recent if status != "ANOMALY"]
-        reasons = [
-            m.reason
-            for m in GOLD_METRICS
-            if _deviates(row[m.column], [p[m.column] for p in used], m.two_sided, detector.threshold)
-        ]
+        reasons = [m.reason for m in GOLD_METRICS if _deviates(m, row, used, detector.threshold)]
         verdict = "ANOMALY" if reasons else "PASS"
         status = verdict if len(used) >= detector.min_history else "INSUFFICIENT_HISTORY"
         series.append((row, status))

@@ -7,7 +7,15 @@ import pytest
 from tests.builders import at, bronze, day, epoch, frame, gold_row, reading, silver_row
 from tests.support import values
 from towerlake.feeds import TOWER_FEED
-from towerlake.layers import ANOMALIES, BRONZE, GOLD_DAILY, GOLD_HOURLY, QUALITY_LOG, QUARANTINE, SILVER
+from towerlake.layers import (
+    ANOMALIES,
+    BRONZE,
+    GOLD_DAILY,
+    GOLD_HOURLY,
+    QUALITY_LOG,
+    QUARANTINE,
+    SILVER,
+)
 from towerlake.plans import corrections
 from towerlake.plans.bronze import append_bronze, read_history
 from towerlake.plans.publish import publish_silver
@@ -53,7 +61,8 @@ def test_a_rolled_back_run_stays_in_bronze_and_out_of_later_rebuilds(store):
     store.publish(corrections.rebuild_layers)
     unchanged = folders_of_yesterday(store)
     changes = store.publish(corrections.roll_back_failed_runs)
-    assert values(changes, "tower_id", "effect") == [(1, "REVERTED"), (2, "RESTORED"), (3, "REMOVED")]
+    effects = values(changes, "tower_id", "effect")
+    assert effects == [(1, "REVERTED"), (2, "RESTORED"), (3, "REMOVED")]
     assert folders_of_yesterday(store) == unchanged
     for table in (GOLD_DAILY, ANOMALIES):
         assert values(store.read(table), "total_data_volume_mb") == [100, 200]
@@ -70,7 +79,8 @@ def test_a_wider_range_releases_rows_but_not_duplicates(store):
     released = store.publish(partial(corrections.widen_signal_range, wider=SignalRange(-150, -10)))
     assert values(released, "tower_id", "published") == [(1, True), (2, False)]
     assert values(store.read(QUARANTINE), "run_id", "tower_id") == [("run-2", 3)] * 2
-    assert values(store.read(GOLD_DAILY), "event_date", "record_count") == [(day(-1), 1), (day(0), 2)]
+    counts = values(store.read(GOLD_DAILY), "event_date", "record_count")
+    assert counts == [(day(-1), 1), (day(0), 2)]
     assert folders_of_yesterday(store) == unchanged
 
 
@@ -80,7 +90,8 @@ def test_a_narrower_range_is_refused(store):
 
 
 def test_repair_replaces_only_the_dates_that_disagree_with_silver(spark, store):
-    silver = frame(spark, "silver_archive", [silver_row(at(-1)), silver_row(), silver_row(region="East")])
+    readings = [silver_row(at(-1)), silver_row(), silver_row(region="East")]
+    silver = frame(spark, "silver_archive", readings)
     expired, agreeing = gold_row(at(-9)), gold_row(at(-1))
     gold = [expired, agreeing, gold_row(volume=1.0), gold_row(region="West")]
     for table in (GOLD_HOURLY, GOLD_DAILY):

@@ -63,7 +63,8 @@ def test_rows_carry_their_lineage(spark, tmp_path):
     path = deliver(tmp_path, [line()])
     row = read_bronze(spark, inspected(spark, path)).first()
     assert (row.source_file, row.file_date, row.file_name_valid) == (str(path), DAY, True)
-    assert (row.run_id, row.processed_timestamp_utc, row.ingestion_date) == ("001", at(1, 2), day(1))
+    assert (row.processed_timestamp_utc, row.ingestion_date) == (at(1, 2), day(1))
+    assert (row.job_name, row.run_id, row.stage_id) == ("tower_feed", "001", "bronze")
 
 
 def test_listing_finds_empty_files_at_any_depth_and_skips_hidden_ones(spark, tmp_path):

@@ -27,7 +27,7 @@ def folder(request, awkward_archive):
 def assert_near_rank(estimate, numbers, share):
     """The estimate is one of the numbers, within n/10000 + 1 places of the wanted position."""
     ordered = np.sort(numbers)
-    first, last = np.searchsorted(ordered, estimate) + 1, np.searchsorted(ordered, estimate, "right")
+    first, last = ordered.searchsorted(estimate) + 1, ordered.searchsorted(estimate, "right")
     wanted, slack = ceil(share * len(ordered)), len(ordered) / 10_000 + 1
     assert first <= last and first - slack <= wanted <= last + slack
 
@@ -113,7 +113,7 @@ def test_the_forecast_beats_repeating_last_week(spark, folder):
     forecasts = estimates.volume_forecast(spark, folder).toArrow()
     actual = sql_over(folder, estimates_sql.HELD_OUT_VOLUMES)
     assert_same_rows(forecasts.select(range(3)), actual.select(range(3)))
-    hours = forecasts.to_pandas().merge(actual.drop_columns("actual_volume_mb").to_pandas(), on=HOUR)
+    hours = forecasts.join(actual.drop_columns("actual_volume_mb"), HOUR).to_pandas()
     assert (np.isfinite(hours.forecast_volume_mb) & (hours.forecast_volume_mb >= 0)).all()
     hours = hours[np.isfinite(hours.actual_volume_mb) & np.isfinite(hours.last_week_volume_mb)]
     error = abs(hours.forecast_volume_mb - hours.actual_volume_mb).sum()

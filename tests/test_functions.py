@@ -6,7 +6,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import epoch
 from tests.support import values
@@ -69,10 +68,8 @@ def test_median_and_mad_equal_those_from_sorting_all_distances(spark, longest):
         np.sort(np.array(random.choices(pool, k=random.randint(1, longest)), float))
         for pool in pools * 250
     ]
-    rows = local_frame(
-        spark, ({"x_history": list(history)} for history in histories), {"x_history": "array<double>"}
-    )
-    found = with_median_and_mad(rows, ["x"], longest).collect()
+    rows = column(spark, map(list, histories), "array<double>").toDF("x_history")
+    found = with_median_and_mad(rows, "x", longest).collect()
     for history, row in zip(histories, found, strict=True):
         middle = (len(history) - 1) // 2
         with np.errstate(invalid="ignore"):
@@ -82,7 +79,7 @@ def test_median_and_mad_equal_those_from_sorting_all_distances(spark, longest):
 
 def test_an_empty_history_has_no_median_and_no_mad(spark):
     rows = spark.sql("SELECT array()::array<bigint> AS x_history")
-    assert values(with_median_and_mad(rows, ["x"], 28), "x_median", "x_mad") == [(None, None)]
+    assert values(with_median_and_mad(rows, "x", 28), "x_median", "x_mad") == [(None, None)]
 
 
 @pytest.mark.parametrize(

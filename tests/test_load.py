@@ -155,8 +155,8 @@ def test_monitoring_stores_its_findings_before_it_fails(store, submit):
     store.publish(lambda tables: tables.rewrite(GOLD_DAILY, doubled))
     with pytest.raises(ReconciliationFailed, match="daily"):
         load.run_stage("monitoring")
-    failed = store.read(QUALITY_LOG).where("status = 'FAIL'")
-    assert values(failed, "check_name", "observed_value") == [("silver_gold_daily_reconciliation", "1")]
+    (failed,) = store.read(QUALITY_LOG).where("status = 'FAIL'").collect()
+    assert (failed.check_name, failed.observed_value) == ("silver_gold_daily_reconciliation", "1")
     assert store.read(ANOMALIES).count() == 1
     assert not store.snapshot().has(MANIFEST)
 

@@ -60,9 +60,10 @@ def test_join_within_finds_each_containing_span_once(spark, unequal):
     random = Random(0)
     moments = [(n % 2, n, n % 3, _moment(random)) for n in range(100)]
     spans = [(n % 2, n, n % 5, _moment(random), _moment(random)) for n in range(100)]
+    span_columns = "key int, span int, owner int, a timestamp_ntz, b timestamp_ntz"
     pairs = join_within(
         spark.createDataFrame(moments, "key int, moment int, visitor int, time timestamp_ntz"),
-        spark.createDataFrame(spans, "key int, span int, owner int, a timestamp_ntz, b timestamp_ntz"),
+        spark.createDataFrame(spans, span_columns),
         ["key"],
         "time",
         "a",

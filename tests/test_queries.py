@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,7 +12,6 @@ from towerlake.queries import (
     landing_sql,
     loads_sql,
     monitoring_sql,
-    operations,
     operations_sql,
     publishing,
     publishing_sql,
@@ -32,6 +31,8 @@ STATEMENTS = {
     "alert_events": operations_sql.FAILURE_HEADLINES,
     "bronze_compaction": publishing_sql.BRONZE_PARTITION_CONTENTS,
     "bronze_ingest": loads_sql.DELIVERED_ROWS,
+    "missing_file_alerts": landing_sql.MISSING_FILE_HEADLINES,
+    "recovery_alerts": operations_sql.RECOVERY_HEADLINES,
     "stream_anomaly_alerts": streams_sql.ANOMALY_ALERTS,
     "stream_bronze_ingest": streams_sql.LANDED_ROWS,
     "stream_gold_hourly": streams_sql.HOURLY_GOLD,
@@ -60,35 +61,52 @@ MAIN_JOBS = (
     "recovery_notices",
     "run_health",
 )
+CASES = [*((name, "awkward") for name in STATEMENTS), *((name, "sf0.01") for name in MAIN_JOBS)]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_sql_on_awkward_rows(spark, awkward_archive, name):
-    expected = sql_over(awkward_archive, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_archive).drop(*BEYOND_SQL), expected)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_archive):
+    """Run the selected cases several at a time, since each one leaves most cores idle."""
+
+    def run(name, tables):
+        folder = awkward_archive if tables == "awkward" else archive(tables)
+        rows = QUERIES[name](spark, folder).drop(*BEYOND_SQL)
+        return rows.toArrow(), sql_over(folder, STATEMENTS[name])
 
+    tests = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    selected = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_query_agrees_with_sql_on_a_whole_archive(spark, name):
-    folder = archive("sf0.01")
-    assert_same_rows(QUERIES[name](spark, folder), sql_over(folder, STATEMENTS[name]))
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_agrees_with_sql(outcomes, name, tables):
+    actual, expected = outcomes[name, tables].result()
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize(
-    ("query", "status"),
-    [(operations.alert_events, "FAILED"), (operations.recovery_alerts, "RECOVERED")],
+    ("name", "status"),
+    [
+        ("alert_events", "FAILED"),
+        ("recovery_alerts", "RECOVERED"),
+        ("missing_file_alerts", "MISSING"),
+    ],
 )
-def test_outbox_holds_one_decodable_line_per_alert(spark, awkward_archive, tmp_path, query, status):
-    alerts = query(spark, awkward_archive, str(tmp_path / "outbox"), "runbook.md")
-    lines = [text for part in tmp_path.glob("outbox/part-*") for text in part.read_bytes().splitlines()]
-    payloads = [json.loads(text) for text in lines]
+def test_outbox_holds_one_decodable_line_per_alert(spark, awkward_archive, tmp_path, name, status):
+    alerts = QUERIES[name](spark, awkward_archive, str(tmp_path / "outbox"), "runbook.md")
+    written = b"".join(part.read_bytes() for part in tmp_path.glob("outbox/part-*"))
+    payloads = [json.loads(text) for text in written.splitlines()]
     decoded = sorted((payload["text"], payload["message"]) for payload in payloads)
     assert decoded == values(alerts, "alert_text", "message")
-    assert {(p["status"], p["runbook_url"], len(p)) for p in payloads} == {(status, "runbook.md", 10)}
+    for payload in payloads:
+        assert (payload["status"], payload["runbook_url"]) == (status, "runbook.md")
+        assert len(payload) == 10
 
 
-def test_preview_reports_an_absent_dataset(spark, tmp_path: Path, caplog):
+def test_preview_reports_an_absent_dataset(spark, tmp_path, caplog):
     assert publishing.dataset_preview(spark, str(tmp_path), "gold-daily").isEmpty()
     assert "no gold-daily dataset yet" in caplog.text
 

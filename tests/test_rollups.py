@@ -62,7 +62,9 @@ def test_towers_are_reconciled_only_if_both_sides_have_them(spark, absent):
     assert values(mismatches(silver, gold, DAILY), "reasons") == ["records"]
 
 
-@pytest.mark.parametrize(("towers", "reasons"), [(2, ["towers"]), (3, []), (5, []), (6, ["towers"])])
+@pytest.mark.parametrize(
+    ("towers", "reasons"), [(2, ["towers"]), (3, []), (5, []), (6, ["towers"])]
+)
 def test_daily_towers_lie_between_the_busiest_hour_and_the_sum(spark, towers, reasons):
     hours = [gold_row(at(), 1.0, -60.0, 3, 3), gold_row(at(hours=1), 2.0, -85.0, 2, 2)]
     daily = frame(spark, "daily_archive", [gold_row(at(), 3.0, -70.0, 5, towers)])

@@ -44,10 +44,10 @@ def operators_of(rows):
 
 @pytest.fixture(scope="module")
 def lopsided_bronze(spark, tmp_path_factory):
-    """Archived Bronze in eight files, with a third of its rows moved to one key."""
+    """Archived Bronze in eight files, with a third of its rows moved to one key of one run."""
     folder = str(tmp_path_factory.mktemp("lopsided"))
     is_moved = "pmod(hash(region, tower_id, epoch_seconds), 3) = 0"
-    hot_key = {"region": "'North'", "tower_id": 1, "epoch_seconds": epoch()}
+    hot_key = {"region": "'North'", "tower_id": 1, "epoch_seconds": epoch(), "run_id": "'001'"}
     moved = {name: F.expr(f"if({is_moved}, {value}, {name})") for name, value in hot_key.items()}
     rows = read_table(spark, archive("sf0.01"), "bronze_readings").withColumns(moved)
     rows.repartition(8).write.parquet(table_path(folder, "bronze_readings"))

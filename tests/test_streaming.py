@@ -5,7 +5,18 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, day, deliver, epoch, frame, gold_row, line, reading, silver_row, stage_row
+from tests.builders import (
+    at,
+    day,
+    deliver,
+    epoch,
+    frame,
+    gold_row,
+    line,
+    reading,
+    silver_row,
+    stage_row,
+)
 from tests.support import archive, values
 from towerlake.layers import BRONZE, GOLD_HOURLY, SILVER
 from towerlake.queries.streams import stream_provisional_hours
@@ -22,7 +33,8 @@ def sender(store, table, job):
 
 def test_silver_follows_versions_that_arrive_in_any_order(store):
     send = sender(store, "bronze_readings", readings.maintain_silver)
-    send(reading(2, tower_id=1), reading(2, tower_id=2, signal_strength=0.0), reading(2, tower_id=3))
+    invalid = reading(2, tower_id=2, signal_strength=0.0)
+    send(reading(2, tower_id=1), invalid, reading(2, tower_id=3))
     assert values(store.read(SILVER), "tower_id") == [1, 3]
     send(reading(1, tower_id=1), reading(1, tower_id=2), reading(2, tower_id=3))
     assert values(store.read(SILVER), "tower_id", "run_id") == [(1, "run-2")]
@@ -46,7 +58,8 @@ def test_a_batch_that_is_handed_over_again_is_not_a_duplicate(store, monkeypatch
 def test_hourly_gold_takes_back_what_corrections_replace(store):
     send = sender(store, "bronze_readings", readings.maintain_hourly_gold)
     send(reading(1), reading(1, epoch_seconds=epoch(at(1))))
-    send(reading(2, data_volume_mb=5.0), reading(2, epoch_seconds=epoch(at(1)), signal_strength=0.0))
+    withdrawal = reading(2, epoch_seconds=epoch(at(1)), signal_strength=0.0)
+    send(reading(2, data_volume_mb=5.0), withdrawal)
     gold = values(store.read(GOLD_HOURLY), "event_date", "total_data_volume_mb", "record_count")
     assert gold == [(day(0), 5.0, 1)]
 

@@ -26,7 +26,8 @@ def test_a_sound_row_is_trimmed_timed_and_valid(spark):
 def test_a_row_past_midnight_only_gets_a_warning(spark):
     row = judge(spark, reading(epoch_seconds=epoch(at(days=1)))).first()
     assert (row.event_date, row.quality_errors) == (day(1), [])
-    assert (row.quality_warnings, row.quality_status) == ([DATE_MISMATCH_RULE], "VALID_WITH_WARNING")
+    assert row.quality_warnings == [DATE_MISMATCH_RULE]
+    assert row.quality_status == "VALID_WITH_WARNING"
 
 
 @pytest.mark.parametrize(
@@ -100,7 +101,8 @@ def test_rule_counts_show_clean_rules_and_sole_reasons(spark):
     rows = bronze(spark, reading(), reading(signal_strength=0.0), reading(tower_id=0))
     counts = rule_counts(rows, TOWER_FEED)
     assert counts.count() == 13
-    assert values(counts.where("failed_rows > 0"), "rule_name", "failed_rows", "sole_reason_rows") == [
+    fired = counts.where("failed_rows > 0")
+    assert values(fired, "rule_name", "failed_rows", "sole_reason_rows") == [
         (DUPLICATE_RULE, 2, 1),
         ("signal_strength_out_of_range", 1, 0),
         ("tower_id_non_positive", 1, 1),

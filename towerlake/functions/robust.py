@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,34 +12,30 @@ NO_CHANGE = 1e-9
 EXTREME_SCORE = 1e12
 
 
-def with_median_and_mad(rows: DataFrame, names: Sequence[str], longest: int) -> DataFrame:
-    """Replace each sorted ``<name>_history`` by ``<name>_median`` and ``<name>_mad``.
+def with_median_and_mad(rows: DataFrame, name: str, longest: int) -> DataFrame:
+    """Replace the sorted array ``<name>_history`` by ``<name>_median`` and ``<name>_mad``.
 
     Both are lower medians, and null for an empty history. The half of the values that lies nearest
-    to the median is a stretch of the sorted array, and the MAD is the distance to its farther end.
-    A binary search finds where that stretch starts, in arrays of up to ``longest`` values. Unlike
+    to the median is a stretch of the array, and the MAD is the distance to its farther end. A
+    binary search, unrolled for up to ``longest`` values, finds where that stretch starts. Unlike
     sorting all distances, this stays in generated code.
     """
-
-    def each(suffix: str, sql: str) -> dict[str, Column]:
-        return {f"{name}_{suffix}": F.expr(sql.replace("@", f"{name}_")) for name in names}
-
-    others = [name for name in rows.columns if name.removesuffix("_history") not in names]
-    rows = rows.withColumns(
-        each("half", "shiftright(size(@history) + 1, 1)")
-        | each("median", "get(@history, shiftright(size(@history) - 1, 1))")
-        | each("start", "0")
-    )
+    history, median = f"{name}_history", f"{name}_median"
+    steps = [
+        f"shiftright(size({history}) + 1, 1) AS half",
+        f"get({history}, half - 1) AS {median}",
+    ]
+    start = "0"
     for bit in reversed(range((longest // 2).bit_length())):
-        dropped = f"@start + {2**bit - 1}"
-        is_nearer = f"get(@history, {dropped} + @half) - @median < @median - get(@history, {dropped})"
-        rows = rows.withColumns(each("start", f"@start + if({is_nearer}, {2**bit}, 0)"))
-    ends = "@median - get(@history, @start), get(@history, @start + @half - 1) - @median"
-    summary = ", ".join(f"{name}_median, {name}_mad" for name in names)
+        lost = f"{median} - get({history}, {start} + {2**bit - 1})"
+        gained = f"get({history}, {start} + {2**bit - 1} + half) - {median}"
+        steps.append(f"{start} + if({gained} < {lost}, {2**bit}, 0) AS start_{bit}")
+        start = f"start_{bit}"
+    ends = f"{median} - get({history}, {start}), get({history}, {start} + half - 1) - {median}"
     # A one-row generator keeps the optimizer from copying this work into every later filter.
-    return rows.withColumns(each("mad", f"abs(greatest({ends}))")).selectExpr(
-        *others, f"inline(array(struct({summary})))"
-    )
+    summary = f"inline(array(struct({median}, abs(greatest({ends})) AS {name}_mad)))"
+    others = [column for column in rows.columns if column != history]
+    return rows.selectExpr("*", *steps).selectExpr(*others, summary)
 
 
 def robust_z(value: str, median: str, mad: str) -> Column:

@@ -51,9 +51,13 @@ def dates_with_history(dates: Collection[date], detector: Detector) -> set[date]
     return {date.fromordinal(day) for day in days if day > 0}
 
 
-def summarise_histories(rows: DataFrame, metrics: Sequence[Metric], detector: Detector) -> DataFrame:
+def summarise_histories(
+    rows: DataFrame, metrics: Sequence[Metric], detector: Detector
+) -> DataFrame:
     """Replace each metric's sorted ``<name>_history`` by ``<name>_median`` and ``<name>_mad``."""
-    return with_median_and_mad(rows, [metric.name for metric in metrics], detector.longest_history)
+    for metric in metrics:
+        rows = with_median_and_mad(rows, metric.name, detector.longest_history)
+    return rows
 
 
 def with_baselines(

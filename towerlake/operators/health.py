@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from towerlake.functions.labels import first_label, label_text
 from towerlake.functions.sums import ratio
 from towerlake.functions.times import seconds_between
-from towerlake.operators.manifest import RUN
+from towerlake.operators.baselines import Metric, score_hours
+from towerlake.operators.manifest import RUN, processing_dates
 from towerlake.operators.ordered import exact_percentiles
+from towerlake.settings import Detector
 
 STAGES = ("bronze", "silver", "gold-hourly", "gold-daily", "monitoring")
 ROW_QUALITY_CHECK = "row_quality_summary"
@@ -84,13 +86,24 @@ def stage_statistics(run_log: DataFrame) -> DataFrame:
     )
 
 
-def invalid_rates(quality_log: DataFrame, window_days: int = 7) -> DataFrame:
-    """Follow each feed's share of rejected rows per day and over a trailing window of days."""
+def _logged_counts(quality_log: DataFrame) -> DataFrame:
+    """Read the row counts out of each distinct summary whose text is whole."""
 
     def logged(name: str) -> Column:
         digits = F.regexp_extract("observed_value", rf"'{name}':\s*([0-9]+)", 1)
         return digits.try_cast("bigint").alias(name)
 
+    return (
+        quality_log.where(F.col("check_name") == ROW_QUALITY_CHECK)
+        .where(F.col("observed_value").endswith("}"))
+        .distinct()
+        .select(*RUN, "check_timestamp_utc", logged("input_rows"), logged("invalid_rows"))
+        .dropna()
+    )
+
+
+def invalid_rates(quality_log: DataFrame, window_days: int = 7) -> DataFrame:
+    """Follow each feed's share of rejected rows per day and over a trailing window of days."""
     trailing = (
         Window.partitionBy("feed_id")
         .orderBy(F.unix_date("check_date"))
@@ -99,11 +112,7 @@ def invalid_rates(quality_log: DataFrame, window_days: int = 7) -> DataFrame:
     invalid, total = F.col("invalid_rows"), F.col("input_rows")
     trailing_rate = ratio(F.sum(invalid).over(trailing), F.sum(total).over(trailing), if_empty=1.0)
     return (
-        quality_log.where(F.col("check_name") == ROW_QUALITY_CHECK)
-        .where(F.col("observed_value").endswith("}"))
-        .distinct()
-        .select("feed_id", "check_timestamp_utc", logged("input_rows"), logged("invalid_rows"))
-        .dropna()
+        _logged_counts(quality_log)
         .groupBy("feed_id", F.to_date("check_timestamp_utc").alias("check_date"))
         .agg(
             F.count("*").alias("checks"),
@@ -113,3 +122,30 @@ def invalid_rates(quality_log: DataFrame, window_days: int = 7) -> DataFrame:
         .withColumn("invalid_rate", ratio(invalid, total, if_empty=1.0))
         .withColumn(f"invalid_rate_{window_days}d", trailing_rate)
     )
+
+
+def score_file_sizes(
+    quality_log: DataFrame, manifest: DataFrame, detector: Detector = Detector()
+) -> DataFrame:
+    """Score the rows of each feed's latest file for a date against those of the days before.
+
+    A file that was cut short passes the gate, since all the rows that it has are valid.
+    """
+    latest = F.expr("max(struct(check_timestamp_utc, input_rows)).input_rows AS input_rows")
+    days = (
+        _logged_counts(quality_log)
+        .join(processing_dates(manifest), RUN)
+        .groupBy("feed_id", F.col("processing_date").alias("event_date"))
+        .agg(latest)
+        .withColumn("event_hour_utc", F.col("event_date").cast("timestamp_ntz"))
+    )
+    size = Metric("rows", "input_rows", "row_count_deviation", two_sided=True)
+    return score_hours(days, detector, ["feed_id"], [size]).selectExpr(
+        "feed_id",
+        "event_date AS processing_date",
+        "input_rows",
+        "baseline_count",
+        "rows_median AS expected_rows",
+        "rows_robust_z AS robust_z",
+        "anomaly_status",
+    )

@@ -138,6 +138,20 @@ def recovery_alerts(recovered: DataFrame, runbook_url: str | None = None) -> Dat
     )
 
 
+def missing_file_alerts(freshness: DataFrame, runbook_url: str | None = None) -> DataFrame:
+    """Build an alert for each file that never came. No run starts, so no log would show it."""
+    absences = freshness.where("status = 'MISSING'").withColumns(
+        {
+            "run_id": F.lit(None).cast("string"),
+            "stage": F.lit("landing"),
+            "message": F.expr("'No file for ' || processing_date || ' has arrived'"),
+        }
+    )
+    return with_payload(absences, "MISSING", "deadline", F.struct("deadline"), runbook_url).select(
+        "feed_id", "processing_date", "deadline", "message", "alert_text", "payload_json"
+    )
+
+
 def _with_last_success(failures: DataFrame, manifest: DataFrame) -> DataFrame:
     """Look up the feed's latest success before each failure by merging both into one timeline."""
     successes = (

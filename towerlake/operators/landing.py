@@ -85,7 +85,7 @@ def header_drift(files: DataFrame) -> DataFrame:
 def freshness(
     files: DataFrame, first_date: date, last_date: date, deadline_hours: int = DEADLINE_HOURS
 ) -> DataFrame:
-    """Tell for each feed and expected date whether its file came ON_TIME, LATE or is MISSING."""
+    """Tell for each feed and date if its file is ON_TIME for its ``deadline``, LATE or MISSING."""
     arrivals = files.groupBy("feed_id", date_in_name("source_path").alias("processing_date")).agg(
         F.min("modified_at").alias("first_arrival")
     )
@@ -93,10 +93,10 @@ def freshness(
     expected = files.select("feed_id").distinct().withColumn("processing_date", F.explode(period))
     arrival = F.col("first_arrival")
     deadline = F.col("processing_date").cast("timestamp_ntz") + hours(deadline_hours)
-    lateness = whole_seconds_between(deadline, F.greatest(arrival, deadline))
+    lateness = F.when(arrival <= deadline, 0).otherwise(whole_seconds_between(deadline, arrival))
     status = first_label({"MISSING": arrival.isNull(), "LATE": arrival > deadline}, "ON_TIME")
     return expected.join(arrivals, ["feed_id", "processing_date"], "left").withColumns(
-        {"status": status, "seconds_late": F.when(arrival.isNotNull(), lateness)}
+        {"deadline": deadline, "status": status, "seconds_late": lateness}
     )
 
 

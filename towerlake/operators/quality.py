@@ -11,7 +11,7 @@ from towerlake.feeds import DATE_MISMATCH_RULE, DUPLICATE_RULE, Feed
 from towerlake.functions.labels import first_label, severity
 from towerlake.functions.sums import ratio
 from towerlake.operators.ordered import ranked_top
-from towerlake.operators.validation import key_tallies
+from towerlake.operators.validation import breaks_any, key_tallies
 from towerlake.settings import Gate
 
 
@@ -28,21 +28,35 @@ def apply_gate(counts: DataFrame, gate: Gate) -> DataFrame:
     return counts.withColumns(verdict)
 
 
-def run_summaries(rows: DataFrame, feed: Feed, gate: Gate = Gate()) -> DataFrame:
-    """Summarise each run: its counts, the event dates that it touches and the gate's verdict."""
+def _summarise(tallies: DataFrame, feed: Feed, gate: Gate) -> DataFrame:
     has_file_dates = any(rule.name == DATE_MISMATCH_RULE for rule in feed.warnings)
-    counts = (
-        key_tallies(rows, feed)
-        .groupBy("run_id")
-        .agg(
-            *_totals("input_rows", "invalid_rows", "warning_rows"),
-            F.sum(DATE_MISMATCH_RULE if has_file_dates else F.lit(0)).alias("date_mismatch_rows"),
-            F.sort_array(F.collect_set("event_date")).alias("affected_dates"),
-        )
+    counts = tallies.groupBy("run_id").agg(
+        *_totals("input_rows", "invalid_rows", "warning_rows"),
+        F.sum(DATE_MISMATCH_RULE if has_file_dates else F.lit(0)).alias("date_mismatch_rows"),
     )
     return apply_gate(counts, gate)
 
 
+def run_summaries(rows: DataFrame, feed: Feed, gate: Gate = Gate()) -> DataFrame:
+    """Summarise each run by its row counts and the gate's verdict."""
+    return _summarise(key_tallies(rows, feed), feed, gate)
+
+
+def screened_summaries(
+    rows: DataFrame, quarantine: DataFrame, feed: Feed, gate: Gate = Gate()
+) -> DataFrame:
+    """Like ``run_summaries``, for rows whose quarantine is at hand; only totals are shuffled."""
+    received = feed.standardise(rows).select(
+        "run_id",
+        F.lit(1).alias("input_rows"),
+        F.lit(0).alias("invalid_rows"),
+        breaks_any(feed.warnings).cast("int").alias("warning_rows"),
+        *(breaks_any([rule]).cast("int").alias(rule.name) for rule in feed.warnings),
+    )
+    invalid = quarantine.selectExpr("run_id", "1 AS invalid_rows")
+    return _summarise(received.unionByName(invalid, allowMissingColumns=True), feed, gate)
+
+
 def rule_counts(rows: DataFrame, feed: Feed) -> DataFrame:
     """Count per run how often each rule fires, and how often it is a row's only error."""
     levels = dict.fromkeys(feed.error_names, "error") | {r.name: "warning" for r in feed.warnings}
@@ -94,3 +108,41 @@ def worst_towers(bronze: DataFrame, feed: Feed, count: int = 100) -> DataFrame:
     )
     worst_first = [F.desc("invalid_rows"), "region", "tower_id"]
     return ranked_top(offenders, worst_first, count, "tower_rank")
+
+
+def region_variants(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """List region names that differ from a commoner one only in case or white space.
+
+    No rule rejects them, so each variant takes readings away from its region's totals.
+    """
+    folded = F.lower(F.regexp_replace("region", r"[ \t\r\n]", ""))
+    spellings = (
+        feed.standardise(bronze)
+        .groupBy("region")
+        .agg(folded.alias("folded"), F.count("*").alias("row_count"))
+        .where("folded <> ''")
+    )
+    commonest = spellings.groupBy("folded").agg(
+        F.expr("min(struct(-row_count, region)).region AS usual_region"),
+        F.expr("max(row_count) AS usual_row_count"),
+    )
+    return spellings.join(commonest, "folded").where("region <> usual_region").drop("folded")
+
+
+def wrong_clocks(silver: DataFrame, tolerance_days: int = 7) -> DataFrame:
+    """List the towers with published readings that are dated far from their file's date.
+
+    Such readings only get a warning, yet each stray date opens a partition in every layer.
+    """
+    offset = F.datediff("event_date", "file_date")
+    return (
+        silver.where(F.abs(offset) > tolerance_days)
+        .groupBy("region", "tower_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_distinct("event_date").alias("stray_dates"),
+            F.min(offset).alias("least_day_offset"),
+            F.max(offset).alias("greatest_day_offset"),
+            F.max("file_date").alias("last_file_date"),
+        )
+    )

@@ -7,12 +7,15 @@ The probe merely chooses between two exact paths: no row is left out and no resu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerlake.runtime import local_frame
+
 PROBED_SHARE = 0.001
 MOST_NAMED_KEYS = 1_000
 
@@ -74,3 +77,25 @@ def with_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     counted = crowded.join(F.broadcast(totals) if crowd.is_bounded else totals, same_key)
     ordinary = rows.where(~crowd.contains).withColumn("copies", copies)
     return ordinary.union(counted.select(*ordinary.columns))
+
+
+def deal_to_tasks(
+    rows: DataFrame, keys: Sequence[str], tasks: Mapping[tuple, int], salt: Column
+) -> DataFrame:
+    """Give each group as many tasks of its own as ``tasks`` says, and add each row's ``task``.
+
+    The groups are the partitions to be written, and only their rows are returned. They are dealt
+    out by ``salt``, a hash, so a task that is lost and runs again gets the same rows.
+    """
+    starts = list(accumulate(tasks.values(), initial=0))
+    seats = local_frame(
+        rows.sparkSession,
+        (
+            dict(zip(keys, group, strict=True), first_task=start, tasks=count)
+            for (group, count), start in zip(tasks.items(), starts)
+        ),
+        dict(rows.select(*keys).dtypes) | {"first_task": "int", "tasks": "int"},
+    )
+    task = (F.col("first_task") + F.pmod(salt, "tasks")).cast("int")
+    seated = rows.join(seats, list(keys)).select(*rows.columns, task.alias("task"))
+    return seated.repartitionById(max(starts[-1], 1), "task")

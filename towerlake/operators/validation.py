@@ -75,7 +75,7 @@ def key_tallies(rows: DataFrame, feed: Feed) -> DataFrame:
             *(F.expr(f"count_if({rule.broken_when}) AS {rule.name}") for rule in rules),
         )
     )
-    return feed.standardise(tallies).selectExpr(
+    return tallies.selectExpr(
         "*",
         f"if(input_rows > 1, input_rows, 0) AS {DUPLICATE_RULE}",
         "if(input_rows > 1, input_rows, input_rows - sound_rows) AS invalid_rows",

@@ -1,22 +1,27 @@
 """Resolve corrected and late rows to the current version of each business key.
 
 One shuffle and one sort bring the versions of a key together. A *layout* decides what else they
-achieve: rows in order of time, ready to be stored by date, or by sender, ready to be rolled up.
+achieve: rows by date, ready to be stored, or by sender, ready to be rolled up.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from towerlake.feeds import Feed
-from towerlake.operators.skew import fold_crowded
+from towerlake.operators.skew import deal_to_tasks, fold_crowded
 from towerlake.operators.validation import breaks_any, with_verdict
 
 LOAD_ORDER = ("processed_timestamp_utc", "run_id")
 
+# Fewer rows aren't worth a file of their own; more would spill from a sort with 2 GB of memory.
+_FEWEST_TASK_ROWS = 20_000
+_MOST_TASK_ROWS = 6_000_000
+
 # A layout distributes rows by their key and adds ``slot``: one number that follows from the key
 # and nearly identifies it, so that the sort rarely has to compare whole rows.
 Layout = Callable[[DataFrame, Feed], DataFrame]
@@ -27,21 +32,31 @@ def by_key(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumn("slot", F.xxhash64(*feed.key))
 
 
-def by_time(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Give each task a stretch of time; a busy second is split among tasks by sender."""
-    slot = F.expr(f"shiftleft({feed.seconds}, 24) + pmod(hash({', '.join(feed.sender)}), 16777216)")
-    return rows.withColumn("slot", slot).repartitionByRange("slot")
+def _in_sender_order(rows: DataFrame, feed: Feed) -> DataFrame:
+    slot = F.expr(f"shiftleft(bigint(hash({', '.join(feed.sender)})), 32) ^ {feed.seconds}")
+    return rows.withColumn("slot", slot)
 
 
 def by_sender(rows: DataFrame, feed: Feed) -> DataFrame:
     """Keep a sender's day in one task, where a rollup can count it without another shuffle."""
-    slot = F.expr(f"shiftleft(bigint(hash({', '.join(feed.sender)})), 32) ^ {feed.seconds}")
-    return rows.withColumn("slot", slot).repartition(*feed.sender, "event_date")
+    return _in_sender_order(rows, feed).repartition(*feed.sender, "event_date")
+
+
+def by_date(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Give each date tasks in proportion to its rows, so that every task writes one good file.
+
+    Counting the dates reads a few columns, where range partitioning would read all of them twice.
+    """
+    counts = dict(rows.groupBy("event_date").count().collect())
+    per_core = sum(counts.values()) / rows.sparkSession.sparkContext.defaultParallelism
+    per_task = min(max(per_core, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
+    tasks = {(day,): math.ceil(count / per_task) for day, count in counts.items()}
+    return deal_to_tasks(_in_sender_order(rows, feed), ["event_date"], tasks, F.xxhash64(*feed.key))
 
 
-def of_key(feed: Feed) -> WindowSpec:
-    """The versions of one key, for rows that have a layout."""
-    return Window.partitionBy("slot", *feed.key, "event_date")
+def of_key(feed: Feed, placement: Sequence[str] = ("slot",)) -> WindowSpec:
+    """The versions of one key, for rows to which a layout has added the ``placement`` columns."""
+    return Window.partitionBy(*placement, *feed.key, "event_date")
 
 
 def as_versions(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -73,7 +88,8 @@ def with_standing(
     copies of a crowded key come out folded, unless they differ in a column of ``keep_apart``.
     """
     bounded = fold_crowded(versions, feed.key, lambda rows: fold_copies(rows, feed, keep_apart))
-    by_run = of_key(feed).orderBy("run_id")
+    placed = layout(bounded, feed)
+    by_run = of_key(feed, placed.columns[len(versions.columns) :]).orderBy("run_id")
     whole_key = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     surroundings = {
         "previous_run": F.lag("run_id").over(by_run),
@@ -81,8 +97,7 @@ def with_standing(
         "latest_load": F.max(F.struct(*LOAD_ORDER)).over(whole_key),
     }
     return (
-        layout(bounded, feed)
-        .withColumns(surroundings)
+        placed.withColumns(surroundings)
         .selectExpr(
             *versions.columns,
             "slot",
@@ -112,7 +127,10 @@ def latest_valid(versions: DataFrame, feed: Feed, layout: Layout = by_sender) ->
 def build_silver(bronze: DataFrame, feed: Feed, layout: Layout = by_sender) -> DataFrame:
     """Go from Bronze history to the current valid reading of every key, with its warnings."""
     current = latest_valid(as_versions(bronze, feed), feed, layout)
-    return with_verdict(current, (), feed.warnings).drop("quality_errors")
+    # Deriving these columns again is cheaper than taking them through the shuffle and the sort.
+    derived = feed.derive(feed.timezone).items()
+    again = {name: value for name, value in derived if name not in (*feed.key, "event_date")}
+    return with_verdict(current.withColumns(again), (), feed.warnings).drop("quality_errors")
 
 
 def newest_run(bronze: DataFrame) -> str | None:

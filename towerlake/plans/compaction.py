@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.runtime import local_frame
+from towerlake.operators.skew import deal_to_tasks
 from towerlake.sources.store import Draft, Table
 
 LARGEST_FILE_BYTES = 512 * 2**20
@@ -23,25 +21,15 @@ def compact(tables: Draft, table: Table, largest_file_bytes: int = LARGEST_FILE_
     """Rewrite the partitions that have more files than their size needs.
 
     Every new file is written by its own task. Rows are dealt to a partition's files by their
-    stored position, which is even for any data and the same when a lost task runs again.
+    stored position, which is even for any data.
     """
-    keys = list(table.partition_by)
+    keys = table.partition_by
     wanted = F.ceil(F.col("bytes") / largest_file_bytes)
-    crowded = file_counts(tables, table).where(F.col("files") > wanted)
-    partitions = [row.asDict() for row in crowded.select(*keys, wanted.alias("tasks")).collect()]
-    if not partitions:
-        return
-    starts = list(accumulate((partition["tasks"] for partition in partitions), initial=0))
-    layout = local_frame(
-        tables.spark,
-        (partition | {"first_task": start} for partition, start in zip(partitions, starts)),
-        {key: table.columns[key] for key in keys} | {"tasks": "int", "first_task": "int"},
-    )
-    scope = {key: {partition[key] for partition in partitions} for key in keys}
-    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    task = F.expr("int(first_task + pmod(position, tasks))")
-    rows = tables.read(table, **scope).withColumn("position", position).join(layout, keys)
-    tables.replace(table, rows.repartitionById(starts[-1], task), rebalance=False)
+    crowded = file_counts(tables, table).where(F.col("files") > wanted).select(*keys, wanted)
+    if tasks := {tuple(partition): files for *partition, files in crowded.collect()}:
+        stored = tables.read(table, **dict(zip(keys, zip(*tasks), strict=True)))
+        rows = stored.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        tables.replace(table, deal_to_tasks(rows, keys, tasks, F.col("place")), rebalance=False)
 
 
 def compact_log(tables: Draft, log: Table, entries: DataFrame) -> DataFrame:

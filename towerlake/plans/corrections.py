@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from towerlake.feeds import READING_KEY, READING_MEASURES, tower_feed
 from towerlake.layers import ANOMALIES, BRONZE, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
 from towerlake.operators.baselines import dates_with_history
-from towerlake.operators.dates import distinct_dates
+from towerlake.operators.dates import affected_dates, distinct_dates
 from towerlake.operators.history import differences
 from towerlake.operators.quality import run_summaries
 from towerlake.operators.reconcile import mismatches
@@ -28,7 +28,7 @@ from towerlake.plans.publish import (
     publish_scores,
     publish_silver,
 )
-from towerlake.runtime import materialise, together
+from towerlake.runtime import computed, materialise, together
 from towerlake.settings import Policy, SignalRange
 from towerlake.sources.store import Draft, Table
 
@@ -71,10 +71,10 @@ def roll_back_failed_runs(tables: Draft, policy: Policy = Policy()) -> DataFrame
     """
     feed = tower_feed(policy)
     summaries = run_summaries(read_history(tables, feed), feed, policy.gate)
-    failed = summaries.where("status = 'FAIL'").select("run_id", "affected_dates").collect()
-    roll_back(tables, [run.run_id for run in failed])
+    failed = [run.run_id for run in summaries.where("status = 'FAIL'").select("run_id").collect()]
+    roll_back(tables, failed)
 
-    touched = {day for run in failed for day in run.affected_dates}
+    touched = set(affected_dates(read_runs(tables, failed), feed))
     before = tables.read(SILVER, event_date=touched)
     after = publish_silver(tables, feed, touched)
     key = (*READING_KEY, "event_date")
@@ -123,7 +123,7 @@ def _repair_table(
         F.expr("count_if(reasons = 'missing_in_silver') AS groups_removed"),
         F.expr("count_if(reasons NOT LIKE 'missing%') AS groups_corrected"),
     )
-    damage = tables.spark.createDataFrame(plan.toArrow(), plan.schema)
+    damage = computed(plan)
     damaged = [row.event_date for row in damage.collect()]
 
     def sizes(name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from towerlake.layers import MANIFEST, RUN_LOG
 from towerlake.operators.incidents import failure_alerts, recoveries, recovery_alerts
+from towerlake.runtime import materialise, work_folder
 from towerlake.sources.store import Draft
 
 
@@ -24,3 +25,10 @@ def alerts_since(tables: Draft, day: date, runbook_url: str | None = None) -> Da
 def write_payloads(alerts: DataFrame, outbox: str) -> None:
     """Write the payloads as JSON lines into a new folder."""
     alerts.select("payload_json").write.text(outbox)
+
+
+def hand_to_relay(alerts: DataFrame, outbox: str | None = None) -> DataFrame:
+    """Write the payloads, by default to the shared work folder, and return the same alerts."""
+    alerts = materialise(alerts, "alerts")
+    write_payloads(alerts, outbox or work_folder(alerts.sparkSession, "outbox"))
+    return alerts

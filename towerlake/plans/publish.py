@@ -14,13 +14,13 @@ from towerlake.layers import ANOMALIES, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SIL
 from towerlake.operators.baselines import dates_with_history, score_hours
 from towerlake.operators.dates import is_among
 from towerlake.operators.health import ROW_QUALITY_CHECK
-from towerlake.operators.quality import run_summaries
+from towerlake.operators.quality import screened_summaries
 from towerlake.operators.rollups import DAILY, HOURLY, rollup
 from towerlake.operators.validation import rejected, validate
-from towerlake.operators.versions import build_silver, by_time
+from towerlake.operators.versions import build_silver, by_date
 from towerlake.plans.bronze import attach_archive, read_history
 from towerlake.plans.journal import counts_text, log_checks
-from towerlake.runtime import together
+from towerlake.runtime import computed, together
 from towerlake.settings import Detector, Policy
 from towerlake.sources.store import Draft, Table
 
@@ -47,23 +47,20 @@ def _replace_dates(
         tables.replace(table, stamped, rebalance=rebalance, event_date=dates)
 
 
-def stamp_quarantined(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("quarantined_timestamp_utc", instant(utc_now()))
+def for_quarantine(judged: DataFrame) -> DataFrame:
+    """Keep the invalid rows and note when they were set aside."""
+    return rejected(judged).withColumn("quarantined_timestamp_utc", instant(utc_now()))
 
 
 def publish_quarantine(
-    tables: Draft,
-    rows: DataFrame,
-    feed: Feed = TOWER_FEED,
-    run_ids: Collection[str] | None = None,
-    table: Table = QUARANTINE,
+    tables: Draft, rows: DataFrame, feed: Feed = TOWER_FEED, run_ids: Collection[str] | None = None
 ) -> None:
     """Store the invalid rows with their reasons, replacing some runs' quarantine or all of it."""
-    invalid = stamp_quarantined(rejected(validate(rows, feed)))
+    invalid = for_quarantine(validate(rows, feed))
     if run_ids is None:
-        tables.rewrite(table, invalid)
+        tables.rewrite(QUARANTINE, invalid)
     else:
-        tables.replace(table, invalid, run_id=run_ids)
+        tables.replace(QUARANTINE, invalid, run_id=run_ids)
 
 
 def log_summaries(tables: Draft, summaries: DataFrame, policy: Policy) -> None:
@@ -86,17 +83,11 @@ def screen_runs(
     A run without rows has no summary.
     """
     feed = tower_feed(policy)
-
-    def summarise() -> list[Row]:
-        plan = run_summaries(rows, feed, policy.gate)
-        summaries = tables.spark.createDataFrame(plan.toArrow(), plan.schema)
-        log_summaries(tables, summaries, policy)
-        return summaries.collect()
-
-    summaries, _ = together(
-        tables.spark, summarise, lambda: publish_quarantine(tables, rows, feed, run_ids)
-    )
-    return {summary.run_id: summary for summary in summaries}
+    publish_quarantine(tables, rows, feed, run_ids)
+    quarantine = tables.read(QUARANTINE, run_id=run_ids)
+    summaries = computed(screened_summaries(rows, quarantine, feed, policy.gate))
+    log_summaries(tables, summaries, policy)
+    return {summary.run_id: summary for summary in summaries.collect()}
 
 
 def publish_silver(
@@ -104,12 +95,12 @@ def publish_silver(
 ) -> DataFrame:
     """Rebuild some dates of Silver, or all of it, from Bronze, and return them as stored.
 
-    ``leave_out`` is a condition for Bronze rows that shouldn't count yet. The rebuild leaves rows
-    in order of time, so each task writes a date or two without another shuffle.
+    ``leave_out`` is a condition for Bronze rows that shouldn't count yet. The rebuild leaves one
+    date in each task, so writing needs no other shuffle.
     """
     history = read_history(tables, feed, dates)
     counted = history if leave_out is None else history.where(~leave_out)
-    _replace_dates(tables, SILVER, build_silver(counted, feed, by_time), dates, rebalance=False)
+    _replace_dates(tables, SILVER, build_silver(counted, feed, by_date), dates, rebalance=False)
     return tables.read(SILVER) if dates is None else tables.read(SILVER, event_date=dates)
 
 

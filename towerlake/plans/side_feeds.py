@@ -11,8 +11,8 @@ from towerlake.feeds import Feed, tower_feed
 from towerlake.layers import BRONZE, EVENT_TIMES, QUARANTINED, VERDICT
 from towerlake.operators.landing import audit_files
 from towerlake.operators.quality import apply_gate
-from towerlake.operators.validation import accepted, key_tallies, rejected, validate
-from towerlake.plans.publish import publish_quarantine, stamp_quarantined
+from towerlake.operators.validation import accepted, breaks_any, validate
+from towerlake.plans.publish import for_quarantine
 from towerlake.runtime import materialise
 from towerlake.settings import Policy
 from towerlake.sources.deliveries import with_lineage
@@ -59,25 +59,25 @@ def ingest_folder(
     tables.replace(FOLDER_BRONZE, rows, sweep_id=[sweep_id])
 
     bronze = tables.read(FOLDER_BRONZE, sweep_id=[sweep_id])
-    invalid = stamp_quarantined(rejected(validate(bronze, feed)))
-    tables.replace(FOLDER_QUARANTINE, invalid, sweep_id=[sweep_id])
-    counts = (
-        key_tallies(bronze, feed)
+    tables.replace(FOLDER_QUARANTINE, for_quarantine(validate(bronze, feed)), sweep_id=[sweep_id])
+    received = (
+        feed.standardise(bronze)
         .groupBy("run_id")
         .agg(
-            F.sum("input_rows").alias("input_rows"),
-            F.sum("corrupt_csv_record").alias("corrupt_rows"),
-            F.sum("invalid_rows").alias("invalid_rows"),
-            F.sum("warning_rows").alias("warning_rows"),
+            F.count("*").alias("input_rows"),
+            F.count("corrupt_record").alias("corrupt_rows"),
+            F.count_if(breaks_any(feed.warnings)).alias("warning_rows"),
         )
     )
-    return apply_gate(runs.join(counts, "run_id", "left").fillna(0), policy.gate)
+    quarantine = tables.read(FOLDER_QUARANTINE, sweep_id=[sweep_id])
+    invalid = quarantine.groupBy("run_id").agg(F.count("*").alias("invalid_rows"))
+    counts = runs.join(received, "run_id", "left").join(invalid, "run_id", "left").fillna(0)
+    return apply_gate(counts, policy.gate)
 
 
 def screen_feed(tables: Draft, name: str, rows: DataFrame, feed: Feed, run_id: str) -> DataFrame:
     """Quarantine the invalid rows of one run of any feed, and return the valid ones."""
-    run = rows.withColumn("run_id", F.lit(run_id))
-    judged = validate(run, feed)
+    judged = validate(rows.withColumn("run_id", F.lit(run_id)), feed)
     quarantine = Table(f"{name}-quarantine", dict(judged.dtypes) | QUARANTINED, ("run_id",))
-    publish_quarantine(tables, run, feed, [run_id], quarantine)
+    tables.replace(quarantine, for_quarantine(judged), run_id=[run_id])
     return accepted(judged)

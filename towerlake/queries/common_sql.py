@@ -125,7 +125,7 @@ _REASONS = {
 
 def baseline(metrics: dict[str, str]) -> str:
     """Aggregates for the count, medians and MADs of history rows that are called ``past``."""
-    middle = "[(count(past.region) + 1) // 2]"
+    middle = "[(count(past.event_date) + 1) // 2]"
     statistics = (
         f"""list_sort(list(past.{column})){middle} AS {name}_median,
         list_sort(list_transform(
@@ -133,7 +133,7 @@ def baseline(metrics: dict[str, str]) -> str:
         )){middle} AS {name}_mad"""
         for name, column in metrics.items()
     )
-    return f"nullif(count(past.region), 0) AS baseline_count, {', '.join(statistics)}"
+    return f"nullif(count(past.event_date), 0) AS baseline_count, {', '.join(statistics)}"
 
 
 def same_hour_before(entity: tuple[str, ...] = ("region",)) -> str:

@@ -7,14 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.functions.times import utc_now
-from towerlake.operators import landing
+from towerlake.operators import incidents, landing
 from towerlake.operators.manifest import load_decisions
 from towerlake.plans.load import new_run_id
+from towerlake.plans.outbox import hand_to_relay
 from towerlake.plans.side_feeds import ingest_folder
 from towerlake.sources.archive import read_table
 from towerlake.sources.store import Store
 from towerlake.sources.unpack import new_landing_folder, unpack_files
 
+# The first and the last processing date for which every feed owes a file.
+EXPECTED_PERIOD = date(2024, 11, 4), date(2024, 11, 13)
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.describe_texts(read_table(spark, data_dir, "landing_files"))
@@ -41,13 +45,22 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_freshness(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = EXPECTED_PERIOD
+) -> DataFrame:
+    """Find the daily files of a period that came late or never."""
+    return landing.freshness(_files(spark, data_dir), *period).drop("deadline")
+
+
+def missing_file_alerts(
     spark: SparkSession,
     data_dir: str,
-    first_date: date = date(2024, 11, 4),
-    last_date: date = date(2024, 11, 13),
+    outbox: str | None = None,
+    runbook_url: str | None = None,
+    period: tuple[date, date] = EXPECTED_PERIOD,
 ) -> DataFrame:
-    """Find the daily files of a period that came late or never."""
-    return landing.freshness(_files(spark, data_dir), first_date, last_date)
+    """Build an alert for every daily file that never came, and leave the payloads for a relay."""
+    arrivals = landing.freshness(_files(spark, data_dir), *period)
+    return hand_to_relay(incidents.missing_file_alerts(arrivals, runbook_url), outbox)
 
 
 def corrupt_line_causes(spark: SparkSession, data_dir: str) -> DataFrame:

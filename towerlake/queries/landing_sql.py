@@ -67,6 +67,12 @@ FROM (
 ) USING (feed_id, processing_date)
 GROUP BY feed_id, processing_date"""
 
+MISSING_FILE_HEADLINES = f"""
+SELECT feed_id, processing_date, processing_date + INTERVAL 32 HOURS AS deadline,
+    'No file for ' || processing_date || ' has arrived' AS message,
+    '[MISSING] feed-' || feed_id || ' / landing: ' || message AS alert_text
+FROM ({FILE_FRESHNESS}) WHERE status = 'MISSING'"""
+
 _CONFORMING_LINES = f"""(
     SELECT l.* FROM delivery_lines l JOIN deliveries USING (delivery_id)
     WHERE file_name = 'readings_' || strftime(processing_date, '%Y%m%d') || '.csv'

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.operators import health, incidents, manifest
-from towerlake.plans.outbox import write_payloads
-from towerlake.runtime import materialise, work_folder
+from towerlake.plans.outbox import hand_to_relay
+from towerlake.runtime import materialise
 from towerlake.sources.archive import read_table
 
 
@@ -22,12 +22,6 @@ def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "manifest_events")
 
 
-def _hand_to_relay(alerts: DataFrame, outbox: str | None) -> DataFrame:
-    alerts = materialise(alerts, "alerts")
-    write_payloads(alerts, outbox or work_folder(alerts.sparkSession, "outbox"))
-    return alerts
-
-
 def manifest_latest_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the latest successful load of each content, and whether a correction replaced it."""
     return manifest.latest_successes(_manifest(spark, data_dir))
@@ -48,7 +42,7 @@ def alert_events(
 ) -> DataFrame:
     """Build an alert for every failed attempt at a stage, and leave the payloads for a relay."""
     logs = _run_log(spark, data_dir), _manifest(spark, data_dir)
-    return _hand_to_relay(incidents.failure_alerts(*logs, runbook_url), outbox)
+    return hand_to_relay(incidents.failure_alerts(*logs, runbook_url), outbox)
 
 
 def recovery_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +55,7 @@ def recovery_alerts(
 ) -> DataFrame:
     """Build the all-clear alert for every recovery, and leave the payloads for a relay."""
     recovered = recovery_notices(spark, data_dir)
-    return _hand_to_relay(incidents.recovery_alerts(recovered, runbook_url), outbox)
+    return hand_to_relay(incidents.recovery_alerts(recovered, runbook_url), outbox)
 
 
 def incident_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +88,8 @@ def stage_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each feed's share of rejected rows by day and over seven days."""
     return health.invalid_rates(_quality_log(spark, data_dir))
+
+
+def file_size_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each feed's daily row count, to catch files that are cut short or doubled."""
+    return health.score_file_sizes(_quality_log(spark, data_dir), _manifest(spark, data_dir))

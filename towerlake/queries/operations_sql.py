@@ -1,5 +1,7 @@
 """The results of the operational queries, in plain SQL."""
 
+from towerlake.queries.common_sql import scores
+
 _RUN_DATES = """(
     SELECT feed_id, run_id, min(processing_date) AS processing_date
     FROM manifest_events GROUP BY ALL
@@ -85,6 +87,12 @@ SELECT feed_id, processing_date, stage, s.ended_at AS recovered_at, s.run_id,
 FROM successes s JOIN numbered f USING (feed_id, processing_date, stage)
 WHERE f.place > s.previous_place AND f.place < s.place GROUP BY ALL"""
 
+RECOVERY_HEADLINES = f"""
+SELECT feed_id, run_id, stage, processing_date, recovered_at,
+    'Succeeded after ' || failed_attempts || ' failed attempt(s)' AS message,
+    '[RECOVERED] feed-' || feed_id || ' / ' || stage || ': ' || message AS alert_text
+FROM ({RECOVERY_NOTICES})"""
+
 INCIDENT_CONTEXT = """
 SELECT f.*, last_success_run_id, last_success_at, check_name, observed_value, expected_value
 FROM (
@@ -173,22 +181,36 @@ FROM (
     ) GROUP BY ALL
 )"""
 
-INVALID_RATE_TREND = """
+_LOGGED_COUNTS = """(
+    SELECT DISTINCT *,
+        try_cast(regexp_extract(observed_value, '''input_rows'': ([0-9]+)', 1) AS BIGINT) AS total,
+        try_cast(regexp_extract(observed_value, '''invalid_rows'': ([0-9]+)', 1) AS BIGINT)
+            AS invalid
+    FROM quality_log
+    WHERE check_name = 'row_quality_summary' AND observed_value LIKE '%}'
+        AND total IS NOT NULL AND invalid IS NOT NULL
+)"""
+
+INVALID_RATE_TREND = f"""
 SELECT *, if(input_rows = 0, 1, invalid_rows / input_rows) AS invalid_rate,
     if(sum(input_rows) OVER seven_days = 0, 1,
         sum(invalid_rows) OVER seven_days / sum(input_rows) OVER seven_days) AS invalid_rate_7d
 FROM (
     SELECT feed_id, check_timestamp_utc::DATE AS check_date, count(*) AS checks,
         sum(total)::BIGINT AS input_rows, sum(invalid)::BIGINT AS invalid_rows
-    FROM (
-        SELECT DISTINCT *,
-            try_cast(regexp_extract(observed_value, '''input_rows'': ([0-9]+)', 1) AS BIGINT)
-                AS total,
-            try_cast(regexp_extract(observed_value, '''invalid_rows'': ([0-9]+)', 1) AS BIGINT)
-                AS invalid
-        FROM quality_log WHERE check_name = 'row_quality_summary' AND observed_value LIKE '%}'
-    ) WHERE total IS NOT NULL AND invalid IS NOT NULL GROUP BY ALL
+    FROM {_LOGGED_COUNTS} GROUP BY ALL
 )
 WINDOW seven_days AS (
     PARTITION BY feed_id ORDER BY check_date RANGE INTERVAL 6 DAYS PRECEDING
 )"""
+
+_FILE_SIZES = f"""(
+    SELECT feed_id, processing_date AS event_date, processing_date::TIMESTAMP AS event_hour_utc,
+        last(total ORDER BY check_timestamp_utc, total) AS input_rows
+    FROM {_LOGGED_COUNTS} JOIN {_RUN_DATES} USING (feed_id, run_id) GROUP BY ALL
+)"""
+
+FILE_SIZE_SCORES = f"""
+SELECT feed_id, event_date AS processing_date, input_rows, baseline_count,
+    volume_median AS expected_rows, volume_robust_z AS robust_z, anomaly_status
+FROM {scores(_FILE_SIZES, ("feed_id",), {"volume": "input_rows"})}"""

@@ -38,7 +38,7 @@ def row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_gate(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Summarise each run's row quality, give the gate's verdict and log it."""
     plan = quality.run_summaries(_bronze(spark, data_dir), tower_feed(policy), policy.gate)
-    summaries = materialise(plan.drop("affected_dates"), "summaries")
+    summaries = materialise(plan, "summaries")
     Store.scratch(spark).publish(lambda tables: log_summaries(tables, summaries, policy))
     return summaries
 
@@ -74,6 +74,16 @@ def date_warning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wrong_clock_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find towers whose published readings are dated more than a week from their files."""
+    return quality.wrong_clocks(build_silver(_bronze(spark, data_dir), TOWER_FEED))
+
+
+def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find spellings of a region that split its totals, each with the usual spelling."""
+    return quality.region_variants(_bronze(spark, data_dir), TOWER_FEED)
+
+
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that no row is lost silently, by counting each run's rows by their fate."""
     return history.row_fates(_bronze(spark, data_dir), TOWER_FEED)

@@ -165,3 +165,19 @@ shared AS (
 SELECT *, count(*) OVER (PARTITION BY group_name) AS group_regions,
     (SELECT count(*) FROM shared WHERE shared.group_name = members.group_name) AS shared_ids
 FROM members"""
+
+WRONG_CLOCK_TOWERS = f"""
+SELECT region, tower_id, count(*) AS readings, count(DISTINCT event_date) AS stray_dates,
+    min(event_date - file_date)::INT AS least_day_offset,
+    max(event_date - file_date)::INT AS greatest_day_offset, max(file_date) AS last_file_date
+FROM {SILVER} WHERE abs(event_date - file_date) > 7 GROUP BY ALL"""
+
+REGION_NAME_VARIANTS = r"""
+SELECT region, row_count, first(region) OVER spellings AS usual_region,
+    first(row_count) OVER spellings AS usual_row_count
+FROM (SELECT trim(region, ' ') AS region, count(*) AS row_count FROM bronze_readings GROUP BY ALL)
+WHERE regexp_matches(region, '[^ \t\r\n]')
+WINDOW spellings AS (
+    PARTITION BY lower(regexp_replace(region, '[ \t\r\n]', '', 'g')) ORDER BY row_count DESC, region
+)
+QUALIFY region <> usual_region"""

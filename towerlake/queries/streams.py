@@ -77,7 +77,8 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the run log; gives the table of open and recovered incidents."""
-    return _replayed(spark, data_dir, "run_log", monitors.track_incidents).read(monitors.INCIDENTS)
+    store = _replayed(spark, data_dir, "run_log", monitors.track_incidents)
+    return store.read(monitors.INCIDENTS).drop("opened_date")
 
 
 def stream_tower_silences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def computed(summary: DataFrame) -> DataFrame:
+    """Compute a summary, with a row per run or date, once for several uses."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the jobs inside the block; lost blocks are recomputed from their lineage."""

@@ -194,7 +194,8 @@ class Draft:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.clustered_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.clustered_by)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{location}/{edition}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*table.partition_by).parquet(f"{location}/{edition}")
         pattern = "/".join([edition, *(f"{column}=*" for column in table.partition_by)])
         return self._store.files.find(location, pattern)
 
@@ -219,7 +220,7 @@ class Store:
     def release(self, number: int | None = None) -> Release:
         """Load a release; by default the latest, which is empty for a new store."""
         if number is None:
-            number = max(map(int, self.files.find(f"{self.root}/_releases", "[0-9]*")), default=0)
+            number = self._latest_number()
         release = self._last_used if number else Release()
         if release.number != number:
             text = self.files.read_text(f"{self._release_folder(number)}/release.json")
@@ -257,6 +258,15 @@ class Store:
         live = set(self.release().folders.get(table.name, ()))
         return [f"{self.location(table)}/{folder}" for folder in written if folder not in live]
 
+    def _latest_number(self) -> int:
+        """List the releases once; after that, only look for those that follow the last one used."""
+        number = self._last_used.number
+        if not number:
+            return max(map(int, self.files.find(f"{self.root}/_releases", "[0-9]*")), default=0)
+        while self.files.exists(self._release_folder(number + 1)):
+            number += 1
+        return number
+
     def _release_folder(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}"
 

@@ -29,15 +29,16 @@ ALERTS = Table(
 )
 
 _STAGE = {"feed_id": "bigint", "run_id": "string", "stage": "string"}
-_OUTCOME = _STAGE | {"status": "string", "time": "timestamp_ntz"}
-SEEN_FAILURES = Table("seen-failures", _OUTCOME)
-SEEN_SUCCESSES = Table("seen-successes", _OUTCOME, clustered_by=("time",))
-INCIDENTS = Table(
-    "incidents",
-    _STAGE
-    | {"failures": "bigint", "opened_at": "timestamp_ntz"}
-    | {"recovered_at": "timestamp_ntz", "state": "string"},
+SEEN_OUTCOMES = Table(
+    "seen-outcomes", _STAGE | {"status": "string", "time": "timestamp_ntz"}, clustered_by=("time",)
 )
+_INCIDENT = _STAGE | {
+    "failures": "bigint",
+    "opened_at": "timestamp_ntz",
+    "recovered_at": "timestamp_ntz",
+    "state": "string",
+}
+INCIDENTS = Table("incidents", _INCIDENT | {"opened_date": "date"}, ("opened_date",))
 
 _TOWER = {"region": "string", "tower_id": "bigint"}
 OPEN_ACTIVITY = Table(
@@ -78,27 +79,28 @@ def track_incidents(
 ) -> StreamingQuery:
     """Keep the table of open and recovered incidents current from log rows in any order.
 
-    Successes make up most of the log. One can only matter if it is the recovery already on record
-    or no older than the batch's oldest row, so the others aren't read again.
+    A batch recomputes only the incidents that it has rows for. Nothing can matter to them that is
+    older than both its oldest row and their first failures, so earlier log rows aren't read again
+    and earlier dates of the table aren't rewritten.
     """
 
     def update(tables: Draft, batch: DataFrame) -> None:
         arrived = stage_outcomes(batch)
-        oldest = arrived.agg(F.min("time")).first()[0]
+        touched = arrived.select(*INCIDENT).distinct()
+        openings = tables.read(INCIDENTS).join(touched, INCIDENT, "semi").select("opened_at")
+        oldest = arrived.select("time").union(openings).agg(F.min("time")).first()[0]
         if oldest is None:
             return
-        recoveries = (
-            tables.read(INCIDENTS)
-            .where("recovered_at IS NOT NULL")
-            .selectExpr(*INCIDENT, "'SUCCESS' AS status", "recovered_at AS time")
-        )
-        recent = tables.read(SEEN_SUCCESSES).where(F.col("time") >= instant(oldest))
-        relevant = arrived.union(tables.read(SEEN_FAILURES)).union(recent).union(recoveries)
+        recent = tables.read(SEEN_OUTCOMES).where(F.col("time") >= instant(oldest))
+        states = incident_states(recent.join(touched, INCIDENT, "semi").union(arrived))
+        stored_dates = tables.partitions(INCIDENTS, "opened_date")
+        dates = [day for day in stored_dates if day >= str(oldest.date())]
+        untouched = tables.read(INCIDENTS, opened_date=dates).join(touched, INCIDENT, "anti")
+        current = untouched.union(states.withColumn("opened_date", F.to_date("opened_at")))
         together(
             tables.spark,
-            lambda: tables.append(SEEN_FAILURES, arrived.where("status = 'FAILED'").distinct()),
-            lambda: tables.append(SEEN_SUCCESSES, arrived.where("status = 'SUCCESS'")),
-            lambda: tables.rewrite(INCIDENTS, incident_states(relevant)),
+            lambda: tables.append(SEEN_OUTCOMES, arrived, rebalance=False),
+            lambda: tables.replace(INCIDENTS, current, opened_date=dates),
         )
 
     return start(run_log, store, "incidents", update, interval)

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from towerlake import layers
 from towerlake.feeds import TOWER_FEED, Feed
 from towerlake.layers import GOLD_HOURLY, QUARANTINE
-from towerlake.operators.validation import accepted, rejected, validate
+from towerlake.operators.validation import accepted, validate
 from towerlake.operators.versions import build_silver
 from towerlake.plans.bronze import append_bronze, read_history
-from towerlake.plans.publish import publish_gold, publish_silver, stamp_quarantined
+from towerlake.plans.publish import for_quarantine, publish_gold, publish_silver
 from towerlake.runtime import together
 from towerlake.sources.store import Draft, Store, Table
 from towerlake.streaming.runner import start
@@ -35,7 +35,7 @@ def route_rows(
         together(
             tables.spark,
             lambda: tables.append(ACCEPTED, accepted(judged), rebalance=False),
-            lambda: tables.append(QUARANTINE, stamp_quarantined(rejected(judged))),
+            lambda: tables.append(QUARANTINE, for_quarantine(judged)),
         )
 
     return start(bronze, store, "validation", route, interval)
