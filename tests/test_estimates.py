@@ -148,7 +148,9 @@ def test_every_region_is_nearest_to_the_mean_of_its_own_cluster(spark):
     assert (found.distance**2).sum() <= ((profiles - profiles.mean()) ** 2).sum().sum() / 2
 
 
-def test_a_single_region_with_volume_is_its_own_cluster(spark):
-    hourly = frame(spark, "hourly_archive", [gold_row(), gold_row(volume=0.0, region="Idle")])
+@pytest.mark.parametrize("regions", [0, 1, 3])
+def test_with_fewer_shapes_than_clusters_each_has_its_own(spark, regions):
+    busy = [gold_row(at(hours=hour), region=f"Peak at {hour}") for hour in range(regions)]
+    hourly = frame(spark, "hourly_archive", [*busy, gold_row(volume=0.0, region="Idle")])
     found = clusters.cluster_profiles(clusters.load_profiles(hourly))
-    assert values(found, "region", "cluster_id", "distance") == [("North", 0, 0.0)]
+    assert values(found, "cluster_id", "distance") == [(number, 0.0) for number in range(regions)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from itertools import accumulate, pairwise, product
 from math import ceil
 from random import Random
@@ -10,11 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at
-from tests.support import values
+from tests.support import configured, values
 from towerlake.operators.components import connected_components
-from towerlake.operators.intervals import join_within
+from towerlake.operators.intervals import join_within, least_within
 from towerlake.operators.ordered import exact_percentiles, running_count, running_max
-from towerlake.runtime import configured
 
 
 def _moment(random):
@@ -77,11 +77,36 @@ def test_join_within_finds_each_containing_span_once(spark, unequal):
     ]
 
 
+def test_least_within_equals_the_minimum_over_all_moments_of_a_span(spark):
+    random = Random(0)
+
+    def instant():
+        return _moment(random) + timedelta(microseconds=random.randint(-1, 1))
+
+    moments = [(n % 2, instant(), random.randrange(10_000)) for n in range(300)]
+    starts = [(key, time) for key, time, _ in moments]
+    spans = {(key, start, random.choice([start, instant()])) for key, start in starts}
+    found = least_within(
+        spark.createDataFrame(moments, "key int, time timestamp_ntz, value int"),
+        spark.createDataFrame(list(spans), "key int, a timestamp_ntz, b timestamp_ntz"),
+        ["key"],
+        "time",
+        "a",
+        "b",
+        F.col("value"),
+    )
+    assert values(found, "key", "a", "b", "least") == [
+        (key, a, b, min(value for own, time, value in moments if own == key and a <= time <= b))
+        for key, a, b in sorted(spans)
+        if a <= b
+    ]
+
+
 def test_components_follow_chains_that_no_single_batch_sees(spark):
     chain = Random(0).sample(range(60), 60)
     star = [(100, leaf) for leaf in range(101, 130)]
     edges = spark.createDataFrame([*pairwise(chain), *star, (7, 7)], "source int, target int")
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 4):
         labels = connected_components(edges.orderBy(F.hash("source", "target")))
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("vertex")).alias("all"))
     assert values(members, "`all`") == [list(range(60)), list(range(100, 130))]

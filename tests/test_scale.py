@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, epoch
-from tests.support import archive, assert_same_rows, sql_over
+from tests.support import archive, assert_same_rows, configured, sql_over
 from towerlake.feeds import TOWER_FEED
 from towerlake.operators import skew
 from towerlake.operators.dates import on_dates
@@ -18,7 +18,6 @@ from towerlake.operators.validation import validate
 from towerlake.operators.versions import as_versions, with_standing
 from towerlake.queries import monitoring, publishing_sql, quality_sql
 from towerlake.queries.catalogue import QUERIES
-from towerlake.runtime import configured
 from towerlake.sources.archive import read_table, table_path
 
 PER_KEY_QUERIES = {
@@ -56,7 +55,7 @@ def lopsided_bronze(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("operator", [validate, lambda r, f: with_standing(as_versions(r, f), f)])
 def test_no_task_receives_all_rows_of_a_hot_key(spark, lopsided_bronze, operator):
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         sizes = operator(lopsided_bronze, TOWER_FEED).rdd.glom().map(len).collect()
     assert max(sizes) < lopsided_bronze.count() / 5
 

@@ -36,6 +36,11 @@ def unix_minutes(moment: Column | str) -> Column:
     return day * 1_440 + F.hour(moment) * 60 + F.minute(moment)
 
 
+def unix_microseconds(moment: str) -> Column:
+    seconds = f"CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
+    return F.expr(f"bigint({seconds} * 1000000)")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Measure a span in seconds, with fractions."""
     return (end - start).cast("decimal(18,6)").cast("double")

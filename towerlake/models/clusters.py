@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.functions.sums import is_finite, stable_sum
+from towerlake.runtime import together
 
 _HOURS = range(24)
 
@@ -32,17 +35,27 @@ def load_profiles(hourly: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Run k-means until no region changes sides, so that each ends up with its nearest mean.
+
+    Spark's block solver would fail when there are fewer different profiles than clusters.
+    """
+    kmeans = KMeans(k=clusters, tol=0.0, maxIter=300, seed=seed, solver="row")
+    return kmeans.setPredictionCol("cluster_id").fit(points)
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
     """Add a k-means ``cluster_id`` and the ``distance`` to the mean of that cluster.
 
-    K-means runs until no region changes sides, so each ends up with its nearest mean. It reads
-    the profiles many times; pass them materialised.
+    A single start can end with two shapes in one cluster, so the best of several is kept. They
+    read the profiles many times; pass them materialised.
     """
-    if profiles.select("profile").distinct().count() < 2:
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(predictionCol="cluster_id", k=clusters, tol=0.0, maxIter=300, seed=seed)
-    assigned = kmeans.fit(points).transform(points).drop("features")
+    fits = (partial(_fit, points, clusters, seed) for seed in range(starts))
+    best = min(together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    assigned = best.transform(points).drop("features")
     mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
     means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) ** 2)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.operators.intervals import join_within
+from towerlake.operators.intervals import least_within
 from towerlake.operators.manifest import RUN, processing_dates
 from towerlake.operators.ordered import running_count, running_max
 
@@ -180,16 +180,16 @@ def failure_context(run_log: DataFrame, manifest: DataFrame, quality_log: DataFr
     attempt = [*INCIDENT, "started_at", "failed_at"]
     shown = ["check_name", "observed_value", "expected_value"]
     failures = _failures(run_log).select(*attempt).distinct()
-    failed_checks = (
-        quality_log.where("status = 'FAIL'").select(*RUN, "check_timestamp_utc", *shown).distinct()
-    )
     nulls_last = F.struct(*(part for name in shown for part in (F.isnull(name), F.col(name))))
-    checks = (
-        join_within(failed_checks, failures, RUN, "check_timestamp_utc", "started_at", "failed_at")
-        .groupBy(*attempt)
-        .agg(F.min(nulls_last).alias("check"))
-        .select(*attempt, *(f"check.{name}" for name in shown))
-    )
+    checks = least_within(
+        quality_log.where("status = 'FAIL'"),
+        failures,
+        RUN,
+        moment="check_timestamp_utc",
+        start="started_at",
+        end="failed_at",
+        value=nulls_last,
+    ).select(*attempt, *(f"least.{name}" for name in shown))
     return _with_last_success(failures, manifest).join(checks, attempt, "left")
 
 

@@ -1,18 +1,17 @@
 """Match moments with the time spans that contain them, without comparing all pairs of a key.
 
-Each span is filed in the narrowest of a few time grids in which it touches at most five cells. A
-moment looks up its own cell in each grid that is in use, so the join is an equi-join, a moment only
-meets spans near it, and a span of decades costs no more than one of minutes.
+Both sides are filed in the cells of time grids of growing width. That makes the join an equi-join,
+and a span of decades costs hardly more than one of minutes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.functions.times import unix_minutes
+from towerlake.functions.times import unix_microseconds, unix_minutes
 
 _GRID_GROWTH = 4.0
 
@@ -28,6 +27,9 @@ def join_within(
 ) -> DataFrame:
     """Pair the rows with equal keys and ``start <= moment <= end``.
 
+    A span is filed in the narrowest grid in which it touches at most five cells, and a moment
+    looks up its own cell in each grid that is in use, so it only meets the spans near it.
+
     Apart from the keys, the two sides must not share column names. ``unequal`` names a column
     of ``moments`` and one of ``spans`` that must differ; pairs in which they are equal are never
     formed, so one owner with many overlapping spans doesn't make the join quadratic.
@@ -55,3 +57,40 @@ def join_within(
         on.append(other)
     pairs = probes.join(filed, on).where(F.col(moment).between(F.col(start), F.col(end)))
     return pairs.drop("grids", "minute", "cell_minutes", "cell")
+
+
+def least_within(
+    moments: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    start: str,
+    end: str,
+    value: Column,
+) -> DataFrame:
+    """Give each different span the ``least`` value of the moments in it, if there are any.
+
+    The cells are 1, 2, 4, ... microseconds wide and hold one minimum each. A span is exactly the
+    union of its first and last whole cell of each width, so it looks up a few dozen minima however
+    many moments it contains.
+    """
+    bounded = spans.where(F.col(start) <= F.col(end)).withColumns(
+        {"lower": unix_microseconds(start), "upper": unix_microseconds(end) + 1}
+    )
+    widest = F.expr("int(log2(upper - lower))")
+    lookups = (
+        bounded.withColumn("level", F.explode(F.sequence(F.lit(0), widest)))
+        .withColumn("first_cell", F.expr("-shiftright(-lower, level)"))
+        .withColumn("last_cell", F.expr("shiftright(upper, level) - 1"))
+        .where("first_cell <= last_cell")
+        .withColumn("cell", F.explode(F.array("first_cell", "last_cell")))
+    )
+    levels = F.sequence(F.lit(0), bounded.agg(F.max(widest)).scalar())
+    minima = (
+        moments.withColumns({"levels": levels, "microsecond": unix_microseconds(moment)})
+        .withColumn("level", F.explode("levels"))
+        .groupBy(*keys, "level", F.expr("shiftright(microsecond, level) AS cell"))
+        .agg(F.min(value).alias("least"))
+    )
+    found = lookups.join(minima, [*keys, "level", "cell"])
+    return found.groupBy(*spans.columns).agg(F.min("least").alias("least"))

@@ -48,8 +48,14 @@ def mismatches(
     if "tower_id" not in silver.columns or "distinct_tower_count" not in gold.columns:
         silver = silver.withColumn("tower_id", F.lit(None).cast("bigint"))
         gold = gold.withColumn("distinct_tower_count", F.lit(0).cast("bigint"))
-    recomputed = _side(rollup(silver, grain), grain, "silver")
-    pairs = recomputed.join(_side(gold, grain, "gold"), list(grain), "full")
+    return differing_totals(rollup(silver, grain), gold, grain, tolerance)
+
+
+def differing_totals(
+    fresh: DataFrame, gold: DataFrame, grain: Sequence[str], tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Like ``mismatches``, with Silver already rolled up to ``fresh`` totals."""
+    pairs = _side(fresh, grain, "silver").join(_side(gold, grain, "gold"), list(grain), "full")
     checks = {
         "volume": _apart("silver_volume", "gold_volume", tolerance),
         "signal": _apart("silver_signal", "gold_signal", tolerance),

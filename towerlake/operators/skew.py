@@ -18,6 +18,7 @@ from towerlake.runtime import local_frame
 
 PROBED_SHARE = 0.001
 MOST_NAMED_KEYS = 1_000
+MOST_BROADCAST_GROUPS = 100_000
 
 # The estimated rows from which a key is worth naming, and from which it must not go unnamed.
 CROWDED_ROWS = 4_000
@@ -96,6 +97,8 @@ def deal_to_tasks(
         ),
         dict(rows.select(*keys).dtypes) | {"first_task": "int", "tasks": "int"},
     )
+    if len(tasks) <= MOST_BROADCAST_GROUPS:
+        seats = F.broadcast(seats)
     task = (F.col("first_task") + F.pmod(salt, "tasks")).cast("int")
     seated = rows.join(seats, list(keys)).select(*rows.columns, task.alias("task"))
     return seated.repartitionById(max(starts[-1], 1), "task")

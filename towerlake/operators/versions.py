@@ -51,7 +51,8 @@ def by_date(rows: DataFrame, feed: Feed) -> DataFrame:
     per_core = sum(counts.values()) / rows.sparkSession.sparkContext.defaultParallelism
     per_task = min(max(per_core, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
     tasks = {(day,): math.ceil(count / per_task) for day, count in counts.items()}
-    return deal_to_tasks(_in_sender_order(rows, feed), ["event_date"], tasks, F.xxhash64(*feed.key))
+    sender = F.xxhash64(*feed.sender)
+    return deal_to_tasks(_in_sender_order(rows, feed), ["event_date"], tasks, sender)
 
 
 def of_key(feed: Feed, placement: Sequence[str] = ("slot",)) -> WindowSpec:

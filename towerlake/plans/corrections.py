@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from towerlake.feeds import READING_KEY, READING_MEASURES, tower_feed
 from towerlake.layers import ANOMALIES, BRONZE, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
 from towerlake.operators.baselines import dates_with_history
-from towerlake.operators.dates import affected_dates, distinct_dates
+from towerlake.operators.dates import affected_dates, distinct_dates, is_among
 from towerlake.operators.history import differences
 from towerlake.operators.quality import run_summaries
-from towerlake.operators.reconcile import mismatches
+from towerlake.operators.reconcile import differing_totals
+from towerlake.operators.rollups import rollup
 from towerlake.operators.validation import accepted, validate
 from towerlake.plans.bronze import read_history, read_runs, roll_back, run_dates
 from towerlake.plans.journal import log_checks
@@ -27,6 +28,7 @@ from towerlake.plans.publish import (
     publish_quarantine,
     publish_scores,
     publish_silver,
+    replace_dates,
 )
 from towerlake.runtime import computed, materialise, together
 from towerlake.settings import Policy, SignalRange
@@ -117,7 +119,8 @@ def _repair_table(
     tables: Draft, table: Table, silver: DataFrame, dates: Collection[date], run_id: str
 ) -> tuple[DataFrame, DataFrame]:
     """Repair one Gold table; gives the report per date and the check of the repaired dates."""
-    found = mismatches(silver, tables.read(table, event_date=dates), GOLD_GRAINS[table])
+    fresh = materialise(rollup(silver, GOLD_GRAINS[table]), "totals")
+    found = differing_totals(fresh, tables.read(table, event_date=dates), GOLD_GRAINS[table])
     plan = found.groupBy("event_date").agg(
         F.expr("count_if(reasons = 'missing_in_gold') AS groups_added"),
         F.expr("count_if(reasons = 'missing_in_silver') AS groups_removed"),
@@ -131,7 +134,7 @@ def _repair_table(
         return rows.groupBy("event_date").agg(F.count("*").alias(name))
 
     report = damage.join(sizes("rows_before"), "event_date", "left")
-    publish_gold(tables, table, silver, damaged)
+    replace_dates(tables, table, fresh.where(is_among(damaged)), damaged)
     report = report.join(sizes("rows_after"), "event_date", "left").fillna(0)
     repaired = tables.read(table, event_date=damaged)
     check = reconciliation_check(silver, repaired, table, {run_id: damaged})

@@ -36,7 +36,7 @@ SUMMARY_COUNTS = (
 Dates = Collection[date] | None
 
 
-def _replace_dates(
+def replace_dates(
     tables: Draft, table: Table, rows: DataFrame, dates: Dates, rebalance: bool = True
 ) -> None:
     """Replace some dates, clearing those that have no rows left, or with None the whole table."""
@@ -100,14 +100,14 @@ def publish_silver(
     """
     history = read_history(tables, feed, dates)
     counted = history if leave_out is None else history.where(~leave_out)
-    _replace_dates(tables, SILVER, build_silver(counted, feed, by_date), dates, rebalance=False)
+    replace_dates(tables, SILVER, build_silver(counted, feed, by_date), dates, rebalance=False)
     return tables.read(SILVER) if dates is None else tables.read(SILVER, event_date=dates)
 
 
 def publish_gold(tables: Draft, table: Table, silver: DataFrame, dates: Dates = None) -> None:
     """Recompute some dates of one Gold table, or all of it."""
     readings = silver if dates is None else silver.where(is_among(dates))
-    _replace_dates(tables, table, rollup(readings, GOLD_GRAINS[table]), dates)
+    replace_dates(tables, table, rollup(readings, GOLD_GRAINS[table]), dates)
 
 
 def publish_both_gold(tables: Draft, silver: DataFrame, dates: Dates = None) -> None:
@@ -127,7 +127,7 @@ def publish_scores(
     else:
         history = hourly.where(is_among(dates_with_history(dates, detector)))
         scores = score_hours(history, detector).where(is_among(dates))
-    _replace_dates(tables, ANOMALIES, scores, dates)
+    replace_dates(tables, ANOMALIES, scores, dates)
 
 
 def adopt_history(tables: Draft, location: str, feed: Feed = TOWER_FEED) -> None:

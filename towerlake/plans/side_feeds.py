@@ -16,7 +16,7 @@ from towerlake.plans.publish import for_quarantine
 from towerlake.runtime import materialise
 from towerlake.settings import Policy
 from towerlake.sources.deliveries import with_lineage
-from towerlake.sources.folders import list_files, listing_in_bulk, read_lines, with_header_lines
+from towerlake.sources.folders import list_files, read_lines, with_header_lines
 from towerlake.sources.store import Draft, Table
 
 # A folder per run would be a folder per small file, so these tables have one per sweep.
@@ -53,8 +53,7 @@ def ingest_folder(
         .select("source_path", "file_id", "feed_id", "file_date")
         .withColumn("run_id", F.expr("'file-' || file_id"))
     )
-    with listing_in_bulk(tables.spark):
-        lines = read_lines(tables.spark.read, root, policy.file_prefix).join(runs, "source_path")
+    lines = read_lines(tables.spark, root, policy.file_prefix).join(runs, "source_path")
     rows = with_lineage(lines, processed_at, policy).withColumn("sweep_id", F.lit(sweep_id))
     tables.replace(FOLDER_BRONZE, rows, sweep_id=[sweep_id])
 

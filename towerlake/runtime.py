@@ -58,17 +58,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Change session settings inside the block. A stream that starts there keeps them."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def session_with(spark: SparkSession, defaults: Mapping[str, Any]) -> SparkSession:
+    """Copy a session, adding settings that it leaves unset. The original stays as it is."""
+    session = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from towerlake.runtime import configured, local_frame
+from towerlake.runtime import local_frame, session_with
 from towerlake.sources import blobs, csv_format
 from towerlake.sources.filesystem import literally
 
@@ -58,20 +56,26 @@ def with_header_lines(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(read_headers, schema)
 
 
-def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
-    """Have Spark's readers list paths with a task per core rather than a task per path."""
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """List with a task per core rather than per path, and read hundreds of files in a task."""
     tasks = spark.sparkContext.defaultParallelism
-    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return session_with(spark, settings)
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader, root: str, prefix: str = "readings"
+    spark: SparkSession, root: str, prefix: str = "readings", *, as_stream: bool = False
 ) -> DataFrame:
     """Parse the daily files below a qualified ``root``, as a batch or as a stream.
 
     Rows carry their file's location as ``source_file`` and its relative ``source_path``, by which
     the caller keeps those of accepted files.
     """
+    session = _for_small_files(spark)
+    reader = session.readStream if as_stream else session.read
     lines = (
         reader.schema(csv_format.SCHEMA)
         .options(header=True, recursiveFileLookup=True, **_SMALL_FILE_OPTIONS)

@@ -11,7 +11,7 @@ from towerlake.layers import BRONZE
 from towerlake.operators.landing import check_files
 from towerlake.settings import Policy
 from towerlake.sources.deliveries import with_lineage
-from towerlake.sources.folders import list_files, listing_in_bulk, read_lines, with_header_lines
+from towerlake.sources.folders import list_files, read_lines, with_header_lines
 from towerlake.sources.store import Draft, Store, Table
 from towerlake.streaming.runner import start
 
@@ -56,9 +56,8 @@ def watch_folder(
         rows = with_lineage(lines.join(runs, "source_path"), utc_now(), policy)
         tables.append(LANDED_BRONZE, rows)
 
-    with listing_in_bulk(store.spark):
-        stream = read_lines(store.spark.readStream, root, policy.file_prefix)
-        return start(stream, store, "landing", load, interval)
+    stream = read_lines(store.spark, root, policy.file_prefix, as_stream=True)
+    return start(stream, store, "landing", load, interval)
 
 
 def catch_up(root: str, store: Store, policy: Policy = Policy()) -> None:

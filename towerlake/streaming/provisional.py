@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,19 +74,23 @@ def emit_provisional_hours(
         # Spark drops a batch's rows by the watermark of the batch before, and closes hours by
         # the current one. Both follow from the greatest time seen, in Unix seconds from 0.
         previous, current = tables.notes.get(_WATERMARKS, (0, 0))
-        batch = materialise(batch, "batch")
-        closed = TOWER_FEED.standardise(batch.where("copies IS NOT NULL"))
-        totals = rollup(latest_valid(closed, TOWER_FEED), HOURLY)
-        arrivals = batch.where("copies IS NULL")
         is_late = F.col("epoch_seconds") < previous - previous % HOUR_SECONDS
-        unusable = arrivals.withColumn("reason", F.coalesce("reason", F.when(is_late, "late")))
-        newest, _, _ = together(
+        usable_time = F.when(F.isnull("reason"), F.col("epoch_seconds"))
+        progress = Observation()
+        outcome = materialise(
+            batch.observe(progress, F.max(usable_time).alias("newest"))
+            .withColumn("reason", F.coalesce("reason", F.when(is_late, "late")))
+            .where("copies IS NOT NULL OR reason IS NOT NULL"),
+            "batch",
+        )
+        closed = TOWER_FEED.standardise(outcome.where("copies IS NOT NULL"))
+        totals = rollup(latest_valid(closed, TOWER_FEED), HOURLY)
+        together(
             tables.spark,
-            arrivals.where("reason IS NULL").agg(F.max("epoch_seconds")).first,
-            lambda: tables.append(SET_ASIDE, unusable.where("reason IS NOT NULL")),
+            lambda: tables.append(SET_ASIDE, outcome.where("copies IS NULL")),
             lambda: tables.append(PROVISIONAL_HOURS, totals),
         )
-        reached = (newest[0] or 0) - lateness // timedelta(seconds=1)
+        reached = (progress.get["newest"] or 0) - lateness // timedelta(seconds=1)
         tables.notes[_WATERMARKS] = [current, max(current, reached)]
 
     stream = _closed_hours_and_arrivals(bronze, lateness, clock_tolerance)
