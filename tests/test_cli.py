@@ -8,6 +8,7 @@ from tests.builders import DAY, at, bronze, day, deliver, line, reading
 from tests.support import values
 from towerlake.cli import EXIT_BAD_SETTINGS, EXIT_FAILED, main
 from towerlake.layers import GOLD_DAILY, RUN_LOG, SILVER
+from towerlake.streaming.landing import LANDED_BRONZE
 
 
 @pytest.fixture
@@ -53,6 +54,13 @@ def test_a_backfill_loads_what_is_there_and_fails_for_what_is_not(run, store, tm
     assert values(store.read(GOLD_DAILY), "event_date") == [day(-2), day(0)]
 
 
+def test_watching_loads_the_files_of_all_subfolders(run, store, tmp_path):
+    for tower in (1, 2):
+        deliver(tmp_path / "feeds" / f"feed-{tower}", [line(tower)])
+    assert run("watch", "--input-path", tmp_path / "feeds") == 0
+    assert values(store.read(LANDED_BRONZE), "tower_id") == [1, 2]
+
+
 def test_adopted_history_can_be_corrected(run, spark, store, tmp_path):
     bronze(spark, reading(tower_id=1)).write.parquet(str(tmp_path / "history"))
     deliver(tmp_path, [line(2), line(3, signal=-145)])

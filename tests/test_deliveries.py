@@ -26,6 +26,7 @@ def test_each_breach_of_the_landing_contract_is_named(spark, tmp_path):
         deliver(tmp_path, [line()], day(1)): "BAD_NAME",
         tmp_path / file_name(DAY): "EMPTY",
         deliver(tmp_path / "loud", [line()], header=HEADER.upper()): "BAD_HEADER",
+        deliver(tmp_path / "cr", [], header=f"{HEADER}\r{line()}"): "BAD_HEADER",
         deliver(tmp_path / "crlf", [], header=f"{HEADER}\r"): None,
     }
     assert [source.problem for source in inspected(spark, *expected)] == list(expected.values())

@@ -15,7 +15,7 @@ from towerlake.feeds import TOWER_FEED
 from towerlake.operators import skew
 from towerlake.operators.dates import on_dates
 from towerlake.operators.validation import validate
-from towerlake.operators.versions import as_versions, with_standing
+from towerlake.operators.versions import as_versions, by_date, with_standing
 from towerlake.queries import monitoring, publishing_sql, quality_sql
 from towerlake.queries.catalogue import QUERIES
 from towerlake.sources.archive import read_table, table_path
@@ -60,6 +60,25 @@ def test_no_task_receives_all_rows_of_a_hot_key(spark, lopsided_bronze, operator
     assert max(sizes) < lopsided_bronze.count() / 5
 
 
+def test_a_large_date_is_rebuilt_by_several_tasks_that_hold_one_date_each(spark):
+    rows = spark.range(120_000).selectExpr(
+        "'North' AS region", "id AS tower_id", "if(id % 3 = 0, 0, id % 9) * 86400 AS epoch_seconds"
+    )
+    placed = by_date(TOWER_FEED.standardise(rows), TOWER_FEED)
+    tasks = placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("event_date"))
+    _, sizes, dates = zip(*tasks.collect(), strict=True)
+    assert (sum(sizes), set(dates)) == (120_000, {1})
+    assert max(sizes) <= max(120_000 / spark.sparkContext.defaultParallelism, 21_000)
+
+
+def test_a_salted_join_shares_a_hot_key_among_tasks(spark):
+    rows, lookup = spark.range(8_000).selectExpr("0 AS key", "id"), spark.sql("SELECT 0 AS key")
+    with configured(spark, "spark.sql.adaptive.enabled", False):
+        joined = skew.join_salted(rows.hint("merge"), lookup, ["key"], ["id"])
+        sizes = joined.rdd.glom().map(len).collect()
+    assert sum(sizes) == 8_000 and max(sizes) < 8_000 / 2
+
+
 @pytest.mark.parametrize("named_keys", [5, 1])
 @pytest.mark.parametrize("name", PER_KEY_QUERIES)
 def test_results_do_not_depend_on_which_keys_count_as_crowded(

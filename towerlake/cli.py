@@ -23,14 +23,19 @@ from towerlake.plans.load import DailyLoad, expected_delivery, new_run_id
 from towerlake.plans.outbox import alerts_since, write_payloads
 from towerlake.plans.publish import adopt_history
 from towerlake.queries.catalogue import QUERIES
+from towerlake.runtime import SESSION_SETTINGS
 from towerlake.settings import Settings, SignalRange
+from towerlake.sources.filesystem import FileSystem
 from towerlake.sources.store import Draft, Store
+from towerlake.streaming.landing import LANDED_BRONZE, LANDED_FILES, catch_up, watch_folder
 
 logger = logging.getLogger("towerlake")
 
 EXIT_FAILED = 1
 EXIT_BAD_SETTINGS = 2
 
+_DATASETS = DATASETS | {table.name: table for table in (LANDED_BRONZE, LANDED_FILES)}
+
 Command = Callable[[Store, Settings, argparse.Namespace], None]
 
 
@@ -61,6 +66,15 @@ def _backfill(store: Store, settings: Settings, arguments: argparse.Namespace) -
         raise LoadError(f"Not loaded: {', '.join(failed)}")
 
 
+def _watch(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
+    """Append each new file below the input path to landed-bronze, once or at an --interval."""
+    root = FileSystem(store.spark, settings.input_path).qualify(settings.input_path)
+    if arguments.interval:
+        watch_folder(root, store, settings.policy, arguments.interval).awaitTermination()
+    else:
+        catch_up(root, store, settings.policy)
+
+
 def _adopt(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Start the store from existing Bronze history, which is read where it lies."""
     feed = tower_feed(settings.policy)
@@ -69,7 +83,7 @@ def _adopt(store: Store, settings: Settings, arguments: argparse.Namespace) -> N
 
 def _preview(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Show a dataset's schema, its size and its first rows."""
-    table, tables = DATASETS[arguments.dataset], store.snapshot(arguments.release)
+    table, tables = _DATASETS[arguments.dataset], store.snapshot(arguments.release)
     if not tables.has(table):
         print(f"{store.root} has no {table.name} dataset yet")
         return
@@ -123,20 +137,20 @@ def _compact(store: Store, settings: Settings, arguments: argparse.Namespace) ->
         for log in filter(tables.has, LOG_TIMES):
             compact_log(tables, log, tables.read(log))
 
-    for table in (BRONZE, QUARANTINE):
+    for table in filter(store.snapshot().has, (BRONZE, QUARANTINE, LANDED_BRONZE, LANDED_FILES)):
         store.publish(partial(compact, table=table))
     store.publish(compact_logs)
 
 
 def _retired(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """List the folders that no table uses any more, for the storage's retention policy."""
-    for table in DATASETS.values():
+    for table in _DATASETS.values():
         for path in store.retired_paths(table):
             print(path)
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("towerlake").config("spark.ui.enabled", False).getOrCreate()
+    return SparkSession.builder.appName("towerlake").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _on_store(command: Command, arguments: argparse.Namespace) -> int:
@@ -192,9 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-id", help="the same for all stages and retries of one run")
     load.add_argument("--stage", choices=["all", *STAGES], default="all")
     on_store("backfill", _backfill).add_argument("--since", type=date.fromisoformat, required=True)
+    on_store("watch", _watch).add_argument("--interval", help='such as "5 minutes"')
     on_store("adopt", _adopt).add_argument("history", help="absolute path or URI of Bronze rows")
     look = on_store("preview", _preview)
-    look.add_argument("dataset", choices=list(DATASETS))
+    look.add_argument("dataset", choices=list(_DATASETS))
     look.add_argument("--rows", type=int, default=DEFAULT_ROWS)
     look.add_argument("--release", type=int, help="an earlier release instead of the latest")
     alerts = on_store("alerts", _alerts)

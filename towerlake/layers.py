@@ -56,6 +56,7 @@ SCORES = {
 }
 
 BY_RUN = ("ingestion_date", "run_id")
+BY_INGESTION_DATE = ("ingestion_date",)
 BY_DATE = ("event_date",)
 BY_LOG_DATE = ("log_date",)
 

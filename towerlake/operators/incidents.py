@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from towerlake.operators.intervals import least_within
 from towerlake.operators.manifest import RUN, processing_dates
 from towerlake.operators.ordered import running_count, running_max
+from towerlake.operators.skew import join_salted
 
 INCIDENT = [*RUN, "stage"]
 
@@ -97,10 +98,15 @@ def incident_states(outcomes: DataFrame) -> DataFrame:
             F.max("time").alias("last_failed_at"),
         )
     )
+    recovered = (
+        join_salted(outcomes.where("status = 'SUCCESS'"), failures, INCIDENT, ["time"])
+        .where("time >= last_failed_at")
+        .groupBy(*INCIDENT)
+        .agg(F.min("time").alias("recovered_at"))
+    )
     return (
-        failures.join(outcomes.where("status = 'SUCCESS'"), INCIDENT, "left")
-        .groupBy(*INCIDENT, "failures", "opened_at")
-        .agg(F.expr("min(time) FILTER (WHERE time >= last_failed_at) AS recovered_at"))
+        failures.drop("last_failed_at")
+        .join(recovered, INCIDENT, "left")
         .withColumn("state", F.expr("if(recovered_at IS NULL, 'OPEN', 'RECOVERED')"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions.times import unix_minutes
+from towerlake.operators.skew import join_salted
 
 # Blocks of a ranked value are about a thousandth of the value wide.
 _BLOCKS_PER_LOG_UNIT = 1_000
@@ -89,4 +90,4 @@ def exact_percentiles(
         F.expr(f"min({column}) FILTER (WHERE position * 100 >= size * {percent}) AS {name}")
         for name, percent in percents.items()
     ]
-    return ranked.join(sizes, list(keys)).groupBy(*keys).agg(*reached)
+    return join_salted(ranked, sizes, keys, [column]).groupBy(*keys).agg(*reached)

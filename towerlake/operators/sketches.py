@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from towerlake.operators.skew import join_salted
+from towerlake.runtime import materialise
 from towerlake.settings import Detector
 
 # Theta sketches are exact up to 2**14 towers and within about 0.8% beyond.
@@ -86,6 +88,7 @@ def reading_baselines(silver: DataFrame, detector: Detector = Detector()) -> Dat
     """Give median and MAD of single readings per region and hour of day over the latest dates.
 
     These groups are too large to sort, so one pass finds the medians and a second the deviations.
+    The medians are stored in between, so Spark knows their size when it plans the join.
     """
     series = ["region", "hour_of_day_utc"]
     measures = {"volume": F.col("data_volume_mb"), "signal": F.col("signal_strength")}
@@ -105,7 +108,7 @@ def reading_baselines(silver: DataFrame, detector: Detector = Detector()) -> Dat
         spreads.append(F.max(f"{name}_median").alias(f"{name}_median"))
         spreads.append(median(F.abs(value - F.col(f"{name}_median")), f"{name}_mad"))
     return (
-        readings.join(medians, series)
+        join_salted(readings, materialise(medians, "medians"), series, ["tower_id", "event_date"])
         .groupBy(*series)
         .agg(F.count("*").alias("baseline_count"), *spreads)
     )

@@ -1,6 +1,6 @@
-"""Keep keys with very many rows out of single tasks, at no cost to the ordinary keys.
+"""Keep keys with very many rows out of single tasks.
 
-Nearly every key has a row or two, and aggregating those before the shuffle only doubles the work.
+Most business keys have a row or two, and aggregating those before a shuffle only doubles the work.
 So a quick probe names the *crowded* keys, and only their rows take a path that aggregates first.
 The probe merely chooses between two exact paths: no row is left out and no result depends on it.
 """
@@ -80,6 +80,19 @@ def with_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return ordinary.union(counted.select(*ordinary.columns))
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], varying: Sequence[str], ways: int = 16
+) -> DataFrame:
+    """Inner-join one ``lookup`` row per key, spreading a key's rows by their ``varying`` columns.
+
+    Use this before aggregating by the same keys. Without the salt, that aggregation would build on
+    the join's partitioning, and adaptive execution would leave a hot key in one task.
+    """
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*varying), ways))
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
+
+
 def deal_to_tasks(
     rows: DataFrame, keys: Sequence[str], tasks: Mapping[tuple, int], salt: Column
 ) -> DataFrame:

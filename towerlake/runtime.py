@@ -15,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A load is dozens of short jobs. They compile more classes than Spark keeps by default, and
+# recording the Python line behind every column takes longer than building the column.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.ui.enabled": False,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that every executor can reach.

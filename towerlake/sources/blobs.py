@@ -73,6 +73,16 @@ def first_line(parts: Sequence[str]) -> str | None:
     return b"".join(pieces).decode(errors="replace") if pieces else None
 
 
+def starts_with_line(parts: Sequence[str], line: str) -> bool:
+    """Tell whether ``first_line`` equals a text, in constant memory even if it never ends."""
+    wanted, start = line.encode(), b""
+    for chunk in _chunks(parts):
+        start += chunk
+        if len(start) >= len(wanted + b"\r\n"):
+            break
+    return start == wanted or start.startswith((wanted + b"\n", wanted + b"\r\n"))
+
+
 def size_and_sha256(parts: Sequence[str]) -> tuple[int, str]:
     """Measure and hash the parts as one sequence of bytes, in constant memory."""
     size, digest = 0, hashlib.sha256()

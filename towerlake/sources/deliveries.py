@@ -61,16 +61,17 @@ def _parts(spark: SparkSession, path: str) -> tuple[str, ...] | None:
 
 def _fingerprints(spark: SparkSession, contents: Sequence[Sequence[str]]) -> list:
     """Stream each content through its own task; SHA-256 can't be split further."""
-    schema = pa.schema({"header": pa.string(), "size": pa.int64(), "sha256": pa.string()})
+    schema = pa.schema({"has_header": pa.bool_(), "size": pa.int64(), "sha256": pa.string()})
+    header = csv_format.HEADER
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index in batch["id"].to_pylist():
-                values = blobs.first_line(contents[index]), *blobs.size_and_sha256(contents[index])
+            for parts in (contents[index] for index in batch["id"].to_pylist()):
+                values = blobs.starts_with_line(parts, header), *blobs.size_and_sha256(parts)
                 yield pa.record_batch([[value] for value in values], schema=schema)
 
     positions = spark.range(len(contents), numPartitions=max(len(contents), 1))
-    return positions.mapInArrow(measure, "header string, size bigint, sha256 string").collect()
+    return positions.mapInArrow(measure, "has_header boolean, size bigint, sha256 string").collect()
 
 
 def inspect(
@@ -80,13 +81,13 @@ def inspect(
     found = [_parts(spark, delivery.path) for delivery in deliveries]
     prints = _fingerprints(spark, [parts or () for parts in found])
     sources = []
-    for delivery, parts, (header, size, sha256) in zip(deliveries, found, prints, strict=True):
+    for delivery, parts, (has_header, size, sha256) in zip(deliveries, found, prints, strict=True):
         expected_name = csv_format.file_name(delivery.processing_date, policy.file_prefix)
         breaches = {
             "MISSING": parts is None,
             "BAD_NAME": posixpath.basename(delivery.path) != expected_name,
             "EMPTY": size == 0,
-            "BAD_HEADER": header != csv_format.HEADER,
+            "BAD_HEADER": not has_header,
         }
         problem = next((name for name, applies in breaches.items() if applies), None)
         sources.append(

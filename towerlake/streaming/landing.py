@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake.functions.times import utc_now
-from towerlake.layers import BRONZE
+from towerlake.layers import BRONZE, BY_INGESTION_DATE
 from towerlake.operators.landing import check_files
 from towerlake.settings import Policy
 from towerlake.sources.deliveries import with_lineage
@@ -16,7 +16,7 @@ from towerlake.sources.store import Draft, Store, Table
 from towerlake.streaming.runner import start
 
 LANDED_BRONZE = Table(
-    "landed-bronze", BRONZE.columns | {"source_path": "string"}, ("ingestion_date",), ("run_id",)
+    "landed-bronze", BRONZE.columns | {"source_path": "string"}, BY_INGESTION_DATE, ("run_id",)
 )
 LANDED_FILES = Table(
     "landed-files",
@@ -26,15 +26,18 @@ LANDED_FILES = Table(
         "size_bytes": "bigint",
         "problems": "string",
         "accepted": "boolean",
+        "ingestion_date": "date",
     },
-    order_by=("source_path",),
+    BY_INGESTION_DATE,
+    ("source_path",),
 )
 
 
 def record_new_files(tables: Draft, root: str, policy: Policy = Policy()) -> None:
     """Judge the files that haven't been seen yet and store the verdicts, rejections included."""
     unseen = list_files(tables.spark, root).join(tables.read(LANDED_FILES), "source_path", "anti")
-    tables.append(LANDED_FILES, check_files(with_header_lines(unseen, root), policy.file_prefix))
+    verdicts = check_files(with_header_lines(unseen, root), policy.file_prefix)
+    tables.append(LANDED_FILES, verdicts.withColumn("ingestion_date", F.lit(utc_now().date())))
 
 
 def watch_folder(

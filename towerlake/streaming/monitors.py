@@ -25,13 +25,12 @@ ALERTS = Table(
     | {"baseline_count": "bigint"}
     | layers.SCORES
     | {"anomaly_reasons": "array<string>"},
-    order_by=("event_hour_utc", "region"),
+    layers.BY_DATE,
 )
 
 _STAGE = {"feed_id": "bigint", "run_id": "string", "stage": "string"}
-SEEN_OUTCOMES = Table(
-    "seen-outcomes", _STAGE | {"status": "string", "time": "timestamp_ntz"}, clustered_by=("time",)
-)
+_OUTCOME = _STAGE | {"status": "string", "time": "timestamp_ntz"}
+SEEN_OUTCOMES = Table("seen-outcomes", _OUTCOME | {"log_date": "date"}, layers.BY_LOG_DATE)
 _INCIDENT = _STAGE | {
     "failures": "bigint",
     "opened_at": "timestamp_ntz",
@@ -85,21 +84,21 @@ def track_incidents(
     """
 
     def update(tables: Draft, batch: DataFrame) -> None:
-        arrived = stage_outcomes(batch)
+        arrived = stage_outcomes(batch).withColumn("log_date", F.to_date("time"))
         touched = arrived.select(*INCIDENT).distinct()
         openings = tables.read(INCIDENTS).join(touched, INCIDENT, "semi").select("opened_at")
         oldest = arrived.select("time").union(openings).agg(F.min("time")).first()[0]
         if oldest is None:
             return
-        recent = tables.read(SEEN_OUTCOMES).where(F.col("time") >= instant(oldest))
+        seen_dates = tables.partitions(SEEN_OUTCOMES, "log_date")
+        dates = [day for day in seen_dates if day >= str(oldest.date())]
+        recent = tables.read(SEEN_OUTCOMES, log_date=dates)
         states = incident_states(recent.join(touched, INCIDENT, "semi").union(arrived))
-        stored_dates = tables.partitions(INCIDENTS, "opened_date")
-        dates = [day for day in stored_dates if day >= str(oldest.date())]
         untouched = tables.read(INCIDENTS, opened_date=dates).join(touched, INCIDENT, "anti")
         current = untouched.union(states.withColumn("opened_date", F.to_date("opened_at")))
         together(
             tables.spark,
-            lambda: tables.append(SEEN_OUTCOMES, arrived, rebalance=False),
+            lambda: tables.append(SEEN_OUTCOMES, arrived),
             lambda: tables.replace(INCIDENTS, current, opened_date=dates),
         )
 

@@ -24,14 +24,12 @@ from towerlake.sources.store import Draft, Store, Table
 from towerlake.streaming.runner import start
 
 PROVISIONAL_HOURS = Table(
-    "provisional-hours",
-    layers.REGION_HOUR | layers.GOLD_MEASURES,
-    order_by=("event_hour_utc", "region"),
+    "provisional-hours", layers.REGION_HOUR | layers.GOLD_MEASURES, layers.BY_DATE
 )
 SET_ASIDE = Table(
     "set-aside",
     layers.BRONZE.columns | layers.EVENT_TIMES | {"reason": "string"},
-    order_by=("epoch_seconds",),
+    layers.BY_INGESTION_DATE,
 )
 
 _WATERMARKS = "provisional.watermarks"

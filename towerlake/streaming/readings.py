@@ -21,7 +21,9 @@ from towerlake.sources.store import Draft, Store, Table
 from towerlake.streaming.runner import start
 
 ACCEPTED = Table(
-    "accepted", layers.BRONZE.columns | layers.EVENT_TIMES | layers.VERDICT, ("ingestion_date",)
+    "accepted",
+    layers.BRONZE.columns | layers.EVENT_TIMES | layers.VERDICT,
+    layers.BY_INGESTION_DATE,
 )
 
 
