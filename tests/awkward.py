@@ -46,6 +46,7 @@ _BAD_LINES = (
     "1,North,soon,-80,5",
     '1,"Nørd, Upper",1730678400,-80',
 )
+_CALENDAR_ENDS = (FIRST_SECOND, LAST_SECOND)
 _ARROW_TYPES = {"bigint": "int64", "date": "date32", "timestamp_ntz": "timestamp[us]"}
 
 
@@ -103,6 +104,9 @@ class AwkwardTables:
                 file_date=self._mostly(day(loaded - 1), None),
                 file_name_valid=self._mostly(True, False, odds=0.03),
             )
+        for (run_id, loaded), seconds in product([loads[0], ("zeta", -5)], _CALENDAR_ENDS):
+            yield reading(loaded, run_id=run_id, epoch_seconds=seconds, data_volume_mb=-loaded)
+            yield reading(loaded, run_id=run_id, epoch_seconds=seconds, tower_id=loaded + 7)
         for region, tower, seconds in product(REGIONS, range(1, 12), times[2:8]):
             signal = -141.0 if (region, tower) == ("North", 1) and seconds < times[5] else -80.0
             key = {"region": region, "tower_id": tower, "epoch_seconds": seconds}

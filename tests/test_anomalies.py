@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -112,7 +113,7 @@ def _judge_one_by_one(rows, detector):
         recent = [
             (past, status)
             for past, status in series
-            if (row.event_date - past.event_date).days <= detector.lookback_days
+            if 1 <= (row.event_date - past.event_date).days <= detector.lookback_days
         ]
         used = [past for past, status in recent if status != "ANOMALY"]
         reasons = [m.reason for m in GOLD_METRICS if _deviates(m, row, used, detector.threshold)]
@@ -131,3 +132,15 @@ def test_scores_on_clean_history_equal_judging_one_by_one(spark, awkward_archive
         expected = sorted(_judge_one_by_one(rows.collect(), detector))
         assert values(scores, *scores.columns) == expected
         assert any(excluded for _, _, _, excluded, _, _ in expected)
+
+
+def test_several_rows_per_hour_all_count_as_history(spark):
+    halves = product(range(35), (0, 0.5))
+    rows = hourly(spark, *(gold_row(at(d, h), (d * 7 + h * 6) % 11 + d) for d, h in halves))
+    history = [row.total_data_volume_mb for row in rows.collect()[12:-2]]
+    median = _lower_median(history)
+    latest = score_hours(rows).orderBy("event_hour_utc", ascending=False).first()
+    assert (latest.baseline_count, latest.volume_median) == (56, median)
+    assert latest.volume_mad == _lower_median([abs(volume - median) for volume in history])
+    clean = score_on_clean_history(rows)
+    assert values(clean, *clean.columns) == sorted(_judge_one_by_one(rows.collect(), Detector()))

@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import epoch
 from tests.support import values
-from towerlake.functions.robust import EXTREME_SCORE, robust_z, with_median_and_mad
+from towerlake.functions.robust import EXTREME_SCORE, robust_z, with_medians_and_mads
 from towerlake.functions.sums import stable_sum
 from towerlake.functions.times import FIRST_SECOND, LAST_SECOND, event_times
 from towerlake.runtime import local_frame
@@ -61,15 +61,15 @@ def test_hours_and_dates_are_cut_in_the_given_zone(spark):
 
 
 @pytest.mark.parametrize("longest", [1, 2, 8, 30])
-def test_median_and_mad_equal_those_from_sorting_all_distances(spark, longest):
+def test_median_and_mad_are_lower_medians_with_nan_sorting_last(spark, longest):
     random = Random(longest)
     pools = ([0.0, 1.0, 2.5], [-math.inf, 1.0, math.inf, math.nan], [-math.inf, 1.0], range(999))
     histories = [
-        np.sort(np.array(random.choices(pool, k=random.randint(1, longest)), float))
+        np.sort(np.array(random.choices(pool, k=random.randint(1, longest + 4)), float))
         for pool in pools * 250
     ]
     rows = column(spark, map(list, histories), "array<double>").toDF("x_history")
-    found = with_median_and_mad(rows, "x", longest).collect()
+    found = with_medians_and_mads(rows, ["x"]).collect()
     for history, row in zip(histories, found, strict=True):
         middle = (len(history) - 1) // 2
         with np.errstate(invalid="ignore"):
@@ -79,7 +79,7 @@ def test_median_and_mad_equal_those_from_sorting_all_distances(spark, longest):
 
 def test_an_empty_history_has_no_median_and_no_mad(spark):
     rows = spark.sql("SELECT array()::array<bigint> AS x_history")
-    assert values(with_median_and_mad(rows, "x", 28), "x_median", "x_mad") == [(None, None)]
+    assert values(with_medians_and_mads(rows, ["x"]), "x_median", "x_mad") == [(None, None)]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from towerlake.feeds import TOWER_FEED
 from towerlake.operators import skew
 from towerlake.operators.dates import on_dates
 from towerlake.operators.validation import validate
-from towerlake.operators.versions import as_versions, by_date, with_standing
+from towerlake.operators.versions import as_versions, by_date, by_key, by_sender, with_standing
 from towerlake.queries import monitoring, publishing_sql, quality_sql
 from towerlake.queries.catalogue import QUERIES
 from towerlake.sources.archive import read_table, table_path
@@ -41,23 +41,36 @@ def operators_of(rows):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
-@pytest.fixture(scope="module")
-def lopsided_bronze(spark, tmp_path_factory):
-    """Archived Bronze in eight files, with a third of its rows moved to one key of one run."""
+@pytest.fixture(scope="module", params=[1, 50], ids=["one reading", "one tower"])
+def lopsided_bronze(request, spark, tmp_path_factory):
+    """Archived Bronze in eight files, a third of it moved to one or many seconds of one tower."""
     folder = str(tmp_path_factory.mktemp("lopsided"))
-    is_moved = "pmod(hash(region, tower_id, epoch_seconds), 3) = 0"
-    hot_key = {"region": "'North'", "tower_id": 1, "epoch_seconds": epoch(), "run_id": "'001'"}
-    moved = {name: F.expr(f"if({is_moved}, {value}, {name})") for name, value in hot_key.items()}
+    lot = "hash(region, tower_id, epoch_seconds)"
+    hot = {
+        "region": "'North'",
+        "tower_id": 1,
+        "epoch_seconds": f"{epoch()} + pmod({lot}, {request.param})",
+        "run_id": "'001'",
+    }
+    moved = {name: F.expr(f"if({lot} % 3 = 0, {value}, {name})") for name, value in hot.items()}
     rows = read_table(spark, archive("sf0.01"), "bronze_readings").withColumns(moved)
     rows.repartition(8).write.parquet(table_path(folder, "bronze_readings"))
     return read_table(spark, folder, "bronze_readings")
 
 
-@pytest.mark.parametrize("operator", [validate, lambda r, f: with_standing(as_versions(r, f), f)])
-def test_no_task_receives_all_rows_of_a_hot_key(spark, lopsided_bronze, operator):
-    with configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        sizes = operator(lopsided_bronze, TOWER_FEED).rdd.glom().map(len).collect()
-    assert max(sizes) < lopsided_bronze.count() / 5
+def largest_task(rows):
+    with configured(rows.sparkSession, "spark.sql.adaptive.enabled", False):
+        return rows.rdd.glom().map(len).max()
+
+
+def test_validation_spreads_a_hot_tower(lopsided_bronze):
+    assert largest_task(validate(lopsided_bronze, TOWER_FEED)) < lopsided_bronze.count() / 5
+
+
+@pytest.mark.parametrize("layout", [by_key, by_sender, by_date])
+def test_versioning_spreads_a_hot_tower(lopsided_bronze, layout):
+    versions = with_standing(as_versions(lopsided_bronze, TOWER_FEED), TOWER_FEED, layout)
+    assert largest_task(versions) < lopsided_bronze.count() / 5
 
 
 def test_a_large_date_is_rebuilt_by_several_tasks_that_hold_one_date_each(spark):
@@ -73,10 +86,9 @@ def test_a_large_date_is_rebuilt_by_several_tasks_that_hold_one_date_each(spark)
 
 def test_a_salted_join_shares_a_hot_key_among_tasks(spark):
     rows, lookup = spark.range(8_000).selectExpr("0 AS key", "id"), spark.sql("SELECT 0 AS key")
-    with configured(spark, "spark.sql.adaptive.enabled", False):
-        joined = skew.join_salted(rows.hint("merge"), lookup, ["key"], ["id"])
-        sizes = joined.rdd.glom().map(len).collect()
-    assert sum(sizes) == 8_000 and max(sizes) < 8_000 / 2
+    joined = skew.join_salted(rows.hint("merge"), lookup, ["key"], ["id"])
+    assert largest_task(joined) < 8_000 / 2
+    assert joined.count() == 8_000
 
 
 @pytest.mark.parametrize("named_keys", [5, 1])

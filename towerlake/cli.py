@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -43,7 +44,7 @@ def _load(store: Store, settings: Settings, arguments: argparse.Namespace) -> No
     """Load the file of the processing date, or run one stage of that load."""
     load = DailyLoad(store.spark, settings, arguments.run_id)
     results = load.run() if arguments.stage == "all" else load.run_stage(arguments.stage)
-    logger.info("Run %s finished: %s", load.delivery.run_id, results)
+    logger.info("Run %s finished: %s", load.delivery.run_id, json.dumps(results, default=str))
 
 
 def _backfill(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:

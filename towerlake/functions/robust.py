@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,30 +14,27 @@ NO_CHANGE = 1e-9
 EXTREME_SCORE = 1e12
 
 
-def with_median_and_mad(rows: DataFrame, name: str, longest: int) -> DataFrame:
-    """Replace the sorted array ``<name>_history`` by ``<name>_median`` and ``<name>_mad``.
+def _lower_median(ascending: str, size: str) -> str:
+    return f"get({ascending}, shiftright({size} - 1, 1))"
+
+
+def with_medians_and_mads(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace each sorted array ``<name>_history`` by ``<name>_median`` and ``<name>_mad``.
 
-    Both are lower medians, and null for an empty history. The half of the values that lies nearest
-    to the median is a stretch of the array, and the MAD is the distance to its farther end. A
-    binary search, unrolled for up to ``longest`` values, finds where that stretch starts. Unlike
-    sorting all distances, this stays in generated code.
+    Both are lower medians, and null for an empty history. They come out of a one-row generator,
+    which keeps the optimizer from copying the array work into every later filter.
     """
-    history, median = f"{name}_history", f"{name}_median"
-    steps = [
-        f"shiftright(size({history}) + 1, 1) AS half",
-        f"get({history}, half - 1) AS {median}",
-    ]
-    start = "0"
-    for bit in reversed(range((longest // 2).bit_length())):
-        lost = f"{median} - get({history}, {start} + {2**bit - 1})"
-        gained = f"get({history}, {start} + {2**bit - 1} + half) - {median}"
-        steps.append(f"{start} + if({gained} < {lost}, {2**bit}, 0) AS start_{bit}")
-        start = f"start_{bit}"
-    ends = f"{median} - get({history}, {start}), get({history}, {start} + half - 1) - {median}"
-    # A one-row generator keeps the optimizer from copying this work into every later filter.
-    summary = f"inline(array(struct({median}, abs(greatest({ends})) AS {name}_mad)))"
-    others = [column for column in rows.columns if column != history]
-    return rows.selectExpr("*", *steps).selectExpr(*others, summary)
+    medians, summary = [], []
+    for name in names:
+        history, median, size = f"{name}_history", f"{name}_median", f"size({name}_history)"
+        # Saying that no distance is null lets Spark sort them unboxed.
+        distances = f"sort_array(transform({history}, x -> coalesce(abs(x - {median}), 0)))"
+        medians.append(f"{_lower_median(history, size)} AS {median}")
+        summary += [median, f"{_lower_median(distances, size)} AS {name}_mad"]
+    histories = {f"{name}_history" for name in names}
+    others = [column for column in rows.columns if column not in histories]
+    generator = f"inline(array(struct({', '.join(summary)})))"
+    return rows.selectExpr("*", *medians).selectExpr(*others, generator)
 
 
 def robust_z(value: str, median: str, mad: str) -> Column:

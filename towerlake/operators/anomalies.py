@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions.labels import first_label, label_text, severity
-from towerlake.functions.robust import NORMAL_MAD
+from towerlake.functions.robust import NORMAL_MAD, with_medians_and_mads
 from towerlake.functions.sums import stable_mean, stable_sum
 from towerlake.functions.times import hours, unix_minutes
 from towerlake.operators.baselines import (
@@ -21,7 +21,6 @@ from towerlake.operators.baselines import (
     Metric,
     only_anomalies,
     score_hours,
-    summarise_histories,
     with_baselines,
     with_season,
 )
@@ -182,7 +181,7 @@ def next_day_limits(hourly: DataFrame, detector: Detector = Detector()) -> DataF
     )
     volume_margin = detector.threshold * F.col("volume_mad") / NORMAL_MAD
     signal_margin = detector.threshold * F.col("signal_mad") / NORMAL_MAD
-    baselines = summarise_histories(histories, GOLD_METRICS, detector)
+    baselines = with_medians_and_mads(histories, [metric.name for metric in GOLD_METRICS])
     return baselines.select(
         *baselines.columns[:2],
         baseline_date.alias("baseline_date"),

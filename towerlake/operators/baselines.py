@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions.labels import first_label, label_list
-from towerlake.functions.robust import robust_z, with_median_and_mad
+from towerlake.functions.robust import robust_z, with_medians_and_mads
 from towerlake.settings import Detector
 
 
@@ -51,15 +51,6 @@ def dates_with_history(dates: Collection[date], detector: Detector) -> set[date]
     return {date.fromordinal(day) for day in days if day > 0}
 
 
-def summarise_histories(
-    rows: DataFrame, metrics: Sequence[Metric], detector: Detector
-) -> DataFrame:
-    """Replace each metric's sorted ``<name>_history`` by ``<name>_median`` and ``<name>_mad``."""
-    for metric in metrics:
-        rows = with_median_and_mad(rows, metric.name, detector.longest_history)
-    return rows
-
-
 def with_baselines(
     seasonal: DataFrame, entity: Sequence[str], metrics: Sequence[Metric], detector: Detector
 ) -> DataFrame:
@@ -79,7 +70,7 @@ def with_baselines(
     }
     count = F.nullif(F.size(next(iter(histories))), F.lit(0)).cast("bigint")
     counted = seasonal.withColumns(histories).withColumn("baseline_count", count)
-    return summarise_histories(counted, metrics, detector)
+    return with_medians_and_mads(counted, [metric.name for metric in metrics])
 
 
 def anomaly_reasons(scores: dict[Metric, Column], detector: Detector) -> Column:

@@ -44,11 +44,12 @@ def _judge_series(
     metrics = {name: hours.field(name).to_numpy().astype(float) for name in two_sided}
     lengths = batch["hours"].value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
+    timeline = (series.astype(np.int64) << 32) + days
+    reach = np.arange(len(hours)) - np.searchsorted(timeline, timeline - lookback)
     used_rows, recent_rows, raised = np.zeros((3, len(hours)), dtype=np.int64)
     for position in range(lengths.max(initial=0)):
         now = starts[lengths > position] + position
-        # A day on which clocks go back can hold an hour of day twice.
-        earlier = now[:, None] - np.arange(min(position, lookback + 2) + 1)
+        earlier = now[:, None] - np.arange(reach[now].max() + 1)
         age = days[now, None] - days[earlier]
         recent = (age >= 1) & (age <= lookback)
         used = recent & ((raised[earlier] == 0) | (used_rows[earlier] < needed))

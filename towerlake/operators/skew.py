@@ -20,7 +20,9 @@ PROBED_SHARE = 0.001
 MOST_NAMED_KEYS = 1_000
 MOST_BROADCAST_GROUPS = 100_000
 
-# The estimated rows from which a key is worth naming, and from which it must not go unnamed.
+# A key is worth naming if it has this share of all rows and at least the first number of them.
+# From the second number on, it must not go unnamed.
+CROWDED_SHARE = 0.001
 CROWDED_ROWS = 4_000
 OVERCROWDED_ROWS = 1_000_000
 
@@ -35,14 +37,16 @@ class _Crowd(NamedTuple):
 def _probe(rows: DataFrame, key: Sequence[str]) -> _Crowd | None:
     """Name the most crowded keys; if there are too many of them, all rows count as crowded."""
     fingerprint = f"xxhash64({', '.join(key)})"
-    named = (
+    sizes = (
         rows.sample(PROBED_SHARE, seed=0)
-        .groupBy(F.expr(f"{fingerprint} AS fingerprint"))
-        .agg((F.count("*") / PROBED_SHARE).alias("size"))
-        .where(F.col("size") >= CROWDED_ROWS)
-        .orderBy(F.desc("size"))
-        .take(MOST_NAMED_KEYS)
+        .selectExpr(f"{fingerprint} AS fingerprint")
+        .rollup("fingerprint")
+        .agg(F.expr(f"count(*) / {PROBED_SHARE}D AS size"))
     )
+    largest = sizes.orderBy(F.desc("size"), "fingerprint").take(1 + MOST_NAMED_KEYS)
+    all_rows = largest[0].size if largest else 0
+    enough = min(max(all_rows * CROWDED_SHARE, CROWDED_ROWS), OVERCROWDED_ROWS)
+    named = [row for row in largest[1:] if row.size >= enough]
     if not named:
         return None
     if len(named) == MOST_NAMED_KEYS and named[-1].size >= OVERCROWDED_ROWS:

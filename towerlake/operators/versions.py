@@ -18,7 +18,7 @@ from towerlake.operators.validation import breaks_any, with_verdict
 
 LOAD_ORDER = ("processed_timestamp_utc", "run_id")
 
-# Fewer rows aren't worth a file of their own; more would spill from a sort with 2 GB of memory.
+# Fewer rows aren't worth a file of their own; many more would make a task's sort spill.
 _FEWEST_TASK_ROWS = 20_000
 _MOST_TASK_ROWS = 6_000_000
 
@@ -85,10 +85,13 @@ def with_standing(
     """Tell how each version stands among those of its key.
 
     Adds ``is_repeated`` (its run has another copy), ``is_valid`` (sound and not repeated),
-    ``is_latest`` (its run is the key's latest) and ``has_rivals`` (the key has other rows). The
-    copies of a crowded key come out folded, unless they differ in a column of ``keep_apart``.
+    ``is_latest`` (its run is the key's latest) and ``has_rivals`` (the key has other rows).
+
+    A layout may put a sender's whole day into one task. If that day is crowded, the copies in it
+    come out folded, unless they differ in a column of ``keep_apart``.
     """
-    bounded = fold_crowded(versions, feed.key, lambda rows: fold_copies(rows, feed, keep_apart))
+    day = (*feed.sender, "event_date")
+    bounded = fold_crowded(versions, day, lambda rows: fold_copies(rows, feed, keep_apart))
     placed = layout(bounded, feed)
     by_run = of_key(feed, placed.columns[len(versions.columns) :]).orderBy("run_id")
     whole_key = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

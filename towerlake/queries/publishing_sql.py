@@ -95,9 +95,12 @@ _KNOWN_THEN = "(FROM bronze_readings WHERE processed_timestamp_utc <= TIMESTAMP
 GOLD_AS_OF = f"SELECT * FROM {daily_gold(silver(_KNOWN_THEN))}"
 
 GOLD_DAILY_LOCAL_TIME = f"""
-SELECT region, timezone('Europe/Berlin', timezone('UTC', event_timestamp_utc))::DATE AS local_date,
+SELECT region, if(year(local_time) <= 9999, local_time::DATE, NULL) AS local_date,
     {GOLD_MEASURES}, count(DISTINCT event_hour_utc) AS hours_with_data
-FROM {SILVER} GROUP BY ALL"""
+FROM (
+    SELECT *, timezone('Europe/Berlin', timezone('UTC', event_timestamp_utc)) AS local_time
+    FROM {SILVER}
+) GROUP BY ALL"""
 
 EVENTS_FEED_ROLLUP = """
 SELECT event_type, ts::DATE AS event_date, sum(value) AS total_value, avg(value) AS average_value,

@@ -53,11 +53,6 @@ class Detector:
         if not self.threshold > 0:
             raise ValueError(f"The detector needs a positive threshold: {self}")
 
-    @property
-    def longest_history(self) -> int:
-        """A history has a row per day, and may have two more where clocks were put back."""
-        return self.lookback_days + 2
-
 
 @dataclass(frozen=True)
 class Policy:
