@@ -1,4 +1,7 @@
-"""Load archived deliveries as daily files: one at a time, stage by stage, or as a backlog."""
+"""Load archived deliveries as daily files: one at a time, stage by stage, or as a backlog.
+
+Each query rehearses one way of loading in a new store, with the jobs that the command line runs.
+"""
 
 from __future__ import annotations
 

@@ -6,11 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -68,10 +69,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def session_with(spark: SparkSession, defaults: Mapping[str, Any]) -> SparkSession:
     """Copy a session, adding settings that it leaves unset. The original stays as it is."""
-    session = spark.newSession()
-    for name, value in {**defaults, **spark.conf.getAll}.items():
-        if spark.conf.isModifiable(name):
+    session, context = spark.newSession(), spark.sparkContext
+    for name, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
+        # A running session refuses settings of the whole application, such as the shared folder.
+        with suppress(AnalysisException):
             session.conf.set(name, value)
+        if name == SHARED_FOLDER_SETTING and not context.getCheckpointDir():
+            context.setCheckpointDir(value)
     return session
 
 

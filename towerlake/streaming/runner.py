@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake.operators.dates import distinct_dates
+from towerlake.runtime import session_with
 from towerlake.sources.store import Draft, Store
 
 REPLAY_WAVES = 3
@@ -58,10 +59,15 @@ def waves(rows: DataFrame, day: Column, count: int = REPLAY_WAVES) -> Iterator[D
 
 
 def feed_wave(rows: DataFrame, inbox: str, store: Store, job: StreamJob) -> None:
-    """Drop rows into a job's inbox, then run the job from its checkpoint until it has caught up."""
+    """Drop rows into a job's inbox, then run the job from its checkpoint until it has caught up.
+
+    Adaptive execution can't merge the partitions of a stream's state, so there is one per core
+    unless the session sets their number.
+    """
     rows.write.mode("append").parquet(inbox)
-    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
-    job(stream, store).awaitTermination()
+    cores = store.spark.sparkContext.defaultParallelism
+    session = session_with(store.spark, {"spark.sql.shuffle.partitions": cores})
+    job(session.readStream.schema(rows.schema).parquet(inbox), store).awaitTermination()
 
 
 def replay(rows: DataFrame, day: Column, store: Store, job: StreamJob) -> None:
