@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +17,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_is_given_one():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session)
+    assert len(folders) == 2 and Path(folders[-1]).is_dir()
+
+
 def test_lineage_is_cut_by_files_in_the_shared_folder(spark):
     files = materialise(spark.range(3), "numbers").inputFiles()
     assert files and all(path_of(name).startswith(path_of(shared_folder(spark))) for name in files)
