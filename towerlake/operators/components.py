@@ -8,17 +8,29 @@ of those passes.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.runtime import materialise
 
 
+def smallest_reachable(left: np.ndarray, right: np.ndarray, vertices: int) -> np.ndarray:
+    """Label the vertices 0, 1, ... of a small graph with the smallest of their component."""
+    root = np.arange(vertices)
+    while ((ends := root[left]) != (others := root[right])).any():
+        np.minimum.at(root, np.maximum(ends, others), np.minimum(ends, others))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Map each vertex that has an edge to a vertex of the same component."""
 
@@ -29,13 +41,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
             priority[ends] = np.concatenate([batch["source_hash"], batch["target_hash"]])
             by_priority = np.argsort(priority)
             left, right = np.argsort(by_priority)[ends].reshape(2, -1)
-            root = np.arange(len(vertices))
-            while (root[left] != root[right]).any():
-                pairs = np.sort([root[left], root[right]], axis=0)
-                np.minimum.at(root, pairs[1], pairs[0])
-                while (root[root] != root).any():
-                    root = root[root]
-            chosen = by_priority[root]
+            chosen = by_priority[smallest_reachable(left, right, len(vertices))]
             yield pd.DataFrame(
                 {
                     "vertex": vertices[by_priority],
@@ -75,3 +81,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             return labels
         labels = materialise(labels, "labels")
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
