@@ -26,9 +26,9 @@ from towerlake.llm.words import (
     Words,
     as_lists,
     distinct,
+    map_texts,
     ranges,
     readable,
-    sliced,
     split_words,
 )
 from towerlake.runtime import materialise
@@ -113,21 +113,22 @@ def _search(texts: DataFrame, block: pa.Table, overlap: Overlap) -> DataFrame:
     items = split_words(block["text"].combine_chunks(), AT_PUNCTUATION)
     item_ids = block["item_id"].combine_chunks()
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in sliced(batches, overlap.shard_bytes):
-            docs = split_words(shard["text"], AT_PUNCTUATION)
-            found = _search_shard(docs, items, item_ids, overlap.window)
-            yield pa.record_batch({"key": shard["key"], **found})
+    def search(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        docs = split_words(shard["text"], AT_PUNCTUATION)
+        found = _search_shard(docs, items, item_ids, overlap.window)
+        yield pa.record_batch({"key": shard["key"], **found})
 
-    return texts.mapInArrow(
+    return map_texts(
+        texts,
         search,
         f"key {texts.schema['key'].dataType.simpleString()}, n_words bigint, "
         f"passages {_PASSAGES}, item_ids array<string>, longest_match bigint",
+        overlap.shard_bytes,
     )
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    texts = docs.select(row_key().alias("key"), readable("text").alias("text"))
+    texts = docs.select(row_key().alias("key"), "text")
     items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / overlap.block_bytes)

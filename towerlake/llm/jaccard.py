@@ -34,9 +34,8 @@ from towerlake.llm.words import (
     AT_WHITE_SPACE,
     as_lists,
     distinct,
+    map_texts,
     ranges,
-    readable,
-    sliced,
     split_words,
     string_hashes,
     window_hashes,
@@ -78,30 +77,29 @@ def _shingle_sets(docs: DataFrame, width: int, column_share: float) -> DataFrame
     """Describe each text's set, and list its shingles in the first ``column_share`` of columns."""
     last_column = np.uint64(min(int(column_share * 2**64), 2**64 - 1))
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words = split_words(batch["text"], AT_WHITE_SPACE)
-            hashes = string_hashes(words.vocabulary)[words.ids]
-            sets = [
-                distinct(window_hashes(text, min(width, len(text) or 1)))
-                for text in np.split(hashes, np.cumsum(words.counts)[:-1])
-            ]
-            listed = [found[: found.searchsorted(last_column, "right")] for found in sets]
-            yield pa.record_batch(
-                {
-                    "key": batch["key"],
-                    "fingerprint": [xxhash.xxh3_128_digest(found) for found in sets],
-                    "size": [len(found) for found in sets],
-                    "shingles": as_lists(
-                        np.fromiter(map(len, listed), int), np.concatenate(listed).view(np.int64)
-                    ),
-                }
-            )
-
-    texts = docs.select(row_key().alias("key"), readable("text").alias("text"))
+    def shingle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = split_words(batch["text"], AT_WHITE_SPACE)
+        hashes = string_hashes(words.vocabulary)[words.ids]
+        sets = [
+            distinct(window_hashes(text, min(width, len(text) or 1)))
+            for text in np.split(hashes, np.cumsum(words.counts)[:-1])
+        ]
+        listed = [found[: found.searchsorted(last_column, "right")] for found in sets]
+        yield pa.record_batch(
+            {
+                "key": batch["key"],
+                "fingerprint": [xxhash.xxh3_128_digest(found) for found in sets],
+                "size": [len(found) for found in sets],
+                "shingles": as_lists(
+                    np.fromiter(map(len, listed), int), np.concatenate(listed).view(np.int64)
+                ),
+            }
+        )
+
+    texts = docs.select(row_key().alias("key"), "text")
     key = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(
-        shingle, f"key {key}, fingerprint binary, size bigint, shingles array<bigint>"
+    return map_texts(
+        texts, shingle, f"key {key}, fingerprint binary, size bigint, shingles array<bigint>"
     )
 
 

@@ -17,14 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.llm.tables import with_fields
-from towerlake.llm.words import (
-    letter_words,
-    per_text,
-    readable,
-    sliced,
-    string_hashes,
-    window_hashes,
-)
+from towerlake.llm.words import letter_words, map_texts, per_text, string_hashes, window_hashes
 from towerlake.runtime import materialise
 
 UNDETERMINED = "und"
@@ -93,31 +86,26 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, confidence], ["lang_pred", "score"])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            for part in sliced([batch.filter(pc.equal(batch["lang"], language))]):
-                words = letter_words(part["text"])
-                yield pa.record_batch(
-                    {
-                        "lang": pa.repeat(language, len(words.vocabulary)),
-                        "text": words.vocabulary.cast(pa.string()),
-                        "count": np.bincount(words.ids),
-                    }
-                )
+def _count_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for language in batch["lang"].unique():
+        words = letter_words(batch["text"].filter(pc.equal(batch["lang"], language)))
+        yield pa.record_batch(
+            {
+                "lang": pa.repeat(language, len(words.vocabulary)),
+                "text": words.vocabulary.cast(pa.string()),
+                "count": np.bincount(words.ids),
+            }
+        )
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Turn counts of words into counts of features; a word's n-grams are formed only once."""
-    for batch in sliced(batches):
-        for width in (_WHOLE_WORD, *_GRAM_WIDTHS):
-            features, owners = _features(batch["text"], width)
-            found = pa.table(batch.drop_columns("text").take(owners))
-            found = found.append_column("feature", [features])
-            sums = found.group_by(["lang", "feature"], use_threads=False).aggregate(
-                [("count", "sum")]
-            )
-            yield from sums.append_column("width", pa.repeat(width, len(sums))).to_batches()
+    for width in (_WHOLE_WORD, *_GRAM_WIDTHS):
+        features, owners = _features(batch["text"], width)
+        found = pa.table(batch.drop_columns("text").take(owners))
+        found = found.append_column("feature", [features])
+        sums = found.group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
+        yield from sums.append_column("width", pa.repeat(width, len(sums))).to_batches()
 
 
 def learn_languages(
@@ -128,14 +116,15 @@ def learn_languages(
     The model keeps the features with ``least_share`` of their language and width, and of those the
     ``most_features`` commonest, which bounds its size. Rarer words are scored by their n-grams.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", readable("text").alias("text"))
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+    words = map_texts(labelled, _count_words, "lang string, text string, count bigint")
+    found = map_texts(
+        words.groupBy("lang", "text").agg(F.sum("count").alias("count")),
+        _count_features,
+        "lang string, feature bigint, count_sum bigint, width bigint",
+    )
     counts = materialise(
-        labelled.mapInArrow(_count_words, "lang string, text string, count bigint")
-        .groupBy("lang", "text")
-        .agg(F.sum("count").alias("count"))
-        .mapInArrow(_count_features, "lang string, feature bigint, count_sum bigint, width bigint")
-        .groupBy("lang", "width", "feature")
-        .agg(F.sum("count_sum").alias("count")),
+        found.groupBy("lang", "width", "feature").agg(F.sum("count_sum").alias("count")),
         "language-features",
     )
     totals = counts.groupBy("lang", "width").agg(F.sum("count").alias("total"))
@@ -166,7 +155,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score 0. A tie goes to the first language in the alphabet; so does a text in an unknown script,
     with score 0. Columns of these names are replaced.
     """
-    return with_fields(docs, per_text(model.predict, "lang_pred string, score double", "text"))
+    return with_fields(docs, per_text(docs, model.predict, "lang_pred string, score double"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.4) -> DataFrame:
@@ -176,5 +165,5 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    guess = per_text(model.predict, "lang_pred string, score double", "text")
+    guess = per_text(docs, model.predict, "lang_pred string, score double")
     return docs.where(guess["score"] >= least_score)

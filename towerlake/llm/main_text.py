@@ -172,4 +172,4 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
     def extract(documents: pa.Array) -> pa.Array:
         return pa.array([main_text(page, blocks) for page in documents.to_pylist()], pa.string())
 
-    return pages.withColumn("text", per_text(extract, "string", "html"))
+    return pages.withColumn("text", per_text(pages, extract, "string", "html"))

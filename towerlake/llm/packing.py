@@ -78,11 +78,8 @@ def best_fit(
     return places
 
 
-def word_count(text: Column | str = "text") -> Column:
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(split_words(texts, AT_WHITE_SPACE).counts)
-
-    return per_text(count, "bigint", text)
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array(split_words(texts, AT_WHITE_SPACE).counts)
 
 
 def pack_documents(
@@ -100,7 +97,7 @@ def pack_documents(
     often as they occur, ties go by id, and further columns are ignored.
     """
     capacity = packing.capacity
-    tokens = word_count() if tokens is None else tokens
+    tokens = per_text(docs, _count_words, "bigint") if tokens is None else tokens
     cluster = F.xxhash64("text") if cluster is None else cluster
     sized = docs.select(
         row_key().alias("key"),

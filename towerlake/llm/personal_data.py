@@ -182,7 +182,7 @@ def find_personal_data(
         return pa.array(_find(texts, recognisers, least_score), pa.list_(_SPAN))
 
     returns = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
-    return docs.withColumn("spans", per_text(find, returns, "text"))
+    return docs.withColumn("spans", per_text(docs, find, returns))
 
 
 def _masked(text: str, spans: list[dict]) -> str:
@@ -210,4 +210,4 @@ def mask_personal_data(
         changed = [_masked(text.as_py(), spans) if spans else None for text, spans in found]
         return pa.array(changed, pa.string())
 
-    return docs.withColumn("text", F.coalesce(per_text(mask, "string", "text"), "text"))
+    return docs.withColumn("text", F.coalesce(per_text(docs, mask, "string"), "text"))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.words import as_lists, distinct, letter_words, per_text, readable, sliced
+from towerlake.llm.words import as_lists, distinct, letter_words, map_texts, per_text, readable
 from towerlake.runtime import materialise
 
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -79,20 +79,18 @@ class ToxicityModel:
         return pa.array(_sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts))))
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
-        for names, owners, ids in _occurrences(batch["text"]):
-            texts = np.bincount(ids, minlength=len(names))
-            toxic = np.bincount(ids[confirmed[owners]], minlength=len(names))
-            counts = pa.record_batch({"feature": names, "texts": texts, "toxic": toxic})
-            yield counts.filter(texts > 0)
+def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
+    for names, owners, ids in _occurrences(batch["text"]):
+        texts = np.bincount(ids, minlength=len(names))
+        toxic = np.bincount(ids[confirmed[owners]], minlength=len(names))
+        yield pa.record_batch({"feature": names, "texts": texts, "toxic": toxic}).filter(texts > 0)
 
 
 def _candidates(examples: DataFrame, training: Training) -> list[str]:
     """Choose the features that occur in confirmed texts more often than chance explains."""
     counts = (
-        examples.mapInArrow(_count_features, "feature string, texts bigint, toxic bigint")
+        map_texts(examples, _count_features, "feature string, texts bigint, toxic bigint")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
@@ -171,7 +169,7 @@ def learn_toxicity(
         return as_lists(np.bincount(rows, minlength=len(texts)), columns.astype(np.int32))
 
     patterns = (
-        examples.withColumn("columns", per_text(encode, "array<int>", "text"))
+        examples.withColumn("columns", per_text(examples, encode, "array<int>"))
         .groupBy("columns")
         .agg(*(F.count_if(name).alias(name) for name in ("confirmed", "unlabelled")))
         .withColumn("order", F.xxhash64("columns"))
@@ -185,4 +183,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A column of that name is replaced.
     """
-    return docs.withColumn("score", per_text(model.score, "double", "text"))
+    return docs.withColumn("score", per_text(docs, model.score, "double"))

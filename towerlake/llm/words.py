@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A kernel sees about this much text at a time, however large Spark's batches are.
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,18 +95,6 @@ def as_lists(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts with about ``size`` bytes."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = [*np.flatnonzero(run_starts(ends // size)).tolist(), len(texts)]
-    return (slice(start, stop) for start, stop in pairwise(cuts))
-
-
-def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text`` column."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], size))
-
-
 def words_of(text: Column) -> Column:
     """List the runs of characters other than ASCII white space."""
     spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
@@ -117,10 +106,45 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
-    """Apply a kernel that gives one value for each text, without a shuffle."""
+def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts with about ``size`` bytes."""
+    lengths = pc.binary_length(texts).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    cuts = [*np.flatnonzero(run_starts(starts // size)).tolist(), len(texts)]
+    return (slice(start, stop) for start, stop in pairwise(cuts))
+
+
+def _ask_for_small_batches(rows: DataFrame) -> None:
+    """Spare both sides the buffers for thousands of texts, unless the session has chosen a size."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def per_text(
+    rows: DataFrame, kernel: Callable[[pa.Array], pa.Array], returns: str, column: str = "text"
+) -> Column:
+    """Make a column for the rows from a kernel that gives one value for each text."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([kernel(texts[part]) for part in _slices(texts, SLICE_BYTES)])
+
+    _ask_for_small_batches(rows)
+    return F.arrow_udf(in_slices, returns)(readable(column))
+
+
+def map_texts(
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    returns: str,
+    size: int = SLICE_BYTES,
+) -> DataFrame:
+    """Turn each run of rows with about ``size`` bytes of ``text`` into the batches of a kernel."""
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch["text"], size):
+                yield from kernel(batch[part])
 
-    return F.arrow_udf(in_slices, returns)(readable(text))
+    _ask_for_small_batches(rows)
+    return rows.withColumn("text", readable("text")).mapInArrow(in_slices, returns)
