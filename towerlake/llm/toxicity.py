@@ -4,7 +4,8 @@ Moderators confirm toxic texts but rarely clean ones. Unlabelled text is a mixtu
 loss on clean text is estimated as that on the mixture minus the toxic share of it. That estimate
 is kept from going negative, which is how such a model would otherwise memorise its examples.
 
-Features say whether a word or stem occurs at all: one insult is not diluted by a long text.
+One feature says whether a word or stem occurs at all, so that a long text can't dilute an insult.
+Another says whether it is *stressed*, for words that are harmless if they turn up once.
 """
 
 from __future__ import annotations
@@ -18,39 +19,47 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.words import as_lists, distinct, letter_words, map_texts, per_text, readable
+from towerlake.llm.words import as_lists, letter_words, map_texts, per_text, readable
 from towerlake.runtime import materialise
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 
+# A word or stem is stressed if it occurs twice or more, and in this share of a text's words.
+_STRESSED_SHARE = 0.005
+
 
 @dataclass(frozen=True)
 class Training:
     """About ``most_examples`` texts of each kind are drawn by a hash if there are more.
 
     A feature is a candidate if the log-likelihood ratio for its being commoner in toxic texts is
-    ``least_evidence``; the ``most_features`` best are fitted, with an L1 ``penalty``.
+    ``least_evidence``; the ``most_features`` best are fitted. Their L1 ``penalty`` is doubled at
+    ``doubtful_evidence`` and grows quickly below it.
     """
 
     most_examples: int = 30_000
     most_features: int = 2_000
-    least_evidence: float = 3.0
-    penalty: float = 0.3
+    least_evidence: float = 4.0
+    doubtful_evidence: float = 10.0
+    penalty: float = 0.2
     steps: int = 600
     step_size: float = 0.1
 
 
 def _occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Yield for words and each length of stem: the features, and which text has which of them."""
+    """Yield for each kind of feature its names, and which text has which of them."""
     words = letter_words(texts)
     whole = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), " ", "")
-    owners, ids = np.divmod(distinct(words.owners * len(whole) + words.ids), max(len(whole), 1))
-    yield whole, owners, ids
-    letters = pc.utf8_length(words.vocabulary).to_numpy()[ids]
-    for length in _STEM_LENGTHS:
+    letters = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
+    for length in (None, *_STEM_LENGTHS):
         stems = pc.utf8_slice_codeunits(whole, 0, length).dictionary_encode()
-        pairs = (owners * len(whole) + stems.indices.to_numpy()[ids])[letters >= length]
-        yield stems.dictionary, *np.divmod(distinct(pairs), max(len(whole), 1))
+        pairs = words.owners * len(whole) + stems.indices.to_numpy()[words.ids]
+        pairs, uses = np.unique(pairs[letters >= (length or 0)], return_counts=True)
+        owners, ids = np.divmod(pairs, max(len(whole), 1))
+        yield stems.dictionary, owners, ids
+        stressed = (uses > 1) & (uses >= words.counts[owners] * _STRESSED_SHARE)
+        marked = pc.binary_join_element_wise(stems.dictionary, "+", "")
+        yield marked, owners[stressed], ids[stressed]
 
 
 def _encode(texts: pa.Array, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +77,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model. A feature that ends in a space is a whole word, any other a stem."""
+    """A logistic model. In a feature, a space ends a whole word and a plus sign means stressed."""
 
     features: list[str]
     weights: np.ndarray
@@ -87,8 +96,8 @@ def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"feature": names, "texts": texts, "toxic": toxic}).filter(texts > 0)
 
 
-def _candidates(examples: DataFrame, training: Training) -> list[str]:
-    """Choose the features that occur in confirmed texts more often than chance explains."""
+def _candidates(examples: DataFrame, training: Training) -> dict[str, float]:
+    """Choose the features that confirmed texts have unusually often, each with its evidence."""
     counts = (
         map_texts(examples, _count_features, "feature string, texts bigint, toxic bigint")
         .groupBy("feature")
@@ -96,7 +105,7 @@ def _candidates(examples: DataFrame, training: Training) -> list[str]:
     )
     chance = examples.agg(F.avg(F.col("confirmed").cast("int"))).first()[0]
     if chance in (None, 0, 1):
-        return []
+        return {}
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("texts") * share))).otherwise(0)
@@ -107,11 +116,11 @@ def _candidates(examples: DataFrame, training: Training) -> list[str]:
         (toxic > 1) & (toxic > F.col("texts") * chance) & (evidence >= training.least_evidence)
     )
     best = telling.orderBy(evidence.desc(), "feature").limit(training.most_features)
-    return sorted(row.feature for row in best.collect())
+    return dict(sorted(best.select("feature", evidence).collect()))
 
 
 def _minimise_risk(
-    patterns: pa.Table, n_features: int, prior: float, training: Training
+    patterns: pa.Table, penalties: np.ndarray, prior: float, training: Training
 ) -> np.ndarray:
     """Fit non-negative weights, and a bias last, by projected Adam steps on the corrected risk."""
     lists = patterns["columns"].combine_chunks()
@@ -119,8 +128,8 @@ def _minimise_risk(
     confirmed, unlabelled = (patterns[name].to_numpy() for name in ("confirmed", "unlabelled"))
     toxic_mass = prior * confirmed / confirmed.sum()
     clean_mass = unlabelled / unlabelled.sum() - toxic_mass
-    shrinkage = np.append(np.full(n_features, training.penalty * prior / confirmed.sum()), 0)
-    fitted = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
+    shrinkage = np.append(penalties * prior / confirmed.sum(), 0)
+    fitted = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
     momentum, spread = np.zeros((2, len(fitted)))
     for step in range(1, training.steps + 1):
         margins = fitted[-1] + np.bincount(rows, fitted[columns], len(lists))
@@ -128,7 +137,7 @@ def _minimise_risk(
         slopes = toxic_mass * (scores - 1) + clean_mass * scores
         if clean_mass @ np.logaddexp(0, margins) < 0:
             slopes = -clean_mass * scores
-        gradient = np.append(np.bincount(columns, slopes[rows], n_features), slopes.sum())
+        gradient = np.append(np.bincount(columns, slopes[rows], len(penalties)), slopes.sum())
         gradient += shrinkage
         momentum += 0.1 * (gradient - momentum)
         spread += (gradient**2 - spread) / min(step, 100)
@@ -160,7 +169,8 @@ def learn_toxicity(
         .agg(F.max("confirmed").alias("confirmed"), F.max(~F.col("confirmed")).alias("unlabelled")),
         "toxicity-examples",
     )
-    features = _candidates(examples, training)
+    evidence = _candidates(examples, training)
+    features = list(evidence)
     if not features:
         return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
 
@@ -174,7 +184,9 @@ def learn_toxicity(
         .agg(*(F.count_if(name).alias(name) for name in ("confirmed", "unlabelled")))
         .withColumn("order", F.xxhash64("columns"))
     )
-    fitted = _minimise_risk(patterns.toArrow().sort_by("order"), len(features), prior, training)
+    doubts = (training.doubtful_evidence / np.array(list(evidence.values()))) ** 2
+    penalties = training.penalty * (1 + doubts)
+    fitted = _minimise_risk(patterns.toArrow().sort_by("order"), penalties, prior, training)
     return ToxicityModel(features, fitted[:-1], float(fitted[-1]))
 
 
