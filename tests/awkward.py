@@ -7,7 +7,7 @@ measures are multiples of 1/4, so that their sums are exact in any engine.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from itertools import product
 from math import inf, nan
@@ -30,6 +30,10 @@ RUN_IDS = ("001", "010", "1", "a/b=c %20", "zeta")
 _BAD_LINES = (
     "",
     "   ",
+    "\t",
+    f"{line()}\r{line()}",
+    line(volume="12f"),
+    line(volume="0x1p3"),
     HEADER,
     ",,,,",
     "7",
@@ -107,6 +111,7 @@ class AwkwardTables:
         for (run_id, loaded), seconds in product([loads[0], ("zeta", -5)], _CALENDAR_ENDS):
             yield reading(loaded, run_id=run_id, epoch_seconds=seconds, data_volume_mb=-loaded)
             yield reading(loaded, run_id=run_id, epoch_seconds=seconds, tower_id=loaded + 7)
+        yield reading(-8, run_id="001", epoch_seconds=epoch(at(-2)), file_date=day(0))
         for region, tower, seconds in product(REGIONS, range(1, 12), times[2:8]):
             signal = -141.0 if (region, tower) == ("North", 1) and seconds < times[5] else -80.0
             key = {"region": region, "tower_id": tower, "epoch_seconds": seconds}
@@ -140,6 +145,25 @@ class AwkwardTables:
             for place, text in reversed(list(enumerate(lines))):
                 yield {"line_id": place * 100 + number, "delivery_id": number, "line_text": text}
 
+    def redeliveries(self) -> Iterator[Record]:
+        for number, run_id in enumerate(("1", "zeta", "1", "001", "010", "010")):
+            yield {
+                "delivery_id": number,
+                "file_name": file_name(day(-8)),
+                "processing_date": day(-8),
+                "run_id": run_id,
+                "arrived_at": at(hours=number // 2),
+                "header_line": HEADER,
+            }
+
+    def redelivery_lines(self) -> Iterator[Record]:
+        """A bad file is mended, another never is; then come a copy and a header alone."""
+        bad = [line(1, at(-30)), line(2, at(-8), volume=3), line(0)]
+        contents = [bad, [*bad, line(3, at(-7))], [line(1, at(-8), volume=7)], [line(5)], [line(5)]]
+        for number, lines in enumerate(contents):
+            for place, text in enumerate(lines):
+                yield {"line_id": place * 100 + number, "delivery_id": number, "line_text": text}
+
     def silver_archive(self) -> Iterator[Record]:
         towers = [(region, n + place // 2) for place, region in enumerate(REGIONS) for n in (1, 9)]
         for (region, tower), days, hours in product(towers, range(-12, 0), (0, 0.5, 1, 4, 22, 23)):
@@ -192,7 +216,7 @@ class AwkwardTables:
             yield {
                 "file_id": number,
                 "feed_id": self.random.randrange(15),
-                "source_path": f"in/{self._any('a', 'b c', 'ø+%41', 'd=1')}/{number}/{name}",
+                "source_path": f"in/{self._any('_a', '.b c', 'ø+%41', 'd=1')}/{number}/{name}",
                 "modified_at": at(days + 1, 8, seconds=self._any(-60, 0, 0.5, 90_000.9)),
                 "file_text": self._any(*self.texts),
             }
@@ -251,11 +275,14 @@ class AwkwardTables:
             }
 
 
+def write_table(folder: Path, name: str, records: Iterable[Record]) -> None:
+    schema = pa.schema({c: _ARROW_TYPES.get(kind, kind) for c, kind in SCHEMAS[name].items()})
+    pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{name}.parquet")
+
+
 def write_archive(folder: Path, seed: int = 0) -> str:
     """Write all tables into an existing folder."""
     tables = AwkwardTables(seed)
-    for name, columns in SCHEMAS.items():
-        schema = pa.schema({c: _ARROW_TYPES.get(kind, kind) for c, kind in columns.items()})
-        rows = pa.Table.from_pylist(list(getattr(tables, name)()), schema)
-        pq.write_table(rows, folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_table(folder, name, getattr(tables, name)())
     return str(folder)

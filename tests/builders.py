@@ -116,6 +116,28 @@ def manifest_row(status: str, minute: float, **changes: Any) -> Record:
     } | changes
 
 
+def check_row(status: str, minute: float, **changes: Any) -> Record:
+    return {
+        "feed_id": 1,
+        "run_id": "run-1",
+        "stage": "silver",
+        "check_name": "row_quality_summary",
+        "status": status,
+        "check_timestamp_utc": at(minutes=minute),
+    } | changes
+
+
+def landed(number: int, lines: Iterable[str], days: int = 0, **changes: Any) -> Record:
+    """A landing file of the day ``days`` after ``DAY``. Files arrive in order of their numbers."""
+    return {
+        "file_id": number,
+        "feed_id": 1,
+        "source_path": f"{number}/{csv_format.file_name(day(days))}",
+        "modified_at": at(1, minutes=number),
+        "file_text": "\n".join([csv_format.HEADER, *lines]),
+    } | changes
+
+
 def line(
     tower: Any = 1,
     moment: datetime = MIDNIGHT,

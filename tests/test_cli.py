@@ -7,7 +7,7 @@ import pytest
 from tests.builders import DAY, at, bronze, day, deliver, line, reading
 from tests.support import values
 from towerlake.cli import EXIT_BAD_SETTINGS, EXIT_FAILED, main
-from towerlake.layers import GOLD_DAILY, RUN_LOG, SILVER
+from towerlake.layers import BRONZE, GOLD_DAILY, RUN_LOG, SILVER
 from towerlake.streaming.landing import LANDED_BRONZE
 
 
@@ -23,27 +23,34 @@ def run(store, tmp_path):
 def test_invalid_settings_stop_a_command_before_it_starts(run, store):
     assert run("load", "--processing-date", "yesterday") == EXIT_BAD_SETTINGS
     assert main(["load", "--config", "absent.json"]) == EXIT_BAD_SETTINGS
-    assert store.release().number == 0
+    assert not store.files.exists(store.root)
 
 
 def test_a_failed_load_and_its_retry_are_reported(run, store, tmp_path, capsys):
     assert run("preview", "gold-daily") == 0
     assert "no gold-daily dataset yet" in capsys.readouterr().out
+    assert run("load", "--run-id", "too-early") == EXIT_FAILED
     deliver(tmp_path, [line(1), line(0)])
     assert run("load", "--run-id", "nightly") == EXIT_FAILED
     deliver(tmp_path, [line(1), line(2, volume=23.5)])
-    assert run("load", "--run-id", "nightly") == 0
+    assert run("load", "--run-id", "nightly", "--lock") == 0
+    assert run("rescore", "--run-id", "nightly") == 0
     assert run("preview", "gold-daily", "--rows", 1) == 0
     assert "123.5" in capsys.readouterr().out
 
-    assert run("alerts", "--since", DAY, "--outbox", tmp_path / "outbox") == 0
+    for _ in range(2):
+        assert run("alerts", "--since", DAY, "--outbox", tmp_path / "outbox") == 0
     payloads = store.spark.read.json(str(tmp_path / "outbox"))
-    assert values(payloads, "status", "stage") == [("FAILED", "silver"), ("RECOVERED", "silver")]
+    assert values(payloads, "status", "stage", "processing_date", "check_name") == [
+        ("FAILED", "landing", str(DAY), None),
+        ("FAILED", "silver", str(DAY), "row_quality_summary"),
+        ("RECOVERED", "silver", str(DAY), "row_quality_summary"),
+    ]
 
     attempts = values(store.read(RUN_LOG), "stage", "status")
-    assert run("compact") == run("retired") == 0
+    assert run("compact") == 0
     assert values(store.read(RUN_LOG), "stage", "status") == attempts
-    assert f"/{RUN_LOG.name}/" in capsys.readouterr().out
+    assert len(store.read(RUN_LOG).inputFiles()) == len(store.partitions(RUN_LOG, "log_date"))
 
 
 def test_a_backfill_loads_what_is_there_and_fails_for_what_is_not(run, store, tmp_path, caplog):
@@ -76,6 +83,7 @@ def test_adopted_history_can_be_corrected(run, spark, store, tmp_path):
     for words, status, towers in steps:
         assert (run(*words), values(store.read(SILVER), "tower_id")) == (status, towers), words
         assert values(store.read(GOLD_DAILY), "record_count") == [len(towers)]
+    assert values(spark.read.parquet(store.location(BRONZE)), "tower_id") == [1, 2, 3]
 
 
 def test_a_listed_query_can_be_run_and_stored(spark, awkward_archive, tmp_path, capsys):

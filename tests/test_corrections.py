@@ -17,7 +17,7 @@ from towerlake.layers import (
     SILVER,
 )
 from towerlake.plans import corrections
-from towerlake.plans.bronze import append_bronze, read_history
+from towerlake.plans.bronze import index_runs, read_history
 from towerlake.plans.publish import publish_silver
 from towerlake.settings import SignalRange
 
@@ -25,68 +25,84 @@ YESTERDAY = epoch(at(-1))
 
 
 def receive(store, *rows):
-    store.publish(lambda tables: append_bronze(tables, bronze(store.spark, *rows), TOWER_FEED))
+    store.append(BRONZE, bronze(store.spark, *rows))
+    index_runs(store, bronze(store.spark, *rows), TOWER_FEED)
 
 
-def folders_of_yesterday(store, table=SILVER):
-    return store.snapshot().paths(table, event_date=[day(-1)])
+def files_of_yesterday(store, table=SILVER):
+    return store.read(table, event_date=[day(-1)]).inputFiles()
 
 
 def test_a_rebuild_opens_only_the_runs_that_touch_its_dates(store):
     receive(store, reading(1, epoch_seconds=YESTERDAY), reading(2), reading(3))
     receive(store, reading(3, epoch_seconds=YESTERDAY))
-    history = read_history(store.snapshot(), TOWER_FEED, [day(-1)])
-    assert values(history, "run_id") == ["run-1", "run-3"]
+    store.append(BRONZE, bronze(store.spark, reading(run_id="unindexed", epoch_seconds=YESTERDAY)))
+    history, census = read_history(store, TOWER_FEED, [day(-1)])
+    assert values(history, "run_id") == ["run-1", "run-3", "unindexed"]
+    assert census.rows_by_date == {day(-1): 3}
     assert not any("run-2" in path for path in history.inputFiles())
 
 
 def test_merging_reports_changed_measures_once(store):
     receive(store, *(reading(1, tower_id=tower) for tower in (1, 2, 3)))
-    store.publish(publish_silver)
+    publish_silver(store)
     volumes = {1: 100.0, 2: 5.0, 3: -1.0, 4: 7.0}
     receive(store, *(reading(2, tower_id=n, data_volume_mb=mb) for n, mb in volumes.items()))
     merge = partial(corrections.merge_run, run_id="run-2")
-    assert values(store.publish(merge), "tower_id", "change_type", "new_data_volume_mb") == [
+    assert values(merge(store), "tower_id", "change_type", "new_data_volume_mb") == [
         (2, "UPDATE", 5.0),
         (3, "DELETE", None),
         (4, "INSERT", 7.0),
     ]
-    assert store.publish(merge).isEmpty()
+    assert merge(store).isEmpty()
 
 
 def test_a_rolled_back_run_stays_in_bronze_and_out_of_later_rebuilds(store):
     sound = [reading(1, tower_id=1), reading(1, tower_id=2), reading(1, epoch_seconds=YESTERDAY)]
     failed = [reading(2, tower_id=n, data_volume_mb=mb) for n, mb in {1: 5, 2: -1, 3: 5}.items()]
     receive(store, *sound, *failed, reading(2, epoch_seconds=YESTERDAY, tower_id=0))
-    store.publish(corrections.rebuild_layers)
-    unchanged = folders_of_yesterday(store)
-    changes = store.publish(corrections.roll_back_failed_runs)
+    corrections.rebuild_layers(store)
+    unchanged = files_of_yesterday(store)
+    changes = corrections.roll_back_failed_runs(store)
     effects = values(changes, "tower_id", "effect")
     assert effects == [(1, "REVERTED"), (2, "RESTORED"), (3, "REMOVED")]
-    assert folders_of_yesterday(store) == unchanged
+    assert files_of_yesterday(store) == unchanged
     for table in (GOLD_DAILY, ANOMALIES):
         assert values(store.read(table), "total_data_volume_mb") == [100, 200]
     assert store.read(BRONZE, run_id=["run-2"]).count() == 4
-    assert values(store.publish(publish_silver), "run_id") == ["run-1"] * 3
+    publish_silver(store)
+    assert values(store.read(SILVER), "run_id") == ["run-1"] * 3
 
 
 def test_a_wider_range_releases_rows_but_not_duplicates(store):
     weak = partial(reading, signal_strength=-145.0)
     hidden, copies = [weak(1, tower_id=2), reading(2, tower_id=2)], [weak(2, tower_id=3)] * 2
     receive(store, weak(1), *hidden, *copies, reading(1, epoch_seconds=YESTERDAY))
-    store.publish(corrections.rebuild_layers)
-    unchanged = folders_of_yesterday(store)
-    released = store.publish(partial(corrections.widen_signal_range, wider=SignalRange(-150, -10)))
+    corrections.rebuild_layers(store)
+    unchanged = files_of_yesterday(store)
+    released = corrections.widen_signal_range(store, wider=SignalRange(-150, -10))
     assert values(released, "tower_id", "published") == [(1, True), (2, False)]
     assert values(store.read(QUARANTINE), "run_id", "tower_id") == [("run-2", 3)] * 2
     counts = values(store.read(GOLD_DAILY), "event_date", "record_count")
     assert counts == [(day(-1), 1), (day(0), 2)]
-    assert folders_of_yesterday(store) == unchanged
+    assert files_of_yesterday(store) == unchanged
+
+
+def test_rescoring_after_a_correction_equals_a_full_rescore_and_spares_other_dates(store):
+    receive(store, *(reading(1, epoch_seconds=epoch(at(days))) for days in (-31, -30, -2, -1)))
+    corrections.rebuild_layers(store)
+    unchanged = files_of_yesterday(store, ANOMALIES)
+    receive(store, reading(2, epoch_seconds=epoch(at(-30)), data_volume_mb=5.0))
+    corrections.merge_run(store, "run-2")
+    assert corrections.rescore_after(store, [day(-30)]) == [day(-2)]
+    medians = dict(values(store.read(ANOMALIES), "event_date", "volume_median"))
+    assert medians == {day(-31): None, day(-30): 100, day(-2): 5, day(-1): 100}
+    assert files_of_yesterday(store, ANOMALIES) == unchanged
 
 
 def test_a_narrower_range_is_refused(store):
     with pytest.raises(ValueError, match="full rebuild"):
-        store.publish(partial(corrections.widen_signal_range, wider=SignalRange(-100, -10)))
+        corrections.widen_signal_range(store, wider=SignalRange(-100, -10))
 
 
 def test_repair_replaces_only_the_dates_that_disagree_with_silver(spark, store):
@@ -95,14 +111,14 @@ def test_repair_replaces_only_the_dates_that_disagree_with_silver(spark, store):
     expired, agreeing = gold_row(at(-9)), gold_row(at(-1))
     gold = [expired, agreeing, gold_row(volume=1.0), gold_row(region="West")]
     for table in (GOLD_HOURLY, GOLD_DAILY):
-        store.publish(lambda tables: tables.rewrite(table, frame(spark, "hourly_archive", gold)))
-    unchanged = folders_of_yesterday(store, GOLD_DAILY)
+        store.replace(table, frame(spark, "hourly_archive", gold))
+    unchanged = files_of_yesterday(store, GOLD_DAILY)
     repair = partial(corrections.repair_gold, silver=silver, run_id="repair")
-    report = store.publish(repair)
+    report = repair(store)
     assert values(report, *report.columns) == [
         (grain, day(0), 1, 1, 1, 2, 2) for grain in ("daily", "hourly")
     ]
-    assert folders_of_yesterday(store, GOLD_DAILY) == unchanged
+    assert files_of_yesterday(store, GOLD_DAILY) == unchanged
     assert values(store.read(GOLD_DAILY), "event_date") == [day(-9), day(-1), day(0), day(0)]
     assert values(store.read(QUALITY_LOG), "status") == ["PASS", "PASS"]
-    assert store.publish(repair).isEmpty()
+    assert repair(store).isEmpty()

@@ -7,16 +7,17 @@ import hashlib
 import pytest
 
 from tests.builders import DAY, at, day, deliver, epoch, frame, line
-from tests.support import values
+from tests.support import configured, values
 from towerlake.layers import PARSED_LINE
+from towerlake.operators.landing import corrupt_line_causes
 from towerlake.sources.csv_format import HEADER, file_name
 from towerlake.sources.deliveries import Delivery, inspect, read_bronze
-from towerlake.sources.folders import list_files, with_header_lines
+from towerlake.sources.folders import list_files, read_files, with_header_lines
 from towerlake.sources.unpack import unpack_files
 
 
 def inspected(spark, *paths):
-    return inspect(spark, [Delivery(str(path), DAY, "001", at(1, 2)) for path in paths])
+    return [inspect(spark, Delivery(str(path), DAY, "001", at(1, 2))) for path in paths]
 
 
 def test_each_breach_of_the_landing_contract_is_named(spark, tmp_path):
@@ -60,6 +61,53 @@ def test_malformed_lines_are_kept_whole_beside_the_fields_that_parse(spark, tmp_
     ]
 
 
+CAUSES = {
+    "\t": "too_few_fields",
+    f"{line()}\r{line()}": "too_many_fields",
+    line() + "," * 200_000: "too_many_fields",
+    line() + ',"x"' * 200_000: "too_many_fields",
+    line(tower="12.0"): "bad_tower_id",
+    line(tower=2**63): "bad_tower_id",
+    "1,North,noon,-80,5": "bad_timestamp",
+    line(signal="-80d"): "bad_signal_strength",
+    line(volume="12f"): "bad_data_volume_mb",
+    line(volume="0x1p3"): "bad_data_volume_mb",
+}
+
+
+@pytest.mark.parametrize("end", ["", "\r"], ids=["LF", "CRLF"])
+def test_every_way_of_reading_finds_the_same_corrupt_lines(spark, tmp_path, end):
+    sound = [line(volume=".5E+1"), line(signal="NaN", volume="-Inf"), line(region='"a ""b"""')]
+    lines = [text + end for text in (*CAUSES, *sound, " ")]
+    path, root = deliver(tmp_path, lines), tmp_path.as_uri()
+    swept = read_files(list_files(spark, root), root)
+    for rows in (read_bronze(spark, inspected(spark, path)), swept):
+        assert values(rows, "corrupt_record") == [None] * 3 + sorted(CAUSES)
+        parsed = values(rows.where("corrupt_record IS NULL"), "region", "data_volume_mb")
+        assert parsed == [("North", float("-inf")), ("North", 5.0), ('a "b"', 100.0)]
+    numbered = ({"line_id": n, "delivery_id": n, "line_text": text} for n, text in enumerate(lines))
+    causes = corrupt_line_causes(frame(spark, "delivery_lines", numbered))
+    assert dict(values(causes, "example", "cause")) == CAUSES
+    assert values(causes, "line_count") == [1] * len(CAUSES)
+
+
+def test_only_the_first_header_is_skipped_however_a_file_is_split(spark, tmp_path):
+    sources = inspected(spark, deliver(tmp_path, [HEADER] * 100))
+    with configured(spark, "spark.sql.files.maxPartitionBytes", 500):
+        rows = read_bronze(spark, sources * 2)
+        assert rows.rdd.getNumPartitions() > 10
+        assert values(rows, "corrupt_record") == [HEADER] * 200
+
+
+def test_files_are_reached_with_the_settings_of_the_session(spark, tmp_path):
+    path, session = deliver(tmp_path, [line()]), spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.landing.link./in", tmp_path.as_uri())
+    (source,) = inspected(session, f"viewfs://landing/in/{path.name}")
+    assert (source.problem, source.size_bytes) == (None, path.stat().st_size)
+    assert epoch(source.modified_at) == int(path.stat().st_mtime)
+    assert read_bronze(session, [source]).count() == 1
+
+
 def test_rows_carry_their_lineage(spark, tmp_path):
     path = deliver(tmp_path, [line()])
     row = read_bronze(spark, inspected(spark, path)).first()
@@ -68,13 +116,15 @@ def test_rows_carry_their_lineage(spark, tmp_path):
     assert (row.job_name, row.run_id, row.stage_id) == ("tower_feed", "001", "bronze")
 
 
-def test_listing_finds_empty_files_at_any_depth_and_skips_hidden_ones(spark, tmp_path):
+def test_listing_finds_empty_and_hidden_files_at_any_depth(spark, tmp_path):
     texts = {"top": "a\r\nb", "a/empty": "", "a/b/c/deep": "ø", "a/_work/x": "x", "a/.x": "x"}
     files = ({"source_path": path, "file_text": text} for path, text in texts.items())
     root = tmp_path.as_uri()
     unpack_files(frame(spark, "landing_files", files), root)
     listed = with_header_lines(list_files(spark, root), root)
     assert values(listed, "source_path", "size_bytes", "header_line") == [
+        ("a/.x", 1, "x"),
+        ("a/_work/x", 1, "x"),
         ("a/b/c/deep", 2, "ø"),
         ("a/empty", 0, None),
         ("top", 4, "a"),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, at, day, deliver, line
-from tests.support import assert_same_rows, values
+from tests.support import values
 from towerlake.layers import (
     ANOMALIES,
     BRONZE,
@@ -22,16 +22,11 @@ from towerlake.layers import (
     SILVER,
 )
 from towerlake.operators.health import STAGES
-from towerlake.plans.backlog import Backlog
-from towerlake.plans.errors import (
-    GateFailed,
-    ReconciliationFailed,
-    SourceRejected,
-    UnknownRun,
-    reporting_refusals,
-)
+from towerlake.plans.backlog import load_backlog
+from towerlake.plans.errors import GateFailed, ReconciliationFailed, SourceRejected, UnknownRun
 from towerlake.plans.journal import Journal
 from towerlake.plans.load import DailyLoad
+from towerlake.plans.stages import Run
 from towerlake.settings import Gate, Policy, Settings
 
 LENIENT = Policy(gate=Gate(failure=0.6))
@@ -42,10 +37,10 @@ DATED_LAYERS = (SILVER, GOLD_HOURLY, GOLD_DAILY, ANOMALIES)
 def submit(spark, store, tmp_path):
     """Deliver lines as the file of ``DAY`` and prepare its load; higher runs come later."""
 
-    def prepare(run, *lines, policy=LENIENT, run_id=None, root=store.root):
+    def prepare(run, *lines, policy=LENIENT, run_id=None):
         folder = deliver(tmp_path / f"landing-{run}", lines).parent
-        settings = Settings(str(folder), root, DAY, policy)
-        return DailyLoad(spark, settings, run_id or f"run-{run}", at(run))
+        settings = Settings(str(folder), store.root, DAY, policy)
+        return DailyLoad.from_settings(spark, settings, run_id or f"run-{run}", at(run))
 
     return prepare
 
@@ -84,19 +79,20 @@ def test_a_file_fills_every_layer_and_log_and_is_skipped_the_second_time(store,
 
 def test_a_later_file_corrects_adds_and_withdraws_on_its_own_dates_only(store, submit):
     submit(1, *(line(1, at(days)) for days in (-3, -2, -1, 0))).run()
-    before = store.snapshot()
+    before = [store.read(table, event_date=[day(-3)]).inputFiles() for table in DATED_LAYERS]
     submit(2, line(1, volume=125), line(2, at(-1)), line(1, at(-2), volume=-1)).run()
     assert daily_volumes(store) == {day(-3): 100, day(-1): 200, day(0): 125}
-    after, untouched = store.snapshot(), {"event_date": [day(-3)]}
-    for table in DATED_LAYERS:
-        assert after.paths(table, event_date=[day(-2)]) == []
-        assert after.paths(table, **untouched) == before.paths(table, **untouched)
+    for table, untouched in zip(DATED_LAYERS, before, strict=True):
+        plain = store.spark.read.parquet(store.location(table))
+        assert set(values(plain, "event_date")) == {day(-3), day(-1), day(0)}
+        assert plain.count() == (4 if table is SILVER else 3)
+        assert store.read(table, event_date=[day(-3)]).inputFiles() == untouched
 
 
 def test_a_run_that_fails_the_gate_leaves_evidence_but_no_silver(store, submit):
     with pytest.raises(GateFailed, match="1 of 2 rows"):
         submit(1, line(1), line(0), policy=Policy()).run()
-    assert not store.snapshot().has(SILVER)
+    assert not store.has(SILVER)
     assert values(store.read(QUARANTINE), "tower_id") == [0]
     assert values(store.read(QUALITY_LOG), "status", "severity") == [("FAIL", "ERROR")]
     assert values(store.read(RUN_LOG), "stage", "error_type") == [
@@ -106,10 +102,11 @@ def test_a_run_that_fails_the_gate_leaves_evidence_but_no_silver(store, submit):
     assert manifest_story(store) == ["run-1 RUNNING", "run-1 FAILED"]
 
 
-def test_a_rejected_file_changes_nothing(spark, store, tmp_path):
+def test_a_missing_file_is_logged_and_changes_nothing_else(spark, store, tmp_path):
     with pytest.raises(SourceRejected, match="MISSING"):
-        DailyLoad(spark, Settings(str(tmp_path), store.root, DAY)).run()
-    assert store.release().number == 0
+        DailyLoad.from_settings(spark, Settings(str(tmp_path), store.root, DAY)).run()
+    assert store.files.find(store.root, "*") == [RUN_LOG.name]
+    assert values(store.read(RUN_LOG), "stage", "status") == [("landing", "FAILED")]
 
 
 def test_a_retry_on_another_day_replaces_the_abandoned_attempt(store, submit):
@@ -135,7 +132,7 @@ def test_a_retry_with_a_mended_file_takes_back_dates_that_it_no_longer_has(store
 def test_a_stage_under_an_unknown_run_id_fails_and_only_logs(store, submit, stage):
     with pytest.raises(UnknownRun, match="same run id"):
         submit(1).run_stage(stage)
-    assert list(store.release().folders) == [RUN_LOG.name]
+    assert store.files.find(store.root, "*") == [RUN_LOG.name]
 
 
 def test_a_failing_log_does_not_hide_the_error_of_the_stage(submit, monkeypatch):
@@ -152,13 +149,13 @@ def test_monitoring_stores_its_findings_before_it_fails(store, submit):
     for stage in STAGES[:-1]:
         load.run_stage(stage)
     doubled = store.read(GOLD_DAILY).withColumn("record_count", F.lit(2))
-    store.publish(lambda tables: tables.rewrite(GOLD_DAILY, doubled))
+    store.replace(GOLD_DAILY, doubled)
     with pytest.raises(ReconciliationFailed, match="daily"):
         load.run_stage("monitoring")
     (failed,) = store.read(QUALITY_LOG).where("status = 'FAIL'").collect()
     assert (failed.check_name, failed.observed_value) == ("silver_gold_daily_reconciliation", "1")
     assert store.read(ANOMALIES).count() == 1
-    assert not store.snapshot().has(MANIFEST)
+    assert not store.has(MANIFEST)
 
 
 def test_a_time_zone_moves_the_boundary_between_dates(store, submit):
@@ -167,47 +164,38 @@ def test_a_time_zone_moves_the_boundary_between_dates(store, submit):
     assert daily_volumes(store) == {day(0): 100, day(1): 5}
 
 
-def test_a_backlog_ends_as_loading_its_files_one_by_one_would(store, submit, tmp_path):
-    good = line(1), line(1, at(1))
+def test_each_run_of_a_backlog_logs_its_own_counts_times_and_verdict(store, submit):
+    good, unsound = (line(1), line(1, at(1))), (line(4, at(2)), line(5, at(2), volume="NaN"))
     failing = line(2), line(2, at(1)), line(0), line(-1), line(-2)
-    files = [good, failing, good, (), (line(3),)]
-    loads = [submit(run, *lines, root=str(tmp_path / "serial")) for run, lines in enumerate(files)]
-    for load in loads:
-        with reporting_refusals():
-            load.run()
-    queue = Backlog(store, [load.delivery for load in loads], LENIENT).load()
-
-    outcomes = [entry.outcome for entry in queue]
-    assert outcomes == ["SUCCESS", "GATE_FAILED", "SKIPPED", "NO_ROWS", "SUCCESS"]
-    assert daily_volumes(store) == {day(0): 300, day(1): 100}
-    compared = {table: table.columns for table in (BRONZE, SILVER)} | {
-        GOLD_HOURLY: ["event_hour_utc", "total_data_volume_mb"],
-        QUARANTINE: ["run_id", "tower_id"],
-        RUN_LOG: ["run_id", "stage", "status", "error_type"],
-        QUALITY_LOG: ["run_id", "check_name", "status"],
-        MANIFEST: ["run_id", "source_sha256", "status"],
+    files = [good, failing, good, (), (line(3), line(3, at(2))), unsound, unsound]
+    deliveries = [submit(run, *lines).delivery for run, lines in enumerate(files)]
+    assert [entry.outcome for entry in load_backlog(store, deliveries, LENIENT)] == [
+        *("SUCCESS", "GATE_FAILED", "SKIPPED", "NO_ROWS", "SUCCESS"),
+        *["RECONCILIATION_FAILED"] * 2,
+    ]
+    assert [daily_volumes(store)[day(offset)] for offset in (0, 1)] == [300, 100]
+    endings = [event for event in manifest_story(store) if "RUNNING" not in event]
+    assert endings == [f"run-{n} {'FAILED' if n % 4 else 'SUCCESS'}" for n in (0, 1, 3, 4, 5, 6)]
+    attempts = store.read(RUN_LOG).orderBy("started_timestamp_utc").collect()
+    moments = [t for a in attempts for t in (a.started_timestamp_utc, a.completed_timestamp_utc)]
+    assert moments == sorted(set(moments))
+    published = {
+        attempt.run_id: json.loads(attempt.details_json)["published_rows"]
+        for attempt in attempts
+        if (attempt.stage, attempt.status) == ("silver", "SUCCESS")
     }
-    for table, columns in compared.items():
-        assert values(store.read(table), *columns) == values(loads[0].store.read(table), *columns)
-
-
-def test_a_load_that_is_overtaken_rebuilds_on_top_of_the_correction(store, submit, monkeypatch):
-    first, correction = submit(1, line(1), line(2)), submit(2, line(1, volume=5))
-    slow = Backlog(store, [first.delivery], LENIENT)
-    rivals, rebuild = [Backlog(store, [correction.delivery], LENIENT)], slow._rebuild
-
-    def rebuild_slowly(*arguments):
-        result = rebuild(*arguments)
-        while rivals:
-            rivals.pop().load()
-        return result
-
-    monkeypatch.setattr(slow, "_rebuild", rebuild_slowly)
-    slow.load()
-    assert daily_volumes(store) == {day(0): 105}
-    for number in range(1, store.release().number + 1):
-        tables = store.snapshot(number)
-        assert_same_rows(
-            tables.read(SILVER).agg(F.sum("data_volume_mb").alias("volume")),
-            tables.read(GOLD_DAILY).agg(F.sum("total_data_volume_mb").alias("volume")),
-        )
+    assert published == {"run-0": 2, "run-4": 4, "run-5": 3, "run-6": 3}
+
+
+def test_a_crash_in_a_backlog_is_logged_for_its_stage_and_stops_it(store, submit, monkeypatch):
+    def crash(*arguments):
+        raise OSError("The storage is gone")
+
+    monkeypatch.setattr(Run, "silver", crash)
+    with pytest.raises(OSError, match="storage"):
+        load_backlog(store, [submit(run, line(run)).delivery for run in (1, 2)])
+    assert values(store.read(RUN_LOG), "stage", "error_type") == [
+        ("bronze", None),
+        ("silver", "OSError"),
+    ]
+    assert manifest_story(store) == ["run-1 RUNNING", "run-1 FAILED"]

@@ -72,8 +72,8 @@ def test_a_run_is_judged_by_its_last_attempts(spark, attempts, verdict):
     assert values(found, "verdict") == [verdict]
 
 
-def test_a_file_that_was_cut_short_stands_out(spark):
-    sizes = [900, 910, 905, 890, 915, 900, 895, 400, 920]
+def test_a_file_that_was_cut_short_stands_out_but_not_a_slightly_longer_one(spark):
+    sizes = [900, 910, 905, 890, 915, 900, 895, 400, 1_000]
     runs = [manifest_row("RUNNING", 0, run_id=str(n), processing_date=day(n)) for n in range(9)]
     checks = [
         {

@@ -9,16 +9,26 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, epoch
-from tests.support import archive, assert_same_rows, configured, sql_over
+from tests.builders import DAY, at, day, deliver, epoch, line
+from tests.support import archive, assert_same_rows, configured, measured, sql_over
 from towerlake.feeds import TOWER_FEED
 from towerlake.operators import skew
 from towerlake.operators.dates import on_dates
 from towerlake.operators.validation import validate
-from towerlake.operators.versions import as_versions, by_date, by_key, by_sender, with_standing
+from towerlake.operators.versions import (
+    Census,
+    as_versions,
+    by_key,
+    by_sender,
+    date_statistics,
+    with_standing,
+)
+from towerlake.plans.load import DailyLoad
+from towerlake.plans.publish import adopt_history, publish_silver
 from towerlake.queries import monitoring, publishing_sql, quality_sql
 from towerlake.queries.catalogue import QUERIES
 from towerlake.sources.archive import read_table, table_path
+from towerlake.sources.deliveries import Delivery
 
 PER_KEY_QUERIES = {
     "row_rules": quality_sql.ROW_RULES,
@@ -58,6 +68,10 @@ def lopsided_bronze(request, spark, tmp_path_factory):
     return read_table(spark, folder, "bronze_readings")
 
 
+def census_of(rows):
+    return Census.of(date_statistics(rows, TOWER_FEED).collect())
+
+
 def largest_task(rows):
     with configured(rows.sparkSession, "spark.sql.adaptive.enabled", False):
         return rows.rdd.glom().map(len).max()
@@ -67,17 +81,19 @@ def test_validation_spreads_a_hot_tower(lopsided_bronze):
     assert largest_task(validate(lopsided_bronze, TOWER_FEED)) < lopsided_bronze.count() / 5
 
 
-@pytest.mark.parametrize("layout", [by_key, by_sender, by_date])
-def test_versioning_spreads_a_hot_tower(lopsided_bronze, layout):
-    versions = with_standing(as_versions(lopsided_bronze, TOWER_FEED), TOWER_FEED, layout)
-    assert largest_task(versions) < lopsided_bronze.count() / 5
+def test_versioning_spreads_a_hot_tower(lopsided_bronze):
+    versions, census = as_versions(lopsided_bronze, TOWER_FEED), census_of(lopsided_bronze)
+    for layout in (by_key, by_sender, census.by_date):
+        placed = with_standing(versions, TOWER_FEED, layout, is_even=census.is_even)
+        assert largest_task(placed) < lopsided_bronze.count() / 5
 
 
 def test_a_large_date_is_rebuilt_by_several_tasks_that_hold_one_date_each(spark):
     rows = spark.range(120_000).selectExpr(
         "'North' AS region", "id AS tower_id", "if(id % 3 = 0, 0, id % 9) * 86400 AS epoch_seconds"
     )
-    placed = by_date(TOWER_FEED.standardise(rows), TOWER_FEED)
+    census = census_of(rows.withColumn("run_id", F.lit("001")))
+    placed = census.by_date(TOWER_FEED.standardise(rows), TOWER_FEED)
     tasks = placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("event_date"))
     _, sizes, dates = zip(*tasks.collect(), strict=True)
     assert (sum(sizes), set(dates)) == (120_000, {1})
@@ -111,8 +127,36 @@ def test_a_rebuild_of_one_date_filters_inside_the_parquet_reader(spark):
     assert f"GreaterThanOrEqual(epoch_seconds,{epoch()})" in pushed
 
 
-def test_raw_rows_become_scores_with_one_scan_and_three_shuffles(spark):
-    scores = monitoring.bronze_to_anomalies(spark, archive("sf0.001"))
+def test_two_hundred_stray_dates_do_not_end_the_pruning(spark, tmp_path):
+    history = read_table(spark, archive("sf0.001"), "bronze_readings")
+    on_dates(history, [day(-9)], TOWER_FEED).write.parquet(str(tmp_path / "run"))
+    stored = spark.read.parquet(str(tmp_path / "run"))
+    stray = [day(-4_000 - 2 * step) for step in range(200)]
+    with measured(spark, tmp_path) as work:
+        on_dates(stored, [DAY, *stray], TOWER_FEED).count()
+    assert work["read"] == 0 < stored.count()
+
+
+def test_a_rebuild_reads_bronze_once_and_a_load_none_of_other_dates(spark, store, tmp_path_factory):
+    history = read_table(spark, archive("sf0.01"), "bronze_readings")
+    adopt_history(store, history)
+    with measured(spark, tmp_path_factory.mktemp("rebuild")) as work:
+        publish_silver(store)
+    assert work["read"] < 1.01 * history.count()
+
+    folder = tmp_path_factory.mktemp("load")
+    path = deliver(folder, [line(tower, at(30)) for tower in range(1, 2_001)], day(30))
+    with measured(spark, folder) as work:
+        DailyLoad(store, Delivery(str(path), day(30), "new", at(31))).run()
+    assert work["read"] < 9 * 2_000
+    assert work["jobs"] <= 40
+
+
+def test_raw_rows_become_scores_with_a_probe_one_scan_and_three_shuffles(spark, tmp_path):
+    with measured(spark, tmp_path) as work:
+        scores = monitoring.bronze_to_anomalies(spark, archive("sf0.001"))
+        scores.count()
+    assert work["read"] <= 2 * read_table(spark, archive("sf0.001"), "bronze_readings").count()
     operators = operators_of(scores)
     assert (operators.count("Scan"), operators.count("Exchange")) == (1, 3)
     assert "source_file" not in plan_of(scores)

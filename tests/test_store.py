@@ -1,8 +1,11 @@
 from __future__ import annotations
 
-from functools import partial
+import time
+from datetime import date
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bronze, day, frame, reading, stage_row
 from tests.support import assert_same_rows, values
@@ -10,90 +13,64 @@ from towerlake.layers import BRONZE, RUN_LOG
 from towerlake.plans.compaction import compact, compact_log, file_counts
 from towerlake.plans.journal import with_log_date
 from towerlake.runtime import local_frame, together
-from towerlake.sources.store import PublishConflict, Store, Table
+from towerlake.sources.blobs import path_of
+from towerlake.sources.store import Store, Table
 
 TOTALS = Table("totals", {"event_date": "date", "total": "int"}, ("event_date",))
 
 
-def put(tables, totals, **scope):
+def put(store, totals, **options):
     rows = ({"event_date": day(offset), "total": total} for offset, total in totals.items())
-    tables.replace(TOTALS, local_frame(tables.spark, rows, TOTALS.columns), **scope)
+    return store.replace(TOTALS, local_frame(store.spark, rows, TOTALS.columns), **options)
 
 
-def held(tables):
-    return {(row.event_date - day(0)).days: row.total for row in tables.read(TOTALS).collect()}
+def held(store):
+    return {(row.event_date - day(0)).days: row.total for row in store.read(TOTALS).collect()}
 
 
 def test_a_table_that_was_never_written_is_empty(store):
-    assert not store.snapshot().has(TOTALS)
+    assert not store.has(TOTALS)
     assert held(store) == {}
 
 
-def test_replacing_clears_dates_in_scope_and_keeps_the_others(store):
-    store.publish(lambda tables: put(tables, {0: 1, 1: 1, 2: 1}))
-    store.publish(lambda tables: put(tables, {0: 2}, event_date=[day(0), day(1)]))
-    assert held(store) == {0: 2, 2: 1}
-    assert len(store.retired_paths(TOTALS)) == 2
+def test_replacing_clears_dates_in_scope_and_keeps_the_others_for_any_reader(store):
+    put(store, {0: 1, 1: 1, 2: 1})
+    replaced = put(store, {0: 2}, event_date=[day(0), day(1)])
+    assert (held(store), held(replaced.before)) == ({0: 2, 2: 1}, {0: 1, 1: 1})
+    plain = store.spark.read.parquet(store.location(TOTALS))
+    other_engine = duckdb.sql(f"FROM '{path_of(store.location(TOTALS))}/**/*.parquet' ORDER BY 1")
+    expected = [(1, date(2024, 11, 6)), (2, date(2024, 11, 4))]
+    assert values(plain, "total", "event_date") == other_engine.fetchall() == expected
+    put(store, {5: 1}, event_date=None)
+    assert held(store) == {5: 1}
 
 
-def test_a_reader_keeps_the_release_that_it_opened(store):
-    store.publish(lambda tables: put(tables, {0: 1}))
-    opened = store.read(TOTALS)
-    store.publish(lambda tables: put(tables, {0: 2}))
-    assert values(opened, "total") == [1]
-    assert held(Store(store.spark, store.root).snapshot(1)) == {0: 1}
+def test_a_table_can_be_replaced_by_its_own_rows_and_survives_a_failed_write(store):
+    put(store, {0: 1, 1: 2})
+    doubled = store.read(TOTALS).withColumn("total", F.expr("total * 2"))
+    assert store.replace(TOTALS, doubled, totals=[F.sum("total").alias("sum")]).totals == {"sum": 6}
+    broken = store.read(TOTALS).withColumn("total", F.expr("if(total = 4, raise_error('lost'), 0)"))
+    with pytest.raises(Exception, match="lost"):
+        store.replace(TOTALS, broken, event_date=None)
+    assert held(store) == {0: 2, 1: 4}
 
 
-def test_changes_stay_invisible_until_published_and_vanish_on_failure(store):
-    def fail_halfway(tables):
-        put(tables, {0: 1})
-        assert (held(tables), held(store)) == ({0: 1}, {})
-        raise OSError("lost")
+def test_writers_that_take_the_lock_lose_no_update_and_ignore_a_lapsed_one(store):
+    store.files.create_text(f"{store.root}/_locks/{int(time.time()) - 1}-killed", "")
 
-    with pytest.raises(OSError, match="lost"):
-        store.publish(fail_halfway)
-    assert held(store) == {}
-
-
-@pytest.mark.parametrize(
-    ("rival", "attempts", "outcome"), [({0: 10}, 2, {0: 11}), ({1: 10}, 1, {0: 1, 1: 10})]
-)
-def test_work_is_repeated_only_if_a_rival_changed_what_it_read(store, rival, attempts, outcome):
-    seen = []
-
-    def increment(tables):
-        seen.append(sum(values(tables.read(TOTALS, event_date=[day(0)]), "total")))
-        if len(seen) == 1:
-            Store(store.spark, store.root).publish(lambda other: put(other, rival))
-        put(tables, {0: seen[-1] + 1})
-
-    store.publish(increment)
-    assert (len(seen), held(store)) == (attempts, outcome)
-
-
-def _count_up(tables):
-    tables.notes["count"] = tables.notes.get("count", 0) + 1
-
-
-def test_simultaneous_writers_lose_no_update(store):
-    writers = [partial(Store(store.spark, store.root).publish, _count_up) for _ in range(8)]
-    together(store.spark, *writers)
-    assert (store.release().number, store.release().notes) == (8, {"count": 8})
-
-
-def test_a_writer_that_is_always_overtaken_gives_up(store):
-    def overtaken(tables):
-        _count_up(tables)
-        store.publish(_count_up)
+    def count_up():
+        own = Store(store.spark, store.root)
+        with own.locked():
+            put(own, {0: held(own).get(0, 0) + 1})
 
-    with pytest.raises(PublishConflict):
-        store.publish(overtaken)
+    together(store.spark, *[count_up] * 4)
+    assert held(store) == {0: 4}
 
 
 def test_run_ids_survive_as_folder_names(spark, store):
     run_ids = ["", "001", "1", "a/b=c %20,[x]*", "東"]
     rows = bronze(spark, *(reading(run_id=run_id) for run_id in run_ids))
-    store.publish(lambda tables: tables.append(BRONZE, rows))
+    store.append(BRONZE, rows)
     assert values(store.read(BRONZE), "run_id") == run_ids
     for run_id in run_ids:
         assert values(store.read(BRONZE, run_id=[run_id]), "run_id") == [run_id]
@@ -101,20 +78,20 @@ def test_run_ids_survive_as_folder_names(spark, store):
 
 def test_compaction_keeps_every_row_and_sizes_the_files(spark, store):
     rows = bronze(spark, *(reading(tower_id=n % 50) for n in range(200)), reading(2))
-    store.publish(lambda tables: tables.append(BRONZE, rows.repartition(6), rebalance=False))
-    already_compact = store.snapshot().paths(BRONZE, run_id=["run-2"])
-    largest = max(values(file_counts(store.snapshot(), BRONZE), "bytes"))
+    store.append(BRONZE, rows.repartition(6), rebalance=False)
+    already_compact = store.read(BRONZE, run_id=["run-2"]).inputFiles()
+    largest = max(values(file_counts(store, BRONZE), "bytes"))
     for limit, files in ((largest // 2 + 1, 2), (largest, 1)):
-        store.publish(partial(compact, table=BRONZE, largest_file_bytes=limit))
-        counts = values(file_counts(store.snapshot(), BRONZE), "run_id", "files")
+        compact(store, table=BRONZE, largest_file_bytes=limit)
+        counts = values(file_counts(store, BRONZE), "run_id", "files")
         assert counts == [("run-1", files), ("run-2", 1)]
-        assert_same_rows(store.read(BRONZE), rows)
-    assert store.snapshot().paths(BRONZE, run_id=["run-2"]) == already_compact
+        assert_same_rows(spark.read.parquet(store.location(BRONZE)).select(*rows.columns), rows)
+    assert store.read(BRONZE, run_id=["run-2"]).inputFiles() == already_compact
 
 
 def test_log_compaction_drops_only_exact_repeats(spark, store):
     rows = frame(spark, "run_log", [*[stage_row("FAILED", 1)] * 2, stage_row("SUCCESS", 1)])
-    store.publish(lambda tables: tables.append(RUN_LOG, with_log_date(rows, RUN_LOG)))
+    store.append(RUN_LOG, with_log_date(rows, RUN_LOG))
     for counts in ((3, 2), (2, 2)):
-        report = store.publish(lambda tables: compact_log(tables, RUN_LOG, tables.read(RUN_LOG)))
+        report = compact_log(store, RUN_LOG, store.read(RUN_LOG))
         assert values(report, "rows_before", "rows_after") == [counts]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.builders import (
     at,
@@ -17,11 +21,22 @@ from tests.builders import (
     silver_row,
     stage_row,
 )
-from tests.support import archive, values
-from towerlake.layers import BRONZE, GOLD_HOURLY, SILVER
-from towerlake.queries.streams import stream_provisional_hours
+from tests.support import archive, measured, values
+from towerlake.layers import GOLD_HOURLY, SILVER
+from towerlake.sources.archive import read_table
 from towerlake.streaming import landing, monitors, provisional, readings
-from towerlake.streaming.runner import feed_wave
+from towerlake.streaming.runner import feed_wave, replay
+
+
+@pytest.fixture(autouse=True)
+def every_batch_twice(monkeypatch):
+    """Hand each batch over again, as Spark does if a job dies before its checkpoint is written."""
+    register = DataStreamWriter.foreachBatch
+
+    def repeating(writer, step):
+        return register(writer, lambda *batch: [step(*batch) for _ in range(2)])
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", repeating)
 
 
 def sender(store, table, job):
@@ -40,19 +55,18 @@ def test_silver_follows_versions_that_arrive_in_any_order(store):
     assert values(store.read(SILVER), "tower_id", "run_id") == [(1, "run-2")]
 
 
-def test_a_batch_that_is_handed_over_again_is_not_a_duplicate(store, monkeypatch):
-    send, publish = sender(store, "bronze_readings", readings.maintain_silver), store.publish
-
-    def publish_then_crash(work):
-        publish(work)
-        raise OSError("Stopped before the checkpoint was written")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(store, "publish", publish_then_crash)
-        send(reading(tower_id=1))
-    send(reading(tower_id=2))
-    assert values(store.read(BRONZE), "tower_id") == [1, 2]
-    assert values(store.read(SILVER), "tower_id") == [1, 2]
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(readings.maintain_silver, SILVER), (readings.maintain_hourly_gold, GOLD_HOURLY)],
+)
+def test_a_batch_of_one_row_shuffles_only_its_own_key_or_hour(store, tmp_path, job, table):
+    send = sender(store, "bronze_readings", job)
+    send(*(reading(1, region=f"r{n // 2}", tower_id=1 + n % 2) for n in range(4_000)))
+    size = store.read(table).count()
+    with measured(store.spark, tmp_path) as work:
+        send(reading(2, region="r7", tower_id=3))
+    assert work["shuffled"] < 40
+    assert store.read(table).count() == size + (table is SILVER)
 
 
 def test_hourly_gold_takes_back_what_corrections_replace(store):
@@ -115,18 +129,41 @@ def test_every_reading_is_totalled_once_or_set_aside(store):
 
     send(heard(0), heard(0.5), heard(1.1), heard(24_000), reading(epoch_seconds=None))
     assert totals() == []
-    send(heard(0.5, run=2, data_volume_mb=1.0), heard(1.25))
+    unusable = heard(0, tower_id=0), heard(0, tower_id=2), heard(0, tower_id=2)
+    send(heard(0.5, run=2, data_volume_mb=1.0), heard(1.25), *unusable)
     assert totals() == [(0, 101.0, 2)]
     send(heard(0.75), heard(1), heard(3))
     assert totals() == [(0, 101.0, 2), (1, 300.0, 3)]
-    reasons = values(store.read(provisional.SET_ASIDE), "reason")
-    assert reasons == ["clock_ahead", "late", "no_event_time"]
+    once = dict.fromkeys(["clock_ahead", "corrected", "invalid", "late", "no_event_time"], 1)
+    reasons = values(store.read(provisional.SET_ASIDE), "reason", "copies")
+    assert reasons == sorted((once | {"duplicate": 2}).items())
+
+
+def test_provisional_hours_account_for_every_row_of_an_archive(spark, store):
+    rows = read_table(spark, archive("sf0.001"), "bronze_readings")
+    job = provisional.emit_provisional_hours
+    replay(rows, F.col("ingestion_date"), store, job)
+    sender(store, "bronze_readings", job)(reading(31, epoch_seconds=epoch(at(30))))
+    hours = store.read(provisional.PROVISIONAL_HOURS).toPandas()
+    set_aside = sum(values(store.read(provisional.SET_ASIDE), "copies"))
+    assert not hours.duplicated(["region", "event_hour_utc"]).any()
+    assert 0 < set_aside < hours.record_count.sum() == rows.count() - set_aside
 
 
-def test_provisional_hours_of_an_archive_are_emitted_once(spark):
-    hours = stream_provisional_hours(spark, archive("sf0.001")).toPandas()
-    assert not hours.duplicated(["region", "event_hour_utc"]).any()
-    assert 0 < hours.rows_set_aside.sum() < hours.record_count.sum()
+def test_old_hidden_and_completed_files_are_loaded_and_junk_does_no_harm(store, tmp_path):
+    folder, long_ago = tmp_path / "landing", time.time() - 30 * 86_400
+    folder.mkdir()
+    landing.catch_up(folder.as_uri(), store)
+    deliver(folder / "new", [line(1)])
+    deliver(folder / "slow", []).write_text("")
+    landing.catch_up(folder.as_uri(), store)
+    os.utime(deliver(folder / "old", [line(2)]), (long_ago, long_ago))
+    deliver(folder / "new" / "_resend", [line(3)])
+    deliver(folder / "slow", [line(4)])
+    deliver(folder / "junk", ["," * 200_000], header="," * 200_000)
+    for _ in range(2):
+        landing.catch_up(folder.as_uri(), store)
+    assert values(store.read(landing.LANDED_BRONZE), "tower_id") == [1, 2, 3, 4]
 
 
 def test_landed_files_are_loaded_once_and_rejections_recorded(store, tmp_path):

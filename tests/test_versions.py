@@ -10,7 +10,7 @@ from tests.builders import at, bronze, day, epoch, reading
 from tests.support import values
 from towerlake.feeds import TOWER_FEED, tower_feed
 from towerlake.operators.dates import affected_dates, on_dates
-from towerlake.operators.versions import build_silver, by_date, by_key, by_sender, newest_run
+from towerlake.operators.versions import Census, build_silver, by_key, by_sender, newest_run
 from towerlake.settings import Policy
 
 
@@ -52,7 +52,7 @@ _HISTORIES = st.lists(
 )
 
 
-@pytest.mark.parametrize("layout", [by_key, by_sender, by_date])
+@pytest.mark.parametrize("layout", [by_key, by_sender, Census({day(0): 10**5}, True).by_date])
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(rows=_HISTORIES)
 def test_silver_equals_a_replay_of_the_rows_one_by_one(spark, layout, rows):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,22 +15,23 @@ from pyspark.sql import SparkSession
 
 from towerlake.feeds import tower_feed
 from towerlake.functions.times import utc_now
-from towerlake.layers import BRONZE, DATASETS, LOG_TIMES, QUARANTINE, SILVER
+from towerlake.layers import BRONZE, BRONZE_INDEX, DATASETS, LOG_TIMES, QUARANTINE, SILVER
 from towerlake.operators.health import STAGES
 from towerlake.operators.preview import DEFAULT_ROWS, preview
 from towerlake.plans import corrections
-from towerlake.plans.backlog import Backlog
+from towerlake.plans.backlog import load_backlog
 from towerlake.plans.compaction import compact, compact_log
 from towerlake.plans.errors import LoadError
 from towerlake.plans.load import DailyLoad, expected_delivery, new_run_id
-from towerlake.plans.outbox import alerts_since, write_payloads
+from towerlake.plans.outbox import notices_since, write_payloads
 from towerlake.plans.publish import adopt_history
+from towerlake.plans.stages import Run
 from towerlake.queries.catalogue import QUERIES
-from towerlake.runtime import SESSION_SETTINGS
+from towerlake.runtime import SESSION_SETTINGS, ddl
 from towerlake.settings import Settings, SignalRange
 from towerlake.sources.filesystem import FileSystem
-from towerlake.sources.store import Draft, Store
-from towerlake.streaming.landing import LANDED_BRONZE, LANDED_FILES, catch_up, watch_folder
+from towerlake.sources.store import Store
+from towerlake.streaming.landing import LANDED_BRONZE, LANDED_FILES, catch_up
 
 logger = logging.getLogger("towerlake")
 
@@ -42,13 +45,13 @@ Command = Callable[[Store, Settings, argparse.Namespace], None]
 
 def _load(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Load the file of the processing date, or run one stage of that load."""
-    load = DailyLoad(store.spark, settings, arguments.run_id)
+    load = DailyLoad.from_settings(store.spark, settings, arguments.run_id)
     results = load.run() if arguments.stage == "all" else load.run_stage(arguments.stage)
     logger.info("Run %s finished: %s", load.delivery.run_id, json.dumps(results, default=str))
 
 
 def _backfill(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
-    """Load the files of all days from --since to the processing date together."""
+    """Load the files of all days from --since to the processing date, in order."""
     days = range((settings.processing_date - arguments.since).days + 1)
     now = utc_now()
     deliveries = [
@@ -60,94 +63,86 @@ def _backfill(store: Store, settings: Settings, arguments: argparse.Namespace) -
         )
         for position in days
     ]
-    queue = Backlog(store, deliveries, settings.policy).load()
+    queue = load_backlog(store, deliveries, settings.policy)
     for entry in queue:
-        logger.info("%s: %s", entry.source.name, entry.error or entry.outcome)
-    if failed := [entry.source.name for entry in queue if entry.error or entry.source.problem]:
+        logger.info("%s: %s", entry.load.source.name, entry.outcome)
+    if failed := [entry.load.source.name for entry in queue if entry.error]:
         raise LoadError(f"Not loaded: {', '.join(failed)}")
 
 
 def _watch(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
-    """Append each new file below the input path to landed-bronze, once or at an --interval."""
+    """Append each new file below the input path to landed-bronze, once or repeatedly."""
     root = FileSystem(store.spark, settings.input_path).qualify(settings.input_path)
-    if arguments.interval:
-        watch_folder(root, store, settings.policy, arguments.interval).awaitTermination()
-    else:
+    catch_up(root, store, settings.policy)
+    while arguments.every:
+        time.sleep(arguments.every)
         catch_up(root, store, settings.policy)
 
 
 def _adopt(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
-    """Start the store from existing Bronze history, which is read where it lies."""
-    feed = tower_feed(settings.policy)
-    store.publish(lambda tables: adopt_history(tables, arguments.history, feed))
+    """Start the store with a copy of existing Bronze history."""
+    history = store.spark.read.schema(ddl(BRONZE.columns)).parquet(arguments.history)
+    adopt_history(store, history, tower_feed(settings.policy))
 
 
 def _preview(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Show a dataset's schema, its size and its first rows."""
-    table, tables = _DATASETS[arguments.dataset], store.snapshot(arguments.release)
-    if not tables.has(table):
+    table = _DATASETS[arguments.dataset]
+    if not store.has(table):
         print(f"{store.root} has no {table.name} dataset yet")
         return
-    rows = tables.read(table)
+    rows = store.read(table)
     rows.printSchema()
     preview(rows, table.order_by, arguments.rows).show(arguments.rows, truncate=False)
 
 
 def _alerts(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
-    """Write the failures and recoveries logged since a date as JSON lines for an alert relay."""
-    alerts = alerts_since(store.snapshot(), arguments.since, arguments.runbook_url)
-    write_payloads(alerts, arguments.outbox)
+    """Add the failures, warnings and recoveries since a date to the outbox of an alert relay."""
+    write_payloads(notices_since(store, arguments.since, arguments.runbook_url), arguments.outbox)
 
 
 def _rebuild(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Rebuild the quarantine, Silver, Gold and the anomaly scores from all of Bronze."""
-    store.publish(lambda tables: corrections.rebuild_layers(tables, settings.policy))
+    corrections.rebuild_layers(store, settings.policy)
 
 
 def _merge(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Publish the valid rows of a run although it failed the gate."""
-    merge = partial(corrections.merge_run, run_id=arguments.run_id, policy=settings.policy)
-    store.publish(merge).groupBy("change_type").count().show()
+    changes = corrections.merge_run(store, arguments.run_id, settings.policy)
+    changes.groupBy("change_type").count().show()
+
+
+def _rescore(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
+    """Score the later dates again whose baselines a run's corrections have moved."""
+    rebuilt = Run(store, arguments.run_id, settings.policy).dates()
+    rescored = corrections.rescore_after(store, rebuilt, settings.policy)
+    logger.info("Rescored %s dates", len(rescored))
 
 
 def _repair_gold(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Republish the Gold dates that disagree with Silver."""
     run_id = arguments.run_id or new_run_id()
-    store.publish(
-        lambda tables: corrections.repair_gold(tables, tables.read(SILVER), run_id, settings.policy)
-    ).show(truncate=False)
+    corrections.repair_gold(store, store.read(SILVER), run_id, settings.policy).show(truncate=False)
 
 
 def _roll_back(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Take the runs that failed the gate out of Silver and Gold."""
-    roll_back = partial(corrections.roll_back_failed_runs, policy=settings.policy)
-    store.publish(roll_back).groupBy("effect").count().show()
+    corrections.roll_back_failed_runs(store, settings.policy).groupBy("effect").count().show()
 
 
 def _widen_signal_range(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Release the quarantined rows that a wider range accepts. Put it in the settings as well."""
     wider = SignalRange(arguments.low, arguments.high)
-    widen = partial(corrections.widen_signal_range, wider=wider, policy=settings.policy)
-    store.publish(widen).groupBy("published").count().show()
+    released = corrections.widen_signal_range(store, wider, settings.policy)
+    released.groupBy("published").count().show()
 
 
 def _compact(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
     """Merge the small files of Bronze, the quarantine and the logs."""
-
-    def compact_logs(tables: Draft) -> None:
-        for log in filter(tables.has, LOG_TIMES):
-            compact_log(tables, log, tables.read(log))
-
-    for table in filter(store.snapshot().has, (BRONZE, QUARANTINE, LANDED_BRONZE, LANDED_FILES)):
-        store.publish(partial(compact, table=table))
-    store.publish(compact_logs)
-
-
-def _retired(store: Store, settings: Settings, arguments: argparse.Namespace) -> None:
-    """List the folders that no table uses any more, for the storage's retention policy."""
-    for table in _DATASETS.values():
-        for path in store.retired_paths(table):
-            print(path)
+    for table in filter(store.has, (BRONZE, BRONZE_INDEX, QUARANTINE, LANDED_BRONZE)):
+        compact(store, table)
+    for log in filter(store.has, LOG_TIMES):
+        compact_log(store, log, store.read(log))
 
 
 def _session() -> SparkSession:
@@ -166,7 +161,9 @@ def _on_store(command: Command, arguments: argparse.Namespace) -> int:
     except (OSError, TypeError, ValueError) as error:
         logger.error("Unusable settings: %s", error)
         return EXIT_BAD_SETTINGS
-    command(Store(_session(), settings.output_root), settings, arguments)
+    store = Store(_session(), settings.output_root)
+    with store.locked() if arguments.lock else nullcontext():
+        command(store, settings, arguments)
     return 0
 
 
@@ -201,31 +198,31 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--config", required=True, help="path or URI of the JSON settings")
         for setting in ("input-path", "output-root", "processing-date"):
             options.add_argument(f"--{setting}", help="overrides the setting")
+        options.add_argument("--lock", action="store_true", help="take turns with other jobs")
         return options
 
     load = on_store("load", _load)
     load.add_argument("--run-id", help="the same for all stages and retries of one run")
     load.add_argument("--stage", choices=["all", *STAGES], default="all")
     on_store("backfill", _backfill).add_argument("--since", type=date.fromisoformat, required=True)
-    on_store("watch", _watch).add_argument("--interval", help='such as "5 minutes"')
+    on_store("watch", _watch).add_argument("--every", type=float, metavar="SECONDS")
     on_store("adopt", _adopt).add_argument("history", help="absolute path or URI of Bronze rows")
     look = on_store("preview", _preview)
     look.add_argument("dataset", choices=list(_DATASETS))
     look.add_argument("--rows", type=int, default=DEFAULT_ROWS)
-    look.add_argument("--release", type=int, help="an earlier release instead of the latest")
     alerts = on_store("alerts", _alerts)
     alerts.add_argument("--since", type=date.fromisoformat, required=True)
-    alerts.add_argument("--outbox", required=True, help="a new folder")
+    alerts.add_argument("--outbox", required=True, help="a folder of JSON lines")
     alerts.add_argument("--runbook-url")
     on_store("rebuild", _rebuild)
     on_store("merge", _merge).add_argument("--run-id", required=True)
+    on_store("rescore", _rescore).add_argument("--run-id", required=True)
     on_store("repair-gold", _repair_gold).add_argument("--run-id", help="the run that failed")
     on_store("roll-back", _roll_back)
     widen = on_store("widen-signal-range", _widen_signal_range)
     widen.add_argument("--low", type=float, required=True)
     widen.add_argument("--high", type=float, required=True)
     on_store("compact", _compact)
-    on_store("retired", _retired)
 
     query = add("query", _query.__doc__, _query)
     query.add_argument("name", choices=list(QUERIES), metavar="name")

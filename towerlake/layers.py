@@ -68,6 +68,20 @@ BRONZE = Table(
     ("epoch_seconds", "region", "tower_id"),
     clustered_by=("epoch_seconds",),
 )
+BRONZE_INDEX = Table(
+    "bronze-index",
+    {
+        "run_id": "string",
+        "event_date": "date",
+        "row_count": "bigint",
+        "busiest_sender_rows": "bigint",
+        "timezone": "string",
+    },
+    ("timezone",),
+)
+ROLLED_BACK = Table(
+    "rolled-back", {"rolled_back_at": "timestamp_ntz", "run_id": "string"}, ("run_id",)
+)
 QUARANTINE = Table(
     "quarantine", BRONZE.columns | EVENT_TIMES | VERDICT | QUARANTINED, BY_RUN, BRONZE.order_by
 )

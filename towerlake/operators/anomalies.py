@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.functions.labels import first_label, label_text, severity
+from towerlake.functions.labels import as_text, first_label, label_text, severity
 from towerlake.functions.robust import NORMAL_MAD, with_medians_and_mads
 from towerlake.functions.sums import stable_mean, stable_sum
 from towerlake.functions.times import hours, unix_minutes
@@ -25,6 +25,7 @@ from towerlake.operators.baselines import (
     with_season,
 )
 from towerlake.operators.dates import is_among
+from towerlake.operators.reconcile import TOLERANCE
 from towerlake.settings import Detector
 
 
@@ -46,6 +47,24 @@ def overall_status() -> Column:
     return first_label(conditions, "PASS")
 
 
+def moved_baselines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare two scorings of the same hours, and keep those whose baseline isn't the same."""
+    hour, ages = ["region", "event_hour_utc"], {"old": old, "new": new}
+    spreads = [f"{metric.name}_{kind}" for metric in GOLD_METRICS for kind in ("median", "mad")]
+    score = F.struct("baseline_count", *spreads, as_text("anomaly_reasons"), "anomaly_status")
+    before, after = (rows.select(*hour, score.alias(age)) for age, rows in ages.items())
+    same = " AND ".join(
+        f"(old.{name} <=> new.{name} OR abs(old.{name} - new.{name}) <= {TOLERANCE})"
+        for name in ("baseline_count", *spreads)
+    )
+    shown = "baseline_count", "volume_median", "signal_median", "anomaly_reasons", "anomaly_status"
+    return (
+        before.join(after, hour)
+        .where(f"({same}) IS NOT TRUE")
+        .selectExpr(*hour, *(f"{age}.{name} AS {age}_{name}" for name in shown for age in ages))
+    )
+
+
 def _raises(metric: Metric) -> Column:
     return F.array_contains("anomaly_reasons", metric.reason)
 

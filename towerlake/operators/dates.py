@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from datetime import date
-from itertools import groupby
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +33,13 @@ def is_among(dates: Collection[date]) -> Column:
     return F.expr(f"event_date IN ({literals})" if dates else "false")
 
 
-def _day_ranges(dates: Collection[date]) -> Iterator[tuple[int, int]]:
-    """Merge consecutive dates into (first, last) day numbers since 1970."""
+def _day_ranges(dates: Collection[date]) -> list[tuple[int, int]]:
+    """Cover dates with (first, last) day numbers since 1970, leaving out the widest gaps."""
     days = sorted({(day - date(1970, 1, 1)).days for day in dates})
-    for _, streak in groupby(enumerate(days), lambda pair: pair[1] - pair[0]):
-        numbers = [day for _, day in streak]
-        yield numbers[0], numbers[-1]
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    widest = nlargest(_MOST_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = sorted([*days[:1], *(day for gap in widest for day in gap), *days[-1:]])
+    return list(zip(ends[::2], ends[1::2], strict=True))
 
 
 def on_dates(bronze: DataFrame, dates: Collection[date], feed: Feed) -> DataFrame:
@@ -46,14 +48,11 @@ def on_dates(bronze: DataFrame, dates: Collection[date], feed: Feed) -> DataFram
     The date follows from the key, so all versions of a key stay or go together. Ranges of raw
     time skip pages of the history; the test on the date itself keeps the result exact.
     """
-    ranges = list(_day_ranges(dates))
-    if len(ranges) > _MOST_PUSHED_RANGES:
-        ranges = [(ranges[0][0], ranges[-1][1])]
     margin = 0 if feed.timezone == "UTC" else _WIDEST_ZONE_OFFSET
     in_range = " OR ".join(
         f"({feed.seconds} >= {first * DAY_SECONDS - margin}"
         f" AND {feed.seconds} < {(last + 1) * DAY_SECONDS + margin})"
-        for first, last in ranges
+        for first, last in _day_ranges(dates)
     )
     dated = bronze.where(in_range or "false").withColumn("event_date", feed.event_date)
     return dated.where(is_among(dates)).select(*bronze.columns)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from towerlake.settings import Detector
 
 STAGES = ("bronze", "silver", "gold-hourly", "gold-daily", "monitoring")
 ROW_QUALITY_CHECK = "row_quality_summary"
+ALLOWED_RETRIES = 2
 
 
 def _ends_in(status: str, time: str, among: str = "true") -> Column:
@@ -125,11 +129,16 @@ def invalid_rates(quality_log: DataFrame, window_days: int = 7) -> DataFrame:
 
 
 def score_file_sizes(
-    quality_log: DataFrame, manifest: DataFrame, detector: Detector = Detector()
+    quality_log: DataFrame,
+    manifest: DataFrame,
+    detector: Detector = Detector(),
+    least_change: float = 0.25,
 ) -> DataFrame:
     """Score the rows of each feed's latest file for a date against those of the days before.
 
-    A file that was cut short passes the gate, since all the rows that it has are valid.
+    A file that was cut short passes the gate, since all the rows that it has are valid. A feed's
+    files are so alike that a few rows give a high score, so a file must also be off by the share
+    ``least_change`` of its expected size.
     """
     latest = F.expr("max(struct(check_timestamp_utc, input_rows)).input_rows AS input_rows")
     days = (
@@ -147,5 +156,42 @@ def score_file_sizes(
         "baseline_count",
         "rows_median AS expected_rows",
         "rows_robust_z AS robust_z",
-        "anomaly_status",
+        f"if(anomaly_status = 'ANOMALY' AND abs(input_rows - rows_median) < {least_change}"
+        " * rows_median, 'PASS', anomaly_status) AS anomaly_status",
+    )
+
+
+def rerun_plan(
+    run_log: DataFrame, manifest: DataFrame, quality_log: DataFrame, first: date, last: date
+) -> DataFrame:
+    """List each feed's dates of a period without a successful load, and the ``action`` to take.
+
+    A date was MENDED if the stages of its last run all succeeded on their own since. A failed check
+    will fail again, so someone has to INVESTIGATE; anything else gets a RETRY, twice at most.
+    """
+    day = ["feed_id", "processing_date"]
+    logs = run_log, manifest, quality_log
+    feeds = reduce(DataFrame.union, (log.select("feed_id") for log in logs)).distinct()
+    owed = feeds.withColumn("processing_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    event = "struct(event_timestamp_utc, run_id)"
+    recorded = manifest.groupBy(*day).agg(
+        F.expr("bool_or(status = 'SUCCESS') AS succeeded"),
+        F.expr(f"count(DISTINCT if(status = 'RUNNING', {event}, NULL)) AS attempts"),
+        F.expr(f"max({event}).run_id AS run_id"),
+    )
+    actions = {
+        "NO_RECORD": F.isnull("run_id"),
+        "MENDED": F.col("verdict") == "HEALTHY",
+        "INVESTIGATE": F.col("failed_checks") > 0,
+        "ESCALATE": F.col("attempts") > ALLOWED_RETRIES,
+    }
+    return (
+        owed.join(recorded.join(run_verdicts(run_log, quality_log), RUN, "left"), day, "left")
+        .where("succeeded IS NOT TRUE")
+        .select(
+            *day,
+            F.coalesce("attempts", F.lit(0)).alias("attempts"),
+            F.col("run_id").alias("last_run_id"),
+            first_label(actions, "RETRY").alias("action"),
+        )
     )

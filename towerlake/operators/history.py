@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.feeds import DUPLICATE_RULE, READING_MEASURES, Feed
 from towerlake.functions.labels import first_label
-from towerlake.functions.sums import is_finite, join_parts, split_parts
+from towerlake.functions.sums import stable_sum
 from towerlake.operators.validation import broken_rules
 from towerlake.operators.versions import LOAD_ORDER, as_versions, of_key, with_standing
 
@@ -125,46 +124,41 @@ def withdrawals(bronze: DataFrame, feed: Feed) -> DataFrame:
 def restatements(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Replay each region's daily count and volume load by load.
 
-    Every version adds its own share and takes back that of the version before, so the history
-    is read once rather than once per load. NaN and infinite volumes are counted, not summed,
-    because a sum couldn't give them back.
+    Versions are totalled by the load that brought them and the load that replaced them, so the
+    history is read once. A revision adds up the totals that rule at its time. Nothing is ever
+    subtracted, since taking back one huge volume would take its small neighbours with it.
     """
-    valid, volume = F.col("is_valid"), F.col("data_volume_mb")
-    whole, steps, rest = split_parts(F.when(valid & is_finite(volume), volume).otherwise(0.0))
-    shares = {
-        "records": valid.cast("bigint"),
-        "nans": (valid & F.isnan(volume)).cast("bigint"),
-        "infinities": (valid & volume.eqNullSafe(math.inf)).cast("bigint"),
-        "whole": whole,
-        "steps": steps,
-        "rest": rest,
-    }
+    day, load = ["region", "event_date"], F.struct(*LOAD_ORDER)
     dated = as_versions(bronze, feed).where("region <> '' AND event_date IS NOT NULL")
-    oldest_first = of_key(feed).orderBy(*LOAD_ORDER)
-    changes = (
+    loads = Window.partitionBy(*day).orderBy(*LOAD_ORDER)
+    count_before = F.lag("record_count", 1, 0).over(loads)
+    ruling = F.filter(F.flatten("so_far"), lambda t: t["until"].isNull() | (t["until"] > load))
+
+    def total(name: str, kind: str) -> Column:
+        return F.aggregate(F.sort_array(f"ruling.{name}"), F.lit(0).cast(kind), lambda a, b: a + b)
+
+    return (
         with_standing(dated, feed, keep_apart=_LOAD_TIME)
-        .withColumns(shares)
-        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(oldest_first) for name in shares})
-        .groupBy("region", "event_date", *LOAD_ORDER)
-        .agg(*(F.sum(name).alias(name) for name in shares))
-    )
-    loads = Window.partitionBy("region", "event_date").orderBy(*LOAD_ORDER)
-    total = {name: F.sum(name).over(loads) for name in shares}
-    total_volume = (
-        F.when(total["records"] == 0, 0.0)
-        .when(total["nans"] > 0, math.nan)
-        .when(total["infinities"] > 0, math.inf)
-        .otherwise(join_parts([total["whole"], total["steps"], total["rest"]]))
-    )
-    return changes.select(
-        "region",
-        "event_date",
-        F.row_number().over(loads).alias("revision"),
-        "run_id",
-        "processed_timestamp_utc",
-        total["records"].alias("record_count"),
-        total_volume.alias("total_data_volume_mb"),
-        F.col("records").alias("record_change"),
+        .withColumn("until", F.lead(load).over(of_key(feed).orderBy(*LOAD_ORDER)))
+        .groupBy(*day, *LOAD_ORDER, "until")
+        .agg(
+            F.count_if("is_valid").alias("records"),
+            stable_sum(F.expr("if(is_valid, data_volume_mb, 0)")).alias("volume"),
+        )
+        .groupBy(*day, *LOAD_ORDER)
+        .agg(F.collect_list(F.struct("until", "records", "volume")).alias("totals"))
+        .withColumn("so_far", F.collect_list("totals").over(loads))
+        .withColumn("ruling", ruling)
+        .withColumn("record_count", total("records", "bigint"))
+        .select(
+            *day,
+            F.row_number().over(loads).alias("revision"),
+            "run_id",
+            "processed_timestamp_utc",
+            "record_count",
+            total("volume", "double").alias("total_data_volume_mb"),
+            (F.col("record_count") - count_before).alias("record_change"),
+        )
     )
 
 

@@ -6,18 +6,30 @@ on a row occurring once.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from towerlake.functions.times import instant
 from towerlake.operators.intervals import least_within
 from towerlake.operators.manifest import RUN, processing_dates
 from towerlake.operators.ordered import running_count, running_max
 from towerlake.operators.skew import join_salted
 
 INCIDENT = [*RUN, "stage"]
+CHECK = ["check_name", "observed_value", "expected_value"]
+LANDING_STAGE = "landing"
+
+_ATTEMPT = [*INCIDENT, "started_at", "failed_at"]
+
+
+def nulls_last(*names: str) -> Column:
+    """Pack columns into a struct that sorts by them with nulls last."""
+    return F.struct(*(part for name in names for part in (F.isnull(name), F.col(name))))
 
 
-def _failures(run_log: DataFrame) -> DataFrame:
+def failed_attempts(run_log: DataFrame) -> DataFrame:
     return run_log.where("status = 'FAILED'").withColumnsRenamed(
         {"started_timestamp_utc": "started_at", "completed_timestamp_utc": "failed_at"}
     )
@@ -30,21 +42,21 @@ def stage_outcomes(run_log: DataFrame) -> DataFrame:
 
 
 def with_payload(
-    events: DataFrame, status: str, time: str, details: Column, runbook_url: str | None
+    events: DataFrame, time: str, runbook_url: str | None, *members: Column | str
 ) -> DataFrame:
-    """Add a headline, ``alert_text``, and ``payload_json`` for an alert relay.
+    """Add a headline, ``alert_text``, and ``payload_json`` with further members for a relay.
 
     The payload carries the event's own time, so building it again gives the same bytes.
     """
-    text = F.format_string(f"[{status}] feed-%s / %s: %s", "feed_id", "stage", "message")
+    text = F.format_string("[%s] feed-%s / %s: %s", "status", "feed_id", "stage", "message")
     payload = F.struct(
         text.alias("text"),
-        F.lit(status).alias("status"),
+        "status",
         *INCIDENT,
         "processing_date",
         "message",
         F.lit(runbook_url).cast("string").alias("runbook_url"),
-        details.alias("details"),
+        *members,
         F.col(time).alias("event_timestamp_utc"),
     )
     layout = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
@@ -56,24 +68,24 @@ def failure_alerts(
 ) -> DataFrame:
     """Build an alert for every failed attempt at a stage."""
     failures = (
-        _failures(run_log)
+        failed_attempts(run_log)
         .distinct()
         .join(processing_dates(manifest), RUN, "left")
         .withColumn(
             "message", F.coalesce("error_message", F.lit("Task completed with status FAILED"))
         )
     )
-    details = F.struct("error_type", "started_at")
-    return with_payload(failures, "FAILED", "failed_at", details, runbook_url).select(
+    details = F.struct("error_type", "started_at").alias("details")
+    return with_payload(failures, "failed_at", runbook_url, details).select(
         *INCIDENT, "processing_date", "failed_at", "message", "alert_text", "payload_json"
     )
 
 
 def incidents(run_log: DataFrame, manifest: DataFrame) -> DataFrame:
     """Collapse the failures of a run's stage into one incident, so retries page nobody twice."""
-    first = F.min(F.struct("failed_at", F.isnull("error_type"), "error_type"))
+    first = F.min(nulls_last("failed_at", "error_type"))
     collapsed = (
-        _failures(run_log)
+        failed_attempts(run_log)
         .groupBy(*INCIDENT)
         .agg(
             F.count_distinct("failed_at").alias("failures"),
@@ -134,38 +146,45 @@ def recoveries(run_log: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def recovery_message() -> Column:
+    return F.format_string("Succeeded after %s failed attempt(s)", "failed_attempts")
+
+
 def recovery_alerts(recovered: DataFrame, runbook_url: str | None = None) -> DataFrame:
     """Build the all-clear alert for each row of ``recoveries``."""
-    message = F.format_string("Succeeded after %s failed attempt(s)", "failed_attempts")
-    details = F.struct("failed_attempts", "first_failed_at")
-    described = recovered.withColumn("message", message)
-    return with_payload(described, "RECOVERED", "recovered_at", details, runbook_url).select(
+    details = F.struct("failed_attempts", "first_failed_at").alias("details")
+    described = recovered.withColumns({"status": F.lit("RECOVERED"), "message": recovery_message()})
+    return with_payload(described, "recovered_at", runbook_url, details).select(
         *INCIDENT, "processing_date", "recovered_at", "message", "alert_text", "payload_json"
     )
 
 
-def missing_file_alerts(freshness: DataFrame, runbook_url: str | None = None) -> DataFrame:
-    """Build an alert for each file that never came. No run starts, so no log would show it."""
-    absences = freshness.where("status = 'MISSING'").withColumns(
+def missing_file_alerts(
+    freshness: DataFrame, as_of: datetime, runbook_url: str | None = None
+) -> DataFrame:
+    """Build an alert for each file that is overdue. No run starts, so no log would show it."""
+    absences = freshness.where("status = 'MISSING'").where(F.col("deadline") < instant(as_of))
+    described = absences.withColumns(
         {
             "run_id": F.lit(None).cast("string"),
-            "stage": F.lit("landing"),
+            "stage": F.lit(LANDING_STAGE),
             "message": F.expr("'No file for ' || processing_date || ' has arrived'"),
         }
     )
-    return with_payload(absences, "MISSING", "deadline", F.struct("deadline"), runbook_url).select(
+    details = F.struct("deadline").alias("details")
+    return with_payload(described, "deadline", runbook_url, details).select(
         "feed_id", "processing_date", "deadline", "message", "alert_text", "payload_json"
     )
 
 
-def _with_last_success(failures: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Look up the feed's latest success before each failure by merging both into one timeline."""
+def with_last_success(events: DataFrame, time: str, manifest: DataFrame) -> DataFrame:
+    """Look up the feed's latest success before each event by merging both into one timeline."""
     successes = (
         manifest.where("status = 'SUCCESS'")
         .selectExpr("feed_id", "event_timestamp_utc AS time", "run_id AS success_run_id")
         .distinct()
     )
-    timeline = failures.withColumn("time", F.col("failed_at")).unionByName(
+    timeline = events.withColumn("time", F.col(time)).unionByName(
         successes, allowMissingColumns=True
     )
     is_success = F.isnotnull("success_run_id")
@@ -174,29 +193,31 @@ def _with_last_success(failures: DataFrame, manifest: DataFrame) -> DataFrame:
         running_max(timeline, "latest", success, ["feed_id"], "time", is_success)
         .where(~is_success)
         .selectExpr(
-            *failures.columns,
+            *events.columns,
             "latest.success_run_id AS last_success_run_id",
             "latest.time AS last_success_at",
         )
     )
 
 
-def failure_context(run_log: DataFrame, manifest: DataFrame, quality_log: DataFrame) -> DataFrame:
-    """Give each failure the feed's last successful run and a check that failed during it."""
-    attempt = [*INCIDENT, "started_at", "failed_at"]
-    shown = ["check_name", "observed_value", "expected_value"]
-    failures = _failures(run_log).select(*attempt).distinct()
-    nulls_last = F.struct(*(part for name in shown for part in (F.isnull(name), F.col(name))))
+def with_failed_check(failures: DataFrame, quality_log: DataFrame) -> DataFrame:
+    """Add to each failed attempt a check of its run that failed while it lasted."""
     checks = least_within(
         quality_log.where("status = 'FAIL'"),
-        failures,
+        failures.select(*_ATTEMPT).distinct(),
         RUN,
         moment="check_timestamp_utc",
         start="started_at",
         end="failed_at",
-        value=nulls_last,
-    ).select(*attempt, *(f"least.{name}" for name in shown))
-    return _with_last_success(failures, manifest).join(checks, attempt, "left")
+        value=nulls_last(*CHECK),
+    ).select(*_ATTEMPT, *(f"least.{name}" for name in CHECK))
+    return failures.join(checks, _ATTEMPT, "left")
+
+
+def failure_context(run_log: DataFrame, manifest: DataFrame, quality_log: DataFrame) -> DataFrame:
+    """Give each failure the feed's last successful run and a check that failed during it."""
+    failures = failed_attempts(run_log).select(*_ATTEMPT).distinct()
+    return with_failed_check(with_last_success(failures, "failed_at", manifest), quality_log)
 
 
 def check_alerts(quality_log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from towerlake.functions.labels import first_label, label_text
 from towerlake.functions.times import hours, whole_seconds_between
-from towerlake.sources.csv_format import HEADER, HEADER_NAMES, parse_line, raw_fields
+from towerlake.sources.csv_format import HEADER, HEADER_NAMES, parse_lines
 
 # A day's file is due by 08:00 on the next day: the load starts at 02:00 and waits six hours.
 DEADLINE_HOURS = 32
@@ -83,14 +83,18 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def freshness(
-    files: DataFrame, first_date: date, last_date: date, deadline_hours: int = DEADLINE_HOURS
+    files: DataFrame,
+    feeds: DataFrame,
+    first_date: date,
+    last_date: date,
+    deadline_hours: int = DEADLINE_HOURS,
 ) -> DataFrame:
     """Tell for each feed and date if its file is ON_TIME for its ``deadline``, LATE or MISSING."""
     arrivals = files.groupBy("feed_id", date_in_name("source_path").alias("processing_date")).agg(
         F.min("modified_at").alias("first_arrival")
     )
     period = F.sequence(F.lit(first_date), F.lit(last_date))
-    expected = files.select("feed_id").distinct().withColumn("processing_date", F.explode(period))
+    expected = feeds.select("feed_id").distinct().withColumn("processing_date", F.explode(period))
     arrival = F.col("first_arrival")
     deadline = F.col("processing_date").cast("timestamp_ntz") + hours(deadline_hours)
     lateness = F.when(arrival <= deadline, 0).otherwise(whole_seconds_between(deadline, arrival))
@@ -110,31 +114,17 @@ def conforming(deliveries: DataFrame) -> DataFrame:
 def corrupt_line_causes(lines: DataFrame) -> DataFrame:
     """Count each delivery's malformed lines by cause, with the first line of each kind.
 
-    Only the lines that the reader rejects are taken apart a second time.
+    Sound lines go only after counting: a filter pushed into the parser would run it many times.
     """
-    unquoted = F.regexp_replace("line_text", r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"', "")
-    field_count = F.regexp_count(unquoted, F.lit(",")) + 1
-
-    def unparseable(name: str) -> Column:
-        return F.expr(f"raw.{name} IS NOT NULL AND typed.{name} IS NULL")
-
-    causes = {
-        "too_few_fields": field_count < len(HEADER_NAMES),
-        "too_many_fields": field_count > len(HEADER_NAMES),
-        "bad_tower_id": unparseable("tower_id"),
-        "bad_timestamp": unparseable("epoch_seconds"),
-        "bad_signal_strength": unparseable("signal_strength"),
-        "bad_data_volume_mb": unparseable("data_volume_mb"),
-    }
     return (
-        lines.where("trim(line_text) <> ''")
-        .withColumn("typed", parse_line("line_text"))
-        .where("typed.corrupt_record IS NOT NULL")
-        .withColumn("raw", raw_fields("line_text"))
-        .groupBy("delivery_id", first_label(causes, "too_few_fields").alias("cause"))
+        parse_lines(lines)
+        .groupBy("delivery_id", "cause", "corrupt_record")
+        .agg(F.count("corrupt_record").alias("copies"), F.min("line_id").alias("line_id"))
+        .where("copies > 0")
+        .groupBy("delivery_id", "cause")
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("copies").alias("line_count"),
             F.min("line_id").alias("first_line_id"),
-            F.min_by("line_text", "line_id").alias("example"),
+            F.min_by("corrupt_record", "line_id").alias("example"),
         )
     )

@@ -11,7 +11,7 @@ from towerlake.feeds import DATE_MISMATCH_RULE, DUPLICATE_RULE, Feed
 from towerlake.functions.labels import first_label, severity
 from towerlake.functions.sums import ratio
 from towerlake.operators.ordered import ranked_top
-from towerlake.operators.validation import breaks_any, key_tallies
+from towerlake.operators.validation import key_tallies
 from towerlake.settings import Gate
 
 
@@ -28,33 +28,24 @@ def apply_gate(counts: DataFrame, gate: Gate) -> DataFrame:
     return counts.withColumns(verdict)
 
 
-def _summarise(tallies: DataFrame, feed: Feed, gate: Gate) -> DataFrame:
-    has_file_dates = any(rule.name == DATE_MISMATCH_RULE for rule in feed.warnings)
-    counts = tallies.groupBy("run_id").agg(
-        *_totals("input_rows", "invalid_rows", "warning_rows"),
-        F.sum(DATE_MISMATCH_RULE if has_file_dates else F.lit(0)).alias("date_mismatch_rows"),
-    )
-    return apply_gate(counts, gate)
-
-
 def run_summaries(rows: DataFrame, feed: Feed, gate: Gate = Gate()) -> DataFrame:
     """Summarise each run by its row counts and the gate's verdict."""
-    return _summarise(key_tallies(rows, feed), feed, gate)
-
-
-def screened_summaries(
-    rows: DataFrame, quarantine: DataFrame, feed: Feed, gate: Gate = Gate()
-) -> DataFrame:
-    """Like ``run_summaries``, for rows whose quarantine is at hand; only totals are shuffled."""
-    received = feed.standardise(rows).select(
-        "run_id",
-        F.lit(1).alias("input_rows"),
-        F.lit(0).alias("invalid_rows"),
-        breaks_any(feed.warnings).cast("int").alias("warning_rows"),
-        *(breaks_any([rule]).cast("int").alias(rule.name) for rule in feed.warnings),
-    )
-    invalid = quarantine.selectExpr("run_id", "1 AS invalid_rows")
-    return _summarise(received.unionByName(invalid, allowMissingColumns=True), feed, gate)
+    has_file_dates = any(rule.name == DATE_MISMATCH_RULE for rule in feed.warnings)
+    mismatches = F.sum(DATE_MISMATCH_RULE if has_file_dates else F.lit(0))
+    totals = _totals("input_rows", "invalid_rows", "warning_rows")
+    runs = key_tallies(rows, feed).groupBy("run_id")
+    return apply_gate(runs.agg(*totals, mismatches.alias("date_mismatch_rows")), gate)
+
+
+def verdict_counts() -> list[Column]:
+    """Aggregate rows that are already judged to the counts of ``run_summaries``."""
+    mismatch = F.array_contains("quality_warnings", DATE_MISMATCH_RULE)
+    return [
+        F.expr("count(*) AS input_rows"),
+        F.expr("count_if(quality_status = 'INVALID') AS invalid_rows"),
+        F.expr("count_if(size(quality_warnings) > 0) AS warning_rows"),
+        F.count_if(mismatch).alias("date_mismatch_rows"),
+    ]
 
 
 def rule_counts(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -38,26 +38,35 @@ def _disagreeing(pairs: DataFrame, sides: Sequence[str], checks: Mapping[str, Co
 
 
 def mismatches(
-    silver: DataFrame, gold: DataFrame, grain: Sequence[str], tolerance: float = TOLERANCE
+    silver: DataFrame,
+    gold: DataFrame,
+    grain: Sequence[str],
+    tolerance: float = TOLERANCE,
+    non_finite: bool = False,
 ) -> DataFrame:
     """List the groups in which Gold differs from a fresh rollup of Silver, with both values.
 
     A group on one side only is a mismatch even if its volume is zero. Towers are compared only if
-    both tables know them.
+    both tables know them. A NaN or infinite total agrees with itself only with ``non_finite``.
     """
     if "tower_id" not in silver.columns or "distinct_tower_count" not in gold.columns:
         silver = silver.withColumn("tower_id", F.lit(None).cast("bigint"))
         gold = gold.withColumn("distinct_tower_count", F.lit(0).cast("bigint"))
-    return differing_totals(rollup(silver, grain), gold, grain, tolerance)
+    return differing_totals(rollup(silver, grain), gold, grain, tolerance, non_finite)
 
 
 def differing_totals(
-    fresh: DataFrame, gold: DataFrame, grain: Sequence[str], tolerance: float = TOLERANCE
+    fresh: DataFrame,
+    gold: DataFrame,
+    grain: Sequence[str],
+    tolerance: float = TOLERANCE,
+    non_finite: bool = False,
 ) -> DataFrame:
     """Like ``mismatches``, with Silver already rolled up to ``fresh`` totals."""
     pairs = _side(fresh, grain, "silver").join(_side(gold, grain, "gold"), list(grain), "full")
+    excused = F.lit(non_finite) & F.expr("silver_volume <=> gold_volume")
     checks = {
-        "volume": _apart("silver_volume", "gold_volume", tolerance),
+        "volume": _apart("silver_volume", "gold_volume", tolerance) & ~excused,
         "signal": _apart("silver_signal", "gold_signal", tolerance),
         "records": F.expr("silver_records IS DISTINCT FROM gold_records"),
         "towers": F.expr("silver_towers IS DISTINCT FROM gold_towers"),

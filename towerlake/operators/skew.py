@@ -19,6 +19,7 @@ from towerlake.runtime import local_frame
 PROBED_SHARE = 0.001
 MOST_NAMED_KEYS = 1_000
 MOST_BROADCAST_GROUPS = 100_000
+MOST_BROADCAST_KEYS = 1_000_000
 
 # A key is worth naming if it has this share of all rows and at least the first number of them.
 # From the second number on, it must not go unnamed.
@@ -34,6 +35,10 @@ class _Crowd(NamedTuple):
     is_bounded: bool
 
 
+def is_crowded(key_rows: float, all_rows: float) -> bool:
+    return key_rows >= min(max(all_rows * CROWDED_SHARE, CROWDED_ROWS), OVERCROWDED_ROWS)
+
+
 def _probe(rows: DataFrame, key: Sequence[str]) -> _Crowd | None:
     """Name the most crowded keys; if there are too many of them, all rows count as crowded."""
     fingerprint = f"xxhash64({', '.join(key)})"
@@ -45,8 +50,7 @@ def _probe(rows: DataFrame, key: Sequence[str]) -> _Crowd | None:
     )
     largest = sizes.orderBy(F.desc("size"), "fingerprint").take(1 + MOST_NAMED_KEYS)
     all_rows = largest[0].size if largest else 0
-    enough = min(max(all_rows * CROWDED_SHARE, CROWDED_ROWS), OVERCROWDED_ROWS)
-    named = [row for row in largest[1:] if row.size >= enough]
+    named = [row for row in largest[1:] if is_crowded(row.size, all_rows)]
     if not named:
         return None
     if len(named) == MOST_NAMED_KEYS and named[-1].size >= OVERCROWDED_ROWS:
@@ -64,14 +68,14 @@ def fold_crowded(
     return rows
 
 
-def with_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_copies(rows: DataFrame, key: Sequence[str], is_even: bool = False) -> DataFrame:
     """Add ``copies``, the number of rows with the same key; nulls count as equal.
 
     Rows of crowded keys stay where they are and look their number up.
     """
     # A leading hash lets the sort decide almost every comparison on eight bytes.
     copies = F.count("*").over(Window.partitionBy(F.xxhash64(*key), *key))
-    crowd = _probe(rows, key)
+    crowd = None if is_even else _probe(rows, key)
     if crowd is None:
         return rows.withColumn("copies", copies)
     crowded = rows.where(crowd.contains)
@@ -97,15 +101,29 @@ def join_salted(
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
+class KeySet:
+    """Keys of a fixed width to select rows by. Only if they are many do the rows get shuffled."""
+
+    def __init__(self, keys: DataFrame):
+        listed = keys.toDF("listed")
+        self._keys = F.broadcast(listed) if listed.count() <= MOST_BROADCAST_KEYS else listed
+
+    def having(self, rows: DataFrame, key: Column) -> DataFrame:
+        return rows.join(self._keys, key == self._keys["listed"], "left_semi")
+
+    def lacking(self, rows: DataFrame, key: Column) -> DataFrame:
+        return rows.join(self._keys, key == self._keys["listed"], "left_anti")
+
+
 def deal_to_tasks(
-    rows: DataFrame, keys: Sequence[str], tasks: Mapping[tuple, int], salt: Column
+    rows: DataFrame, keys: Sequence[str], tasks: Mapping[tuple, int], salt: Column, shared: int = 1
 ) -> DataFrame:
     """Give each group as many tasks of its own as ``tasks`` says, and add each row's ``task``.
 
-    The groups are the partitions to be written, and only their rows are returned. They are dealt
-    out by ``salt``, a hash, so a task that is lost and runs again gets the same rows.
+    The groups are the partitions to be written; those not listed go whole to ``shared`` tasks.
+    Rows are dealt by ``salt``, a hash, so a task that is lost and runs again gets the same rows.
     """
-    starts = list(accumulate(tasks.values(), initial=0))
+    starts = list(accumulate(tasks.values(), initial=shared))
     seats = local_frame(
         rows.sparkSession,
         (
@@ -116,6 +134,7 @@ def deal_to_tasks(
     )
     if len(tasks) <= MOST_BROADCAST_GROUPS:
         seats = F.broadcast(seats)
-    task = (F.col("first_task") + F.pmod(salt, "tasks")).cast("int")
-    seated = rows.join(seats, list(keys)).select(*rows.columns, task.alias("task"))
-    return seated.repartitionById(max(starts[-1], 1), "task")
+    own_task = F.col("first_task") + F.pmod(salt, "tasks")
+    task = F.coalesce(own_task, F.pmod(F.hash(*keys), shared)).cast("int")
+    seated = rows.join(seats, list(keys), "left").select(*rows.columns, task.alias("task"))
+    return seated.repartitionById(starts[-1], "task")

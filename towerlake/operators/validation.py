@@ -37,15 +37,18 @@ def with_verdict(rows: DataFrame, errors: Sequence[Rule], warnings: Sequence[Rul
     )
 
 
-def validate(rows: DataFrame, feed: Feed, *, check_duplicates: bool = True) -> DataFrame:
+def validate(
+    rows: DataFrame, feed: Feed, *, check_duplicates: bool = True, is_even: bool = False
+) -> DataFrame:
     """Standardise every row and add its verdict, dropping nothing.
 
-    Without the duplicate check this is a plain projection, which also works on a stream.
+    Without the duplicate check this is a plain projection, which also works on a stream. A caller
+    who knows that no key is crowded saves a pass over the rows with ``is_even``.
     """
     rows = feed.standardise(rows)
     if not check_duplicates:
         return with_verdict(rows, feed.errors, feed.warnings)
-    counted = with_copies(rows, (*feed.key, "run_id"))
+    counted = with_copies(rows, (*feed.key, "run_id"), is_even)
     return with_verdict(counted, (*feed.errors, _REPEATED), feed.warnings).drop("copies")
 
 

@@ -7,13 +7,16 @@ achieve: rows by date, ready to be stored, or by sender, ready to be rolled up.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from towerlake.feeds import Feed
-from towerlake.operators.skew import deal_to_tasks, fold_crowded
+from towerlake.operators.skew import deal_to_tasks, fold_crowded, is_crowded
 from towerlake.operators.validation import breaks_any, with_verdict
 
 LOAD_ORDER = ("processed_timestamp_utc", "run_id")
@@ -21,6 +24,7 @@ LOAD_ORDER = ("processed_timestamp_utc", "run_id")
 # Fewer rows aren't worth a file of their own; many more would make a task's sort spill.
 _FEWEST_TASK_ROWS = 20_000
 _MOST_TASK_ROWS = 6_000_000
+_STRAY_DATE_ROWS = 5_000
 
 # A layout distributes rows by their key and adds ``slot``: one number that follows from the key
 # and nearly identifies it, so that the sort rarely has to compare whole rows.
@@ -42,17 +46,56 @@ def by_sender(rows: DataFrame, feed: Feed) -> DataFrame:
     return _in_sender_order(rows, feed).repartition(*feed.sender, "event_date")
 
 
-def by_date(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Give each date tasks in proportion to its rows, so that every task writes one good file.
+def date_statistics(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Count each run's rows per event date, in all and for the sender that has most.
 
-    Counting the dates reads a few columns, where range partitioning would read all of them twice.
+    Every run also has an entry without a date or rows, which shows that the run was counted.
     """
-    counts = dict(rows.groupBy("event_date").count().collect())
-    per_core = sum(counts.values()) / rows.sparkSession.sparkContext.defaultParallelism
-    per_task = min(max(per_core, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
-    tasks = {(day,): math.ceil(count / per_task) for day, count in counts.items()}
-    sender = F.xxhash64(*feed.sender)
-    return deal_to_tasks(_in_sender_order(rows, feed), ["event_date"], tasks, sender)
+    return (
+        feed.standardise(bronze)
+        .groupBy("run_id", "event_date", F.xxhash64(*feed.sender))
+        .count()
+        .groupingSets([["run_id", "event_date"], ["run_id"]], "run_id", "event_date")
+        .agg(
+            F.expr("if(grouping_id() = 0, sum(count), 0) AS row_count"),
+            F.expr("if(grouping_id() = 0, max(count), 0) AS busiest_sender_rows"),
+        )
+    )
+
+
+@dataclass(frozen=True)
+class Census:
+    """How rows spread over dates, and whether no sender crowds one. It shapes only the plan."""
+
+    rows_by_date: Mapping[date, int]
+    is_even: bool
+
+    @classmethod
+    def of(cls, statistics: Iterable[Row]) -> Census:
+        """Add up the entries that ``date_statistics`` gives for several runs."""
+        rows, busiest = Counter(), Counter()
+        for entry in statistics:
+            busiest[entry.event_date] += entry.busiest_sender_rows
+            if entry.event_date:
+                rows[entry.event_date] += entry.row_count
+        return cls(rows, not is_crowded(max(busiest.values(), default=0), rows.total()))
+
+    @property
+    def dates(self) -> list[date]:
+        return sorted(self.rows_by_date)
+
+    def by_date(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        """Give each date tasks in proportion to its rows, so that every task writes one good file.
+
+        Stray dates, which wrong clocks make by the thousand, share a few tasks.
+        """
+        counts, cores = self.rows_by_date, rows.sparkSession.sparkContext.defaultParallelism
+        per_task = min(max(sum(counts.values()) / cores, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
+        stray = {day: count for day, count in counts.items() if count < _STRAY_DATE_ROWS}
+        tasks = {(day,): math.ceil(counts[day] / per_task) for day in sorted(counts - stray.keys())}
+        shared = max(math.ceil(sum(stray.values()) / per_task), min(len(stray), cores), 1)
+        sender = F.xxhash64(*feed.sender)
+        return deal_to_tasks(_in_sender_order(rows, feed), ["event_date"], tasks, sender, shared)
 
 
 def of_key(feed: Feed, placement: Sequence[str] = ("slot",)) -> WindowSpec:
@@ -80,7 +123,11 @@ def fold_copies(versions: DataFrame, feed: Feed, also_by: Sequence[str] = ()) ->
 
 
 def with_standing(
-    versions: DataFrame, feed: Feed, layout: Layout = by_key, keep_apart: Sequence[str] = ()
+    versions: DataFrame,
+    feed: Feed,
+    layout: Layout = by_key,
+    keep_apart: Sequence[str] = (),
+    is_even: bool = False,
 ) -> DataFrame:
     """Tell how each version stands among those of its key.
 
@@ -88,11 +135,13 @@ def with_standing(
     ``is_latest`` (its run is the key's latest) and ``has_rivals`` (the key has other rows).
 
     A layout may put a sender's whole day into one task. If that day is crowded, the copies in it
-    come out folded, unless they differ in a column of ``keep_apart``.
+    come out folded, unless they differ in a column of ``keep_apart``. A caller who knows that no
+    day is crowded saves a pass over the rows with ``is_even``.
     """
     day = (*feed.sender, "event_date")
-    bounded = fold_crowded(versions, day, lambda rows: fold_copies(rows, feed, keep_apart))
-    placed = layout(bounded, feed)
+    if not is_even:
+        versions = fold_crowded(versions, day, lambda rows: fold_copies(rows, feed, keep_apart))
+    placed = layout(versions, feed)
     by_run = of_key(feed, placed.columns[len(versions.columns) :]).orderBy("run_id")
     whole_key = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     surroundings = {
@@ -113,7 +162,7 @@ def with_standing(
     )
 
 
-def latest_valid(versions: DataFrame, feed: Feed, layout: Layout = by_sender) -> DataFrame:
+def _latest_valid(versions: DataFrame, feed: Feed, layout: Layout, is_even: bool) -> DataFrame:
     """Keep each key's latest version if it is valid.
 
     Choosing comes before filtering: an invalid correction withdraws the key rather than bringing
@@ -121,16 +170,18 @@ def latest_valid(versions: DataFrame, feed: Feed, layout: Layout = by_sender) ->
     """
     identified = " AND ".join(f"{name} IS NOT NULL" for name in (*feed.key, "event_date"))
     return (
-        with_standing(versions.where(identified), feed, layout)
+        with_standing(versions.where(identified), feed, layout, is_even=is_even)
         .where("is_latest AND is_valid")
         .select(*versions.columns)
         .drop("sound", "copies")
     )
 
 
-def build_silver(bronze: DataFrame, feed: Feed, layout: Layout = by_sender) -> DataFrame:
+def build_silver(
+    bronze: DataFrame, feed: Feed, layout: Layout = by_sender, is_even: bool = False
+) -> DataFrame:
     """Go from Bronze history to the current valid reading of every key, with its warnings."""
-    current = latest_valid(as_versions(bronze, feed), feed, layout)
+    current = _latest_valid(as_versions(bronze, feed), feed, layout, is_even)
     # Deriving these columns again is cheaper than taking them through the shuffle and the sort.
     derived = feed.derive(feed.timezone).items()
     again = {name: value for name, value in derived if name not in (*feed.key, "event_date")}

@@ -1,185 +1,87 @@
-"""Catch up on a queue of daily files with a fixed number of jobs, however long the queue is.
+"""Catch up on a queue of daily files.
 
-The outcome is that of loading the files one after another, but they are parsed and screened
-together and each affected date is rebuilt once. Silver, Gold and the scores change in a single
-release, so several backlogs can be loaded into one store at the same time.
+Whether a file is skipped, and what its rebuild sees, depends on how the files before it ended. So
+each is an ordinary daily load, and its logs hold its own times, counts and verdict.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
-
-from towerlake.feeds import tower_feed
-from towerlake.functions.times import utc_now
-from towerlake.layers import GOLD_DAILY, MANIFEST, RUN_LOG
 from towerlake.operators.health import STAGES
-from towerlake.plans.bronze import publish_bronze, read_runs, run_dates
-from towerlake.plans.errors import LoadError
-from towerlake.plans.journal import Journal, Record, manifest_entry, skip_entry, stage_entry
-from towerlake.plans.monitor import RunDates, monitor_store, require_reconciled
-from towerlake.plans.publish import publish_both_gold, publish_silver, screen_runs
-from towerlake.plans.stages import bronze_result, require_passed, require_rows, silver_result
+from towerlake.plans.errors import GateFailed, LoadError, ReconciliationFailed, UnknownRun
+from towerlake.plans.load import DailyLoad
 from towerlake.runtime import together
 from towerlake.settings import Policy
-from towerlake.sources.deliveries import Delivery, SourceFile, inspect
-from towerlake.sources.store import Draft, Store
+from towerlake.sources.deliveries import Delivery, inspect
+from towerlake.sources.store import Store
+
+logger = logging.getLogger(__name__)
+
+_FAILURES = {
+    UnknownRun: "NO_ROWS",
+    GateFailed: "GATE_FAILED",
+    ReconciliationFailed: "RECONCILIATION_FAILED",
+}
 
 
-@dataclass
+@dataclass(frozen=True)
 class Admission:
     """What became of one delivery. ``error`` is what failed its run, if anything did."""
 
-    source: SourceFile
-    loaded: bool = False
-    original_run_id: str | None = None
-    summary: Row | None = None
-    dates: Sequence[date] = ()
+    load: DailyLoad
     error: LoadError | None = None
 
     @property
     def outcome(self) -> str:
-        """A breach of the landing contract, SKIPPED, NO_ROWS, GATE_FAILED or SUCCESS."""
-        if not self.loaded:
-            return self.source.problem or "SKIPPED"
-        if self.summary is None:
-            return "NO_ROWS"
-        return "GATE_FAILED" if self.summary.status == "FAIL" else "SUCCESS"
+        """A breach of the landing contract, the way in which the run failed, SKIPPED or SUCCESS."""
+        if self.error:
+            return self.load.source.problem or _FAILURES[type(self.error)]
+        return "SUCCESS" if self.load.results else "SKIPPED"
 
     def count(self, name: str) -> int | None:
         """One of the summary's row counts; None for a file that wasn't read."""
-        if not self.loaded:
-            return None
-        return self.summary[name] if self.summary else 0
+        if summary := self.load.stages.summary:
+            return summary[name]
+        return 0 if self.load.results else None
+
+
+def admit(load: DailyLoad, stages: Sequence[str] = STAGES) -> Admission:
+    """Run a load, and report a refusal instead of raising it. Faults of the platform do raise."""
+    try:
+        load.run(stages)
+    except LoadError as error:
+        logger.error("%s: %s", type(error).__name__, error)
+        return Admission(load, error)
+    return Admission(load)
+
+
+def prepare(
+    store: Store, deliveries: Sequence[Delivery], policy: Policy = Policy()
+) -> list[DailyLoad]:
+    """Inspect all files at once, since hashing one can't be split."""
+    jobs = (partial(inspect, store.spark, delivery, policy) for delivery in deliveries)
+    return [DailyLoad(store, source, policy) for source in together(store.spark, *jobs)]
+
+
+def load_backlog(
+    store: Store,
+    deliveries: Sequence[Delivery],
+    policy: Policy = Policy(),
+    stages: Sequence[str] = STAGES,
+) -> list[Admission]:
+    """Load files in the given order. One that is refused doesn't hold up the others."""
+    return [admit(load, stages) for load in prepare(store, deliveries, policy)]
 
 
 def last_rebuilders(queue: Sequence[Admission]) -> dict[date, str]:
-    """Map each rebuilt date to the last successful run that touched it."""
+    """Map each rebuilt date to the last run that rebuilt it."""
     return {
-        day: entry.source.run_id
+        day: entry.load.source.run_id
         for entry in queue
-        if entry.outcome == "SUCCESS"
-        for day in entry.dates
+        for day in entry.load.results.get("silver", {}).get("affected_dates", ())
     }
-
-
-class Backlog:
-    """Deliveries in the order in which they count as submitted."""
-
-    def __init__(self, store: Store, deliveries: Sequence[Delivery], policy: Policy = Policy()):
-        if len({delivery.run_id for delivery in deliveries}) < len(deliveries):
-            raise ValueError("Each delivery of a backlog needs its own run id")
-        self.store = store
-        self.policy = policy
-        self.feed = tower_feed(policy)
-        self.journal = Journal(store, policy.feed_id)
-        self.started = utc_now()
-        self.queue = [Admission(source) for source in inspect(store.spark, deliveries, policy)]
-
-    def load(self) -> list[Admission]:
-        """Load the queue. A file that is rejected or fails the gate doesn't hold up the others."""
-        with self.journal.on_failure(MANIFEST, self._all_failed):
-            self._admit()
-            passed = (entry for entry in self.queue if entry.outcome == "SUCCESS")
-            dates = {entry.source.run_id: entry.dates for entry in passed}
-            checks, days = None, []
-            if dates:
-                checks, days = self.store.publish(lambda tables: self._rebuild(tables, dates))
-        self._log(checks, days)
-        return self.queue
-
-    def _all_failed(self, error: Exception) -> list[Record]:
-        return [manifest_entry(entry.source, error) for entry in self.queue if entry.loaded]
-
-    def _admit(self) -> None:
-        """Screen the first copy of each new content, then the copies of content that failed."""
-        waiting = [entry for entry in self.queue if not entry.source.problem]
-        succeeded = self.journal.earlier_loads([entry.source for entry in waiting])
-        first_copies = {entry.source.sha256: entry for entry in reversed(waiting)}
-        self._screen([entry for sha256, entry in first_copies.items() if sha256 not in succeeded])
-        for sha256, entry in first_copies.items():
-            if entry.outcome == "SUCCESS":
-                succeeded[sha256] = entry.source.run_id
-        unread = [entry for entry in waiting if not entry.loaded]
-        for entry in unread:
-            entry.original_run_id = succeeded.get(entry.source.sha256)
-        self._screen([entry for entry in unread if entry.original_run_id is None])
-
-    def _screen(self, entries: Sequence[Admission]) -> None:
-        if not entries:
-            return
-        sources = [entry.source for entry in entries]
-        run_ids = [source.run_id for source in sources]
-        self.journal.record({MANIFEST: [manifest_entry(source) for source in sources]})
-        for entry in entries:
-            entry.loaded = True
-
-        def ingest(tables: Draft) -> dict[str, Row]:
-            publish_bronze(tables, sources, self.policy)
-            return screen_runs(tables, read_runs(tables, run_ids), run_ids, self.policy)
-
-        summaries, stored = self.store.publish(ingest), self.store.snapshot()
-        for entry in entries:
-            entry.summary = summaries.get(entry.source.run_id)
-            entry.dates = run_dates(stored, entry.source.run_id, self.feed)
-
-    def _held_back(self) -> Column:
-        """Match a failed file's rows on the dates that no later success would have rebuilt."""
-        held = F.lit(False)
-        for position, entry in enumerate(self.queue):
-            if entry.outcome == "GATE_FAILED":
-                rebuilt_later = last_rebuilders(self.queue[position:])
-                dates = set(entry.dates) - rebuilt_later.keys()
-                on_those_dates = self.feed.event_date.cast("string").isin(list(map(str, dates)))
-                held |= (F.col("run_id") == entry.source.run_id) & on_those_dates
-        return held
-
-    def _rebuild(self, tables: Draft, dates_by_run: RunDates) -> list:
-        """Rebuild and monitor all affected dates; gives the checks and the row counts per date."""
-        dates = list(last_rebuilders(self.queue))
-        silver = publish_silver(tables, self.feed, dates, leave_out=self._held_back())
-        publish_both_gold(tables, silver, dates)
-        days = (
-            tables.read(GOLD_DAILY, event_date=dates)
-            .groupBy("event_date")
-            .agg(F.count("*").alias("regions"), F.sum("record_count").alias("readings"))
-        )
-        return together(
-            tables.spark, lambda: monitor_store(tables, dates_by_run, self.policy), days.collect
-        )
-
-    def _results(
-        self, entry: Admission, checks: DataFrame | None, days: Sequence[Row]
-    ) -> dict[str, Record | LoadError]:
-        """Give a run's results stage by stage, up to the one that failed."""
-        run_id = entry.source.run_id
-        results = {"bronze": bronze_result(entry.source, entry.count("input_rows"))}
-        try:
-            require_passed(require_rows(entry.summary, run_id), self.policy.gate)
-            dates = {"affected_dates": entry.dates}
-            own_days = [day for day in days if day.event_date in entry.dates]
-            hours = max(c.evaluated_rows or 0 for c in checks.collect() if c.run_id == run_id)
-            readings = sum(day.readings for day in own_days)
-            results["silver"] = silver_result(entry.summary, readings) | dates
-            results["gold-hourly"] = {"rows": hours} | dates
-            results["gold-daily"] = {"rows": sum(day.regions for day in own_days)} | dates
-            results["monitoring"] = require_reconciled(checks, run_id) | dates
-        except LoadError as error:
-            results[STAGES[len(results)]] = entry.error = error
-        return results
-
-    def _log(self, checks: DataFrame | None, days: Sequence[Row]) -> None:
-        attempts, endings = [], []
-        for entry in self.queue:
-            if entry.loaded:
-                results = self._results(entry, checks, days)
-                endings.append(manifest_entry(entry.source, entry.error or results))
-                for stage, result in results.items():
-                    attempts.append(stage_entry(entry.source.run_id, stage, self.started, result))
-            elif entry.original_run_id is not None:
-                attempts.append(skip_entry(entry.source, entry.original_run_id))
-        self.journal.record({RUN_LOG: attempts, MANIFEST: endings})

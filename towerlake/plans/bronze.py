@@ -1,7 +1,7 @@
 """Bronze: every row ever received, kept by run, and the part of it that a rebuild has to read.
 
-Bronze is stored by run but rebuilt by event date. The dates of each run are therefore noted when
-it is written, and a rebuild opens the few runs that touch its dates however long history grows.
+Bronze is stored by run but rebuilt by event date. So each run's dates are counted once, when it is
+written, into an index. A rebuild learns from it which runs to open and how to spread their rows.
 """
 
 from __future__ import annotations
@@ -13,116 +13,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.feeds import Feed, tower_feed
-from towerlake.layers import BRONZE
-from towerlake.operators.dates import affected_dates, on_dates
-from towerlake.runtime import ddl
+from towerlake.functions.times import utc_now
+from towerlake.layers import BRONZE, BRONZE_INDEX, ROLLED_BACK
+from towerlake.operators.dates import is_among, on_dates
+from towerlake.operators.versions import Census, date_statistics
+from towerlake.runtime import computed, local_frame
 from towerlake.settings import Policy
 from towerlake.sources.deliveries import SourceFile, read_bronze
-from towerlake.sources.store import Draft
+from towerlake.sources.store import Store
 
-# The store's notes on Bronze. A run id completes those that end in a slash.
-_ARCHIVE = "bronze/archive"
-_DATES = "bronze/dates/"
-_LOADED = "bronze/loaded/"
-_ROLLED_BACK = "bronze/rolled-back/"
 
+def _index(store: Store, statistics: DataFrame, feed: Feed) -> None:
+    """The index only grows, so a run keeps the dates of its earlier attempts."""
+    entries = statistics.withColumn("timezone", F.lit(feed.timezone))
+    store.append(BRONZE_INDEX, entries.coalesce(1), rebalance=False)
 
-def attach_archive(tables: Draft, location: str) -> None:
-    """Count existing Parquet history as part of Bronze. It is read in place, never copied."""
-    tables.notes[_ARCHIVE] = location
 
+def index_runs(store: Store, rows: DataFrame, feed: Feed) -> Census:
+    """Index rows that enter Bronze by another way than a load, and return their census."""
+    statistics = computed(date_statistics(rows, feed))
+    _index(store, statistics, feed)
+    return Census.of(statistics.collect())
 
-def _marked_runs(tables: Draft, mark: str) -> list[str]:
-    marked = (key for key, is_set in tables.notes.items() if key.startswith(mark) and is_set)
-    return [key.removeprefix(mark) for key in marked]
 
-
-def _with_archive(tables: Draft, stored: DataFrame) -> DataFrame:
-    """Add the attached history, except for runs that were loaded again since."""
-    if _ARCHIVE not in tables.notes:
-        return stored
-    archived = tables.spark.read.schema(ddl(BRONZE.columns)).parquet(tables.notes[_ARCHIVE])
-    return stored.unionByName(archived.where(~F.col("run_id").isin(_marked_runs(tables, _LOADED))))
-
-
-def _noted_dates(tables: Draft, run_id: str, feed: Feed) -> set[date] | None:
-    """Look up the dates of a run's stored rows; None if they weren't noted for this time zone."""
-    days = tables.notes.get(_DATES + run_id, {}).get(feed.timezone)
-    return None if days is None else set(map(date.fromisoformat, days))
-
-
-def _note_dates(tables: Draft, run_id: str, feed: Feed, dates: Collection[date] | None) -> None:
-    known = {} if dates is None else {feed.timezone: sorted(map(str, dates))}
-    tables.notes[_DATES + run_id] = known
-
-
-def _written_runs(tables: Draft, feed: Feed) -> dict[str, tuple[int, set[date]]]:
-    """Count the rows and list the dates of each run that this draft has written."""
-    runs = tables.added(BRONZE).groupBy("run_id").agg(F.count("*"), F.collect_set(feed.event_date))
-    return {run_id: (rows, set(dates)) for run_id, rows, dates in runs.collect()}
-
-
-def publish_bronze(
-    tables: Draft, sources: Sequence[SourceFile], policy: Policy = Policy()
-) -> dict[str, int]:
+def publish_bronze(store: Store, sources: Sequence[SourceFile], policy: Policy = Policy()) -> int:
     """Load files and count their rows. Each replaces its run's earlier rows, on any date.
 
-    The dates of the replaced rows remain the run's dates, so that whatever was published from
-    those rows is taken back. The splits of a file become its Parquet files, without a shuffle.
+    The splits of a file become its Parquet files, without a shuffle.
     """
     feed, run_ids = tower_feed(policy), [source.run_id for source in sources]
-    reloaded = tables.partitions(BRONZE, "run_id", run_id=run_ids)
-    replaced = {run_id: run_dates(tables, run_id, feed) for run_id in reloaded}
-    rows = read_bronze(tables.spark, sources, policy)
-    tables.replace(BRONZE, rows, rebalance=False, run_id=run_ids)
-    written = dict.fromkeys(run_ids, (0, set())) | _written_runs(tables, feed)
-    for run_id in run_ids:
-        tables.notes |= {_LOADED + run_id: True, _ROLLED_BACK + run_id: False}
-        _note_dates(tables, run_id, feed, written[run_id][1].union(replaced.get(run_id, ())))
-    return {run_id: written[run_id][0] for run_id in run_ids}
-
-
-def append_bronze(tables: Draft, rows: DataFrame, feed: Feed) -> set[date]:
-    """Add rows to whichever runs they belong to, and list the event dates that they touch."""
-    stored_runs = tables.partitions(BRONZE, "run_id")
-    tables.append(BRONZE, rows, rebalance=False)
-    touched = set()
-    for run_id, (_, dates) in _written_runs(tables, feed).items():
-        earlier = _noted_dates(tables, run_id, feed) if run_id in stored_runs else set()
-        _note_dates(tables, run_id, feed, None if earlier is None else earlier | dates)
-        touched |= dates
-    return touched
-
-
-def roll_back(tables: Draft, run_ids: Collection[str]) -> None:
-    """Keep runs out of all later rebuilds until they are loaded again. Their rows stay."""
-    tables.notes |= {_ROLLED_BACK + run_id: True for run_id in run_ids}
+    rows, count = read_bronze(store.spark, sources, policy), F.count("*").alias("rows")
+    written = store.replace(BRONZE, rows, rebalance=False, totals=[count], run_id=run_ids)
+    _index(store, date_statistics(store.read(BRONZE, run_id=run_ids), feed), feed)
+    store.clear(ROLLED_BACK, run_id=run_ids)
+    return written.totals["rows"]
 
 
-def read_runs(tables: Draft, run_ids: Collection[str] | None = None) -> DataFrame:
-    """Read the rows of some runs, or all of Bronze."""
-    if run_ids is None:
-        return _with_archive(tables, tables.read(BRONZE))
-    stored = tables.read(BRONZE, run_id=run_ids)
-    if set(run_ids) <= set(_marked_runs(tables, _LOADED)):
-        return stored
-    return _with_archive(tables, stored).where(F.col("run_id").isin(list(run_ids)))
+def roll_back(store: Store, run_ids: Collection[str]) -> None:
+    """Keep runs out of all later rebuilds until they are loaded again. Their rows stay."""
+    marks = ({"run_id": run_id, "rolled_back_at": utc_now()} for run_id in run_ids)
+    store.append(ROLLED_BACK, local_frame(store.spark, marks, ROLLED_BACK.columns), rebalance=False)
 
 
-def run_dates(tables: Draft, run_id: str, feed: Feed) -> list[date]:
-    """List the event dates that a run touches, from its rows only if they aren't on record."""
-    noted = _noted_dates(tables, run_id, feed) if tables.notes.get(_LOADED + run_id) else None
-    return affected_dates(read_runs(tables, [run_id]), feed) if noted is None else sorted(noted)
+def run_census(store: Store, run_id: str, feed: Feed) -> Census:
+    """Count the event dates that a run has or ever had; from its rows only if it isn't indexed."""
+    index = store.read(BRONZE_INDEX, timezone=[feed.timezone])
+    return Census.of(
+        index.where(F.col("run_id") == run_id).collect()
+        or date_statistics(store.read(BRONZE, run_id=[run_id]), feed).collect()
+    )
 
 
-def read_history(tables: Draft, feed: Feed, dates: Collection[date] | None = None) -> DataFrame:
+def read_history(
+    store: Store, feed: Feed, dates: Collection[date] | None = None
+) -> tuple[DataFrame, Census]:
     """Read what a rebuild of some dates, or of all, starts from: no rolled-back run is in it."""
-
-    def matters(run_id: str) -> bool:
-        noted = _noted_dates(tables, run_id, feed)
-        return dates is None or noted is None or not noted.isdisjoint(dates)
-
-    stored = tables.read(BRONZE, run_id=list(filter(matters, tables.partitions(BRONZE, "run_id"))))
-    is_admitted = ~F.col("run_id").isin(_marked_runs(tables, _ROLLED_BACK))
-    history = _with_archive(tables, stored).where(is_admitted)
-    return history if dates is None else on_dates(history, dates, feed)
+    admitted = store.partitions(BRONZE, "run_id") - store.partitions(ROLLED_BACK, "run_id")
+    wanted = F.lit(True) if dates is None else is_among(dates) | F.isnull("event_date")
+    entries = store.read(BRONZE_INDEX, timezone=[feed.timezone]).where(wanted).collect()
+    if unindexed := admitted - {entry.run_id for entry in entries}:
+        counted = date_statistics(store.read(BRONZE, run_id=unindexed), feed)
+        entries += counted.where(wanted).collect()
+    entries = [entry for entry in entries if entry.event_date and entry.run_id in admitted]
+    history = store.read(BRONZE, run_id={entry.run_id for entry in entries})
+    return (history if dates is None else on_dates(history, dates, feed)), Census.of(entries)

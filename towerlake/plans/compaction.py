@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.operators.skew import deal_to_tasks
-from towerlake.sources.store import Draft, Table
+from towerlake.runtime import computed
+from towerlake.sources.store import Store, Table
 
 LARGEST_FILE_BYTES = 512 * 2**20
 
 
-def file_counts(tables: Draft, table: Table) -> DataFrame:
+def file_counts(store: Store, table: Table) -> DataFrame:
     """Count the ``files`` and ``bytes`` of each partition."""
-    listing = tables.files(table).groupBy(*table.partition_by)
+    listing = store.data_files(table).groupBy(*table.partition_by)
     return listing.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(tables: Draft, table: Table, largest_file_bytes: int = LARGEST_FILE_BYTES) -> None:
+def compact(store: Store, table: Table, largest_file_bytes: int = LARGEST_FILE_BYTES) -> None:
     """Rewrite the partitions that have more files than their size needs.
 
     Every new file is written by its own task. Rows are dealt to a partition's files by their
@@ -25,22 +26,23 @@ def compact(tables: Draft, table: Table, largest_file_bytes: int = LARGEST_FILE_
     """
     keys = table.partition_by
     wanted = F.ceil(F.col("bytes") / largest_file_bytes)
-    crowded = file_counts(tables, table).where(F.col("files") > wanted).select(*keys, wanted)
+    crowded = file_counts(store, table).where(F.col("files") > wanted).select(*keys, wanted)
     if tasks := {tuple(partition): files for *partition, files in crowded.collect()}:
-        stored = tables.read(table, **dict(zip(keys, zip(*tasks), strict=True)))
+        stored = store.read(table, **dict(zip(keys, zip(*tasks), strict=True)))
         rows = stored.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-        tables.replace(table, deal_to_tasks(rows, keys, tasks, F.col("place")), rebalance=False)
+        own_tasks = deal_to_tasks(rows, keys, tasks, F.col("place")).where("task > 0")
+        store.replace(table, own_tasks, rebalance=False)
 
 
-def compact_log(tables: Draft, log: Table, entries: DataFrame) -> DataFrame:
+def compact_log(store: Store, log: Table, entries: DataFrame) -> DataFrame:
     """Store a log's entries by day, exact repeats once, and report on each day.
 
     Only the days that occur in ``entries`` are replaced.
     """
-    tables.replace(log, entries.distinct())
-    before = entries.groupBy("log_date").agg(F.count("*").alias("rows_before"))
+    before = computed(entries.groupBy("log_date").agg(F.count("*").alias("rows_before")))
+    store.replace(log, entries.distinct())
     after = (
-        tables.read(log)
+        store.read(log)
         .groupBy("log_date")
         .agg(
             F.count("*").alias("rows_after"),

@@ -18,9 +18,10 @@ from towerlake.operators.quality import run_summaries
 from towerlake.operators.reconcile import differing_totals
 from towerlake.operators.rollups import rollup
 from towerlake.operators.validation import accepted, validate
-from towerlake.plans.bronze import read_history, read_runs, roll_back, run_dates
+from towerlake.operators.versions import build_silver
+from towerlake.plans.bronze import read_history, roll_back, run_census
 from towerlake.plans.journal import log_checks
-from towerlake.plans.monitor import reconciliation_check
+from towerlake.plans.monitor import checks_of_run, count_mismatches
 from towerlake.plans.publish import (
     GOLD_GRAINS,
     publish_both_gold,
@@ -32,65 +33,76 @@ from towerlake.plans.publish import (
 )
 from towerlake.runtime import computed, materialise, together
 from towerlake.settings import Policy, SignalRange
-from towerlake.sources.store import Draft, Table
+from towerlake.sources.store import Store, Table
 
 
-def _rescore(tables: Draft, dates: Collection[date], policy: Policy) -> None:
-    history = tables.read(GOLD_HOURLY, event_date=dates_with_history(dates, policy.detector))
-    publish_scores(tables, history, policy.detector, dates)
+def _rescore(store: Store, dates: Collection[date], policy: Policy) -> None:
+    history = store.read(GOLD_HOURLY, event_date=dates_with_history(dates, policy.detector))
+    publish_scores(store, history, policy.detector, dates)
 
 
-def _follow_silver(tables: Draft, dates: Collection[date], policy: Policy) -> None:
+def rescore_after(store: Store, rebuilt: Collection[date], policy: Policy = Policy()) -> list[date]:
+    """Score the dates again whose baselines reach back to a rebuilt date, and list them."""
+    stored = map(date.fromisoformat, sorted(store.partitions(GOLD_HOURLY, "event_date")))
+    lookback = policy.detector.lookback_days
+    stale = [day for day in stored if any(0 < (day - past).days <= lookback for past in rebuilt)]
+    _rescore(store, stale, policy)
+    return stale
+
+
+def _follow_silver(store: Store, dates: Collection[date], policy: Policy) -> None:
     """Bring some dates of the later layers, where the store has them, in line with Silver."""
-    for table in filter(tables.has, GOLD_GRAINS):
-        publish_gold(tables, table, tables.read(SILVER, event_date=dates), dates)
-    if tables.has(ANOMALIES):
-        _rescore(tables, dates, policy)
+    for table in filter(store.has, GOLD_GRAINS):
+        publish_gold(store, table, store.read(SILVER, event_date=dates), dates)
+    if store.has(ANOMALIES):
+        _rescore(store, dates, policy)
 
 
-def rebuild_layers(tables: Draft, policy: Policy = Policy()) -> None:
+def rebuild_layers(store: Store, policy: Policy = Policy()) -> None:
     """Rebuild the quarantine, Silver, Gold and the scores from all of Bronze under a policy."""
     feed = tower_feed(policy)
-    publish_quarantine(tables, read_runs(tables), feed)
-    publish_both_gold(tables, publish_silver(tables, feed))
-    publish_scores(tables, tables.read(GOLD_HOURLY), policy.detector)
+    publish_quarantine(store, store.read(BRONZE), feed)
+    publish_silver(store, feed)
+    publish_both_gold(store, store.read(SILVER))
+    publish_scores(store, store.read(GOLD_HOURLY), policy.detector)
 
 
-def merge_run(tables: Draft, run_id: str, policy: Policy = Policy()) -> DataFrame:
+def merge_run(store: Store, run_id: str, policy: Policy = Policy()) -> DataFrame:
     """Merge a run into Silver, without the gate, and return the changes to published measures."""
     feed = tower_feed(policy)
-    dates = run_dates(tables, run_id, feed)
-    before = tables.read(SILVER, event_date=dates)
-    after = publish_silver(tables, feed, dates)
-    _follow_silver(tables, dates, policy)
-    return differences(before, after, READING_KEY, READING_MEASURES)
+    dates = run_census(store, run_id, feed).dates
+    before = publish_silver(store, feed, dates).before.read(SILVER)
+    _follow_silver(store, dates, policy)
+    return differences(before, store.read(SILVER, event_date=dates), READING_KEY, READING_MEASURES)
 
 
-def roll_back_failed_runs(tables: Draft, policy: Policy = Policy()) -> DataFrame:
+def roll_back_failed_runs(store: Store, policy: Policy = Policy()) -> DataFrame:
     """Take the runs that fail the gate out of Silver, and return the keys whose version changes.
 
-    Their rows stay in Bronze, but later rebuilds leave them out as well.
+    Their rows stay in Bronze, but later rebuilds leave them out as well. They are marked last, so
+    that a job which dies halfway finds them again.
     """
     feed = tower_feed(policy)
-    summaries = run_summaries(read_history(tables, feed), feed, policy.gate)
+    summaries = run_summaries(read_history(store, feed)[0], feed, policy.gate)
     failed = [run.run_id for run in summaries.where("status = 'FAIL'").select("run_id").collect()]
-    roll_back(tables, failed)
+    touched = affected_dates(store.read(BRONZE, run_id=failed), feed)
+    history, census = read_history(store, feed, touched)
+    admitted = history.where(~F.col("run_id").isin(failed))
+    after = materialise(build_silver(admitted, feed, census.by_date, census.is_even), "silver")
 
-    touched = set(affected_dates(read_runs(tables, failed), feed))
-    before = tables.read(SILVER, event_date=touched)
-    after = publish_silver(tables, feed, touched)
-    key = (*READING_KEY, "event_date")
+    before, key = store.read(SILVER, event_date=touched), (*READING_KEY, "event_date")
     changes = materialise(differences(before, after, key, ["run_id", "data_volume_mb"]), "rollback")
     changed = distinct_dates(changes)
-    tables.revert(SILVER, event_date=touched.difference(changed))
-    _follow_silver(tables, changed, policy)
+    replace_dates(store, SILVER, after.where(is_among(changed)), changed)
+    _follow_silver(store, touched, policy)
+    roll_back(store, failed)
 
     effect = F.expr("decode(change_type, 'DELETE', 'REMOVED', 'INSERT', 'RESTORED', 'REVERTED')")
     values = changes.drop(*key, "change_type").columns
     return changes.select(*READING_KEY, effect.alias("effect"), *values)
 
 
-def widen_signal_range(tables: Draft, wider: SignalRange, policy: Policy = Policy()) -> DataFrame:
+def widen_signal_range(store: Store, wider: SignalRange, policy: Policy = Policy()) -> DataFrame:
     """Release the rows that a wider signal range accepts, and tell which of them got published.
 
     A wider range can't invalidate a row, and the quarantine holds every copy of a repeated key.
@@ -99,62 +111,61 @@ def widen_signal_range(tables: Draft, wider: SignalRange, policy: Policy = Polic
     if not wider.covers(policy.signal_range):
         raise ValueError(f"{wider} doesn't cover {policy.signal_range}; that takes a full rebuild")
     feed = tower_feed(replace(policy, signal_range=wider))
-    released = accepted(validate(tables.read(QUARANTINE).select(*BRONZE.columns), feed))
-    touched = released.select("run_id", "event_date").distinct().collect()
-    run_ids, dates = {row.run_id for row in touched}, {row.event_date for row in touched}
-    held = tables.read(QUARANTINE, run_id=run_ids).select(*BRONZE.columns)
-    silver, _ = together(
-        tables.spark,
-        lambda: publish_silver(tables, feed, dates),
-        lambda: publish_quarantine(tables, held, feed, run_ids),
-    )
-    _follow_silver(tables, dates, policy)
+
+    def released_from(tables: Store) -> DataFrame:
+        return accepted(validate(tables.read(QUARANTINE).select(*BRONZE.columns), feed))
+
+    run_ids, dates = released_from(store).agg(*map(F.collect_set, ("run_id", "event_date"))).first()
+    publish_silver(store, feed, dates)
+    _follow_silver(store, dates, policy)
+    held = store.read(QUARANTINE, run_id=run_ids).select(*BRONZE.columns)
+    released = released_from(publish_quarantine(store, held, feed, run_ids).before)
+
     version = [*READING_KEY, "run_id"]
     was_rejected = ~F.col("signal_strength").between(*astuple(policy.signal_range))
-    winners = silver.where(was_rejected).select(*version, F.lit(True).alias("published"))
-    return released.join(winners, version, "left").fillna({"published": False})
+    winners = store.read(SILVER, event_date=dates).where(was_rejected)
+    published = winners.select(*version, F.lit(True).alias("published"))
+    return released.join(published, version, "left").fillna({"published": False})
 
 
 def _repair_table(
-    tables: Draft, table: Table, silver: DataFrame, dates: Collection[date], run_id: str
-) -> tuple[DataFrame, DataFrame]:
-    """Repair one Gold table; gives the report per date and the check of the repaired dates."""
+    store: Store, table: Table, silver: DataFrame, dates: Collection[date], policy: Policy
+) -> tuple[DataFrame, int]:
+    """Repair one Gold table; gives the report per date and the groups that still differ."""
     fresh = materialise(rollup(silver, GOLD_GRAINS[table]), "totals")
-    found = differing_totals(fresh, tables.read(table, event_date=dates), GOLD_GRAINS[table])
+    stored, non_finite = store.read(table, event_date=dates), policy.reconcile_non_finite
+    found = differing_totals(fresh, stored, GOLD_GRAINS[table], non_finite=non_finite)
     plan = found.groupBy("event_date").agg(
         F.expr("count_if(reasons = 'missing_in_gold') AS groups_added"),
         F.expr("count_if(reasons = 'missing_in_silver') AS groups_removed"),
         F.expr("count_if(reasons NOT LIKE 'missing%') AS groups_corrected"),
     )
-    damage = computed(plan)
-    damaged = [row.event_date for row in damage.collect()]
-
-    def sizes(name: str) -> DataFrame:
-        rows = tables.read(table, event_date=damaged)
-        return rows.groupBy("event_date").agg(F.count("*").alias(name))
-
-    report = damage.join(sizes("rows_before"), "event_date", "left")
-    replace_dates(tables, table, fresh.where(is_among(damaged)), damaged)
-    report = report.join(sizes("rows_after"), "event_date", "left").fillna(0)
-    repaired = tables.read(table, event_date=damaged)
-    check = reconciliation_check(silver, repaired, table, {run_id: damaged})
-    return report.select(F.lit(table.name.removeprefix("gold-")).alias("grain"), "*"), check
+    report = computed(plan)
+    damaged = [row.event_date for row in report.collect()]
+    before = replace_dates(store, table, fresh.where(is_among(damaged)), damaged).before.read(table)
+    after = store.read(table, event_date=damaged)
+    for name, rows in (("rows_before", before), ("rows_after", after)):
+        sizes = rows.groupBy("event_date").agg(F.count("*").alias(name))
+        report = report.join(sizes, "event_date", "left").fillna(0)
+    grain = F.lit(table.name.removeprefix("gold-")).alias("grain")
+    return report.select(grain, "*"), count_mismatches(silver, after, table, damaged, policy)
 
 
 def repair_gold(
-    tables: Draft, silver: DataFrame, run_id: str, policy: Policy = Policy()
+    store: Store, silver: DataFrame, run_id: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Republish the Gold dates that disagree with Silver, check them again and log the result.
 
     Dates that Silver no longer holds are left alone. Returns what changed per grain and date.
     """
     dates = distinct_dates(silver)
-    (hourly, hourly_check), (daily, daily_check) = together(
-        tables.spark,
-        lambda: _repair_table(tables, GOLD_HOURLY, silver, dates, run_id),
-        lambda: _repair_table(tables, GOLD_DAILY, silver, dates, run_id),
+    (hourly, hourly_left), (daily, daily_left) = together(
+        store.spark,
+        lambda: _repair_table(store, GOLD_HOURLY, silver, dates, policy),
+        lambda: _repair_table(store, GOLD_DAILY, silver, dates, policy),
     )
-    if tables.has(ANOMALIES):
-        _rescore(tables, distinct_dates(hourly), policy)
-    log_checks(tables, hourly_check.union(daily_check), "gold", policy.feed_id)
+    if store.has(ANOMALIES):
+        _rescore(store, distinct_dates(hourly), policy)
+    checks = checks_of_run(store.spark, run_id, {GOLD_HOURLY: hourly_left, GOLD_DAILY: daily_left})
+    log_checks(store, checks, policy.feed_id)
     return hourly.union(daily)

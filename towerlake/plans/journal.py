@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,9 @@ from pyspark.sql import functions as F
 
 from towerlake.functions.times import instant, utc_now
 from towerlake.layers import LOG_TIMES, MANIFEST, QUALITY_LOG, RUN_LOG
-from towerlake.operators.manifest import load_decisions
 from towerlake.runtime import local_frame
-from towerlake.sources.deliveries import SourceFile
-from towerlake.sources.store import Draft, Store, Table
+from towerlake.sources.deliveries import Delivery, SourceFile
+from towerlake.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
 
@@ -33,15 +33,15 @@ def counts_text(*names: str) -> Column:
     return F.format_string("{" + ", ".join(f"'{name}': %s" for name in names) + "}", *names)
 
 
-def log_checks(tables: Draft, checks: DataFrame, stage: str, feed_id: int) -> None:
-    """Append checks, a few per run, to the quality log in the same release as what they judge."""
-    stamps = {
-        "feed_id": F.lit(feed_id),
-        "stage": F.lit(stage),
-        "check_timestamp_utc": instant(utc_now()),
-    }
-    rows = with_log_date(checks.withColumns(stamps), QUALITY_LOG)
-    tables.append(QUALITY_LOG, rows.coalesce(1), rebalance=False)
+def append_checks(store: Store, checks: DataFrame, rebalance: bool = True) -> None:
+    """Append checks of any number of feeds to the quality log."""
+    rows = with_log_date(checks.withColumn("check_timestamp_utc", instant(utc_now())), QUALITY_LOG)
+    store.append(QUALITY_LOG, rows, rebalance=rebalance)
+
+
+def log_checks(store: Store, checks: DataFrame, feed_id: int) -> None:
+    """Append one feed's checks, a few per run, to the quality log as a single file."""
+    append_checks(store, checks.withColumn("feed_id", F.lit(feed_id)).coalesce(1), rebalance=False)
 
 
 def _error_fields(error: Exception) -> Record:
@@ -49,17 +49,18 @@ def _error_fields(error: Exception) -> Record:
 
 
 def stage_entry(
-    run_id: str, stage: str, started: datetime, result: Record | Exception, status: str = "SUCCESS"
+    delivery: Delivery, stage: str, started: datetime, result: Record | Exception
 ) -> Record:
     """Describe a finished attempt at a stage by its results or its error."""
     failed = isinstance(result, Exception)
+    details = {"processing_date": delivery.processing_date} if failed else result
     return {
-        "run_id": run_id,
+        "run_id": delivery.run_id,
         "stage": stage,
-        "status": "FAILED" if failed else status,
+        "status": "FAILED" if failed else "SUCCESS",
         "started_timestamp_utc": started,
         "completed_timestamp_utc": utc_now(),
-        "details_json": json.dumps({} if failed else result, default=str),
+        "details_json": json.dumps(details, default=str),
         **(_error_fields(result) if failed else {}),
     }
 
@@ -70,7 +71,7 @@ def skip_entry(source: SourceFile, original_run_id: str) -> Record:
         "source_sha256": source.sha256,
         "original_run_id": original_run_id,
     }
-    return stage_entry(source.run_id, "all", utc_now(), details, "SKIPPED")
+    return stage_entry(source, "all", utc_now(), details) | {"status": "SKIPPED"}
 
 
 def manifest_entry(source: SourceFile, result: Record | Exception | None = None) -> Record:
@@ -99,49 +100,33 @@ class Journal:
         self.store = store
         self.feed_id = feed_id
 
-    def record(self, entries: Mapping[Table, Sequence[Record]]) -> None:
-        """Append entries to one or more logs, all or none."""
-
-        def append(tables: Draft) -> None:
-            for log, records in entries.items():
-                if records:
-                    owned = ({"feed_id": self.feed_id} | record for record in records)
-                    rows = with_log_date(local_frame(tables.spark, owned, log.columns), log)
-                    tables.append(log, rows.coalesce(1), rebalance=False)
-
-        self.store.publish(append)
-
-    def earlier_loads(self, sources: Sequence[SourceFile]) -> dict[str, str]:
-        """Map the hashes of content that was loaded before to the run that last loaded it."""
-        tables = self.store.snapshot()
-        if not tables.has(MANIFEST):
-            return {}
-        hashes = sorted({source.sha256 for source in sources})
-        contents = local_frame(
-            tables.spark,
-            ({"feed_id": self.feed_id, "source_sha256": sha256} for sha256 in hashes),
-            {"feed_id": "bigint", "source_sha256": "string"},
-        )
-        events = tables.read(MANIFEST).where(F.col("source_sha256").isin(hashes))
-        known = load_decisions(contents, events).where("decision = 'SKIP'")
-        return {row.source_sha256: row.original_run_id for row in known.collect()}
-
-    def attempt(self, run_id: str, stage: str, work: Callable[[], Record]) -> Record:
+    def record(self, log: Table, entry: Record) -> None:
+        rows = local_frame(self.store.spark, [{"feed_id": self.feed_id} | entry], log.columns)
+        self.store.append(log, with_log_date(rows, log), rebalance=False)
+
+    def earlier_load(self, source: SourceFile) -> str | None:
+        """Name the run that last loaded the same content, if any did."""
+        content = (F.col("feed_id") == self.feed_id) & (F.col("source_sha256") == source.sha256)
+        successes = self.store.read(MANIFEST).where(content & (F.col("status") == "SUCCESS"))
+        latest = successes.orderBy(F.desc("event_timestamp_utc"), F.desc("run_id")).first()
+        return latest.run_id if latest else None
+
+    def attempt(self, delivery: Delivery, stage: str, work: Callable[[], Record]) -> Record:
         """Run a stage and log how it went."""
-        started = utc_now()
-        with self.on_failure(RUN_LOG, lambda error: [stage_entry(run_id, stage, started, error)]):
+        describe = partial(stage_entry, delivery, stage, utc_now())
+        with self.on_failure(RUN_LOG, describe):
             result = work()
-        self.record({RUN_LOG: [stage_entry(run_id, stage, started, result)]})
+        self.record(RUN_LOG, describe(result))
         return result
 
     @contextmanager
-    def on_failure(self, log: Table, describe: Callable[[Exception], list[Record]]) -> Iterator:
+    def on_failure(self, log: Table, describe: Callable[[Exception], Record]) -> Iterator:
         """Log an error of the block and pass it on, even if the log can't be written either."""
         try:
             yield
         except Exception as error:
             try:
-                self.record({log: describe(error)})
+                self.record(log, describe(error))
             except Exception:
                 logger.exception("Couldn't note a failure in the %s", log.name)
             raise

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import SparkSession
 
 from towerlake.functions.times import utc_now
 from towerlake.layers import GOLD_DAILY, GOLD_HOURLY, MANIFEST, RUN_LOG
 from towerlake.operators.health import STAGES
-from towerlake.plans.journal import Journal, Record, manifest_entry, skip_entry
+from towerlake.operators.incidents import LANDING_STAGE
+from towerlake.plans.journal import Journal, Record, manifest_entry, skip_entry, stage_entry
 from towerlake.plans.stages import Run, require_conforming
-from towerlake.settings import Settings
+from towerlake.settings import Policy, Settings
 from towerlake.sources import csv_format
 from towerlake.sources.deliveries import Delivery, SourceFile, inspect
 from towerlake.sources.store import Store
@@ -38,57 +39,73 @@ def expected_delivery(
 
 
 class DailyLoad:
-    """One submission for the file of ``settings.processing_date``.
+    """One submission of a daily file. ``results`` holds those of the stages that have succeeded.
 
     Submitting again under the same run id is always safe: every stage replaces what an earlier
     attempt of the run stored.
     """
 
-    def __init__(
-        self,
+    def __init__(self, store: Store, delivery: Delivery, policy: Policy = Policy()):
+        self.store = store
+        self.delivery = delivery
+        self.journal = Journal(store, policy.feed_id)
+        self.stages = Run(store, delivery.run_id, policy)
+        self.results: dict[str, Record] = {}
+        self.original_run_id: str | None = None
+
+    @classmethod
+    def from_settings(
+        cls,
         spark: SparkSession,
         settings: Settings,
         run_id: str | None = None,
         processed_at: datetime | None = None,
-    ):
-        self.policy = settings.policy
-        self.store = Store(spark, settings.output_root)
-        self.journal = Journal(self.store, self.policy.feed_id)
+    ) -> DailyLoad:
+        """Prepare the load of the file for ``settings.processing_date``."""
         run_id = new_run_id() if run_id is None else run_id
-        self.delivery = expected_delivery(settings, run_id, processed_at or utc_now())
-        run = Run(self.store, run_id, self.policy)
-        self._stages: dict[str, Callable[[], Record]] = {
-            "bronze": lambda: run.bronze(self.source),
-            "silver": run.silver,
-            "gold-hourly": lambda: run.gold(GOLD_HOURLY),
-            "gold-daily": lambda: run.gold(GOLD_DAILY),
-            "monitoring": run.monitoring,
-        }
+        delivery = expected_delivery(settings, run_id, processed_at or utc_now())
+        return cls(Store(spark, settings.output_root), delivery, settings.policy)
 
     @cached_property
     def source(self) -> SourceFile:
-        return inspect(self.store.spark, [self.delivery], self.policy)[0]
+        if isinstance(self.delivery, SourceFile):
+            return self.delivery
+        return inspect(self.store.spark, self.delivery, self.stages.policy)
+
+    def check_landing(self) -> Record:
+        """Describe the file. A missing or rejected one is logged as a failure, which is raised."""
+        describe = partial(stage_entry, self.delivery, LANDING_STAGE, utc_now())
+        with self.journal.on_failure(RUN_LOG, describe):
+            return require_conforming(self.source)
 
     def run_stage(self, stage: str) -> Record:
         """Run one stage and log it. The manifest is neither read nor written."""
-        return self.journal.attempt(self.delivery.run_id, stage, self._stages[stage])
+        work = {
+            "bronze": lambda: self.stages.bronze(self.source),
+            "silver": self.stages.silver,
+            "gold-hourly": partial(self.stages.gold, GOLD_HOURLY),
+            "gold-daily": partial(self.stages.gold, GOLD_DAILY),
+            "monitoring": self.stages.monitoring,
+        }
+        self.results[stage] = self.journal.attempt(self.delivery, stage, work[stage])
+        return self.results[stage]
 
     def begin(self) -> bool:
         """Check the file and mark it RUNNING; False if the same bytes were loaded before."""
-        require_conforming(self.source)
-        original = self.journal.earlier_loads([self.source]).get(self.source.sha256)
+        self.check_landing()
+        original = self.original_run_id = self.journal.earlier_load(self.source)
         if original is None:
-            self.journal.record({MANIFEST: [manifest_entry(self.source)]})
+            self.journal.record(MANIFEST, manifest_entry(self.source))
         else:
             logger.info("Skipping %s: run %s loaded the same bytes", self.source.path, original)
-            self.journal.record({RUN_LOG: [skip_entry(self.source, original)]})
+            self.journal.record(RUN_LOG, skip_entry(self.source, original))
         return original is None
 
-    def run(self) -> dict[str, Record]:
-        """Run all stages and return their results by name; none if the file is skipped."""
-        if not self.begin():
-            return {}
-        with self.journal.on_failure(MANIFEST, lambda error: [manifest_entry(self.source, error)]):
-            results = {stage: self.run_stage(stage) for stage in STAGES}
-        self.journal.record({MANIFEST: [manifest_entry(self.source, results)]})
-        return results
+    def run(self, stages: Sequence[str] = STAGES) -> dict[str, Record]:
+        """Run the stages and return their results by name; none if the file is skipped."""
+        if self.begin():
+            with self.journal.on_failure(MANIFEST, partial(manifest_entry, self.source)):
+                for stage in stages:
+                    self.run_stage(stage)
+            self.journal.record(MANIFEST, manifest_entry(self.source, self.results))
+        return self.results

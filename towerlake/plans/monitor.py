@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.functions.labels import severity
-from towerlake.layers import ANOMALIES, GOLD_DAILY, GOLD_HOURLY, SILVER
-from towerlake.operators.anomalies import overall_status, score_counts
+from towerlake.layers import GOLD_DAILY, GOLD_HOURLY, SILVER
+from towerlake.operators.anomalies import overall_status
 from towerlake.operators.baselines import dates_with_history
 from towerlake.operators.dates import is_among
 from towerlake.operators.reconcile import mismatches
@@ -19,8 +18,8 @@ from towerlake.plans.errors import ReconciliationFailed
 from towerlake.plans.journal import Record, counts_text, log_checks
 from towerlake.plans.publish import GOLD_GRAINS, publish_scores
 from towerlake.runtime import local_frame, together
-from towerlake.settings import Policy
-from towerlake.sources.store import Draft, Table
+from towerlake.settings import Detector, Policy
+from towerlake.sources.store import Store, Table
 
 RECONCILIATION_CHECKS = {
     GOLD_HOURLY: "silver_gold_hourly_reconciliation",
@@ -29,37 +28,21 @@ RECONCILIATION_CHECKS = {
 ANOMALY_CHECK = "historical_anomaly_detection"
 SCORE_COUNTS = ("evaluated_rows", "baseline_eligible_rows", "anomaly_rows")
 
-RunDates = Mapping[str, Collection[date]]
 
+def count_mismatches(
+    silver: DataFrame, gold: DataFrame, table: Table, dates: Collection[date], policy: Policy
+) -> int:
+    """Count the groups of one Gold table that disagree with Silver on some dates."""
+    compared = (rows.where(is_among(dates)) for rows in (silver, gold))
+    return mismatches(*compared, GOLD_GRAINS[table], non_finite=policy.reconcile_non_finite).count()
 
-def _all_dates(run_dates: RunDates) -> set[date]:
-    return set().union(*run_dates.values())
 
-
-def _per_run(daily_counts: DataFrame, run_dates: RunDates) -> DataFrame:
-    """Add up the counts of each run's dates. The result, a row per run, is already computed."""
-    names = daily_counts.drop("event_date").columns
-    days = daily_counts.collect()
-    totals = (
-        {"run_id": run_id}
-        | {name: sum(day[name] for day in days if day.event_date in dates) for name in names}
-        for run_id, dates in run_dates.items()
-    )
-    columns = {"run_id": "string"} | dict.fromkeys(names, "bigint")
-    return local_frame(daily_counts.sparkSession, totals, columns)
-
-
-def reconciliation_check(
-    silver: DataFrame, gold: DataFrame, table: Table, run_dates: RunDates
-) -> DataFrame:
-    """Count for each run the groups of one Gold table that disagree with Silver on its dates."""
-    compared = is_among(_all_dates(run_dates))
-    found = mismatches(silver.where(compared), gold.where(compared), GOLD_GRAINS[table])
-    per_date = found.groupBy("event_date").agg(F.count("*").alias("mismatched_groups"))
+def reconciliation_checks(counts: DataFrame) -> DataFrame:
+    """Describe each ``check_name`` and its ``mismatched_groups`` for the quality log."""
     status = F.expr("if(mismatched_groups = 0, 'PASS', 'FAIL')")
-    return _per_run(per_date, run_dates).withColumns(
+    return counts.withColumns(
         {
-            "check_name": F.lit(RECONCILIATION_CHECKS[table]),
+            "stage": F.lit("gold"),
             "status": status,
             "severity": severity(status),
             "observed_value": F.col("mismatched_groups").cast("string"),
@@ -69,14 +52,20 @@ def reconciliation_check(
     )
 
 
-def _anomaly_check(
-    tables: Draft, hourly: DataFrame, run_dates: RunDates, policy: Policy
-) -> DataFrame:
-    dates, detector = _all_dates(run_dates), policy.detector
-    publish_scores(tables, hourly, detector, dates)
-    per_date = tables.read(ANOMALIES, event_date=dates).groupBy("event_date").agg(*score_counts())
-    return _per_run(per_date, run_dates).withColumns(
+def checks_of_run(spark: SparkSession, run_id: str, mismatched: Mapping[Table, int]) -> DataFrame:
+    counts = (
+        {"run_id": run_id, "check_name": RECONCILIATION_CHECKS[table], "mismatched_groups": groups}
+        for table, groups in mismatched.items()
+    )
+    columns = {"run_id": "string", "check_name": "string", "mismatched_groups": "bigint"}
+    return reconciliation_checks(local_frame(spark, counts, columns))
+
+
+def _anomaly_check(counts: DataFrame, run_id: str, detector: Detector) -> DataFrame:
+    return counts.withColumns(
         {
+            "run_id": F.lit(run_id),
+            "stage": F.lit("gold"),
             "check_name": F.lit(ANOMALY_CHECK),
             "status": overall_status(),
             "severity": severity(overall_status()),
@@ -88,46 +77,48 @@ def _anomaly_check(
 
 
 def monitor(
-    tables: Draft,
+    store: Store,
     silver: DataFrame,
     hourly: DataFrame,
     daily: DataFrame,
-    run_dates: RunDates,
+    run_id: str,
+    dates: Collection[date],
     policy: Policy = Policy(),
 ) -> DataFrame:
-    """Store scores and checks for the dates of some runs, and return three checks per run.
+    """Store scores and checks for the dates of a run, and return the three checks.
 
-    A mismatch doesn't raise here, so that the evidence is published before the run fails.
+    A mismatch doesn't raise here, so that the evidence is stored before the run fails.
     """
-    parts = together(
-        tables.spark,
-        lambda: reconciliation_check(silver, hourly, GOLD_HOURLY, run_dates),
-        lambda: reconciliation_check(silver, daily, GOLD_DAILY, run_dates),
-        lambda: _anomaly_check(tables, hourly, run_dates, policy),
+    *mismatched, scored = together(
+        store.spark,
+        lambda: count_mismatches(silver, hourly, GOLD_HOURLY, dates, policy),
+        lambda: count_mismatches(silver, daily, GOLD_DAILY, dates, policy),
+        lambda: publish_scores(store, hourly, policy.detector, dates),
     )
-    checks = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    log_checks(tables, checks, "gold", policy.feed_id)
-    return checks.select(
-        "run_id", "check_name", "status", "severity", "mismatched_groups", *SCORE_COUNTS
+    counts = local_frame(store.spark, [scored.totals], dict.fromkeys(SCORE_COUNTS, "bigint"))
+    checks = checks_of_run(store.spark, run_id, dict(zip(GOLD_GRAINS, mismatched))).unionByName(
+        _anomaly_check(counts, run_id, policy.detector), allowMissingColumns=True
     )
+    log_checks(store, checks, policy.feed_id)
+    return checks.select("check_name", "status", "severity", "mismatched_groups", *SCORE_COUNTS)
 
 
-def monitor_store(tables: Draft, run_dates: RunDates, policy: Policy) -> DataFrame:
-    """Monitor the draft's own layers, opening only the partitions that the checks need."""
-    dates = _all_dates(run_dates)
+def monitor_store(store: Store, run_id: str, dates: Collection[date], policy: Policy) -> DataFrame:
+    """Monitor the store's own layers, opening only the partitions that the checks need."""
     return monitor(
-        tables,
-        tables.read(SILVER, event_date=dates),
-        tables.read(GOLD_HOURLY, event_date=dates_with_history(dates, policy.detector)),
-        tables.read(GOLD_DAILY, event_date=dates),
-        run_dates,
+        store,
+        store.read(SILVER, event_date=dates),
+        store.read(GOLD_HOURLY, event_date=dates_with_history(dates, policy.detector)),
+        store.read(GOLD_DAILY, event_date=dates),
+        run_id,
+        dates,
         policy,
     )
 
 
-def require_reconciled(checks: DataFrame, run_id: str) -> Record:
-    """Raise if one of the run's checks failed; otherwise summarise its anomaly scores."""
-    found = {check.check_name: check for check in checks.collect() if check.run_id == run_id}
+def require_reconciled(checks: DataFrame) -> Record:
+    """Raise if one of a run's checks failed; otherwise summarise its anomaly scores."""
+    found = {check.check_name: check for check in checks.collect()}
     if failed := [check for check in found.values() if check.status == "FAIL"]:
         counts = (f"{check.check_name}: {check.mismatched_groups}" for check in failed)
         raise ReconciliationFailed(f"Groups that differ from Silver: {', '.join(counts)}")

@@ -7,24 +7,30 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.layers import MANIFEST, RUN_LOG
-from towerlake.operators.incidents import failure_alerts, recoveries, recovery_alerts
-from towerlake.runtime import materialise, work_folder
-from towerlake.sources.store import Draft
+from towerlake.layers import MANIFEST, QUALITY_LOG, RUN_LOG
+from towerlake.operators.notices import notices
+from towerlake.runtime import ddl, materialise, work_folder
+from towerlake.sources.filesystem import FileSystem, literally
+from towerlake.sources.store import Store
 
+# The members of a payload that tell one alert from another.
+_IDENTITY = ("feed_id", "run_id", "stage", "status", "event_timestamp_utc", "check_name")
 
-def alerts_since(tables: Draft, day: date, runbook_url: str | None = None) -> DataFrame:
-    """Give the ``payload_json`` of each failure and recovery that a store logged from a day on."""
-    run_log, manifest = tables.read(RUN_LOG), tables.read(MANIFEST)
-    failed = failure_alerts(run_log.where(F.col("log_date") >= day), manifest, runbook_url)
-    recovered = recoveries(run_log, manifest).where(F.to_date("recovered_at") >= day)
-    all_clear = recovery_alerts(recovered, runbook_url)
-    return failed.select("payload_json").union(all_clear.select("payload_json"))
+
+def notices_since(store: Store, day: date, runbook_url: str | None = None) -> DataFrame:
+    """Give the failures, warnings and recoveries that a store logged from a day on."""
+    logs = (store.read(log) for log in (RUN_LOG, MANIFEST, QUALITY_LOG))
+    return notices(*logs, runbook_url).where(F.to_date("raised_at") >= day)
 
 
 def write_payloads(alerts: DataFrame, outbox: str) -> None:
-    """Write the payloads as JSON lines into a new folder."""
-    alerts.select("payload_json").write.text(outbox)
+    """Append the payloads to a folder of JSON lines, except for alerts that it already holds."""
+    spark, payloads = alerts.sparkSession, alerts.select("payload_json")
+    if FileSystem(spark, outbox).exists(outbox):
+        identity = ddl(dict.fromkeys(_IDENTITY, "string"))
+        sent = spark.read.text(literally(outbox)).select(F.from_json("value", identity).alias("id"))
+        payloads = payloads.join(sent, F.from_json("payload_json", identity) == sent["id"], "anti")
+    payloads.write.mode("append").text(outbox)
 
 
 def hand_to_relay(alerts: DataFrame, outbox: str | None = None) -> DataFrame:

@@ -1,28 +1,30 @@
-"""Steps that write one layer into a draft. Loads, backfills and repairs are made of them."""
+"""Steps that write one layer of a store. Loads, corrections and repairs are made of them."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from towerlake.feeds import TOWER_FEED, Feed, tower_feed
 from towerlake.functions.times import instant, utc_now
-from towerlake.layers import ANOMALIES, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
+from towerlake.layers import ANOMALIES, BRONZE, GOLD_DAILY, GOLD_HOURLY, QUARANTINE, SILVER
+from towerlake.operators.anomalies import score_counts
 from towerlake.operators.baselines import dates_with_history, score_hours
 from towerlake.operators.dates import is_among
 from towerlake.operators.health import ROW_QUALITY_CHECK
-from towerlake.operators.quality import screened_summaries
+from towerlake.operators.quality import apply_gate, verdict_counts
 from towerlake.operators.rollups import DAILY, HOURLY, rollup
 from towerlake.operators.validation import rejected, validate
-from towerlake.operators.versions import build_silver, by_date
-from towerlake.plans.bronze import attach_archive, read_history
+from towerlake.operators.versions import Census, build_silver
+from towerlake.plans.bronze import index_runs, read_history
 from towerlake.plans.journal import counts_text, log_checks
-from towerlake.runtime import computed, together
-from towerlake.settings import Detector, Policy
-from towerlake.sources.store import Draft, Table
+from towerlake.runtime import local_frame, together
+from towerlake.settings import Detector, Gate, Policy
+from towerlake.sources.store import Replaced, Store, Table
 
 GOLD_GRAINS = {GOLD_HOURLY: HOURLY, GOLD_DAILY: DAILY}
 SUMMARY_COUNTS = (
@@ -36,15 +38,19 @@ SUMMARY_COUNTS = (
 Dates = Collection[date] | None
 
 
+def with_update_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("updated_timestamp_utc", instant(utc_now()))
+
+
 def replace_dates(
-    tables: Draft, table: Table, rows: DataFrame, dates: Dates, rebalance: bool = True
-) -> None:
-    """Replace some dates, clearing those that have no rows left, or with None the whole table."""
-    stamped = rows.withColumn("updated_timestamp_utc", instant(utc_now()))
-    if dates is None:
-        tables.rewrite(table, stamped, rebalance=rebalance)
-    else:
-        tables.replace(table, stamped, rebalance=rebalance, event_date=dates)
+    store: Store, table: Table, rows: DataFrame, dates: Dates, **options: Any
+) -> Replaced:
+    """Replace some dates, or with None all, clearing those left empty; counts the new ``rows``.
+
+    Each task writes a file per date. Only for all dates is it worth a shuffle to have fewer.
+    """
+    options = {"totals": [F.count("*").alias("rows")], "rebalance": dates is None} | options
+    return store.replace(table, with_update_time(rows), event_date=dates, **options)
 
 
 def for_quarantine(judged: DataFrame) -> DataFrame:
@@ -53,84 +59,82 @@ def for_quarantine(judged: DataFrame) -> DataFrame:
 
 
 def publish_quarantine(
-    tables: Draft, rows: DataFrame, feed: Feed = TOWER_FEED, run_ids: Collection[str] | None = None
-) -> None:
+    store: Store, rows: DataFrame, feed: Feed = TOWER_FEED, run_ids: Collection[str] | None = None
+) -> Replaced:
     """Store the invalid rows with their reasons, replacing some runs' quarantine or all of it."""
-    invalid = for_quarantine(validate(rows, feed))
-    if run_ids is None:
-        tables.rewrite(QUARANTINE, invalid)
-    else:
-        tables.replace(QUARANTINE, invalid, run_id=run_ids)
+    return store.replace(QUARANTINE, for_quarantine(validate(rows, feed)), run_id=run_ids)
 
 
-def log_summaries(tables: Draft, summaries: DataFrame, policy: Policy) -> None:
-    checks = summaries.withColumns(
+def gate_checks(summaries: DataFrame, gate: Gate) -> DataFrame:
+    """Describe the summaries of runs as checks for the quality log."""
+    return summaries.withColumns(
         {
+            "stage": F.lit("silver"),
             "check_name": F.lit(ROW_QUALITY_CHECK),
             "observed_value": counts_text(*SUMMARY_COUNTS),
-            "expected_value": F.lit(f"invalid_rate < {policy.gate.failure}"),
+            "expected_value": F.lit(f"invalid_rate < {gate.failure}"),
             "handling": F.lit("invalid rows go to quarantine; a failing run isn't published"),
         }
     )
-    log_checks(tables, checks, "silver", policy.feed_id)
 
 
-def screen_runs(
-    tables: Draft, rows: DataFrame, run_ids: Collection[str], policy: Policy
-) -> dict[str, Row]:
-    """Quarantine the invalid rows of some runs and log their summaries, which are returned.
+def screen_run(store: Store, run_id: str, census: Census, policy: Policy) -> Row:
+    """Quarantine a run's invalid rows, and log and return the summary that the same pass takes."""
+    rows, counts = store.read(BRONZE, run_id=[run_id]), Observation()
+    judged = validate(rows, tower_feed(policy), is_even=census.is_even)
+    invalid = for_quarantine(judged.observe(counts, *verdict_counts()))
+    # Without another shuffle the counting tasks are the last, whose results Spark takes only once.
+    store.replace(QUARANTINE, invalid, rebalance=False, run_id=[run_id])
+    columns = {"run_id": "string"} | dict.fromkeys(counts.get, "bigint")
+    totals = local_frame(store.spark, [{"run_id": run_id} | counts.get], columns)
+    summary = apply_gate(totals, policy.gate)
+    log_checks(store, gate_checks(summary, policy.gate), policy.feed_id)
+    return summary.first()
 
-    A run without rows has no summary.
-    """
-    feed = tower_feed(policy)
-    publish_quarantine(tables, rows, feed, run_ids)
-    quarantine = tables.read(QUARANTINE, run_id=run_ids)
-    summaries = computed(screened_summaries(rows, quarantine, feed, policy.gate))
-    log_summaries(tables, summaries, policy)
-    return {summary.run_id: summary for summary in summaries.collect()}
 
+def write_silver(
+    store: Store, history: DataFrame, census: Census, feed: Feed = TOWER_FEED, dates: Dates = None
+) -> Replaced:
+    """Store the Silver that Bronze rows imply. Resolving versions leaves them ready to write."""
+    silver = build_silver(history, feed, census.by_date, census.is_even)
+    return replace_dates(store, SILVER, silver, dates, rebalance=False)
 
-def publish_silver(
-    tables: Draft, feed: Feed = TOWER_FEED, dates: Dates = None, leave_out: Column | None = None
-) -> DataFrame:
-    """Rebuild some dates of Silver, or all of it, from Bronze, and return them as stored.
 
-    ``leave_out`` is a condition for Bronze rows that shouldn't count yet. The rebuild leaves one
-    date in each task, so writing needs no other shuffle.
-    """
-    history = read_history(tables, feed, dates)
-    counted = history if leave_out is None else history.where(~leave_out)
-    replace_dates(tables, SILVER, build_silver(counted, feed, by_date), dates, rebalance=False)
-    return tables.read(SILVER) if dates is None else tables.read(SILVER, event_date=dates)
+def publish_silver(store: Store, feed: Feed = TOWER_FEED, dates: Dates = None) -> Replaced:
+    """Rebuild some dates of Silver, or all of it, in one pass over the Bronze of those dates."""
+    return write_silver(store, *read_history(store, feed, dates), feed, dates)
 
 
-def publish_gold(tables: Draft, table: Table, silver: DataFrame, dates: Dates = None) -> None:
-    """Recompute some dates of one Gold table, or all of it."""
-    readings = silver if dates is None else silver.where(is_among(dates))
-    replace_dates(tables, table, rollup(readings, GOLD_GRAINS[table]), dates)
+def publish_gold(store: Store, table: Table, silver: DataFrame, dates: Dates = None) -> Replaced:
+    """Recompute some dates of one Gold table, or all of it, from the Silver of those dates."""
+    return replace_dates(store, table, rollup(silver, GOLD_GRAINS[table]), dates)
 
 
-def publish_both_gold(tables: Draft, silver: DataFrame, dates: Dates = None) -> None:
+def publish_both_gold(store: Store, silver: DataFrame) -> None:
     together(
-        tables.spark,
-        lambda: publish_gold(tables, GOLD_HOURLY, silver, dates),
-        lambda: publish_gold(tables, GOLD_DAILY, silver, dates),
+        store.spark,
+        lambda: publish_gold(store, GOLD_HOURLY, silver),
+        lambda: publish_gold(store, GOLD_DAILY, silver),
     )
 
 
 def publish_scores(
-    tables: Draft, hourly: DataFrame, detector: Detector = Detector(), dates: Dates = None
-) -> None:
+    store: Store, hourly: DataFrame, detector: Detector = Detector(), dates: Dates = None
+) -> Replaced:
     """Score some dates of hourly Gold, or all of it, reading only the history that they need."""
     if dates is None:
         scores = score_hours(hourly, detector)
     else:
         history = hourly.where(is_among(dates_with_history(dates, detector)))
         scores = score_hours(history, detector).where(is_among(dates))
-    replace_dates(tables, ANOMALIES, scores, dates)
+    return replace_dates(store, ANOMALIES, scores, dates, totals=score_counts())
+
+
+def adopt_history(store: Store, history: DataFrame, feed: Feed = TOWER_FEED) -> None:
+    """Start a store with a copy of existing Bronze rows, and the Silver and Gold they imply."""
 
+    def derive_layers() -> None:
+        write_silver(store, history, index_runs(store, history, feed), feed)
+        publish_both_gold(store, store.read(SILVER))
 
-def adopt_history(tables: Draft, location: str, feed: Feed = TOWER_FEED) -> None:
-    """Start a store from existing Bronze history, with the Silver and Gold that it implies."""
-    attach_archive(tables, location)
-    publish_both_gold(tables, publish_silver(tables, feed))
+    together(store.spark, derive_layers, lambda: store.replace(BRONZE, history, rebalance=False))

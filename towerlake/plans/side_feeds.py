@@ -1,82 +1,209 @@
-"""Feeds beside the main one: folders of many small daily files, and feeds of another shape."""
+"""Feeds beside the main one: folders of many small daily files, and feeds of another shape.
+
+A *sweep* loads the waiting files of all feeds with a fixed number of jobs. Every file is a run of
+its own, and the feed is part of every key, so neither a file nor a feed can hold up another.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.feeds import Feed, tower_feed
-from towerlake.layers import BRONZE, EVENT_TIMES, QUARANTINED, VERDICT
+from towerlake import layers
+from towerlake.feeds import TOWER, Feed, tower_feed
+from towerlake.functions.labels import first_label
+from towerlake.functions.times import instant, utc_now
+from towerlake.layers import MANIFEST, QUARANTINED
+from towerlake.operators.dates import distinct_dates, on_dates
 from towerlake.operators.landing import audit_files
-from towerlake.operators.quality import apply_gate
-from towerlake.operators.validation import accepted, breaks_any, validate
-from towerlake.plans.publish import for_quarantine
-from towerlake.runtime import materialise
+from towerlake.operators.manifest import CONTENT, RUN, load_decisions
+from towerlake.operators.quality import apply_gate, verdict_counts
+from towerlake.operators.reconcile import mismatches
+from towerlake.operators.rollups import rollup
+from towerlake.operators.validation import accepted, validate
+from towerlake.operators.versions import LOAD_ORDER, build_silver
+from towerlake.plans.journal import append_checks, with_log_date
+from towerlake.plans.monitor import RECONCILIATION_CHECKS, reconciliation_checks
+from towerlake.plans.publish import (
+    GOLD_GRAINS,
+    SUMMARY_COUNTS,
+    for_quarantine,
+    gate_checks,
+    with_update_time,
+)
+from towerlake.runtime import materialise, together
 from towerlake.settings import Policy
 from towerlake.sources.deliveries import with_lineage
-from towerlake.sources.folders import list_files, read_lines, with_header_lines
-from towerlake.sources.store import Draft, Table
-
-# A folder per run would be a folder per small file, so these tables have one per sweep.
-_ORIGIN = {"feed_id": "bigint", "source_path": "string", "sweep_id": "string"}
-_BY_SWEEP = ("ingestion_date", "sweep_id")
-FOLDER_BRONZE = Table("folder-bronze", BRONZE.columns | _ORIGIN, _BY_SWEEP, ("feed_id", "run_id"))
-FOLDER_QUARANTINE = Table(
-    "folder-quarantine",
-    FOLDER_BRONZE.columns | EVENT_TIMES | VERDICT | QUARANTINED,
-    _BY_SWEEP,
-    FOLDER_BRONZE.order_by,
-)
+from towerlake.sources.folders import list_files, read_files, with_hashes, with_header_lines
+from towerlake.sources.store import Store, Table
+
+_FEED = {"feed_id": "bigint"}
+_FEED_DATE = ["feed_id", "event_date"]
+
+
+def _by_sweep(table: Table) -> Table:
+    """A folder per run would be a folder per small file, so these tables have one per sweep."""
+    columns = table.columns | _FEED | {"source_path": "string", "sweep_id": "string"}
+    return Table(f"folder-{table.name}", columns, ("sweep_id",), tuple(RUN), table.clustered_by)
+
+
+def _of_feeds(table: Table, **more: str) -> Table:
+    return replace(table, name=f"folder-{table.name}", columns=_FEED | table.columns | more)
 
 
-def ingest_folder(
-    tables: Draft,
-    root: str,
-    registry: DataFrame,
-    sweep_id: str,
-    processed_at: datetime,
-    policy: Policy = Policy(),
-) -> DataFrame:
-    """Load all conforming files below ``root`` at once, and give each its own gate verdict.
+FOLDER_BRONZE, FOLDER_QUARANTINE = _by_sweep(layers.BRONZE), _by_sweep(layers.QUARANTINE)
+FOLDER_SILVER = _of_feeds(layers.SILVER)
+FOLDER_GOLD = {table: _of_feeds(table, last_file_id="bigint") for table in GOLD_GRAINS}
 
-    ``registry`` assigns a ``file_id`` and a ``feed_id`` to each ``source_path``. Every file is a
-    run of its own, so duplicates count within a file. Repeating a sweep replaces its rows.
+
+class Sweep:
+    """One pass over the landing folders below a qualified ``root``. Repeating it replaces its rows.
+
+    ``registry`` gives each ``source_path`` a ``file_id``, a ``feed_id`` and its ``modified_at``.
     """
-    feed = tower_feed(policy)
-    listed = with_header_lines(list_files(tables.spark, root), root)
-    files = materialise(listed, "landed-files").join(registry, "source_path")
-    runs = (
-        audit_files(files, policy.file_prefix)
-        .where("accepted")
-        .select("source_path", "file_id", "feed_id", "file_date")
-        .withColumn("run_id", F.expr("'file-' || file_id"))
-    )
-    lines = read_lines(tables.spark, root, policy.file_prefix).join(runs, "source_path")
-    rows = with_lineage(lines, processed_at, policy).withColumn("sweep_id", F.lit(sweep_id))
-    tables.replace(FOLDER_BRONZE, rows, sweep_id=[sweep_id])
-
-    bronze = tables.read(FOLDER_BRONZE, sweep_id=[sweep_id])
-    tables.replace(FOLDER_QUARANTINE, for_quarantine(validate(bronze, feed)), sweep_id=[sweep_id])
-    received = (
-        feed.standardise(bronze)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("input_rows"),
-            F.count("corrupt_record").alias("corrupt_rows"),
-            F.count_if(breaks_any(feed.warnings)).alias("warning_rows"),
+
+    def __init__(
+        self, store: Store, root: str, registry: DataFrame, sweep_id: str, policy: Policy = Policy()
+    ):
+        self.store = store
+        self.root = root
+        self.registry = registry.select("source_path", "file_id", "feed_id", "modified_at")
+        self.sweep_id = sweep_id
+        self.policy = policy
+        self.feed = replace(tower_feed(policy), sender=("feed_id", *TOWER))
+
+    def ingest(self) -> DataFrame:
+        """Store Bronze and quarantine for all conforming files, and give each its gate verdict."""
+        return self._screen(self._conforming(), self.sweep_id)
+
+    def load(self) -> None:
+        """Take the content that the manifest has no success for all the way to reconciled Gold.
+
+        Files count in order of arrival. A copy of a file in the same sweep is loaded only if that
+        file fails the gate.
+        """
+        hashed = with_hashes(self._conforming(), self.root)
+        copy = F.row_number().over(Window.partitionBy(*CONTENT).orderBy(*LOAD_ORDER))
+        waiting = load_decisions(hashed, self.store.read(MANIFEST)).where("decision <> 'SKIP'")
+        waiting = materialise(waiting.withColumn("copy", copy), "waiting-files")
+        verdicts = self._start(waiting.where("copy = 1"), self.sweep_id)
+        failed = verdicts.where("status = 'FAIL'")
+        again = waiting.where("copy > 1").join(failed, CONTENT, "semi")
+        if not again.isEmpty():
+            verdicts = verdicts.unionByName(self._start(again, self._own_sweeps[1]))
+        self._finish(verdicts, self._publish(verdicts.where("status <> 'FAIL'")))
+
+    @property
+    def _own_sweeps(self) -> list[str]:
+        return [self.sweep_id, f"{self.sweep_id}-copies"]
+
+    def _conforming(self) -> DataFrame:
+        listed = with_header_lines(list_files(self.store.spark, self.root), self.root)
+        files = materialise(listed, "landed-files").join(self.registry, "source_path")
+        # Runs are ordered as text, so these ids sort as their files' numbers do.
+        number = f"if(file_id < 0, '-', '') || lpad(file_id & {2**63 - 1}, 19, '0')"
+        return (
+            audit_files(files, self.policy.file_prefix)
+            .where("accepted")
+            .selectExpr(
+                *("source_path", "file_id", "feed_id", "file_date"),
+                "modified_at AS processed_timestamp_utc",
+                f"'file-' || {number} AS run_id",
+            )
+        )
+
+    def _screen(self, files: DataFrame, sweep_id: str) -> DataFrame:
+        store, own = self.store, {"sweep_id": [sweep_id]}
+        lines = read_files(files, self.root).withColumn("sweep_id", F.lit(sweep_id))
+        rows = with_lineage(lines, F.col("processed_timestamp_utc"), self.policy)
+        store.replace(FOLDER_BRONZE, rows, rebalance=False, **own)
+        bronze = store.read(FOLDER_BRONZE, **own)
+        store.replace(FOLDER_QUARANTINE, for_quarantine(validate(bronze, self.feed)), **own)
+        received = (
+            validate(bronze, self.feed, check_duplicates=False)
+            .groupBy("run_id")
+            .agg(*verdict_counts(), F.count("corrupt_record").alias("corrupt_rows"))
+            .drop("invalid_rows")
+        )
+        quarantine = store.read(FOLDER_QUARANTINE, **own)
+        invalid = quarantine.groupBy("run_id").agg(F.count("*").alias("invalid_rows"))
+        counts = files.join(received, "run_id", "left").join(invalid, "run_id", "left").fillna(0)
+        return apply_gate(counts, self.policy.gate)
+
+    def _start(self, files: DataFrame, sweep_id: str) -> DataFrame:
+        name = F.substring_index("source_path", "/", -1).alias("filename")
+        self._record(files, F.lit("RUNNING"), F.struct(name))
+        return materialise(self._screen(files, sweep_id), "verdicts")
+
+    def _publish(self, passed: DataFrame) -> DataFrame:
+        """Rebuild each feed's dates as its last passing file leaves them, and reconcile them.
+
+        A mismatch counts against the run that rebuilt its date.
+        """
+        store, load = self.store, F.struct(*LOAD_ORDER)
+        touched = self.feed.standardise(store.read(FOLDER_BRONZE, sweep_id=[self.sweep_id]))
+        rebuilds = materialise(
+            passed.join(touched.select("run_id", "event_date").dropna().distinct(), "run_id")
+            .groupBy(*_FEED_DATE)
+            .agg(F.max(load).alias("last"), F.max_by("file_id", load).alias("last_file_id")),
+            "rebuilds",
         )
-    )
-    quarantine = tables.read(FOLDER_QUARANTINE, sweep_id=[sweep_id])
-    invalid = quarantine.groupBy("run_id").agg(F.count("*").alias("invalid_rows"))
-    counts = runs.join(received, "run_id", "left").join(invalid, "run_id", "left").fillna(0)
-    return apply_gate(counts, policy.gate)
+        dates = distinct_dates(rebuilds)
+
+        def replace_rebuilt(table: Table, rows: DataFrame) -> DataFrame:
+            others = store.read(table, event_date=dates).join(rebuilds, _FEED_DATE, "anti")
+            fresh = with_update_time(rows).select(*table.columns)
+            store.replace(table, fresh.unionByName(others), event_date=dates)
+            return store.read(table, event_date=dates)
+
+        def publish_gold(grain: Table) -> DataFrame:
+            groups = ("feed_id", *GOLD_GRAINS[grain])
+            totals = rollup(silver, groups).join(rebuilds, _FEED_DATE)
+            gold = replace_rebuilt(FOLDER_GOLD[grain], totals)
+            found = mismatches(silver, gold, groups, non_finite=self.policy.reconcile_non_finite)
+            return (
+                rebuilds.join(found.groupBy(*_FEED_DATE).count(), _FEED_DATE, "left")
+                .groupBy("feed_id", "last.run_id")
+                .agg(F.expr("coalesce(sum(count), 0) AS mismatched_groups"))
+                .withColumn("check_name", F.lit(RECONCILIATION_CHECKS[grain]))
+            )
+
+        history = self.feed.standardise(on_dates(store.read(FOLDER_BRONZE), dates, self.feed))
+        came_later = F.col("sweep_id").isin(self._own_sweeps) & (load > F.col("last"))
+        visible = history.join(rebuilds, _FEED_DATE).where(~came_later).select(*history.columns)
+        silver = replace_rebuilt(FOLDER_SILVER, build_silver(visible, self.feed))
+        counts = together(store.spark, *(partial(publish_gold, grain) for grain in GOLD_GRAINS))
+        return materialise(reconciliation_checks(reduce(DataFrame.union, counts)), "checks")
+
+    def _finish(self, verdicts: DataFrame, reconciled: DataFrame) -> None:
+        gated = gate_checks(verdicts, self.policy.gate)
+        append_checks(self.store, gated.unionByName(reconciled, allowMissingColumns=True))
+        differing = reconciled.groupBy(*RUN).agg(F.expr("bool_or(status = 'FAIL') AS differs"))
+        error = first_label(
+            {"GateFailed": F.col("status") == "FAIL", "ReconciliationFailed": F.col("differs")}
+        )
+        self._record(
+            verdicts.join(differing, RUN, "left"),
+            first_label({"SUCCESS": error.isNull()}, "FAILED"),
+            F.struct(error.alias("error_type"), *SUMMARY_COUNTS),
+        )
+
+    def _record(self, files: DataFrame, status: Column, details: Column) -> None:
+        event = {
+            "processing_date": F.col("file_date"),
+            "status": status,
+            "event_timestamp_utc": instant(utc_now()),
+            "details_json": F.to_json(details),
+        }
+        self.store.append(MANIFEST, with_log_date(files.withColumns(event), MANIFEST))
 
 
-def screen_feed(tables: Draft, name: str, rows: DataFrame, feed: Feed, run_id: str) -> DataFrame:
+def screen_feed(store: Store, name: str, rows: DataFrame, feed: Feed, run_id: str) -> DataFrame:
     """Quarantine the invalid rows of one run of any feed, and return the valid ones."""
     judged = validate(rows.withColumn("run_id", F.lit(run_id)), feed)
     quarantine = Table(f"{name}-quarantine", dict(judged.dtypes) | QUARANTINED, ("run_id",))
-    tables.replace(quarantine, for_quarantine(judged), run_id=[run_id])
+    store.replace(quarantine, for_quarantine(judged), run_id=[run_id])
     return accepted(judged)

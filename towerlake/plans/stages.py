@@ -7,94 +7,83 @@ from datetime import date
 from pyspark.sql import Row
 
 from towerlake.feeds import tower_feed
-from towerlake.layers import SILVER
-from towerlake.plans.bronze import publish_bronze, read_runs, run_dates
+from towerlake.layers import BRONZE, SILVER
+from towerlake.operators.versions import Census
+from towerlake.plans.bronze import publish_bronze, run_census
 from towerlake.plans.errors import GateFailed, SourceRejected, UnknownRun
 from towerlake.plans.journal import Record
 from towerlake.plans.monitor import monitor_store, require_reconciled
-from towerlake.plans.publish import SUMMARY_COUNTS, publish_gold, publish_silver, screen_runs
-from towerlake.settings import Gate, Policy
+from towerlake.plans.publish import SUMMARY_COUNTS, publish_gold, publish_silver, screen_run
+from towerlake.settings import Policy
 from towerlake.sources.deliveries import SourceFile
-from towerlake.sources.store import Draft, Store, Table
+from towerlake.sources.store import Store, Table
 
 
-def require_conforming(source: SourceFile) -> None:
+def require_conforming(source: SourceFile) -> Record:
+    """Raise if the file breaks the landing contract; otherwise describe it."""
     if source.problem:
         raise SourceRejected(f"{source.problem}: {source.path}")
-
-
-def require_rows(summary: Row | None, run_id: str) -> Row:
-    if summary is None:
-        raise UnknownRun(f"Bronze has no rows of run {run_id!r}; all stages need the same run id")
-    return summary
-
-
-def require_passed(summary: Row, gate: Gate) -> None:
-    if summary.status == "FAIL":
-        raise GateFailed(
-            f"{summary.invalid_rows} of {summary.input_rows} rows are invalid;"
-            f" the gate closes at {gate.failure:.2%}"
-        )
-
-
-def bronze_result(source: SourceFile, rows: int) -> Record:
     return {
-        "rows": rows,
+        "source_path": source.path,
         "filename": source.name,
         "size_bytes": source.size_bytes,
+        "modified_at": source.modified_at,
         "source_sha256": source.sha256,
     }
 
 
-def silver_result(summary: Row, published_rows: int) -> Record:
-    return {"published_rows": published_rows} | {name: summary[name] for name in SUMMARY_COUNTS}
-
-
 class Run:
-    """Each stage publishes its own layer and returns its results for the run log."""
+    """Each stage publishes its own layer and returns its results for the run log.
+
+    ``summary`` is the gate's, once the Silver stage has come that far.
+    """
 
     def __init__(self, store: Store, run_id: str, policy: Policy = Policy()):
         self.store = store
         self.run_id = run_id
         self.policy = policy
         self.feed = tower_feed(policy)
+        self.summary: Row | None = None
+        self._census: Census | None = None
+
+    def census(self) -> Census:
+        self._census = self._census or run_census(self.store, self.run_id, self.feed)
+        return self._census
 
     def dates(self) -> list[date]:
         """List the event dates that the run touches."""
-        if dates := run_dates(self.store.snapshot(), self.run_id, self.feed):
+        if dates := self.census().dates:
             return dates
-        raise UnknownRun(
-            f"Bronze has no event dates of run {self.run_id!r}; all stages need the same run id"
-        )
+        raise self._unknown("event dates")
 
     def bronze(self, source: SourceFile) -> Record:
-        require_conforming(source)
-        counts = self.store.publish(lambda tables: publish_bronze(tables, [source], self.policy))
-        return bronze_result(source, counts[source.run_id])
+        described, self._census = require_conforming(source), None
+        return {"rows": publish_bronze(self.store, [source], self.policy)} | described
 
     def silver(self) -> Record:
         """Publish the quarantine and the summary first, so that a failing run leaves evidence."""
-        summary = self.store.publish(self._screen)
-        require_passed(summary, self.policy.gate)
-        dates = self.dates()
-        rebuilt = self.store.publish(lambda tables: publish_silver(tables, self.feed, dates))
-        return silver_result(summary, rebuilt.count()) | {"affected_dates": dates}
+        if self.run_id not in self.store.partitions(BRONZE, "run_id"):
+            raise self._unknown("rows")
+        summary = self.summary = screen_run(self.store, self.run_id, self.census(), self.policy)
+        if summary.status == "FAIL":
+            raise GateFailed(
+                f"{summary.invalid_rows} of {summary.input_rows} rows are invalid;"
+                f" the gate closes at {self.policy.gate.failure:.2%}"
+            )
+        published = publish_silver(self.store, self.feed, self.dates()).totals["rows"]
+        counts = {name: summary[name] for name in SUMMARY_COUNTS}
+        return {"published_rows": published, **counts, "affected_dates": self.dates()}
 
     def gold(self, table: Table) -> Record:
         dates = self.dates()
-        self.store.publish(
-            lambda tables: publish_gold(tables, table, tables.read(SILVER, event_date=dates), dates)
-        )
-        return {"rows": self.store.read(table, event_date=dates).count(), "affected_dates": dates}
+        written = publish_gold(self.store, table, self.store.read(SILVER, event_date=dates), dates)
+        return written.totals | {"affected_dates": dates}
 
     def monitoring(self) -> Record:
-        dates = self.dates()
-        checks = self.store.publish(
-            lambda tables: monitor_store(tables, {self.run_id: dates}, self.policy)
-        )
-        return require_reconciled(checks, self.run_id) | {"affected_dates": dates}
+        checks = monitor_store(self.store, self.run_id, self.dates(), self.policy)
+        return require_reconciled(checks) | {"affected_dates": self.dates()}
 
-    def _screen(self, tables: Draft) -> Row:
-        own = [self.run_id]
-        summaries = screen_runs(tables, read_runs(tables, own), own, self.policy)
-        return require_rows(summaries.get(self.run_id), self.run_id)
+    def _unknown(self, lacking: str) -> UnknownRun:
+        return UnknownRun(
+            f"Bronze has no {lacking} of run {self.run_id!r}; all stages need the same run id"
+        )

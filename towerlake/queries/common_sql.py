@@ -13,6 +13,7 @@ GOLD_MEASURES = """
 READING_KEY = "region, tower_id, epoch_seconds"
 NEWEST_FIRST = f"PARTITION BY {READING_KEY} ORDER BY processed_timestamp_utc DESC, run_id DESC"
 HEADER = "'tower_id,region,timestamp,signal_strength,data_volume_mb'"
+_DECIMAL = "'^([-+.0-9eE]+|NaN|Inf|-Inf)$'"
 
 
 def judged(
@@ -96,8 +97,8 @@ def parsed(lines: str) -> str:
             try_cast(regexp_extract(fields[1], '^[-+]?[0-9]+$') AS BIGINT) AS tower_id,
             fields[2] AS region,
             try_cast(regexp_extract(fields[3], '^[-+]?[0-9]+$') AS BIGINT) AS epoch_seconds,
-            try_cast(fields[4] AS DOUBLE) AS signal_strength,
-            try_cast(fields[5] AS DOUBLE) AS data_volume_mb
+            try_cast(regexp_extract(fields[4], {_DECIMAL}) AS DOUBLE) AS signal_strength,
+            try_cast(regexp_extract(fields[5], {_DECIMAL}) AS DOUBLE) AS data_volume_mb
         FROM (
             SELECT *, list_transform(
                 regexp_extract_all(',' || line_text, ',("[^"]*"|[^,]*)', 1),

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from towerlake.functions.times import utc_now
+from towerlake.functions.times import instant, utc_now
+from towerlake.layers import GOLD_DAILY, GOLD_MEASURES, MANIFEST
 from towerlake.operators import incidents, landing
 from towerlake.operators.manifest import load_decisions
+from towerlake.plans.journal import with_log_date
 from towerlake.plans.load import new_run_id
 from towerlake.plans.outbox import hand_to_relay
-from towerlake.plans.side_feeds import ingest_folder
+from towerlake.plans.side_feeds import FOLDER_GOLD, Sweep
 from towerlake.sources.archive import read_table
 from towerlake.sources.store import Store
 from towerlake.sources.unpack import new_landing_folder, unpack_files
@@ -48,7 +51,8 @@ def file_freshness(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = EXPECTED_PERIOD
 ) -> DataFrame:
     """Find the daily files of a period that came late or never."""
-    return landing.freshness(_files(spark, data_dir), *period).drop("deadline")
+    files = _files(spark, data_dir)
+    return landing.freshness(files, files, *period).drop("deadline")
 
 
 def missing_file_alerts(
@@ -57,10 +61,17 @@ def missing_file_alerts(
     outbox: str | None = None,
     runbook_url: str | None = None,
     period: tuple[date, date] = EXPECTED_PERIOD,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Build an alert for every daily file that never came, and leave the payloads for a relay."""
-    arrivals = landing.freshness(_files(spark, data_dir), *period)
-    return hand_to_relay(incidents.missing_file_alerts(arrivals, runbook_url), outbox)
+    """Build an alert for every daily file that is overdue, and leave the payloads for a relay.
+
+    A feed that only the manifest knows owes its files too. ``as_of`` is the present by default.
+    """
+    files, as_of = _files(spark, data_dir), as_of or utc_now()
+    feeds = read_table(spark, data_dir, "manifest_events").unionByName(files, True)
+    arrived = files.where(F.col("modified_at") <= instant(as_of))
+    arrivals = landing.freshness(arrived, feeds, *period)
+    return hand_to_relay(incidents.missing_file_alerts(arrivals, as_of, runbook_url), outbox)
 
 
 def corrupt_line_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +81,24 @@ def corrupt_line_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.corrupt_line_causes(lines)
 
 
-def landing_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a folder tree of small daily files at once; gives each file's counts and verdict."""
+def _sweep(spark: SparkSession, data_dir: str) -> Sweep:
+    """Restore the landing folders, and prepare a sweep of them into a new store."""
     files, root = read_table(spark, data_dir, "landing_files"), new_landing_folder(spark)
     unpack_files(files, root)
-    registry = files.select("source_path", "file_id", "feed_id")
-    verdicts = Store.scratch(spark).publish(
-        lambda tables: ingest_folder(tables, root, registry, new_run_id(), utc_now())
-    )
+    return Sweep(Store.scratch(spark), root, files, new_run_id())
+
+
+def landing_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder tree of small daily files at once; gives each file's counts and verdict."""
     counts = ("input_rows", "corrupt_rows", "invalid_rows", "warning_rows")
+    verdicts = _sweep(spark, data_dir).ingest()
     return verdicts.select("file_id", "feed_id", "file_date", *counts, "status")
+
+
+def side_feeds_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the waiting files of all side feeds to reconciled Gold; gives each feed's daily Gold."""
+    sweep, events = _sweep(spark, data_dir), read_table(spark, data_dir, "manifest_events")
+    sweep.store.append(MANIFEST, with_log_date(events, MANIFEST))
+    sweep.load()
+    gold = sweep.store.read(FOLDER_GOLD[GOLD_DAILY])
+    return gold.select("feed_id", "region", "event_date", *GOLD_MEASURES, "last_file_id")

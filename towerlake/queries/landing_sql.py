@@ -1,6 +1,6 @@
 """The results of the landing queries, in plain SQL."""
 
-from towerlake.queries.common_sql import HEADER, judged, parsed
+from towerlake.queries.common_sql import GOLD_MEASURES, HEADER, READING_KEY, judged, parsed
 
 AUDITED_FILES = rf"""(
     SELECT *, problems = '' AS accepted FROM (
@@ -71,7 +71,11 @@ MISSING_FILE_HEADLINES = f"""
 SELECT feed_id, processing_date, processing_date + INTERVAL 32 HOURS AS deadline,
     'No file for ' || processing_date || ' has arrived' AS message,
     '[MISSING] feed-' || feed_id || ' / landing: ' || message AS alert_text
-FROM ({FILE_FRESHNESS}) WHERE status = 'MISSING'"""
+FROM (
+    SELECT feed_id, DATE '2024-11-04' + unnest(range(10))::INT AS processing_date
+    FROM (SELECT feed_id FROM landing_files UNION SELECT feed_id FROM manifest_events)
+    EXCEPT SELECT feed_id, file_date FROM {AUDITED_FILES}
+)"""
 
 _CONFORMING_LINES = f"""(
     SELECT l.* FROM delivery_lines l JOIN deliveries USING (delivery_id)
@@ -99,3 +103,25 @@ SELECT file_id, feed_id, f.file_date, count(run_id) AS input_rows,
          ELSE 'PASS' END AS status
 FROM {AUDITED_FILES} f LEFT JOIN {judged(parsed(_ACCEPTED_LINES))} ON run_id = file_id
 WHERE accepted GROUP BY file_id, feed_id, f.file_date"""
+
+SIDE_FEEDS_LOAD = f"""
+WITH waiting AS MATERIALIZED (
+    SELECT file_id, feed_id, source_sha256, status,
+        row_number() OVER (ORDER BY modified_at, file_id) AS place
+    FROM ({SOURCES_TO_PROCESS}) JOIN ({LANDING_FOLDER_INGEST}) USING (file_id, feed_id)
+    JOIN landing_files USING (file_id, feed_id) WHERE decision <> 'SKIP'
+), received AS MATERIALIZED (
+    FROM waiting w JOIN {judged(parsed(_ACCEPTED_LINES))} ON run_id = file_id
+    WHERE NOT EXISTS (
+        FROM waiting e WHERE e.feed_id = w.feed_id AND e.source_sha256 = w.source_sha256
+            AND e.place < w.place AND e.status <> 'FAIL'
+    )
+), rebuilds AS (
+    SELECT feed_id, event_date, max(place) AS last_place, arg_max(file_id, place) AS last_file_id
+    FROM received WHERE status <> 'FAIL' GROUP BY ALL
+), published AS (
+    FROM received JOIN rebuilds USING (feed_id, event_date) WHERE place <= last_place
+    QUALIFY row_number() OVER (PARTITION BY feed_id, {READING_KEY} ORDER BY place DESC) = 1
+        AND quality_errors = ''
+)
+SELECT feed_id, region, event_date, {GOLD_MEASURES}, last_file_id FROM published GROUP BY ALL"""

@@ -7,94 +7,124 @@ from __future__ import annotations
 
 import json
 import posixpath
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlake.feeds import TOWER_FEED
-from towerlake.layers import BRONZE, GOLD_DAILY, GOLD_HOURLY, GOLD_MEASURES, PARSED_LINE, RUN_LOG
+from towerlake.functions.times import instant
+from towerlake.layers import (
+    ANOMALIES,
+    BRONZE,
+    GOLD_DAILY,
+    GOLD_HOURLY,
+    GOLD_MEASURES,
+    PARSED_LINE,
+    RUN_LOG,
+    SILVER,
+)
+from towerlake.operators.anomalies import moved_baselines
 from towerlake.operators.dates import is_among
 from towerlake.operators.health import STAGES
 from towerlake.operators.landing import conforming
-from towerlake.operators.quality import run_summaries
-from towerlake.plans.backlog import Backlog, last_rebuilders
-from towerlake.plans.bronze import publish_bronze
+from towerlake.plans.backlog import Admission, admit, last_rebuilders, load_backlog, prepare
+from towerlake.plans.bronze import publish_bronze, roll_back
+from towerlake.plans.corrections import rescore_after
 from towerlake.plans.errors import reporting_refusals
+from towerlake.plans.landing import check_arrivals
 from towerlake.plans.load import DailyLoad, new_run_id
-from towerlake.plans.publish import adopt_history
-from towerlake.runtime import local_frame, together, work_folder
-from towerlake.settings import Settings
-from towerlake.sources.archive import read_table, table_path
-from towerlake.sources.deliveries import Delivery, inspect, read_bronze
-from towerlake.sources.store import Store, partition_values
+from towerlake.plans.outbox import write_payloads
+from towerlake.plans.publish import adopt_history, publish_quarantine, publish_scores
+from towerlake.runtime import local_frame, materialise, together, work_folder
+from towerlake.settings import Policy, Settings
+from towerlake.sources.archive import read_table
+from towerlake.sources.deliveries import Delivery
+from towerlake.sources.store import Store
 from towerlake.sources.unpack import unpack_deliveries
 
+# In a queue, a NaN volume that is already published must not fail every later run on its date, and
+# so have each resent copy loaded again.
+QUEUE_POLICY = Policy(reconcile_non_finite=True)
 
-def _unpack(spark: SparkSession, data_dir: str, only_next: bool = False) -> dict[int, Delivery]:
-    """Restore all deliveries as files, or only the earliest that meets the landing contract."""
-    deliveries = read_table(spark, data_dir, "deliveries")
-    if only_next:
-        deliveries = conforming(deliveries).orderBy("arrived_at", "delivery_id").limit(1)
-    lines = read_table(spark, data_dir, "delivery_lines")
-    return unpack_deliveries(deliveries, lines, work_folder(spark, "landing"))
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "deliveries")
+
+
+def _next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick the earliest delivery that meets the landing contract."""
+    return conforming(_deliveries(spark, data_dir)).orderBy("arrived_at", "delivery_id").limit(1)
+
+
+def _unpack(
+    deliveries: DataFrame, data_dir: str, lines: str = "delivery_lines"
+) -> dict[int, Delivery]:
+    spark = deliveries.sparkSession
+    folder = work_folder(spark, "landing")
+    return unpack_deliveries(deliveries, read_table(spark, data_dir, lines), folder)
 
 
 def _store_and_queue(
-    spark: SparkSession, data_dir: str, only_next: bool = False
+    deliveries: DataFrame, data_dir: str, lines: str = "delivery_lines"
 ) -> tuple[Store, list[Delivery]]:
     """Start a store from the archived Bronze history, with deliveries waiting to be loaded."""
-    store, bronze = Store.scratch(spark), table_path(data_dir, "bronze_readings")
+    store = Store.scratch(deliveries.sparkSession)
     queue, _ = together(
-        spark,
-        lambda: _unpack(spark, data_dir, only_next),
-        lambda: store.publish(lambda tables: adopt_history(tables, bronze)),
+        store.spark,
+        lambda: _unpack(deliveries, data_dir, lines),
+        lambda: adopt_history(store, read_table(store.spark, data_dir, "bronze_readings")),
     )
     return store, list(queue.values())
 
 
-def _settings(store: Store, delivery: Delivery) -> Settings:
+def _submission(store: Store, delivery: Delivery, **changes: str | datetime) -> DailyLoad:
     """Configure a load as a scheduler would: a settings file, with overrides for the day."""
     path = f"{work_folder(store.spark, 'settings')}/load.json"
     store.files.create_text(path, json.dumps({"output_root": store.root}))
-    return Settings.from_file(
+    settings = Settings.from_file(
         store.files.qualify(path),
         input_path=posixpath.dirname(delivery.path),
         processing_date=delivery.processing_date,
     )
+    run = {"run_id": delivery.run_id, "processed_at": delivery.processed_at} | changes
+    return DailyLoad.from_settings(store.spark, settings, **run)
 
 
 def _daily_gold(store: Store) -> DataFrame:
     return store.read(GOLD_DAILY).select("region", "event_date", *GOLD_MEASURES)
 
 
+def _with_last_runs(rows: DataFrame, queue: Sequence[Admission]) -> DataFrame:
+    last_runs = local_frame(
+        rows.sparkSession,
+        ({"event_date": day, "last_run_id": run} for day, run in last_rebuilders(queue).items()),
+        {"event_date": "date", "last_run_id": "string"},
+    )
+    return rows.join(last_runs, "event_date", "left").select(*rows.columns, "last_run_id")
+
+
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the next daily file end to end; gives all hourly Gold, marking the rebuilt dates."""
-    store, queue = _store_and_queue(spark, data_dir, only_next=True)
-    untouched = set(store.release().folders[GOLD_HOURLY.name])
-    for delivery in queue:
-        settings = _settings(store, delivery)
-        with reporting_refusals():
-            DailyLoad(spark, settings, delivery.run_id, delivery.processed_at).run()
-    written = set(store.release().folders[GOLD_HOURLY.name]) - untouched
-    rebuilt = is_among([partition_values(folder)["event_date"] for folder in written])
+    store, queue = _store_and_queue(_next_delivery(spark, data_dir), data_dir)
+    rebuilt = last_rebuilders([admit(_submission(store, delivery)) for delivery in queue])
     return store.read(GOLD_HOURLY).select(
-        "region", "event_hour_utc", *GOLD_MEASURES, rebuilt.alias("rebuilt")
+        "region", "event_hour_utc", *GOLD_MEASURES, is_among(rebuilt).alias("rebuilt")
     )
 
 
 def staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit the five stages one by one, then Silver under an unknown run id; gives the run log."""
-    store, queue = _store_and_queue(spark, data_dir, only_next=True)
+    store, queue = _store_and_queue(_next_delivery(spark, data_dir), data_dir)
     for delivery in queue:
-        settings = _settings(store, delivery)
         with reporting_refusals():
             for stage in STAGES:
-                DailyLoad(spark, settings, delivery.run_id, delivery.processed_at).run_stage(stage)
+                _submission(store, delivery).run_stage(stage)
     unknown_run = new_run_id()
     with reporting_refusals():
         no_file = Settings(work_folder(spark, "landing"), store.root, date.today())
-        DailyLoad(spark, no_file, unknown_run).run_stage("silver")
+        DailyLoad.from_settings(spark, no_file, unknown_run).run_stage("silver")
 
     position = F.array_position(F.lit(list(STAGES)), F.col("stage"))
     step = F.when(F.col("run_id") == unknown_run, len(STAGES) + 1).otherwise(position)
@@ -112,41 +142,56 @@ def staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandon a load after Silver, retry it a day later, then resend the file; gives daily Gold."""
-    store, queue = _store_and_queue(spark, data_dir, only_next=True)
+    store, queue = _store_and_queue(_next_delivery(spark, data_dir), data_dir)
     for delivery in queue:
-        settings, next_day = _settings(store, delivery), delivery.processed_at + timedelta(days=1)
         with reporting_refusals():
-            abandoned = DailyLoad(spark, settings, delivery.run_id, delivery.processed_at)
+            abandoned = _submission(store, delivery)
             abandoned.begin()
             abandoned.run_stage("bronze")
             abandoned.run_stage("silver")
+        next_day = delivery.processed_at + timedelta(days=1)
         for run_id in (delivery.run_id, new_run_id()):
-            with reporting_refusals():
-                DailyLoad(spark, settings, run_id, next_day).run()
+            admit(_submission(store, delivery, run_id=run_id, processed_at=next_day))
     return _daily_gold(store)
 
 
+def landing_stage(
+    spark: SparkSession,
+    data_dir: str,
+    outbox: str | None = None,
+    runbook_url: str | None = None,
+    first_date: date = date(2024, 11, 4),
+    as_of: datetime = datetime(2024, 11, 10, 6),
+) -> DataFrame:
+    """Check each file that has landed; logs and alerts on those that are rejected or missing."""
+    arrived = _deliveries(spark, data_dir).where(F.col("arrived_at") <= instant(as_of))
+    landed = _unpack(arrived, data_dir)
+    checked = check_arrivals(Store.scratch(spark), landed, first_date, as_of, runbook_url)
+    alerts = checked.where("payload_json IS NOT NULL")
+    write_payloads(alerts, outbox or work_folder(spark, "outbox"))
+    return checked
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all conforming deliveries into Bronze, malformed lines included; gives the rows."""
     store = Store.scratch(spark)
-    inspected = inspect(spark, list(_unpack(spark, data_dir).values()))
-    sources = [source for source in inspected if not source.problem]
-    store.publish(lambda tables: publish_bronze(tables, sources))
+    loads = prepare(store, list(_unpack(_deliveries(spark, data_dir), data_dir).values()))
+    publish_bronze(store, [load.source for load in loads if not load.source.problem])
     lineage = ("run_id", "file_date", "processed_timestamp_utc", "ingestion_date", "source_file")
     return store.read(BRONZE).select(*PARSED_LINE, *lineage)
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries into an empty store; gives each one's identity and outcome."""
-    deliveries = _unpack(spark, data_dir)
-    queue = Backlog(Store.scratch(spark), list(deliveries.values())).load()
+    """Take all deliveries through the gate into an empty Silver; gives each one's outcome."""
+    deliveries = _unpack(_deliveries(spark, data_dir), data_dir)
+    queue = load_backlog(Store.scratch(spark), list(deliveries.values()), stages=STAGES[:2])
     outcomes = (
         {
             "delivery_id": delivery_id,
             "outcome": entry.outcome,
-            "size_bytes": entry.source.size_bytes,
-            "source_sha256": entry.source.sha256,
-            "original_run_id": entry.original_run_id,
+            "size_bytes": entry.load.source.size_bytes,
+            "source_sha256": entry.load.source.sha256,
+            "original_run_id": entry.load.original_run_id,
             "input_rows": entry.count("input_rows"),
             "invalid_rows": entry.count("invalid_rows"),
         }
@@ -166,31 +211,58 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all deliveries; gives daily Gold with the run that last rebuilt each date."""
-    store, queue = _store_and_queue(spark, data_dir)
-    rebuilders = last_rebuilders(Backlog(store, queue).load())
-    last_runs = local_frame(
+    store, queue = _store_and_queue(_deliveries(spark, data_dir), data_dir)
+    admissions = load_backlog(store, queue, QUEUE_POLICY)
+    return _with_last_runs(_daily_gold(store), admissions)
+
+
+def mended_file_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry old run ids with mended files; gives what every layer holds per region and date."""
+    mended = read_table(spark, data_dir, "redeliveries")
+    store, queue = _store_and_queue(mended, data_dir, "redelivery_lines")
+    together(
         spark,
-        ({"event_date": day, "last_run_id": run_id} for day, run_id in rebuilders.items()),
-        {"event_date": "date", "last_run_id": "string"},
+        lambda: publish_quarantine(store, store.read(BRONZE)),
+        lambda: publish_scores(store, store.read(GOLD_HOURLY)),
     )
-    gold = _daily_gold(store)
-    return gold.join(last_runs, "event_date", "left").select(*gold.columns, "last_run_id")
+    admissions = load_backlog(store, queue, QUEUE_POLICY)
+    day, report = ["region", "event_date"], _daily_gold(store)
+    counted = {"silver_rows": SILVER, "hourly_rows": GOLD_HOURLY, "score_rows": ANOMALIES}
+    for name, table in counted.items():
+        counts = store.read(table).groupBy(*day).agg(F.count("*").alias(name))
+        report = report.join(counts, day, "full")
+    report = report.fillna(0, list(counted)).select(*day, *counted, *GOLD_MEASURES)
+    return _with_last_runs(report, admissions)
+
+
+def stale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the corrections of old dates and rescore; gives the hours whose baseline they moved."""
+    history = read_table(spark, data_dir, "bronze_readings")
+    old_dates = history.select(F.col("file_date").alias("processing_date")).distinct()
+    corrections = _deliveries(spark, data_dir).join(old_dates, "processing_date")
+    store, queue = _store_and_queue(corrections, data_dir)
+    publish_scores(store, store.read(GOLD_HOURLY))
+    old_scores = materialise(store.read(ANOMALIES), "old-scores")
+    rescore_after(store, last_rebuilders(load_backlog(store, queue, QUEUE_POLICY)))
+    return moved_baselines(old_scores, store.read(ANOMALIES))
 
 
 def concurrent_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let two writers load the good deliveries into one store at once; gives daily Gold.
+    """Let two writers load all deliveries into one store, taking turns; gives daily Gold.
 
-    Neighbouring days overlap, so dealing the files alternately makes the writers compete for the
-    same dates. The slower one notices and rebuilds on top of the faster one's release. Whichever
-    that is, Gold ends up as a rebuild over all the files would make it.
+    Neighbouring days overlap, so the writers compete for the same dates. Versions rank by arrival,
+    copies of a file go to one writer, and a run that fails the gate is rolled back at once. So Gold
+    doesn't depend on who gets the lock when.
     """
-    store, queue = _store_and_queue(spark, data_dir)
-    inspected = [source for source in inspect(spark, queue) if not source.problem]
-    first_copies = list({source.sha256: source for source in reversed(inspected)}.values())
-    summaries = run_summaries(read_bronze(spark, first_copies), TOWER_FEED)
-    passing = {row.run_id for row in summaries.where("status <> 'FAIL'").collect()}
-    good = [delivery for delivery in queue if delivery.run_id in passing]
-    together(
-        spark, lambda: Backlog(store, good[0::2]).load(), lambda: Backlog(store, good[1::2]).load()
-    )
+    store, queue = _store_and_queue(_deliveries(spark, data_dir), data_dir)
+    loads = prepare(store, queue, QUEUE_POLICY)
+
+    def write(share: int) -> None:
+        for load in loads:
+            if int(load.source.sha256, 16) % 2 == share:
+                with store.locked():
+                    if admit(load).outcome == "GATE_FAILED":
+                        roll_back(store, [load.source.run_id])
+
+    together(spark, partial(write, 0), partial(write, 1))
     return _daily_gold(store)

@@ -1,19 +1,28 @@
 """The results of the load queries, in plain SQL."""
 
-from towerlake.queries.common_sql import HEADER, daily_gold, hourly_gold, judged, parsed, silver
+from towerlake.queries.common_sql import (
+    GOLD_METRICS,
+    HEADER,
+    daily_gold,
+    hourly_gold,
+    judged,
+    parsed,
+    scores,
+    silver,
+)
 
 _LINES = """(
     SELECT line_text, place, run_id, processing_date AS file_date, true AS file_name_valid,
         arrived_at AS processed_timestamp_utc, arrived_at::DATE AS ingestion_date
-    FROM delivery_lines JOIN files USING (delivery_id) WHERE problem IS NULL
+    FROM submitted_lines JOIN files USING (delivery_id) WHERE problem IS NULL
 )"""
 
-_DELIVERIES = f"""
-WITH contents AS (
+_OUTCOMES = f"""
+contents AS (
     SELECT d.*, coalesce(header_line || chr(10) || coalesce((
         SELECT string_agg(line_text || chr(10), '' ORDER BY line_id)
-        FROM delivery_lines l WHERE l.delivery_id = d.delivery_id), ''), '') AS content
-    FROM deliveries d
+        FROM submitted_lines l WHERE l.delivery_id = d.delivery_id), ''), '') AS content
+    FROM submitted d
 ), files AS MATERIALIZED (
     SELECT * EXCLUDE (content), strlen(content) AS size_bytes, sha256(content) AS source_sha256,
         row_number() OVER (ORDER BY arrived_at, delivery_id) AS place,
@@ -44,6 +53,13 @@ screened AS (
 )"""
 
 
+def _submitting(deliveries: str, lines: str = "delivery_lines") -> str:
+    return f"WITH submitted AS (FROM {deliveries}), submitted_lines AS (FROM {lines}), {_OUTCOMES}"
+
+
+_DELIVERIES = _submitting("deliveries")
+
+
 def _bronze_with(deliveries: str) -> str:
     """Archived Bronze, in place 0, and the rows of the deliveries that meet a condition."""
     return f"""(
@@ -102,18 +118,63 @@ SELECT delivery_id, outcome, size_bytes, source_sha256, original_run_id,
     CASE WHEN problem IS NULL AND outcome <> 'SKIPPED' THEN invalid_rows END AS invalid_rows
 FROM outcomes"""
 
-DELIVERY_BACKFILL = f"""{_DELIVERIES},
+_ON_REBUILT_DATE = "event_date - DATE '1970-01-01' = floor(epoch_seconds / 86400)"
+
+# Each date shows Bronze as it stood after the last success of a run that ever had a row on it.
+_AFTER_ALL_LOADS = f"""
+received AS MATERIALIZED {_bronze_with("outcome IN ('SUCCESS', 'GATE_FAILED')")},
 rebuilds AS (
-    SELECT event_date, max(place) AS last_place, arg_max(run_id, place) AS last_run_id
-    FROM verdicts WHERE place IN (SELECT place FROM outcomes WHERE outcome = 'SUCCESS')
-    GROUP BY ALL
+    SELECT event_date, max(o.place) AS last_place, arg_max(run_id, o.place) AS last_run_id
+    FROM {judged("received")} r JOIN outcomes o USING (run_id)
+    WHERE outcome = 'SUCCESS' AND r.place <= o.place GROUP BY ALL
 ), visible AS (
-    SELECT b.* FROM {_bronze_with("outcome IN ('SUCCESS', 'GATE_FAILED')")} b
-    LEFT JOIN rebuilds ON event_date - DATE '1970-01-01' = floor(epoch_seconds / 86400)
-    WHERE place <= coalesce(last_place, 0)
-)
+    SELECT b.* FROM received b LEFT JOIN rebuilds ON {_ON_REBUILT_DATE}
+    WHERE place <= coalesce(last_place, 0) AND NOT EXISTS (
+        FROM outcomes retry WHERE retry.run_id = b.run_id AND outcome IN ('SUCCESS', 'GATE_FAILED')
+            AND retry.place > b.place AND retry.place <= last_place
+    )
+), published AS MATERIALIZED {silver("visible")}"""
+
+DELIVERY_BACKFILL = f"""{_DELIVERIES}, {_AFTER_ALL_LOADS}
 SELECT gold.*, last_run_id
-FROM {daily_gold(silver("visible"))} gold LEFT JOIN rebuilds USING (event_date)"""
+FROM {daily_gold("published")} gold LEFT JOIN rebuilds USING (event_date)"""
+
+MENDED_FILE_RETRY = f"""{_submitting("redeliveries", "redelivery_lines")}, {_AFTER_ALL_LOADS}
+SELECT region, event_date, record_count AS silver_rows, hours AS hourly_rows, hours AS score_rows,
+    gold.* EXCLUDE (region, event_date), last_run_id
+FROM {daily_gold("published")} gold
+JOIN (
+    SELECT region, event_date, count(DISTINCT event_hour_utc) AS hours FROM published GROUP BY ALL
+) USING (region, event_date)
+LEFT JOIN rebuilds USING (event_date)"""
+
+_CORRECTIONS = "deliveries WHERE processing_date IN (SELECT file_date FROM bronze_readings)"
+_COMPARED = ["baseline_count", *(f"{m}_{kind}" for m in GOLD_METRICS for kind in ("median", "mad"))]
+_SHOWN = "baseline_count", "volume_median", "signal_median", "anomaly_reasons", "anomaly_status"
+_MOVED = " OR ".join(
+    f"if(isfinite(o.{c}) AND isfinite(n.{c}), abs(o.{c} - n.{c}) > 1e-6,"
+    f" o.{c} IS DISTINCT FROM n.{c})"
+    for c in _COMPARED
+)
+
+STALE_ANOMALY_SCORES = f"""{_submitting(_CORRECTIONS)}, {_AFTER_ALL_LOADS}
+SELECT region, event_hour_utc, {", ".join(f"o.{c} AS old_{c}, n.{c} AS new_{c}" for c in _SHOWN)}
+FROM {scores(hourly_gold(silver()))} o
+JOIN {scores(hourly_gold("published"))} n USING (region, event_hour_utc)
+WHERE {_MOVED}"""
+
+LANDING_STAGE = f"""{_submitting("deliveries WHERE arrived_at <= TIMESTAMP '2024-11-10 06:00:00'")}
+SELECT processing_date, delivery_id, coalesce(problem, 'ACCEPTED') AS outcome,
+    if(problem = 'BAD_NAME', NULL, size_bytes) AS size_bytes,
+    if(problem = 'BAD_NAME', NULL, date_trunc('second', arrived_at)) AS modified_at
+FROM files
+UNION ALL
+SELECT owed, NULL, 'MISSING', NULL, NULL
+FROM (SELECT DATE '2024-11-04' + unnest(range(5))::INT AS owed)
+WHERE NOT EXISTS (
+    FROM files WHERE processing_date = owed AND problem IS DISTINCT FROM 'BAD_NAME'
+        AND arrived_at <= owed + INTERVAL 32 HOURS
+)"""
 
 CONCURRENT_PUBLISH = f"""{_DELIVERIES}
 SELECT * FROM {daily_gold(silver(_bronze_with("outcome = 'SUCCESS'")))}"""

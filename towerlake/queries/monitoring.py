@@ -67,14 +67,11 @@ def reconcile_hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitoring_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitoring stage on the dates that Silver holds; gives its three checks."""
     silver, hourly, daily = (read(spark, data_dir) for read in (_silver, _hourly, _daily))
-    run_id = new_run_id()
-    run_dates = {run_id: distinct_dates(silver)}
-    checks = Store.scratch(spark).publish(
-        lambda tables: monitor(tables, silver, hourly, daily, run_dates)
-    )
+    dates = distinct_dates(silver)
+    checks = monitor(Store.scratch(spark), silver, hourly, daily, new_run_id(), dates)
     with reporting_refusals():
-        require_reconciled(checks, run_id)
-    return checks.drop("run_id")
+        require_reconciled(checks)
+    return checks
 
 
 def hourly_anomaly_scores(
@@ -82,7 +79,7 @@ def hourly_anomaly_scores(
 ) -> DataFrame:
     """Score each region-hour against the same hour of the previous days, and store the scores."""
     store, hourly = Store.scratch(spark), _hourly(spark, data_dir)
-    store.publish(lambda tables: publish_scores(tables, hourly, detector))
+    publish_scores(store, hourly, detector)
     return store.read(ANOMALIES).select(
         *_HOUR, *BASELINE, *SCORES, as_text("anomaly_reasons"), "anomaly_status"
     )

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.operators import health, incidents, manifest
+from towerlake.operators.notices import notices
 from towerlake.plans.outbox import hand_to_relay
 from towerlake.runtime import materialise
 from towerlake.sources.archive import read_table
 
+# The first and the last processing date that every feed should have loaded.
+LOGGED_PERIOD = date(2024, 10, 7), date(2024, 11, 3)
+
 
 def _run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_log")
@@ -70,6 +76,14 @@ def incident_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def notice_outbox(
+    spark: SparkSession, data_dir: str, outbox: str | None = None, runbook_url: str | None = None
+) -> DataFrame:
+    """Fill one outbox with failures, warnings and recoveries, each with its channel and context."""
+    logs = (read(spark, data_dir) for read in (_run_log, _manifest, _quality_log))
+    return hand_to_relay(notices(*logs, runbook_url), outbox)
+
+
 def quality_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route failed checks to the on-call engineer and warnings to the operations channel."""
     return incidents.check_alerts(_quality_log(spark, data_dir))
@@ -80,6 +94,14 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.run_verdicts(_run_log(spark, data_dir), _quality_log(spark, data_dir))
 
 
+def rerun_plan(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = LOGGED_PERIOD
+) -> DataFrame:
+    """List each feed's dates without a successful load, and tell which are safe to retry."""
+    logs = (read(spark, data_dir) for read in (_run_log, _manifest, _quality_log))
+    return health.rerun_plan(*logs, *period)
+
+
 def stage_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the daily reliability, duration and output of each stage."""
     return health.stage_statistics(_run_log(spark, data_dir))

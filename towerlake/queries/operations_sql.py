@@ -113,6 +113,40 @@ LEFT JOIN LATERAL (
     ORDER BY check_name, observed_value NULLS LAST, expected_value NULLS LAST LIMIT 1
 ) ON true"""
 
+NOTICE_OUTBOX = f"""
+WITH attempts AS MATERIALIZED (
+    FROM ({INCIDENT_CONTEXT}) LEFT JOIN {_RUN_DATES} USING (feed_id, run_id)
+), raised AS (
+    SELECT feed_id, run_id, stage, 'FAILED' AS status, failed_at AS raised_at, 'on_call' AS channel,
+        processing_date, check_name, observed_value, expected_value
+    FROM attempts
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_id, run_id, stage ORDER BY failed_at, started_at
+    ) = 1
+    UNION ALL
+    SELECT feed_id, r.run_id, stage, 'RECOVERED', recovered_at, 'on_call',
+        processing_date, check_name, observed_value, expected_value
+    FROM ({RECOVERY_NOTICES}) r JOIN attempts a USING (feed_id, processing_date, stage)
+    WHERE failed_at = first_failed_at
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_id, processing_date, stage, recovered_at ORDER BY started_at, a.run_id
+    ) = 1
+    UNION ALL
+    SELECT feed_id, run_id, stage, status, check_timestamp_utc, 'operations',
+        processing_date, check_name, observed_value, expected_value
+    FROM quality_log LEFT JOIN {_RUN_DATES} USING (feed_id, run_id) WHERE status = 'WARN'
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_id, run_id, check_name
+        ORDER BY check_timestamp_utc, stage, observed_value NULLS LAST, expected_value NULLS LAST
+    ) = 1
+)
+SELECT *, (
+    SELECT m.run_id FROM manifest_events m
+    WHERE m.feed_id = raised.feed_id AND m.status = 'SUCCESS' AND event_timestamp_utc < raised_at
+    ORDER BY event_timestamp_utc DESC, m.run_id DESC LIMIT 1
+) AS last_success_run_id
+FROM raised"""
+
 QUALITY_ALERT_ROUTING = """
 SELECT * EXCLUDE (last_raised_at), EXISTS (
     FROM quality_log q
@@ -157,6 +191,25 @@ FROM runs LEFT JOIN (
     SELECT feed_id, run_id, count(*) AS failed FROM checks WHERE status = 'FAIL' GROUP BY ALL
 ) USING (feed_id, run_id)"""
 
+RERUN_PLAN = f"""
+SELECT feed_id, processing_date, attempts, run_id AS last_run_id,
+    CASE WHEN run_id IS NULL THEN 'NO_RECORD' WHEN verdict = 'HEALTHY' THEN 'MENDED'
+         WHEN failed_checks > 0 THEN 'INVESTIGATE' WHEN attempts >= 3 THEN 'ESCALATE'
+         ELSE 'RETRY' END AS action
+FROM (
+    SELECT feed_id, processing_date,
+        count(DISTINCT (run_id, event_timestamp_utc)) FILTER (status = 'RUNNING') AS attempts,
+        last(run_id ORDER BY event_timestamp_utc, run_id) AS run_id
+    FROM (
+        SELECT feed_id, DATE '2024-10-07' + unnest(range(28))::INT AS processing_date
+        FROM (
+            SELECT feed_id FROM manifest_events UNION SELECT feed_id FROM run_log
+            UNION SELECT feed_id FROM quality_log
+        )
+    ) LEFT JOIN manifest_events USING (feed_id, processing_date)
+    GROUP BY feed_id, processing_date HAVING count(*) FILTER (status = 'SUCCESS') = 0
+) LEFT JOIN ({RUN_HEALTH}) USING (feed_id, run_id)"""
+
 STAGE_STATISTICS = """
 SELECT log_date, stage, attempts, failures,
     seconds[(len(seconds) + 1) // 2] AS median_seconds,
@@ -212,5 +265,7 @@ _FILE_SIZES = f"""(
 
 FILE_SIZE_SCORES = f"""
 SELECT feed_id, event_date AS processing_date, input_rows, baseline_count,
-    volume_median AS expected_rows, volume_robust_z AS robust_z, anomaly_status
+    volume_median AS expected_rows, volume_robust_z AS robust_z,
+    if(anomaly_status = 'ANOMALY' AND 4 * abs(input_rows - volume_median) < volume_median,
+        'PASS', anomaly_status) AS anomaly_status
 FROM {scores(_FILE_SIZES, ("feed_id",), {"volume": "input_rows"})}"""

@@ -24,11 +24,12 @@ from towerlake.layers import (
     QUARANTINE,
     SILVER,
 )
+from towerlake.operators.dates import on_dates
 from towerlake.operators.preview import DEFAULT_ROWS, preview
 from towerlake.operators.rollups import DAILY, EVENT_MEASURES, HOURLY, local_daily_rollup, rollup
-from towerlake.operators.versions import build_silver, newest_run
+from towerlake.operators.versions import Census, build_silver, date_statistics, newest_run
 from towerlake.plans import corrections
-from towerlake.plans.bronze import attach_archive, read_history, read_runs
+from towerlake.plans.bronze import index_runs
 from towerlake.plans.compaction import compact, compact_log, file_counts
 from towerlake.plans.errors import reporting_refusals
 from towerlake.plans.journal import with_log_date
@@ -38,47 +39,57 @@ from towerlake.plans.publish import (
     publish_both_gold,
     publish_gold,
     publish_quarantine,
-    publish_silver,
+    write_silver,
 )
 from towerlake.plans.side_feeds import screen_feed
 from towerlake.plans.stages import Run
-from towerlake.runtime import local_frame, materialise, together
+from towerlake.runtime import computed, local_frame, materialise, together
 from towerlake.settings import SignalRange
-from towerlake.sources.archive import ARCHIVED_AS, read_dataset, read_table, table_path
-from towerlake.sources.store import Draft, Store, Table
+from towerlake.sources.archive import ARCHIVED_AS, read_dataset, read_table
+from towerlake.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
 
 SILVER_COLUMNS = (*READING_KEY, "event_date", *READING_MEASURES, "run_id", "quality_status")
 
 
-def _store_with_history(spark: SparkSession, data_dir: str) -> Store:
-    """Open a new store whose Bronze is the archived history."""
-    store = Store.scratch(spark)
-    store.publish(lambda tables: attach_archive(tables, table_path(data_dir, "bronze_readings")))
-    return store
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bronze_readings")
+
 
+def _newest_run(history: DataFrame) -> str:
+    """Name the run that was loaded last; for an empty history, one that no stage will accept."""
+    run_id = newest_run(history)
+    return new_run_id() if run_id is None else run_id
 
-def _newest_run(store: Store) -> Run:
-    """Take the run that was loaded last; for an empty history, one that no stage will accept."""
-    run_id = newest_run(read_runs(store.snapshot()))
-    return Run(store, new_run_id() if run_id is None else run_id)
 
+def _store_with_silver(history: DataFrame, without_run: str | None = None) -> Store:
+    """Open a new store with a copy of the history, and Silver as it is without one of the runs."""
+    store = Store.scratch(history.sparkSession)
+    published = history.where(~F.col("run_id").eqNullSafe(without_run))
+    together(
+        store.spark,
+        lambda: store.replace(BRONZE, history, rebalance=False),
+        lambda: write_silver(store, published, index_runs(store, history, TOWER_FEED)),
+    )
+    return store
 
-def _publish_silver_before(run: Run) -> None:
-    own_rows = F.col("run_id") == run.run_id
-    run.store.publish(lambda tables: publish_silver(tables, leave_out=own_rows))
+
+def _unpublished_run(history: DataFrame) -> Run:
+    run_id = _newest_run(history)
+    return Run(_store_with_silver(history, run_id), run_id)
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all of Silver: the latest version of each reading, if that version is valid."""
-    return _store_with_history(spark, data_dir).publish(publish_silver).select(*SILVER_COLUMNS)
+    store, history = Store.scratch(spark), _history(spark, data_dir)
+    write_silver(store, history, Census.of(date_statistics(history, TOWER_FEED).collect()))
+    return store.read(SILVER).select(*SILVER_COLUMNS)
 
 
 def silver_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Silver stage for the newest run; gives its dates, or nothing if the gate fails it."""
-    run, dates = _newest_run(_store_with_history(spark, data_dir)), []
-    _publish_silver_before(run)
+    run, dates = _unpublished_run(_history(spark, data_dir)), []
     with reporting_refusals():
         dates = run.silver()["affected_dates"]
     return run.store.read(SILVER, event_date=dates).select(*SILVER_COLUMNS)
@@ -86,22 +97,19 @@ def silver_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest run into Silver; gives the inserts, updates and deletes."""
-    run = _newest_run(_store_with_history(spark, data_dir))
-    _publish_silver_before(run)
-    return run.store.publish(lambda tables: corrections.merge_run(tables, run.run_id))
+    run = _unpublished_run(_history(spark, data_dir))
+    return corrections.merge_run(run.store, run.run_id)
 
 
 def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the runs that failed the gate out of Silver; gives the readings that this changes."""
-    store = _store_with_history(spark, data_dir)
-    store.publish(publish_silver)
-    return store.publish(corrections.roll_back_failed_runs)
+    return corrections.roll_back_failed_runs(_store_with_silver(_history(spark, data_dir)))
 
 
 def quarantine_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected row of every run with all its reasons; gives the quarantine."""
-    store, bronze = Store.scratch(spark), read_table(spark, data_dir, "bronze_readings")
-    store.publish(lambda tables: publish_quarantine(tables, bronze))
+    store = Store.scratch(spark)
+    publish_quarantine(store, _history(spark, data_dir))
     return store.read(QUARANTINE).select(
         "run_id", "ingestion_date", *PARSED_LINE, as_text("quality_errors")
     )
@@ -111,22 +119,18 @@ def quarantine_replay(
     spark: SparkSession, data_dir: str, wider: SignalRange = SignalRange(-150.0, -10.0)
 ) -> DataFrame:
     """Widen the allowed signal range; gives the released rows and whether each enters Silver."""
-    store = _store_with_history(spark, data_dir)
-    together(
-        spark,
-        lambda: store.publish(publish_silver),
-        lambda: store.publish(lambda tables: publish_quarantine(tables, read_runs(tables))),
-    )
-    released = store.publish(lambda tables: corrections.widen_signal_range(tables, wider))
+    store = _store_with_silver(_history(spark, data_dir))
+    publish_quarantine(store, store.read(BRONZE))
+    released = corrections.widen_signal_range(store, wider)
     return released.select("run_id", *READING_KEY, "event_date", *READING_MEASURES, "published")
 
 
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild hourly and daily Gold over the whole history; gives both, told apart by ``grain``."""
     store = Store.scratch(spark)
-    silver = build_silver(read_table(spark, data_dir, "bronze_readings"), TOWER_FEED)
+    silver = build_silver(_history(spark, data_dir), TOWER_FEED)
     readings = materialise(silver.select(*HOURLY, "tower_id", *READING_MEASURES), "readings")
-    store.publish(lambda tables: publish_both_gold(tables, readings))
+    publish_both_gold(store, readings)
     hourly = store.read(GOLD_HOURLY).selectExpr(
         "'hourly' AS grain", "region", "event_hour_utc AS period_start", *GOLD_MEASURES
     )
@@ -137,20 +141,21 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _republish_gold(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Store Gold as it was before the newest run, then republish the dates of that run."""
-    run = _newest_run(_store_with_history(spark, data_dir))
-
-    def publish_earlier(tables: Draft) -> None:
-        earlier = read_runs(tables).where(F.col("run_id") != run.run_id)
-        publish_gold(tables, table, build_silver(earlier, run.feed))
-
-    def republish(tables: Draft) -> DataFrame:
-        silver = build_silver(read_history(tables, run.feed, dates), run.feed)
-        publish_gold(tables, table, silver, dates)
-        return tables.read(table, event_date=dates)
-
-    dates, _ = together(spark, run.dates, lambda: run.store.publish(publish_earlier))
-    return run.store.publish(republish).select(*GOLD_GRAINS[table], *GOLD_MEASURES)
+    """Store Gold as it was before the newest run and Silver as it is after, then run the stage."""
+    store, history = Store.scratch(spark), _history(spark, data_dir)
+    run_id, census = together(
+        spark, lambda: _newest_run(history), lambda: index_runs(store, history, TOWER_FEED)
+    )
+    run = Run(store, run_id)
+    other_runs = history.where(F.col("run_id") != run_id)
+    earlier = build_silver(other_runs, run.feed, is_even=census.is_even)
+    together(
+        spark,
+        lambda: publish_gold(store, table, earlier),
+        lambda: write_silver(store, on_dates(history, run.dates(), run.feed), census),
+    )
+    dates = run.gold(table)["affected_dates"]
+    return store.read(table, event_date=dates).select(*GOLD_GRAINS[table], *GOLD_MEASURES)
 
 
 def gold_hourly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,18 +173,17 @@ def gold_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     store, silver = Store.scratch(spark), read_table(spark, data_dir, "silver_archive")
 
     def restore(table: Table) -> None:
-        rows = read_table(spark, data_dir, ARCHIVED_AS[table])
-        store.publish(lambda tables: tables.rewrite(table, rows))
+        store.append(table, read_table(spark, data_dir, ARCHIVED_AS[table]))
 
     together(spark, *(partial(restore, table) for table in GOLD_GRAINS))
-    return store.publish(lambda tables: corrections.repair_gold(tables, silver, new_run_id()))
+    return corrections.repair_gold(store, silver, new_run_id())
 
 
 def gold_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 10, 28, 12)
 ) -> DataFrame:
     """Reproduce daily Gold from the rows that had been processed by a past moment in UTC."""
-    bronze = read_table(spark, data_dir, "bronze_readings")
+    bronze = _history(spark, data_dir)
     known = bronze.where(F.col("processed_timestamp_utc") <= instant(moment))
     return rollup(build_silver(known, TOWER_FEED), DAILY)
 
@@ -188,31 +192,29 @@ def gold_daily_local_time(
     spark: SparkSession, data_dir: str, timezone: str = "Europe/Berlin"
 ) -> DataFrame:
     """Report daily Gold by the calendar of a time zone, across changes of daylight saving time."""
-    silver = build_silver(read_table(spark, data_dir, "bronze_readings"), TOWER_FEED)
+    silver = build_silver(_history(spark, data_dir), TOWER_FEED)
     return local_daily_rollup(silver, timezone)
 
 
 def events_feed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and quarantine a feed of user events; gives daily totals of the valid ones."""
     events = read_table(spark, data_dir, "events")
-    valid = Store.scratch(spark).publish(
-        lambda tables: screen_feed(tables, "events", events, EVENT_FEED, new_run_id())
-    )
+    valid = screen_feed(Store.scratch(spark), "events", events, EVENT_FEED, new_run_id())
     return rollup(valid, ("event_type", "event_date"), EVENT_MEASURES)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, writers: int = 3) -> DataFrame:
     """Store Bronze as several writers would, then compact it; gives rows and files per run."""
-    store, bronze = Store.scratch(spark), read_table(spark, data_dir, "bronze_readings")
+    store, bronze = Store.scratch(spark), _history(spark, data_dir)
     tasks = max(writers, spark.sparkContext.defaultParallelism)
     scattered = bronze.repartition(tasks, "_metadata.file_name", "_metadata.row_index")
-    store.publish(lambda tables: tables.append(BRONZE, scattered, rebalance=False))
+    store.append(BRONZE, scattered, rebalance=False)
 
     def files(name: str) -> DataFrame:
-        return file_counts(store.snapshot(), BRONZE).select(*BY_RUN, F.col("files").alias(name))
+        return file_counts(store, BRONZE).select(*BY_RUN, F.col("files").alias(name))
 
-    before = files("files_before")
-    store.publish(lambda tables: compact(tables, BRONZE))
+    before = computed(files("files_before"))
+    compact(store, BRONZE)
     contents = (
         store.read(BRONZE)
         .groupBy(*BY_RUN)
@@ -228,15 +230,14 @@ def bronze_compaction(spark: SparkSession, data_dir: str, writers: int = 3) -> D
 
 def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three logs by day without exact repeats; gives the counts per log and day."""
+    store = Store.scratch(spark)
 
-    def consolidate(log: Table, tables: Draft) -> DataFrame:
+    def consolidate(log: Table) -> DataFrame:
         entries = with_log_date(read_table(spark, data_dir, ARCHIVED_AS[log]), log)
-        report = compact_log(tables, log, entries)
+        report = compact_log(store, log, entries)
         return report.select(F.lit(ARCHIVED_AS[log]).alias("log_name"), "*")
 
-    reports = Store.scratch(spark).publish(
-        lambda tables: together(spark, *(partial(consolidate, log, tables) for log in LOG_TIMES))
-    )
+    reports = together(spark, *(partial(consolidate, log) for log in LOG_TIMES))
     return reduce(DataFrame.union, reports)
 
 

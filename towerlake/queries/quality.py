@@ -11,7 +11,8 @@ from towerlake.layers import READING
 from towerlake.operators import history, quality, tower_ids
 from towerlake.operators.validation import validate
 from towerlake.operators.versions import build_silver
-from towerlake.plans.publish import log_summaries
+from towerlake.plans.journal import log_checks
+from towerlake.plans.publish import gate_checks
 from towerlake.runtime import materialise
 from towerlake.settings import Policy
 from towerlake.sources.archive import read_table
@@ -39,7 +40,7 @@ def run_quality_gate(spark: SparkSession, data_dir: str, policy: Policy = Policy
     """Summarise each run's row quality, give the gate's verdict and log it."""
     plan = quality.run_summaries(_bronze(spark, data_dir), tower_feed(policy), policy.gate)
     summaries = materialise(plan, "summaries")
-    Store.scratch(spark).publish(lambda tables: log_summaries(tables, summaries, policy))
+    log_checks(Store.scratch(spark), gate_checks(summaries, policy.gate), policy.feed_id)
     return summaries
 
 

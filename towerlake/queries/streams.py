@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.functions.labels import as_text
-from towerlake.layers import GOLD_HOURLY, GOLD_MEASURES, PARSED_LINE, QUARANTINE, SCORES, SILVER
+from towerlake.layers import GOLD_HOURLY, GOLD_MEASURES, PARSED_LINE, SCORES, SILVER
 from towerlake.queries.publishing import SILVER_COLUMNS
 from towerlake.sources.archive import read_table
 from towerlake.sources.store import Store
@@ -44,12 +44,12 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving readings to the accepted table or to quarantine; gives what each holds."""
-    tables = _replayed(spark, data_dir, "bronze_readings", readings.route_rows).snapshot()
+    store = _replayed(spark, data_dir, "bronze_readings", readings.route_rows)
     accepted, quarantined = (
-        tables.read(sink).select(
-            F.lit(sink.name).alias("sink"), "run_id", "quality_status", as_text("quality_errors")
+        store.read(table).select(
+            F.lit(sink).alias("sink"), "run_id", "quality_status", as_text("quality_errors")
         )
-        for sink in (readings.ACCEPTED, QUARANTINE)
+        for sink, table in (("accepted", readings.ACCEPTED), ("quarantine", readings.REJECTED))
     )
     stored = accepted.union(quarantined)
     return stored.groupBy(*stored.columns).agg(F.count("*").alias("row_count"))
@@ -93,12 +93,12 @@ def stream_provisional_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     An hour of which nothing came on time has no measures. The last hours are still open.
     """
     job = provisional.emit_provisional_hours
-    tables = _replayed(spark, data_dir, "bronze_readings", job).snapshot()
+    store = _replayed(spark, data_dir, "bronze_readings", job)
     corrections = (
-        tables.read(provisional.SET_ASIDE)
+        store.read(provisional.SET_ASIDE)
         .where("region <> '' AND event_hour_utc IS NOT NULL")
         .groupBy(*_HOUR)
-        .agg(F.count("*").alias("rows_set_aside"))
+        .agg(F.sum("copies").alias("rows_set_aside"))
     )
-    totals = tables.read(provisional.PROVISIONAL_HOURS).select(*_HOUR, *GOLD_MEASURES)
+    totals = store.read(provisional.PROVISIONAL_HOURS).select(*_HOUR, *GOLD_MEASURES)
     return totals.join(corrections, _HOUR, "full").fillna({"rows_set_aside": 0})

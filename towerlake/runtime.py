@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MOST_JOBS_AT_ONCE = 8
+
 # A load is dozens of short jobs. They compile more classes than Spark keeps by default, and
 # recording the Python line behind every column takes longer than building the column.
 SESSION_SETTINGS = {
@@ -81,7 +83,7 @@ def session_with(spark: SparkSession, defaults: Mapping[str, Any]) -> SparkSessi
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once, so that the tail of one leaves no cores idle."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 

@@ -66,6 +66,7 @@ class Policy:
     detector: Detector = Detector()
     timezone: str = "UTC"
     require_finite_volume: bool = False
+    reconcile_non_finite: bool = False
     file_prefix: str = "readings"
     job_name: str = "tower_feed"
     feed_id: int = 0

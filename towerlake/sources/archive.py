@@ -67,6 +67,7 @@ SCHEMAS = {
         "props": "string",
     },
 }
+SCHEMAS |= {"redeliveries": SCHEMAS["deliveries"], "redelivery_lines": SCHEMAS["delivery_lines"]}
 
 
 def table_path(data_dir: str, name: str) -> str:

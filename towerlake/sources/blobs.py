@@ -1,21 +1,22 @@
 """Byte-level access to files from inside Spark tasks.
 
-Spark's own file sources skip empty files and hold a whole file in memory to hash it. The landing
-checks need neither, so their tasks list and stream files through Arrow's file systems.
+Spark's own file sources skip empty files and hidden folders, and keep the list of all files in one
+place. Tasks that sweep landing folders list and stream files through Arrow's file systems instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import posixpath
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark import cloudpickle
 
-CHUNK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 20
 
 # Hadoop schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -42,16 +43,14 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return system, prefix.rstrip("/") + path
 
 
-def _chunks(locations: Sequence[str]) -> Iterator[bytes]:
-    for location in locations:
-        system, path = _resolve(location)
-        with system.open_input_stream(path, compression=None) as stream:
-            while chunk := stream.read(CHUNK_BYTES):
-                yield chunk
+def _open(location: str) -> io.BufferedReader:
+    system, path = _resolve(location)
+    return io.BufferedReader(system.open_input_stream(path, compression=None))
 
 
 def read_text(location: str) -> str:
-    return b"".join(_chunks([location])).decode()
+    with _open(location) as stream:
+        return stream.read().decode()
 
 
 def write_text(location: str, text: str) -> None:
@@ -62,49 +61,34 @@ def write_text(location: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def first_line(parts: Sequence[str]) -> str | None:
+def first_line(location: str) -> str | None:
     """Read up to the first LF or CRLF; None if there are no bytes at all."""
-    pieces = []
-    for chunk in _chunks(parts):
-        piece, line_end, _ = chunk.partition(b"\n")
-        pieces.append(piece)
-        if line_end:
-            return b"".join(pieces).removesuffix(b"\r").decode(errors="replace")
-    return b"".join(pieces).decode(errors="replace") if pieces else None
-
-
-def starts_with_line(parts: Sequence[str], line: str) -> bool:
-    """Tell whether ``first_line`` equals a text, in constant memory even if it never ends."""
-    wanted, start = line.encode(), b""
-    for chunk in _chunks(parts):
-        start += chunk
-        if len(start) >= len(wanted + b"\r\n"):
-            break
-    return start == wanted or start.startswith((wanted + b"\n", wanted + b"\r\n"))
-
-
-def size_and_sha256(parts: Sequence[str]) -> tuple[int, str]:
-    """Measure and hash the parts as one sequence of bytes, in constant memory."""
-    size, digest = 0, hashlib.sha256()
-    for chunk in _chunks(parts):
-        size += len(chunk)
-        digest.update(chunk)
-    return size, digest.hexdigest()
+    with _open(location) as stream:
+        line = stream.readline()
+    return re.sub(rb"\r?\n", b"", line).decode(errors="replace") if line else None
 
 
-def entries(root: str, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-    """Yield what lies in ``root/folder`` as (path below root, size); folders have no size.
+def later_lines(location: str) -> Iterator[str]:
+    """Yield all that follows the first line, in blocks of whole lines."""
+    with _open(location) as stream:
+        stream.readline()
+        while block := stream.read(BLOCK_BYTES):
+            yield (block + stream.readline()).decode(errors="replace")
+
 
-    Names that start with a dot or an underscore are hidden, as they are for Spark's readers.
-    """
+def sha256(location: str) -> str:
+    with _open(location) as stream:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+
+def entries(root: str, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+    """Yield all that lies in ``root/folder`` as (path below root, size); folders have no size."""
     system, top = _resolve(root)
     selector = fs.FileSelector(
         f"{top}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive
     )
     for info in system.get_file_info(selector):
-        relative = info.path.removeprefix(f"{top}/")
-        if not re.search(r"(^|/)[._]", relative):
-            yield relative, info.size if info.is_file else None
+        yield info.path.removeprefix(f"{top}/"), info.size if info.is_file else None
 
 
 # Tasks receive these functions with their closures, so executors needn't have the package.

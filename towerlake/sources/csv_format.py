@@ -1,28 +1,27 @@
-"""The CSV format in which readings are delivered."""
+"""The CSV format in which readings are delivered, and the one parser that all loads use.
+
+Spark's CSV reader drops lines of tabs, splits lines at a bare CR, takes ``12f`` for a number and
+fails on very wide lines. So files are read as text, and built-in expressions take the lines apart.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.layers import PARSED_LINE, READING
-from towerlake.runtime import ddl
+from towerlake.functions.labels import first_label
+from towerlake.layers import READING
 
 # The columns of a delivered file, in the order that its header must have.
 HEADER_NAMES = ("tower_id", "region", "timestamp", "signal_strength", "data_volume_mb")
 HEADER = ",".join(HEADER_NAMES)
 
-SCHEMA = ddl(PARSED_LINE)
-
-# A malformed line is kept whole beside the fields that did parse. The parser's default limit on
-# fields would turn one long line of junk into a failed job.
-OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "corrupt_record",
-    "escape": '"',
-    "maxColumns": "100000",
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_SYNTAX = {
+    "bigint": r"\A[+-]?[0-9]++\z",
+    "double": r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Inf)\z",
 }
 
 
@@ -30,11 +29,44 @@ def file_name(day: date, prefix: str = "readings") -> str:
     return f"{prefix}_{day.isoformat().replace('-', '')}.csv"
 
 
-def parse_line(line: str) -> Column:
-    """Parse a column of lines as the file reader would."""
-    return F.from_csv(line, SCHEMA, OPTIONS)
+def _fields(line: Column) -> Column:
+    """Split at commas outside enclosing quotes. Beyond the first, extra fields needn't be split."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", len(READING) + 1))
+
+
+def _unquoted(field: str) -> Column:
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""if({field} LIKE '"%"', {inside}, {field})""")
+
+
+def _typed(field: str, kind: str) -> Column:
+    is_readable = F.col(field).rlike(_SYNTAX[kind]) if kind in _SYNTAX else F.col(field) != ""
+    return F.when(is_readable, F.col(field).try_cast(kind))
+
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Turn ``line_text`` into a reading's columns, ``corrupt_record`` and its ``cause``.
 
-def raw_fields(line: str) -> Column:
-    """Split a column of lines into its five fields as text."""
-    return F.from_csv(line, ddl(dict.fromkeys(READING, "string")), OPTIONS)
+    One CR at the end is no part of a line, and lines of nothing but spaces are skipped. Empty,
+    missing and unparseable fields are null. A malformed line is kept whole, however wide it is.
+    """
+    raw = {name: f"raw_{name}" for name in READING}
+    causes = {
+        "too_few_fields": F.size("fields") < len(READING),
+        "too_many_fields": F.size("fields") > len(READING),
+    } | {
+        f"bad_{title}": F.expr(f"{name} IS NULL AND {raw[name]} <> ''")
+        for name, title in zip(READING, HEADER_NAMES, strict=True)
+    }
+    bare = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return (
+        lines.where(r"ltrim(line_text) NOT IN ('', '\r')")
+        .withColumn("line_text", F.expr(bare))
+        .withColumn("fields", _fields(F.col("line_text")))
+        .withColumns({name: _unquoted(f"get(fields, {n})") for n, name in enumerate(raw.values())})
+        .withColumns({name: _typed(raw[name], kind) for name, kind in READING.items()})
+        .withColumn("cause", first_label(causes))
+        .withColumn("corrupt_record", F.when(F.isnotnull("cause"), F.col("line_text")))
+        .drop("line_text", "fields", *raw.values())
+    )

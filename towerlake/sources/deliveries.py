@@ -7,22 +7,24 @@ its content. Either way Spark splits the parsing over many tasks.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.functions.times import instant
 from towerlake.layers import BRONZE
 from towerlake.runtime import local_frame
 from towerlake.settings import Policy
-from towerlake.sources import blobs, csv_format
+from towerlake.sources.csv_format import HEADER, file_name, parse_lines
 from towerlake.sources.filesystem import FileSystem, literally
 
+_HEADER_LINE = re.compile(re.escape(HEADER.encode()) + rb"(\r?\n|\Z)")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -40,6 +42,7 @@ class SourceFile(Delivery):
 
     parts: tuple[str, ...]
     size_bytes: int
+    modified_at: datetime | None
     sha256: str
     problem: str | None
 
@@ -48,10 +51,7 @@ class SourceFile(Delivery):
         return posixpath.basename(self.path)
 
 
-def _parts(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    files = FileSystem(spark, path)
-    if not files.exists(path):
-        return None
+def parts_of(files: FileSystem, path: str) -> tuple[str, ...]:
     location = files.qualify(path)
     if files.is_file(path):
         return (location,)
@@ -59,51 +59,35 @@ def _parts(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     return tuple(f"{location}/{name}" for name in names)
 
 
-def _fingerprints(spark: SparkSession, contents: Sequence[Sequence[str]]) -> list:
-    """Stream each content through its own task; SHA-256 can't be split further."""
-    schema = pa.schema({"has_header": pa.bool_(), "size": pa.int64(), "sha256": pa.string()})
-    header = csv_format.HEADER
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for parts in (contents[index] for index in batch["id"].to_pylist()):
-                values = blobs.starts_with_line(parts, header), *blobs.size_and_sha256(parts)
-                yield pa.record_batch([[value] for value in values], schema=schema)
-
-    positions = spark.range(len(contents), numPartitions=max(len(contents), 1))
-    return positions.mapInArrow(measure, "has_header boolean, size bigint, sha256 string").collect()
-
-
-def inspect(
-    spark: SparkSession, deliveries: Sequence[Delivery], policy: Policy = Policy()
-) -> list[SourceFile]:
-    """Check presence, name, size and header of each delivery and identify its content."""
-    found = [_parts(spark, delivery.path) for delivery in deliveries]
-    prints = _fingerprints(spark, [parts or () for parts in found])
-    sources = []
-    for delivery, parts, (has_header, size, sha256) in zip(deliveries, found, prints, strict=True):
-        expected_name = csv_format.file_name(delivery.processing_date, policy.file_prefix)
-        breaches = {
-            "MISSING": parts is None,
-            "BAD_NAME": posixpath.basename(delivery.path) != expected_name,
-            "EMPTY": size == 0,
-            "BAD_HEADER": not has_header,
-        }
-        problem = next((name for name, applies in breaches.items() if applies), None)
-        sources.append(
-            SourceFile(
-                **vars(delivery), parts=parts or (), size_bytes=size, sha256=sha256, problem=problem
-            )
-        )
-    return sources
+def inspect(spark: SparkSession, delivery: Delivery, policy: Policy = Policy()) -> SourceFile:
+    """Check presence, name, size and header of a delivery and identify its content."""
+    files = FileSystem(spark, delivery.path)
+    parts = parts_of(files, delivery.path)
+    statuses = [files.size_and_time(part) for part in parts]
+    size = sum(size for size, _ in statuses)
+    expected_name = file_name(delivery.processing_date, policy.file_prefix)
+    breaches = {
+        "MISSING": not files.exists(delivery.path),
+        "BAD_NAME": posixpath.basename(delivery.path) != expected_name,
+        "EMPTY": size == 0,
+        "BAD_HEADER": not _HEADER_LINE.match(files.head(parts, len(f"{HEADER}\r\n"))),
+    }
+    return SourceFile(
+        **vars(delivery),
+        parts=parts,
+        size_bytes=size,
+        modified_at=max((time.replace(microsecond=0) for _, time in statuses), default=None),
+        sha256=files.sha256(parts),
+        problem=next((name for name, applies in breaches.items() if applies), None),
+    )
 
 
-def with_lineage(lines: DataFrame, processed_at: datetime, policy: Policy) -> DataFrame:
+def with_lineage(lines: DataFrame, processed_at: Column, policy: Policy) -> DataFrame:
     """Complete parsed lines that know their ``source_file``, ``file_date`` and ``run_id``."""
     return lines.withColumns(
         {
-            "processed_timestamp_utc": instant(processed_at),
-            "ingestion_date": F.to_date(instant(processed_at)),
+            "processed_timestamp_utc": processed_at,
+            "ingestion_date": F.to_date(processed_at),
             "job_name": F.lit(policy.job_name),
             "stage_id": F.lit("bronze"),
             "file_name_valid": F.isnotnull("file_date"),
@@ -111,20 +95,22 @@ def with_lineage(lines: DataFrame, processed_at: datetime, policy: Policy) -> Da
     )
 
 
-def _read(spark: SparkSession, source: SourceFile, policy: Policy) -> DataFrame:
-    def scan(parts: Sequence[str], header: bool) -> DataFrame:
-        reader = spark.read.schema(csv_format.SCHEMA).options(header=header, **csv_format.OPTIONS)
-        return reader.csv([literally(part) for part in parts])
+def _data_lines(spark: SparkSession, source: SourceFile) -> DataFrame:
+    def scan(parts: Sequence[str]) -> DataFrame:
+        return spark.read.text([literally(part) for part in parts], lineSep="\n")
 
-    lines = scan(source.parts[:1], header=True)
+    # Only the line that opens the first split is the header; the low bits of the id count lines.
+    is_header = f"_metadata.file_block_start = 0 AND monotonically_increasing_id() % {2**33} = 0"
+    lines = scan(source.parts[:1]).where(f"NOT ({is_header})")
     if len(source.parts) > 1:
-        lines = lines.union(scan(source.parts[1:], header=False))
-    origin = {
-        "source_file": F.lit(source.path),
-        "file_date": F.lit(source.processing_date),
-        "run_id": F.lit(source.run_id),
-    }
-    return with_lineage(lines.withColumns(origin), source.processed_at, policy)
+        lines = lines.union(scan(source.parts[1:]))
+    return lines.select(
+        F.col("value").alias("line_text"),
+        F.lit(source.path).alias("source_file"),
+        F.lit(source.processing_date).alias("file_date"),
+        F.lit(source.run_id).alias("run_id"),
+        instant(source.processed_at).alias("processed_timestamp_utc"),
+    )
 
 
 def read_bronze(
@@ -133,4 +119,5 @@ def read_bronze(
     """Read conforming files as Bronze rows, keeping malformed lines and adding lineage."""
     if not sources:
         return local_frame(spark, [], BRONZE.columns)
-    return reduce(DataFrame.unionByName, (_read(spark, source, policy) for source in sources))
+    lines = reduce(DataFrame.union, (_data_lines(spark, source) for source in sources))
+    return with_lineage(parse_lines(lines), F.col("processed_timestamp_utc"), policy)

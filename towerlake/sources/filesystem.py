@@ -1,11 +1,18 @@
-"""Small metadata operations on any file system that the Spark session can reach."""
+"""Operations on single files of any file system that the session can reach, with its settings."""
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import closing, contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+_EPOCH, _MILLISECOND = datetime(1970, 1, 1), timedelta(milliseconds=1)
+
 
 def literally(path: str) -> str:
     """Escape a path for Hadoop and for Spark's readers, which would take it as a pattern."""
@@ -18,7 +25,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._apache = spark.sparkContext._jvm.org.apache
         self._path = self._apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(settings)
 
     def qualify(self, path: str) -> str:
         """Spell a path with its scheme and authority, as executors need it."""
@@ -40,24 +48,55 @@ class FileSystem:
         listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{self.qualify(folder)}/")[1:])
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def size_and_time(self, path: str) -> tuple[int, datetime]:
+        """Give a file's bytes and the UTC time of its last change."""
+        status = self._fs.getFileStatus(self._path(path))
+        return status.getLen(), _EPOCH + status.getModificationTime() * _MILLISECOND
+
+    def set_time(self, path: str, modified_at: datetime) -> None:
+        self._fs.setTimes(self._path(path), (modified_at - _EPOCH) // _MILLISECOND, -1)
+
+    def head(self, parts: Sequence[str], size: int) -> bytes:
+        """Read the first bytes of some files taken as one."""
+        start = b""
+        for part in parts:
+            if len(start) < size:
+                with closing(self._fs.open(self._path(part))) as stream:
+                    start += stream.readNBytes(size - len(start))
+        return start
+
+    def sha256(self, parts: Sequence[str]) -> str:
+        """Hash some files taken as one. The JVM streams them, in constant memory."""
+        digests = self._apache.commons.codec.digest.DigestUtils
+        digest = digests.getSha256Digest()
+        for part in parts:
+            with closing(self._fs.open(self._path(part))) as stream:
+                digests.updateDigest(digest, stream)
+        return digest.digest().hex()
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new file; an existing one is an error."""
-        stream = self._fs.create(self._path(path), False)
-        try:
+        with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def create_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def rename(self, source: str, target: str) -> bool:
-        self._fs.mkdirs(self._path(target).getParent())
-        return self._fs.rename(self._path(source), self._path(target))
+    def rename(self, source: str, target: str) -> None:
+        self.create_folder(posixpath.dirname(target))
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Couldn't move {source} to {target}")
+
+    def move(self, names: Collection[str], source: str, target: str) -> None:
+        """Move some paths below one folder to the same places below another."""
+        for name in names:
+            self.rename(f"{source}/{name}", f"{target}/{name}")
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Name a path that nothing has used before, and remove what the block leaves there."""
+        path = prefix + uuid.uuid4().hex
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)

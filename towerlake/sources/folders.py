@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlake.runtime import local_frame, session_with
-from towerlake.sources import blobs, csv_format
-from towerlake.sources.filesystem import literally
+from towerlake.runtime import local_frame
+from towerlake.sources import blobs
+from towerlake.sources.csv_format import parse_lines
 
 _LISTING = {"source_path": "string", "size_bytes": "bigint"}
 
-# The CSV parser allocates its buffer anew for each file, by default a million characters.
-_SMALL_FILE_OPTIONS = csv_format.OPTIONS | {"inputBufferSize": "65536"}
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Use all cores: a list of paths is so small that Spark would give it to a single task."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "source_path")
 
 
 def _descend(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
@@ -39,51 +40,41 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """
     top = local_frame(spark, [{"source_path": ""}], _LISTING)
     folders = _descend(_descend(top, root, recursive=False), root, recursive=False)
-    spread = folders.repartition(spark.sparkContext.defaultParallelism, "source_path")
-    return _descend(spread, root, recursive=True).where("size_bytes IS NOT NULL")
+    return _descend(_spread(folders), root, recursive=True).where("size_bytes IS NOT NULL")
+
+
+def _with_detail(files: DataFrame, root: str, name: str, read: Callable[[str], str]) -> DataFrame:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            details = [read(f"{root}/{path}") for path in batch["source_path"].to_pylist()]
+            yield batch.append_column(name, pa.array(details, pa.string()))
+
+    schema = files.withColumn(name, F.lit(None).cast("string")).schema
+    return _spread(files).mapInArrow(visit, schema)
 
 
 def with_header_lines(files: DataFrame, root: str) -> DataFrame:
     """Add each listed file's ``header_line``, reading no further than its first line."""
+    return _with_detail(files, root, "header_line", blobs.first_line)
 
-    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = batch["source_path"].to_pylist()
-            lines = [blobs.first_line([f"{root}/{path}"]) for path in paths]
-            yield batch.append_column("header_line", pa.array(lines, pa.string()))
 
-    schema = files.withColumn("header_line", F.lit(None).cast("string")).schema
-    return files.mapInArrow(read_headers, schema)
+def with_hashes(files: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's ``source_sha256``."""
+    return _with_detail(files, root, "source_sha256", blobs.sha256)
 
 
-def _for_small_files(spark: SparkSession) -> SparkSession:
-    """List with a task per core rather than per path, and read hundreds of files in a task."""
-    tasks = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        "spark.sql.files.openCostInBytes": "256k",
-    }
-    return session_with(spark, settings)
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Parse the lines below the headers of just the listed files.
 
+    Each row carries its file's columns and ``source_file``, so no join is needed to add them.
+    """
 
-def read_lines(
-    spark: SparkSession, root: str, prefix: str = "readings", *, as_stream: bool = False
-) -> DataFrame:
-    """Parse the daily files below a qualified ``root``, as a batch or as a stream.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, path in enumerate(batch["source_path"].to_pylist()):
+                for block in blobs.later_lines(f"{root}/{path}"):
+                    yield batch.take([index]).append_column("block", pa.array([block]))
 
-    Rows carry their file's location as ``source_file`` and its relative ``source_path``, by which
-    the caller keeps those of accepted files.
-    """
-    session = _for_small_files(spark)
-    reader = session.readStream if as_stream else session.read
-    lines = (
-        reader.schema(csv_format.SCHEMA)
-        .options(header=True, recursiveFileLookup=True, **_SMALL_FILE_OPTIONS)
-        .option("pathGlobFilter", f"{prefix}_{'[0-9]' * 8}.csv")
-        .csv(literally(root))
-    )
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    above = rf"\A[^/]*(?://[^/]*)?{re.escape(blobs.path_of(root))}/"
-    return lines.withColumn("source_file", location).withColumn(
-        "source_path", F.regexp_replace("source_file", above, "")
-    )
+    blocks = _spread(files).mapInArrow(read, files.withColumn("block", F.lit("")).schema)
+    lines = blocks.select(*files.columns, F.explode(F.split("block", "\n")).alias("line_text"))
+    return parse_lines(lines).withColumn("source_file", F.concat(F.lit(f"{root}/"), "source_path"))

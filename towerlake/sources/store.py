@@ -1,33 +1,30 @@
-"""Partitioned Parquet tables whose partitions are replaced by swapping folders in a list.
+"""Partitioned Parquet tables below one folder, which any engine can read as they lie.
 
-Overwriting in place can't empty a date, shows readers half-replaced layers and loses data when a
-job dies between deleting and renaming. So every write goes to a new *edition* folder::
-
-    <root>/<table>/edition=<id>/<partition column>=<value>/part-*.parquet
-
-and a numbered *release* lists the partition folders that make up each table::
-
-    <root>/_releases/<number>/release.json
-
-Publishing the next release switches all changed tables at once. Nothing is ever overwritten or
-deleted, so a running reader keeps its files and a lost executor or job leaves no damage.
+A table is ``<root>/<table>/<partition column>=<value>/part-*.parquet`` and nothing else. Replacing
+works like Spark's dynamic partition overwrite, with two differences: it can also empty a partition,
+and it destroys nothing. The partitions that it replaces are kept below ``<root>/_superseded``.
+A table has one writer at a time; jobs that may overlap take turns with ``Store.locked``.
 """
 
 from __future__ import annotations
 
-import json
+import random
+import time
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
-from typing import Any, TypeVar
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from towerlake.functions.times import HOUR_SECONDS, utc_now
 from towerlake.runtime import ddl, local_frame, work_folder
 from towerlake.sources.filesystem import FileSystem, literally
 
-PUBLISH_ATTEMPTS = 10
+# The lock of a job that was killed lapses after the time that a job may take.
+LOCK_SECONDS = 2 * HOUR_SECONDS
 
 # The fixed columns of Spark's binary file source.
 _FILE_COLUMNS = {
@@ -37,13 +34,6 @@ _FILE_COLUMNS = {
     "content": "binary",
 }
 
-Result = TypeVar("Result")
-FolderTest = Callable[[str], bool]
-
-
-class PublishConflict(RuntimeError):
-    """Other writers kept changing what a job had read or was about to replace."""
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -54,236 +44,151 @@ class Table:
 
     name: str
     columns: Mapping[str, str]
-    partition_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...]
     order_by: tuple[str, ...] = ()
     clustered_by: tuple[str, ...] = ()
 
+    @property
+    def folder_pattern(self) -> str:
+        return "/".join(f"{column}=*" for column in self.partition_by)
 
-@dataclass(frozen=True)
-class Release:
-    """The live partition folders of each table, and small notes that jobs keep with them."""
 
-    number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+class Replaced(NamedTuple):
+    """The replaced partitions, as a store of their own, and the totals of the new rows."""
 
+    before: Store
+    totals: dict[str, Any]
 
-def partition_values(folder: str) -> dict[str, str]:
+
+def _partition_values(folder: str) -> dict[str, str]:
     """Read the partition values from a folder's name, undoing Spark's escaping."""
-    pairs = (part.split("=", 1) for part in folder.split("/")[1:])
+    pairs = (part.split("=", 1) for part in folder.split("/"))
     return {
         column: "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
         for column, value in pairs
     }
 
 
-def _within(scope: Mapping[str, Collection]) -> FolderTest:
-    wanted = {column: set(map(str, values)) for column, values in scope.items()}
-    return lambda folder: all(partition_values(folder)[name] in wanted[name] for name in wanted)
+def _within(folders: list[str], scope: Mapping[str, Collection | None]) -> list[str]:
+    for column, values in scope.items():
+        if values is not None:
+            wanted = set(map(str, values))
+            folders = [folder for folder in folders if _partition_values(folder)[column] in wanted]
+    return folders
+
+
+def _arranged(table: Table, rows: DataFrame, rebalance: bool) -> DataFrame:
+    """Rebalancing merges small partitions and splits hot ones: few files, and no task too large."""
+    rows = rows.selectExpr(*(f"{c}::{kind} AS {c}" for c, kind in table.columns.items()))
+    return rows.hint("rebalance", *table.partition_by) if rebalance else rows
+
 
+def _write(table: Table, rows: DataFrame, folder: str) -> None:
+    if table.clustered_by:
+        rows = rows.sortWithinPartitions(*table.partition_by, *table.clustered_by)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*table.partition_by).parquet(folder, mode="append")
 
-class Draft:
-    """The tables of one release, together with changes that nobody else can see yet.
 
-    Methods take a *scope* as keywords, such as ``event_date=dates`` or ``run_id=[run_id]``.
+class Store:
+    """All tables under one root folder.
+
+    Methods take a *scope* of partitions as keywords, such as ``event_date=dates`` or
+    ``run_id=[run_id]``. None stands for all values.
     """
 
-    def __init__(self, store: Store, base: Release):
-        self.spark = store.spark
-        self.notes = dict(base.notes)
-        self._store = store
-        self._base = base
-        self._folders = dict(base.folders)
-        self._relied_on: list[tuple[str, FolderTest]] = []
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.files = FileSystem(spark, root)
+        self.root = self.files.qualify(root)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Store:
+        """Open a new, empty store in the session's shared work folder."""
+        return cls(spark, work_folder(spark, "store"))
+
+    def location(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
 
     def has(self, table: Table) -> bool:
         """Tell whether the table was ever written, even without rows."""
-        return table.name in self._folders
+        return self.files.exists(self.location(table))
 
-    def partitions(self, table: Table, column: str, **scope: Collection) -> set[str]:
+    def partitions(self, table: Table, column: str, **scope: Collection | None) -> set[str]:
         """List the values of a partition column, as text."""
-        return {partition_values(folder)[column] for folder in self._live(table, scope)}
+        return {_partition_values(folder)[column] for folder in self._folders(table, scope)}
 
-    def paths(self, table: Table, **scope: Collection) -> list[str]:
-        """List the folders of plain Parquet files, which any other engine can read as well."""
-        return [f"{self._store.location(table)}/{folder}" for folder in self._live(table, scope)]
-
-    def read(self, table: Table, **scope: Collection) -> DataFrame:
+    def read(self, table: Table, **scope: Collection | None) -> DataFrame:
         """Read with the declared schema, so that a run id such as 001 stays text."""
-        return self._scan(table, self._live(table, scope), "parquet", table.columns)
-
-    def added(self, table: Table) -> DataFrame:
-        """Read only what this draft has written."""
-        before = set(self._base.folders.get(table.name, ()))
-        folders = [folder for folder in self._folders.get(table.name, ()) if folder not in before]
-        return self._scan(table, folders, "parquet", table.columns)
+        return self._scan(table, self._folders(table, scope), "parquet", table.columns)
 
-    def files(self, table: Table) -> DataFrame:
-        """List a table's data files with their partition values, without opening them."""
+    def data_files(self, table: Table) -> DataFrame:
+        """List a table's files with their partition values, without opening them."""
         columns = _FILE_COLUMNS | {name: table.columns[name] for name in table.partition_by}
-        return self._scan(table, self._live(table, {}), "binaryFile", columns).drop("content")
+        return self._scan(table, self._folders(table, {}), "binaryFile", columns).drop("content")
 
     def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
-        self._swap(table, lambda folder: False, self._write(table, rows, rebalance))
+        _write(table, _arranged(table, rows, rebalance), self.location(table))
 
     def replace(
-        self, table: Table, rows: DataFrame, *, rebalance: bool = True, **scope: Collection
-    ) -> None:
-        """Replace the partitions that occur in ``rows``, and empty the others in the scope."""
-        written = self._write(table, rows, rebalance)
-        fresh = {folder.partition("/")[2] for folder in written}
-        in_scope = _within(scope) if scope else lambda folder: False
-        self._swap(table, lambda name: in_scope(name) or name.partition("/")[2] in fresh, written)
-
-    def rewrite(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Replace the whole table."""
-        self._swap(table, lambda folder: True, self._write(table, rows, rebalance))
-
-    def revert(self, table: Table, **scope: Collection) -> None:
-        """Take back this draft's changes within the scope."""
-        in_scope = _within(scope)
-        self._swap(table, in_scope, list(filter(in_scope, self._base.folders.get(table.name, ()))))
-
-    def on_top_of(self, head: Release) -> Release | None:
-        """Apply the changes to a later release; None if that changed what this draft relied on."""
-        for name, matters in self._relied_on:
-            changed = set(self._base.folders.get(name, ())) ^ set(head.folders.get(name, ()))
-            if any(map(matters, changed)):
-                return None
-        notes = {key: note for key, note in self.notes.items() if note != self._base.notes.get(key)}
-        if any(head.notes.get(key) != self._base.notes.get(key) for key in notes):
-            return None
-        folders = dict(head.folders)
-        for name, mine in self._folders.items():
-            before, after = set(self._base.folders.get(name, ())), set(mine)
-            folders[name] = sorted(set(folders.get(name, ())) - (before - after) | (after - before))
-        return Release(head.number + 1, folders, head.notes | notes)
-
-    def _live(self, table: Table, scope: Mapping[str, Collection]) -> list[str]:
-        in_scope = _within(scope)
-        self._relied_on.append((table.name, in_scope))
-        return list(filter(in_scope, self._folders.get(table.name, ())))
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        rebalance: bool = True,
+        totals: Sequence[Column] = (),
+        **scope: Collection | None,
+    ) -> Replaced:
+        """Replace the partitions that occur in ``rows``, and empty the others in the scope.
+
+        The table stays as it is until all rows are written, so they may be read from it. The
+        aggregates in ``totals`` are taken during the write.
+        """
+        rows, observation = _arranged(table, rows, rebalance), Observation()
+        with self.files.temporary(f"{self.root}/_staging/") as staging:
+            _write(table, rows.observe(observation, *totals) if totals else rows, staging)
+            written = self.files.find(staging, table.folder_pattern)
+            stored = self._folders(table, {})
+            emptied = _within(stored, scope) if scope else []
+            before = self._supersede(table, set(stored) & set(written) | set(emptied))
+            self.files.move(written, staging, self.location(table))
+            self.files.create_folder(self.location(table))
+        return Replaced(before, observation.get if totals else {})
+
+    def clear(self, table: Table, **scope: Collection | None) -> None:
+        """Empty the partitions in the scope."""
+        self._supersede(table, self._folders(table, scope))
+
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        """Wait for the store's lock and hold it. A reader that holds it sees no load half done."""
+        folder = f"{self.root}/_locks"
+        while True:
+            with self.files.temporary(f"{folder}/{int(time.time()) + LOCK_SECONDS}-") as claim:
+                self.files.create_text(claim, "")
+                lapses = [int(name.partition("-")[0]) for name in self.files.find(folder, "[0-9]*")]
+                if sum(moment > time.time() for moment in lapses) == 1:
+                    yield
+                    return
+            time.sleep(random.uniform(0.1, 1))
+
+    def _folders(self, table: Table, scope: Mapping[str, Collection | None]) -> list[str]:
+        return _within(self.files.find(self.location(table), table.folder_pattern), scope)
+
+    def _supersede(self, table: Table, folders: Collection[str]) -> Store:
+        stamp = f"{utc_now():%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+        before = Store(self.spark, f"{self.root}/_superseded/{stamp}")
+        self.files.move(folders, self.location(table), before.location(table))
+        return before
 
     def _scan(
         self, table: Table, folders: list[str], source: str, columns: Mapping[str, str]
     ) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], columns)
-        base = self._store.location(table)
+        base = self.location(table)
         paths = [literally(f"{base}/{folder}") for folder in folders]
         rows = self.spark.read.load(paths, source, ddl(columns), basePath=base)
         # Spark stores empty text in a partition column as it does null; these are never null.
         texts = [name for name in table.partition_by if columns[name] == "string"]
         return rows.selectExpr(*(f"coalesce({c}, '') AS {c}" if c in texts else c for c in columns))
-
-    def _swap(self, table: Table, retires: FolderTest, written: list[str]) -> None:
-        self._relied_on.append((table.name, retires))
-        kept = [folder for folder in self._folders.get(table.name, ()) if not retires(folder)]
-        self._folders[table.name] = kept + written
-
-    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> list[str]:
-        """Write a new edition and list its partition folders.
-
-        Rebalancing lets adaptive execution merge small partitions and split hot ones, which gives
-        few files without sending a whole date through one task.
-        """
-        edition = f"edition=e{uuid.uuid4().hex}"
-        location = self._store.location(table)
-        rows = rows.selectExpr(*(f"{c}::{kind} AS {c}" for c, kind in table.columns.items()))
-        if rebalance:
-            rows = rows.hint("rebalance", *table.partition_by)
-        if table.clustered_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.clustered_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*table.partition_by).parquet(f"{location}/{edition}")
-        pattern = "/".join([edition, *(f"{column}=*" for column in table.partition_by)])
-        return self._store.files.find(location, pattern)
-
-
-class Store:
-    """All tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.files = FileSystem(spark, root)
-        self.root = self.files.qualify(root)
-        self._last_used = Release()
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
-        """Open a new, empty store in the session's shared work folder."""
-        return cls(spark, work_folder(spark, "store"))
-
-    def location(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
-
-    def release(self, number: int | None = None) -> Release:
-        """Load a release; by default the latest, which is empty for a new store."""
-        if number is None:
-            number = self._latest_number()
-        release = self._last_used if number else Release()
-        if release.number != number:
-            text = self.files.read_text(f"{self._release_folder(number)}/release.json")
-            release = self._last_used = Release(**json.loads(text))
-        return release
-
-    def snapshot(self, number: int | None = None) -> Draft:
-        """Open one release, to read several tables that agree with each other."""
-        return Draft(self, self.release(number))
-
-    def read(self, table: Table, **scope: Collection) -> DataFrame:
-        return self.snapshot().read(table, **scope)
-
-    def publish(self, work: Callable[[Draft], Result]) -> Result:
-        """Run ``work`` on a draft and publish all its changes or, if it raises, none.
-
-        If another writer changes something that the work read or replaced, it runs again on the
-        newer release, so that neither writer's corrections are lost.
-        """
-        for _ in range(PUBLISH_ATTEMPTS):
-            draft = self.snapshot()
-            result = work(draft)
-            while release := draft.on_top_of(self.release()):
-                if self._claim(release):
-                    return result
-        raise PublishConflict(f"Gave up on {self.root} after {PUBLISH_ATTEMPTS} conflicts")
-
-    def retired_paths(self, table: Table) -> list[str]:
-        """List the partition folders that were written but aren't part of the table now.
-
-        A retention policy may expire those that are older than the longest running job.
-        """
-        pattern = "/".join(f"{column}=*" for column in ("edition", *table.partition_by))
-        written = self.files.find(self.location(table), pattern)
-        live = set(self.release().folders.get(table.name, ()))
-        return [f"{self.location(table)}/{folder}" for folder in written if folder not in live]
-
-    def _latest_number(self) -> int:
-        """List the releases once; after that, only look for those that follow the last one used."""
-        number = self._last_used.number
-        if not number:
-            return max(map(int, self.files.find(f"{self.root}/_releases", "[0-9]*")), default=0)
-        while self.files.exists(self._release_folder(number + 1)):
-            number += 1
-        return number
-
-    def _release_folder(self, number: int) -> str:
-        return f"{self.root}/_releases/{number:010d}"
-
-    def _claim(self, release: Release) -> bool:
-        """Try to take the release's number.
-
-        Of two folders that are renamed to one name, the first gets it, and the second is
-        refused or ends up inside the first, where it does no harm.
-        """
-        name = uuid.uuid4().hex
-        proposal, target = f"{self.root}/_proposals/{name}", self._release_folder(release.number)
-        self.files.create_text(f"{proposal}/release.json", json.dumps(asdict(release)))
-        if not self.files.rename(proposal, target):
-            if not self.files.exists(target):
-                raise OSError(f"Couldn't publish {target}")
-            return False
-        if self.files.exists(f"{target}/{name}"):
-            return False
-        self._last_used = release
-        return True

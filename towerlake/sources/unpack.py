@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from towerlake.runtime import work_folder
 from towerlake.sources import blobs
-from towerlake.sources.deliveries import Delivery
+from towerlake.sources.deliveries import Delivery, parts_of
 from towerlake.sources.filesystem import FileSystem
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
@@ -43,8 +43,10 @@ def unpack_deliveries(deliveries: DataFrame, lines: DataFrame, folder: str) -> d
         path = f"{folder}/{row.delivery_id}/{name}"
         if row.header_line is None:
             files.create_text(path, "")
-        elif not files.rename(parts, path):
-            raise OSError(f"Couldn't name the delivery {path}")
+        else:
+            files.rename(parts, path)
+        for part in parts_of(files, path):
+            files.set_time(part, row.arrived_at)
         unpacked[row.delivery_id] = Delivery(path, row.processing_date, row.run_id, row.arrived_at)
     return unpacked
 

@@ -1,22 +1,27 @@
-"""Watch landing folders and append every new conforming file to Bronze exactly once."""
+"""Watch landing folders and append every new conforming file to Bronze exactly once.
+
+Spark's file source passes over files with an old modification time, and over folders whose names
+start with a dot or an underscore. So arrivals go into a ledger, and the ledger is the stream.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from towerlake.functions.times import utc_now
+from towerlake.functions.times import instant, utc_now
 from towerlake.layers import BRONZE, BY_INGESTION_DATE
 from towerlake.operators.landing import check_files
+from towerlake.runtime import ddl
 from towerlake.settings import Policy
 from towerlake.sources.deliveries import with_lineage
-from towerlake.sources.folders import list_files, read_lines, with_header_lines
-from towerlake.sources.store import Draft, Store, Table
-from towerlake.streaming.runner import start
+from towerlake.sources.filesystem import literally
+from towerlake.sources.folders import list_files, read_files, with_header_lines
+from towerlake.sources.store import Store, Table
+from towerlake.streaming.runner import Batch, by_batch, start
 
-LANDED_BRONZE = Table(
-    "landed-bronze", BRONZE.columns | {"source_path": "string"}, BY_INGESTION_DATE, ("run_id",)
+LANDED_BRONZE = by_batch(
+    "landed-bronze", BRONZE.columns | {"source_path": "string"}, *BY_INGESTION_DATE
 )
 LANDED_FILES = Table(
     "landed-files",
@@ -33,39 +38,31 @@ LANDED_FILES = Table(
 )
 
 
-def record_new_files(tables: Draft, root: str, policy: Policy = Policy()) -> None:
-    """Judge the files that haven't been seen yet and store the verdicts, rejections included."""
-    unseen = list_files(tables.spark, root).join(tables.read(LANDED_FILES), "source_path", "anti")
+def record_new_files(store: Store, root: str, policy: Policy = Policy()) -> None:
+    """Enter the verdict on each new file, and on each rejected one whose size has changed."""
+    known = store.read(LANDED_FILES).selectExpr("source_path path", "size_bytes size", "accepted")
+    is_known = F.expr("source_path = path AND (accepted OR size_bytes = size)")
+    unseen = list_files(store.spark, root).join(known, is_known, "anti")
     verdicts = check_files(with_header_lines(unseen, root), policy.file_prefix)
-    tables.append(LANDED_FILES, verdicts.withColumn("ingestion_date", F.lit(utc_now().date())))
+    store.append(LANDED_FILES, verdicts.withColumn("ingestion_date", F.lit(utc_now().date())))
 
 
-def watch_folder(
-    root: str, store: Store, policy: Policy = Policy(), interval: str | None = None
-) -> StreamingQuery:
-    """Start loading the files that arrive below a qualified ``root``, each as a run of its own.
+def _accepted_files(store: Store) -> DataFrame:
+    reader = store.spark.readStream.schema(ddl(LANDED_FILES.columns))
+    ledger = reader.option("maxFileAge", "36500d").parquet(literally(store.location(LANDED_FILES)))
+    return ledger.where("accepted").selectExpr("source_path", "file_date", "source_path AS run_id")
 
-    Files must appear whole, as they do when renamed into place. A misnamed file starts no batch,
-    so its rejection is recorded with the next one.
-    """
 
-    def load(tables: Draft, lines: DataFrame) -> None:
-        record_new_files(tables, root, policy)
-        runs = (
-            tables.read(LANDED_FILES)
-            .where("accepted")
-            .select("source_path", "file_date", F.col("source_path").alias("run_id"))
-        )
-        rows = with_lineage(lines.join(runs, "source_path"), utc_now(), policy)
-        tables.append(LANDED_BRONZE, rows)
+def catch_up(root: str, store: Store, policy: Policy = Policy()) -> None:
+    """Load what has arrived below a qualified ``root``, each file as a run of its own, and stop.
 
-    stream = read_lines(store.spark, root, policy.file_prefix, as_stream=True)
-    return start(stream, store, "landing", load, interval)
+    A file must be whole once it has its proper name, as it is when it is renamed into place.
+    """
 
+    def load(batch: Batch) -> None:
+        rows = with_lineage(read_files(batch.rows, root), instant(utc_now()), policy)
+        batch.write(LANDED_BRONZE, rows, rebalance=False)
 
-def catch_up(root: str, store: Store, policy: Policy = Policy()) -> None:
-    """Load what has arrived since the last time, record all rejections and stop."""
-    release = store.release().number
-    watch_folder(root, store, policy).awaitTermination()
-    if store.release().number == release:
-        store.publish(lambda tables: record_new_files(tables, root, policy))
+    record_new_files(store, root, policy)
+    if store.partitions(LANDED_FILES, "ingestion_date"):
+        start(_accepted_files(store), store, "landing", load).awaitTermination()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,26 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from towerlake import layers
 from towerlake.functions.times import hours, instant, unix_minutes, whole_seconds_between
 from towerlake.operators.baselines import dates_with_history, only_anomalies, score_hours
-from towerlake.operators.dates import distinct_dates
 from towerlake.operators.incidents import INCIDENT, incident_states, stage_outcomes
 from towerlake.runtime import cached, together
 from towerlake.settings import Detector
-from towerlake.sources.store import Draft, Store, Table
-from towerlake.streaming.runner import start
+from towerlake.sources.store import Store, Table
+from towerlake.streaming.runner import Batch, by_batch, start
 
-SEEN_HOURS = Table("seen-hours", layers.REGION_HOUR | layers.GOLD_MEASURES, layers.BY_DATE)
-ALERTS = Table(
+SEEN_HOURS = by_batch("seen-hours", layers.REGION_HOUR | layers.GOLD_MEASURES, "event_date")
+ALERTS = by_batch(
     "anomaly-alerts",
     layers.REGION_HOUR
     | {"baseline_count": "bigint"}
     | layers.SCORES
     | {"anomaly_reasons": "array<string>"},
-    layers.BY_DATE,
 )
 
 _STAGE = {"feed_id": "bigint", "run_id": "string", "stage": "string"}
 _OUTCOME = _STAGE | {"status": "string", "time": "timestamp_ntz"}
-SEEN_OUTCOMES = Table("seen-outcomes", _OUTCOME | {"log_date": "date"}, layers.BY_LOG_DATE)
+SEEN_OUTCOMES = by_batch("seen-outcomes", _OUTCOME | {"log_date": "date"}, "log_date")
 _INCIDENT = _STAGE | {
     "failures": "bigint",
     "opened_at": "timestamp_ntz",
@@ -40,7 +38,7 @@ _INCIDENT = _STAGE | {
 INCIDENTS = Table("incidents", _INCIDENT | {"opened_date": "date"}, ("opened_date",))
 
 _TOWER = {"region": "string", "tower_id": "bigint"}
-OPEN_ACTIVITY = Table(
+OPEN_ACTIVITY = by_batch(
     "open-activity", _TOWER | {"first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz"}
 )
 _SILENCE = _TOWER | {
@@ -59,16 +57,12 @@ def raise_anomalies(
     A batch reads back only the dates within the detector's lookback.
     """
 
-    def score(tables: Draft, batch: DataFrame) -> None:
-        arrived = batch.select(*SEEN_HOURS.columns)
-        needed = dates_with_history(distinct_dates(arrived), detector)
-        history = tables.read(SEEN_HOURS, event_date=needed).withColumn("is_new", F.lit(False))
-        scores = score_hours(history.union(arrived.withColumn("is_new", F.lit(True))), detector)
-        together(
-            tables.spark,
-            lambda: tables.append(SEEN_HOURS, arrived),
-            lambda: tables.append(ALERTS, only_anomalies(scores.where("is_new"))),
-        )
+    def score(batch: Batch) -> None:
+        batch.write(SEEN_HOURS, batch.rows)
+        arrived = store.partitions(SEEN_HOURS, "event_date", batch_id=[batch.id])
+        needed = dates_with_history([date.fromisoformat(day) for day in arrived], detector)
+        scores = score_hours(store.read(SEEN_HOURS, event_date=needed), detector)
+        batch.write(ALERTS, only_anomalies(scores.where(F.col("batch_id") == batch.id)))
 
     return start(hourly, store, "anomalies", score, interval)
 
@@ -83,24 +77,21 @@ def track_incidents(
     and earlier dates of the table aren't rewritten.
     """
 
-    def update(tables: Draft, batch: DataFrame) -> None:
-        arrived = stage_outcomes(batch).withColumn("log_date", F.to_date("time"))
+    def update(batch: Batch) -> None:
+        arrived = stage_outcomes(batch.rows).withColumn("log_date", F.to_date("time"))
         touched = arrived.select(*INCIDENT).distinct()
-        openings = tables.read(INCIDENTS).join(touched, INCIDENT, "semi").select("opened_at")
+        openings = store.read(INCIDENTS).join(touched, INCIDENT, "semi").select("opened_at")
         oldest = arrived.select("time").union(openings).agg(F.min("time")).first()[0]
         if oldest is None:
             return
-        seen_dates = tables.partitions(SEEN_OUTCOMES, "log_date")
+        batch.write(SEEN_OUTCOMES, arrived)
+        seen_dates = store.partitions(SEEN_OUTCOMES, "log_date")
         dates = [day for day in seen_dates if day >= str(oldest.date())]
-        recent = tables.read(SEEN_OUTCOMES, log_date=dates)
-        states = incident_states(recent.join(touched, INCIDENT, "semi").union(arrived))
-        untouched = tables.read(INCIDENTS, opened_date=dates).join(touched, INCIDENT, "anti")
+        recent = store.read(SEEN_OUTCOMES, log_date=dates)
+        states = incident_states(recent.join(touched, INCIDENT, "semi"))
+        untouched = store.read(INCIDENTS, opened_date=dates).join(touched, INCIDENT, "anti")
         current = untouched.union(states.withColumn("opened_date", F.to_date("opened_at")))
-        together(
-            tables.spark,
-            lambda: tables.append(SEEN_OUTCOMES, arrived),
-            lambda: tables.replace(INCIDENTS, current, opened_date=dates),
-        )
+        store.replace(INCIDENTS, current, opened_date=dates)
 
     return start(run_log, store, "incidents", update, interval)
 
@@ -131,15 +122,15 @@ def detect_silences(
     date's activity and each tower's last before it. Time is that of the latest reading.
     """
 
-    def update(tables: Draft, batch: DataFrame) -> None:
-        newest = batch.agg(F.max("event_timestamp_utc")).first()[0]
-        if newest is None:
+    def update(batch: Batch) -> None:
+        arrived = batch.rows.selectExpr(*_TOWER, "event_timestamp_utc", "event_timestamp_utc")
+        remembered = store.read(OPEN_ACTIVITY, batch_id=[batch.id - 1])
+        activity = remembered.union(arrived.withColumn("batch_id", F.lit(batch.id)))
+        known_time = F.when(F.col("batch_id") < batch.id, F.col("last_seen"))
+        before, now = activity.agg(F.max(known_time), F.max("last_seen")).first()
+        if now is None:
             return
-        before = datetime.fromisoformat(tables.notes.get("silences.now", newest.isoformat()))
-        now = max(before, newest)
-        tables.notes["silences.now"] = now.isoformat()
-        arrived = batch.selectExpr(*_TOWER, "event_timestamp_utc", "event_timestamp_utc")
-        activity = tables.read(OPEN_ACTIVITY).union(arrived)
+        before = before or now
         with cached(_spells_with_gaps(activity, now, limit_hours)) as spells:
             last_seen, until = F.col("last_seen"), F.col("until")
             silences = spells.where(until > last_seen + hours(limit_hours)).withColumns(
@@ -149,9 +140,9 @@ def detect_silences(
                 }
             )
             together(
-                tables.spark,
-                lambda: tables.replace(SILENCES, silences, until_date=[before.date()]),
-                lambda: tables.rewrite(OPEN_ACTIVITY, spells.where(F.to_date(until) == now.date())),
+                store.spark,
+                lambda: store.replace(SILENCES, silences, until_date=[before.date()]),
+                lambda: batch.write(OPEN_ACTIVITY, spells.where(F.to_date(until) == now.date())),
             )
 
     return start(silver, store, "silences", update, interval)

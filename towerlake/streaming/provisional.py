@@ -2,61 +2,92 @@
 
 Spark's state store holds the versions of the readings in hours that are still open. When the
 watermark passes an hour, they are released together, totalled like Gold and forgotten, so the
-state is bounded by the allowed lateness. Readings that can't be counted are set aside, never lost.
+state is bounded by the allowed lateness. Every row is counted, set aside or still waiting.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake import layers
 from towerlake.feeds import TOWER_FEED
 from towerlake.functions.labels import first_label
-from towerlake.functions.times import HOUR_SECONDS
 from towerlake.operators.rollups import HOURLY, rollup
-from towerlake.operators.versions import LOAD_ORDER, as_versions, fold_copies, latest_valid
-from towerlake.runtime import materialise, together
-from towerlake.sources.store import Draft, Store, Table
-from towerlake.streaming.runner import start
+from towerlake.operators.versions import LOAD_ORDER, as_versions, fold_copies, with_standing
+from towerlake.runtime import cached, materialise, together
+from towerlake.sources.store import Store
+from towerlake.streaming.runner import Batch, by_batch, start
 
-PROVISIONAL_HOURS = Table(
-    "provisional-hours", layers.REGION_HOUR | layers.GOLD_MEASURES, layers.BY_DATE
-)
-SET_ASIDE = Table(
+PROVISIONAL_HOURS = by_batch("provisional-hours", layers.REGION_HOUR | layers.GOLD_MEASURES)
+
+# The rows that a run repeats are one row here, with the number of their ``copies``.
+SET_ASIDE = by_batch(
     "set-aside",
-    layers.BRONZE.columns | layers.EVENT_TIMES | {"reason": "string"},
-    layers.BY_INGESTION_DATE,
+    layers.READING
+    | {name: layers.LINEAGE[name] for name in LOAD_ORDER}
+    | layers.EVENT_TIMES
+    | {"copies": "bigint", "reason": "string"},
 )
 
-_WATERMARKS = "provisional.watermarks"
+_WAYS_PER_HOUR = 64
 
 
-def _closed_hours_and_arrivals(
+def _hours_and_arrivals(
     bronze: DataFrame, lateness: timedelta, clock_tolerance: timedelta
 ) -> DataFrame:
-    """Join two streams into one: the versions of hours that close, and the rows as they arrive.
+    """Unite three streams, told apart by ``kind``: closed versions, open hours and arrivals.
 
-    Spark drops late rows silently, so the arrivals come along to be set aside in the same batch.
-    A row from the future is kept away from the watermark, which it would push ahead for good.
+    Spark drops late rows silently, so each batch also names the hours for which it still took
+    rows, and the arrivals of other hours are the late ones. A row from the future is kept away
+    from the watermark, which it would push ahead for good.
     """
     ahead = F.col("event_timestamp_utc") > F.col("processed_timestamp_utc") + F.lit(clock_tolerance)
-    arrivals = TOWER_FEED.standardise(bronze).withColumn(
-        "reason", first_label({"no_event_time": F.isnull("event_date"), "clock_ahead": ahead})
+    unusable = first_label({"no_event_time": F.isnull("event_date"), "clock_ahead": ahead})
+    arrivals = as_versions(bronze, TOWER_FEED).select(
+        *layers.READING, *LOAD_ORDER, "event_hour_utc", "copies", "sound", unusable.alias("reason")
     )
     versions = (
-        as_versions(arrivals.where("reason IS NULL"), TOWER_FEED)
-        .select(*layers.READING, *LOAD_ORDER, "copies", "sound")
+        arrivals.where("reason IS NULL")
         .withColumn("event_time", F.timestamp_seconds("epoch_seconds"))
         .withWatermark("event_time", f"{lateness // timedelta(seconds=1)} seconds")
         .withColumn("window", F.window("event_time", "1 hour"))
-        .drop("event_time")
+        .drop("event_time", "reason")
+    )
+    sighting = {"batch": F.current_timestamp(), "way": F.hash(*TOWER_FEED.key) % _WAYS_PER_HOUR}
+    open_hours = (
+        versions.withColumns(sighting)
+        .select("window", "event_hour_utc", *sighting)
+        .dropDuplicates(["window", *sighting])
+        .selectExpr("event_hour_utc", "'open' AS kind")
     )
     closed = fold_copies(versions, TOWER_FEED, ["window"]).drop("window")
-    return closed.unionByName(arrivals, allowMissingColumns=True)
+    return (
+        arrivals.withColumn("kind", F.lit("arrival"))
+        .unionByName(closed.withColumn("kind", F.lit("closed")), allowMissingColumns=True)
+        .unionByName(open_hours, allowMissingColumns=True)
+    )
+
+
+def _emit(batch: Batch) -> None:
+    rows = materialise(batch.rows, "batch")
+    arrivals = TOWER_FEED.standardise(rows.where("kind = 'arrival'"))
+    open_hours = rows.where("kind = 'open'").select("event_hour_utc").distinct()
+    late = arrivals.where("reason IS NULL").join(open_hours, "event_hour_utc", "anti")
+    released = TOWER_FEED.standardise(rows.where("kind = 'closed'"))
+    closed = with_standing(released, TOWER_FEED, is_even=True)
+    faults = {"duplicate": "is_repeated", "invalid": "NOT sound", "corrected": "NOT is_latest"}
+    uncounted = first_label({reason: F.expr(fault) for reason, fault in faults.items()})
+    with cached(closed.withColumn("reason", uncounted).select(*arrivals.columns)) as judged:
+        aside = judged.union(arrivals).unionByName(late.withColumn("reason", F.lit("late")))
+        together(
+            batch.store.spark,
+            lambda: batch.write(SET_ASIDE, aside.where("reason IS NOT NULL")),
+            lambda: batch.write(PROVISIONAL_HOURS, rollup(judged.where("reason IS NULL"), HOURLY)),
+        )
 
 
 def emit_provisional_hours(
@@ -67,29 +98,5 @@ def emit_provisional_hours(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Total each hour once readings are ``lateness`` past its end; later ones are set aside."""
-
-    def emit(tables: Draft, batch: DataFrame) -> None:
-        # Spark drops a batch's rows by the watermark of the batch before, and closes hours by
-        # the current one. Both follow from the greatest time seen, in Unix seconds from 0.
-        previous, current = tables.notes.get(_WATERMARKS, (0, 0))
-        is_late = F.col("epoch_seconds") < previous - previous % HOUR_SECONDS
-        usable_time = F.when(F.isnull("reason"), F.col("epoch_seconds"))
-        progress = Observation()
-        outcome = materialise(
-            batch.observe(progress, F.max(usable_time).alias("newest"))
-            .withColumn("reason", F.coalesce("reason", F.when(is_late, "late")))
-            .where("copies IS NOT NULL OR reason IS NOT NULL"),
-            "batch",
-        )
-        closed = TOWER_FEED.standardise(outcome.where("copies IS NOT NULL"))
-        totals = rollup(latest_valid(closed, TOWER_FEED), HOURLY)
-        together(
-            tables.spark,
-            lambda: tables.append(SET_ASIDE, outcome.where("copies IS NULL")),
-            lambda: tables.append(PROVISIONAL_HOURS, totals),
-        )
-        reached = (progress.get["newest"] or 0) - lateness // timedelta(seconds=1)
-        tables.notes[_WATERMARKS] = [current, max(current, reached)]
-
-    stream = _closed_hours_and_arrivals(bronze, lateness, clock_tolerance)
-    return start(stream, store, "provisional", emit, interval)
+    stream = _hours_and_arrivals(bronze, lateness, clock_tolerance)
+    return start(stream, store, "provisional", _emit, interval)

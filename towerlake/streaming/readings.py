@@ -1,30 +1,33 @@
 """Keep the validated layers current from a stream of Bronze rows.
 
-No row is too late here, so the state is all history. It is kept in Bronze rather than in Spark's
-state store: a batch then pays only for the dates that it touches, and batch jobs can share it.
+No row is too late here, so the state is all history. It is kept in a table by event date rather
+than in Spark's state store, and a batch resolves only its own keys or region-hours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake import layers
 from towerlake.feeds import TOWER_FEED, Feed
-from towerlake.layers import GOLD_HOURLY, QUARANTINE
+from towerlake.layers import GOLD_HOURLY, SILVER
+from towerlake.operators.rollups import HOURLY, rollup
+from towerlake.operators.skew import KeySet
 from towerlake.operators.validation import accepted, validate
 from towerlake.operators.versions import build_silver
-from towerlake.plans.bronze import append_bronze, read_history
-from towerlake.plans.publish import for_quarantine, publish_gold, publish_silver
+from towerlake.plans.publish import for_quarantine, with_update_time
 from towerlake.runtime import together
-from towerlake.sources.store import Draft, Store, Table
-from towerlake.streaming.runner import start
+from towerlake.sources.store import Store, Table
+from towerlake.streaming.runner import Batch, by_batch, start
+
+_DATED_BRONZE = layers.BRONZE.columns | layers.EVENT_TIMES
 
-ACCEPTED = Table(
-    "accepted",
-    layers.BRONZE.columns | layers.EVENT_TIMES | layers.VERDICT,
-    layers.BY_INGESTION_DATE,
-)
+ACCEPTED = by_batch("accepted", _DATED_BRONZE | layers.VERDICT)
+REJECTED = by_batch("stream-quarantine", layers.QUARANTINE.columns)
 
 
 def route_rows(
@@ -32,28 +35,51 @@ def route_rows(
 ) -> StreamingQuery:
     """Send each row to the accepted table or to quarantine. Duplicates aren't looked for."""
 
-    def route(tables: Draft, batch: DataFrame) -> None:
-        judged = validate(batch, feed, check_duplicates=False)
+    def route(batch: Batch) -> None:
+        judged = validate(batch.rows, feed, check_duplicates=False)
         together(
-            tables.spark,
-            lambda: tables.append(ACCEPTED, accepted(judged), rebalance=False),
-            lambda: tables.append(QUARANTINE, for_quarantine(judged)),
+            store.spark,
+            lambda: batch.write(ACCEPTED, accepted(judged), rebalance=False),
+            lambda: batch.write(REJECTED, for_quarantine(judged)),
         )
 
     return start(bronze, store, "validation", route, interval)
 
 
+def _merge(
+    batch: Batch,
+    table: Table,
+    unit: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
+    feed: Feed,
+) -> None:
+    """Derive the table's rows again for each ``unit`` that occurs in the batch.
+
+    Invalid and outdated versions are remembered too. They keep an older row from reviving a
+    withdrawn key, and let a second copy in a later batch be recognised as a duplicate. The other
+    rows of a touched date are copied without a shuffle; a date that the table lacks is built whole.
+    """
+    store, unit_hash = batch.store, F.xxhash64(*unit)
+    seen = by_batch(f"{table.name}-versions", _DATED_BRONZE, "event_date")
+    batch.write(seen, feed.standardise(batch.rows).where("event_date IS NOT NULL"))
+    dates = store.partitions(seen, "event_date", batch_id=[batch.id])
+    known = store.partitions(table, "event_date", event_date=dates)
+    arrived = store.read(seen, event_date=known, batch_id=[batch.id])
+    touched = KeySet(arrived.select(unit_hash))
+    history = touched.having(store.read(seen, event_date=known), unit_hash)
+    derived = with_update_time(derive(history.union(store.read(seen, event_date=dates - known))))
+    unchanged = touched.lacking(store.read(table, event_date=known), unit_hash)
+    current = unchanged.union(derived.select(*table.columns).hint("rebalance", "event_date"))
+    store.replace(table, current, rebalance=False, event_date=dates)
+
+
 def maintain_silver(
     bronze: DataFrame, store: Store, feed: Feed = TOWER_FEED, interval: str | None = None
 ) -> StreamingQuery:
-    """Insert, update and delete in Silver after each batch, whatever order the rows come in.
-
-    Bronze remembers invalid and outdated versions too. They keep an older row from reviving a
-    withdrawn key, and let a second copy in a later batch be recognised as a duplicate.
-    """
+    """Insert, update and delete in Silver after each batch, whatever order the rows come in."""
 
-    def upsert(tables: Draft, batch: DataFrame) -> None:
-        publish_silver(tables, feed, append_bronze(tables, batch, feed))
+    def upsert(batch: Batch) -> None:
+        _merge(batch, SILVER, feed.key, lambda history: build_silver(history, feed), feed)
 
     return start(bronze, store, "silver", upsert, interval)
 
@@ -61,14 +87,9 @@ def maintain_silver(
 def maintain_hourly_gold(
     bronze: DataFrame, store: Store, feed: Feed = TOWER_FEED, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep hourly Gold current, in a store to which no other job adds the same rows.
-
-    Touched dates are recomputed, because a distinct count can't take a correction back.
-    """
+    """Keep hourly Gold current. An hour is totalled anew, as a distinct count can't be undone."""
 
-    def refresh(tables: Draft, batch: DataFrame) -> None:
-        dates = append_bronze(tables, batch, feed)
-        silver = build_silver(read_history(tables, feed, dates), feed)
-        publish_gold(tables, GOLD_HOURLY, silver, dates)
+    def refresh(batch: Batch) -> None:
+        _merge(batch, GOLD_HOURLY, HOURLY, lambda h: rollup(build_silver(h, feed), HOURLY), feed)
 
     return start(bronze, store, "gold-hourly", refresh, interval)

@@ -3,46 +3,56 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake.operators.dates import distinct_dates
 from towerlake.runtime import session_with
-from towerlake.sources.store import Draft, Store
+from towerlake.sources.store import Store, Table
 
 REPLAY_WAVES = 3
 
-BatchStep = Callable[[Draft, DataFrame], None]
 StreamJob = Callable[[DataFrame, Store], StreamingQuery]
 
 
+def by_batch(name: str, columns: Mapping[str, str], *partition_by: str) -> Table:
+    """Describe a table to which a stream adds rows, in partitions of their own for each batch."""
+    partitions = (*partition_by, "batch_id")
+    return Table(name, {**columns, "batch_id": "bigint"}, partitions, order_by=partitions)
+
+
+@dataclass(frozen=True)
+class Batch:
+    store: Store
+    rows: DataFrame
+    id: int
+
+    def write(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Add rows to a ``by_batch`` table, in place of any from an earlier try of this batch."""
+        numbered = rows.withColumn("batch_id", F.lit(self.id))
+        self.store.replace(table, numbered, rebalance=rebalance, batch_id=[self.id])
+
+
 def start(
-    stream: DataFrame, store: Store, name: str, step: BatchStep, interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    step: Callable[[Batch], None],
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that publishes ``step`` for every batch.
+    """Start a query that calls ``step`` for every batch.
 
     It runs at an ``interval`` such as "1 minute", or without one until the waiting input is done.
-    The batch's number is published together with its changes, so a batch that Spark hands over
-    again after a crash changes nothing. The checkpoint lies in the store, whose batches it counts.
+    After a crash Spark hands the last batch over again, so a step must be safe to repeat. The
+    checkpoint lies in the store, whose batches it counts.
     """
-    progress = f"{name}.last_batch"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def once(tables: Draft) -> None:
-            if batch_id > tables.notes.get(progress, -1):
-                step(tables, batch)
-                tables.notes[progress] = batch_id
-            else:
-                # Stateful operators save their state only when the batch is read to its end.
-                batch.count()
-
-        store.publish(once)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(lambda rows, number: step(Batch(store, rows, number)))
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
