@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.llm.suffix_array import narrow, sort_suffixes
-from towerlake.llm.tables import lacking_key, row_key
+from towerlake.llm.tables import row_key
 from towerlake.llm.words import (
     AT_PUNCTUATION,
     Words,
@@ -31,6 +31,7 @@ from towerlake.llm.words import (
     readable,
     split_words,
 )
+from towerlake.operators.skew import KeySet
 from towerlake.runtime import materialise
 
 _PASSAGES = "array<struct<start: bigint, end: bigint>>"
@@ -175,4 +176,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """Remove the rows that ``find_contamination`` marks; the columns stay as they are."""
     affected = _matches(docs, benchmark, overlap).where("contaminated").select("key")
-    return lacking_key(docs, row_key(), materialise(affected, "contaminated"))
+    return KeySet(materialise(affected, "contaminated")).lacking(docs, row_key())

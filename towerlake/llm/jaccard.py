@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.tables import having_key, lacking_key, row_key
+from towerlake.llm.tables import row_key
 from towerlake.llm.words import (
     AT_WHITE_SPACE,
     as_lists,
@@ -41,6 +41,7 @@ from towerlake.llm.words import (
     window_hashes,
 )
 from towerlake.operators.components import connected_components, smallest_reachable
+from towerlake.operators.skew import KeySet
 from towerlake.runtime import materialise
 
 # A tile is multiplied in panels of columns. A panel with more products than this is made dense.
@@ -134,7 +135,7 @@ def _distinct_sets(docs: DataFrame, members: DataFrame, similarity: Similarity)
 
 def _shared_columns(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """List the ``columns`` that each set shares with others, rarest first, if they are enough."""
-    texts = having_key(docs, F.xxhash64("text"), sets.select("rank.key.text_hash"))
+    texts = KeySet(sets.select("rank.key.text_hash")).having(docs, F.xxhash64("text"))
     entries = (
         _shingle_sets(texts, similarity.width, column_share=1)
         .groupBy("fingerprint")
@@ -325,11 +326,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .where("NOT stays OR count > 1"),
         "surplus",
     )
-    kept = lacking_key(docs, row_key(), surplus.select("key"))
+    kept = KeySet(surplus.select("key")).lacking(docs, row_key())
     repeated = surplus.where("stays").select("key")
     if repeated.isEmpty():
         return kept
     whole_row = F.struct(docs["*"])
     least = F.min_by(whole_row, F.to_json(whole_row)).alias("row")
-    once = having_key(docs, row_key(), repeated).groupBy(row_key()).agg(least)
+    once = KeySet(repeated).having(docs, row_key()).groupBy(row_key()).agg(least)
     return kept.union(once.select("row.*"))

@@ -14,9 +14,10 @@ from towerlake.llm.packing import pack_documents
 from towerlake.llm.personal_data import RECOGNISERS, find_personal_data
 from towerlake.llm.quality_rules import COUNTS, judge_quality
 from towerlake.llm.sharding import Sharding, assign_shards
-from towerlake.llm.tables import having_key, read_corpus_table
+from towerlake.llm.tables import read_corpus_table
 from towerlake.llm.toxicity import learn_toxicity, score_toxicity
 from towerlake.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from towerlake.operators.skew import KeySet
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -114,7 +115,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 4)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    confirmed = having_key(docs, docs["doc_id"], labels.where("toxic = 1").select("doc_id"))
+    confirmed = KeySet(labels.where("toxic = 1").select("doc_id")).having(docs, F.col("doc_id"))
     scored = score_toxicity(docs, learn_toxicity(confirmed, docs.where(~held_out), prior))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out, "score", predicted)

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from towerlake.sources.archive import table_path
 
-# Keys have 16 bytes at most.
-MOST_BROADCAST_KEYS = 1_000_000
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -22,23 +19,6 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _match(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    keys = keys.toDF("listed")
-    if keys.count() <= MOST_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return rows.join(keys, key == keys["listed"], how)
-
-
-def having_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """Keep the rows whose key is listed. Few keys are broadcast; many are joined by a shuffle."""
-    return _match(rows, key, keys, "left_semi")
-
-
-def lacking_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """Drop the rows whose key is listed. Few keys are broadcast; many are joined by a shuffle."""
-    return _match(rows, key, keys, "left_anti")
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Compute a struct once and add its fields as columns, replacing any of the same names."""
     names = rows.select(record).schema[0].dataType.names
