@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import with_clashing_columns
 from towerlake.llm.main_text import extract_main_text, main_text
@@ -14,6 +16,9 @@ ARTICLE = f"Flood\n{FIRST.strip()}\nThen?\n{SECOND.strip()}\nEnd."
 MENU = "<ul>" + '<li><a href="/x">Another section of the site</a>' * 12 + "</ul>"
 COMMENT = "<p>" + "I was there and it was much worse than they say. " * 20 + "</p>"
 
+TAGS = "a href=x", "article", "body", "div", "div class=post", "h1", "main", "nav", "p", "script"
+PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["text", " ", "<", "<!--"]
+
 LAYOUTS = {
     "no hints": f"""<div>Town Post</div><div>{MENU}</div><div><div>Buy boots today</div></div>
         <div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>""",
@@ -30,6 +35,10 @@ LAYOUTS = {
         f"<div class='ad-slot'><div>{COMMENT}</div></div><form><label>Mail</label></form>"
         "<p hidden>No</p><p style='display: none'>No</p><p>Then?",
     ),
+    "sections": f"""<div>Town Post</div><div class="entry"><div><h1><a href=/>Flood</a></h1></div>
+        <section><p>{FIRST}<p>Then?<p>{SECOND}</section>{MENU}<section><p>End.</section></div>""",
+    "teasers": f"<article>{BODY}{MENU}</article>" + "<article><p>Drought ends</p></article>" * 3,
+    "headline apart": BODY.replace("</h1>", "</h1></div><div>").join(["<div>", "</div>"]),
     "scripts": f"""<!DOCTYPE html><title>Flood</title><style>p {{}}</style><!-- <p>{COMMENT} -->
         <SCRIPT>if (a<b) write("</p>{COMMENT}")</SCRIPT >{BODY}<script>cut off""",
 }
@@ -68,6 +77,12 @@ def test_text_is_decoded_and_tidied(page, text):
     assert main_text(page) == text
 
 
+@given(st.lists(st.sampled_from(PIECES), max_size=25))
+def test_any_jumble_of_markup_gives_tidy_lines(pieces):
+    text = main_text("".join(pieces))
+    assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_null_repeated_very_long_and_no_pages(spark):
     long = "<div>" * 30_000 + "</b>" * 30_000 + f"<p><b>{FIRST}" * 20_000
     cases = [(None, ""), ("", ""), (BODY, ARTICLE), (BODY, ARTICLE)]

@@ -33,13 +33,15 @@ _FURNITURE = frozenset("aside button dialog footer form menu nav noscript select
 # Where a page marks its content, only the lines of the narrowest mark are looked at.
 _FOCUS = {"main": 1, "article": 2}
 
-# Names in the class, id or role of page furniture.
-_FURNITURE_NAME = re.compile(
-    r"""(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ad|advert\w*|banner|breadcrumb|comment|complementary
-    |consent|contentinfo|cookie|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo
-    |related|replies|share|sidebar|sponsor\w*)s?(?![a-z])""",
-    re.VERBOSE,
+# Words in the class, id or role of page furniture, and of an element that holds the article.
+_FURNITURE_NAMES = frozenset(
+    """ad advert advertisement banner breadcrumb comment complementary consent contentinfo cookie
+    footer masthead menu nav navbar navigation newsletter notice popup promo related reply share
+    sidebar social sponsor sponsored subscribe teaser widget""".split()
 )
+_BODY_NAMES = frozenset("article content entry main post story".split())
+
+_NAME = re.compile(r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)([a-z]+?)s?(?![a-z])")
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -71,24 +73,28 @@ class _Setting(NamedTuple):
     tag: str = ""
     furniture: bool = False
     focus: int = 0
+    in_body: bool = False
     link: bool = False
 
     def enter(self, tag: str, attributes: str) -> _Setting:
         values = dict(_ATTRIBUTE.findall(_HUMP.sub("-", attributes).lower()))
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        role = "main" if "main" in values.get("role", "") else tag
-        if role in ("html", "body", "main"):
-            return _Setting(tag, focus=_FOCUS.get(role, 0))
-        furniture = (
-            self.furniture
+        if tag in ("html", "body"):
+            return _Setting(tag)
+        if tag == "main" or "main" in values.get("role", ""):
+            return _Setting(tag, focus=_FOCUS["main"], in_body=True)
+        names = _NAME.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+        return _Setting(
+            tag,
+            furniture=self.furniture
             or tag in _FURNITURE
-            or ("header" in tag + names and not self.focus)
+            or not _FURNITURE_NAMES.isdisjoint(names)
+            or ("header" in (tag, *names) and not self.in_body)
             or "hidden" in values
-            or "display:none" in values.get("style", "").replace(" ", "")
-            or bool(_FURNITURE_NAME.search(names))
+            or "display:none" in values.get("style", "").replace(" ", ""),
+            focus=max(self.focus, _FOCUS.get(tag, 0)),
+            in_body=self.in_body or not _BODY_NAMES.isdisjoint((tag, *names)),
+            link=self.link or (tag == "a" and "href" in values),
         )
-        link = self.link or (tag == "a" and "href" in values)
-        return _Setting(tag, furniture, max(self.focus, _FOCUS.get(tag, 0)), link)
 
 
 class _Line(NamedTuple):
@@ -96,7 +102,8 @@ class _Line(NamedTuple):
 
     text: str = ""
     weight: int = 0
-    focus: int = 0
+    setting: _Setting = _Setting()
+    is_headline: bool = False
 
 
 def _tidy(pieces: list[str]) -> str:
@@ -104,14 +111,12 @@ def _tidy(pieces: list[str]) -> str:
     return " ".join("".join(decoded).split())
 
 
-def _walk(page: str) -> Iterator[tuple[str, _Setting, str]]:
-    """Yield each run of text, its setting, and the tag after it, such as ``p`` or ``/p``."""
+def _walk(page: str) -> Iterator[tuple[str, _Setting, str, _Setting]]:
+    """Yield each run of text, its setting, the next tag (``p`` or ``/p``) and the setting then."""
     stack, depths, position = [_Setting()], Counter(), 0
     for markup in _MARKUP.finditer(page):
-        closing, tag = markup["closing"] or "", (markup["tag"] or "").lower()
-        yield page[position : markup.start()], stack[-1], closing + tag
-        position = markup.end()
-        if depths[tag] and (closing or (tag == stack[-1].tag and tag in _ENDED_BY_NEXT)):
+        before, closing, tag = stack[-1], markup["closing"] or "", (markup["tag"] or "").lower()
+        if depths[tag] and (closing or (tag == before.tag and tag in _ENDED_BY_NEXT)):
             while (closed := stack.pop().tag) != tag:
                 depths[closed] -= 1
             depths[tag] -= 1
@@ -119,47 +124,60 @@ def _walk(page: str) -> Iterator[tuple[str, _Setting, str]]:
         if tag and not closing and not is_empty:
             stack.append(stack[-1].enter(tag, markup["attributes"]))
             depths[tag] += 1
-    yield "", stack[-1], "/body"
+        yield page[position : markup.start()], before, closing + tag, stack[-1]
+        position = markup.end()
+    yield "", stack[-1], "/body", stack[0]
 
 
 def _strip(page: str) -> list[_Line]:
     """Strip markup and named furniture.
 
     A container of blocks leaves two blank lines at each end, and one of bare text a single one.
+    Inside an element that is named as the article's body, containers leave none.
     """
-    lines, pieces, linked, last_block, last_end = [], [], 0, "", 0
-    for text, setting, tag in _walk(page):
+    lines, pieces, linked, last_block, last_gap = [], [], 0, "", None
+    for text, setting, tag, following in _walk(page):
         if text and not setting.furniture:
             pieces.append(text)
             linked += (len(text) + _SEPARATOR_CHARS) * setting.link
         if tag.lstrip("/") not in _BLOCKS:
             continue
-        if line := _tidy(pieces):
-            lines.append(_Line(line, max(len(line) - linked, 0), setting.focus))
-        if last_block in _CONTAINERS and tag == f"/{last_block}":
-            lines.append(lines.pop(last_end - 1))
-        elif tag.lstrip("/") in _CONTAINERS:
-            lines += [_Line()] * 2
-        pieces, linked, last_block, last_end = [], 0, tag, len(lines)
+        if line := pieces and _tidy(pieces):
+            lines.append(_Line(line, max(len(line) - linked, 0), setting, last_block == "h1"))
+        is_gap = tag.lstrip("/") in _CONTAINERS and not (setting.in_body and following.in_body)
+        if is_gap:
+            is_bare = last_gap is not None and tag == f"/{last_block}"
+            lines += [lines.pop(last_gap)] if is_bare else [_Line()] * 2
+        pieces, linked, last_block, last_gap = [], 0, tag, len(lines) - 1 if is_gap else None
     return lines
 
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """Keep the stretches of text from the foot of the first surge to the dive after the last."""
+    """Keep the stretches of text from the foot of the first surge to the dive after the last.
+
+    A surge in a named body reaches to its ends, and a headline just above the text belongs to it.
+    """
     lines = _strip(page)
-    if focus := max(line.focus for line in lines):
-        lines = [_Line(line.text, len(line.text)) for line in lines if line.focus == focus]
+    focus = max(line.setting.focus for line in lines)
+    lines = [line if line.setting.focus == focus else _Line() for line in lines]
     # The block at i ends with line i, so a stretch of text starts at its first line.
     sums = np.convolve([line.weight for line in lines], np.ones(blocks.window, dtype=int))
-    stretches = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2)
-    surges = np.flatnonzero(sums >= blocks.surge * sums.max())
-    return "\n".join(
-        line.text
-        for foot, dive in stretches
-        if surges[0] < dive and foot <= surges[-1]
-        for line in lines[foot : dive - blocks.window + 1]
-        if line.text
-    )
+    edges = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2)
+    stretches = [range(foot, dive - blocks.window + 1) for foot, dive in edges]
+    level = blocks.surge * sums.max()
+    surging = [span for span in stretches if sums[span].max() >= level]
+    if not surging:
+        return ""
+    first, last = surging[0][0], surging[-1][-1]
+    while first > 0 and lines[first - 1].setting.in_body:
+        first -= 1
+    while lines[last + 1].setting.in_body:
+        last += 1
+    kept = [n for span in stretches for n in span if first <= n <= last and lines[n].text]
+    above = range(max(kept[0] - 2 * blocks.window, 0), kept[0])
+    headline = [number for number in above if lines[number].is_headline][-1:]
+    has_own = any(lines[number].is_headline for number in kept)
+    return "\n".join(lines[number].text for number in (kept if has_own else headline + kept))
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
