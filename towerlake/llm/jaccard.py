@@ -69,6 +69,10 @@ class Similarity:
     def least_overlap(self) -> Column:
         return F.expr(f"(size * {self.percent} + 99) DIV 100")
 
+    def prefix_length(self) -> Column:
+        """Count the rarest shared columns of a row, of which any partner must have one."""
+        return F.col("n_columns") - self.least_overlap() + 1
+
     def links(self, overlap, size, other_size):
         """Apply the threshold, in whole numbers, to columns or arrays."""
         return overlap * 100 >= (size + other_size - overlap) * self.percent
@@ -158,14 +162,14 @@ def _shared_columns(docs: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _blocked(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal rows into blocks by their smallest column, which near copies mostly have in common.
+    """Deal rows into blocks by their ``home``, the smallest of the columns that aren't rare.
 
-    A bucket that is too heavy for one block is split evenly, whatever made it so.
+    Near copies mostly have the same home. A bucket that is too heavy for a block is split evenly.
     """
     limit = similarity.block_entries
     load = F.greatest("n_columns", F.lit(limit // similarity.block_rows))
     buckets = 1 + 2 * (rows.agg(F.sum(load)).first()[0] or 0) // limit
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("smallest_column"), F.lit(buckets)))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("home"), F.lit(buckets)))
     splits = rows.groupBy("bucket").agg(F.ceil(F.sum(load) / limit).alias("splits"))
     block = F.col("bucket") + F.pmod(F.xxhash64("row"), "splits") * buckets
     return rows.join(materialise(splits, "splits"), "bucket").withColumn("block", block)
@@ -173,7 +177,7 @@ def _blocked(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Copy each row into the tiles in which it can have a link."""
-    prefix = F.slice("columns", 1, F.col("n_columns") - similarity.least_overlap() + 1)
+    prefix = F.slice("columns", 1, similarity.prefix_length())
     probes = rows.select("row", "block", "size", F.explode(prefix).alias("column"))
     reach = probes.groupBy("column", F.col("block").alias("other")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
@@ -243,6 +247,7 @@ def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _linked_sets(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each set that links to another its ``component`` and the documents it ``links`` to."""
+    commoner = F.slice("columns", similarity.prefix_length(), F.col("n_columns"))
     rows = materialise(
         shared.groupBy("pattern", "size")
         .agg(
@@ -250,7 +255,8 @@ def _linked_sets(shared: DataFrame, similarity: Similarity) -> DataFrame:
             F.sum("copies").alias("weight"),
             F.first("columns").alias("columns"),
         )
-        .withColumns({"n_columns": F.size("columns"), "smallest_column": F.array_min("columns")}),
+        .withColumn("n_columns", F.size("columns"))
+        .withColumn("home", F.array_min(commoner)),
         "rows",
     )
     tiles = _tiles(_blocked(rows, similarity), similarity)
