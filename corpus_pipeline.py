@@ -8,6 +8,8 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from towerlake.llm.language import keep_identified, learn_languages
 from towerlake.llm.packing import pack_documents
 from towerlake.llm.personal_data import mask_personal_data
 from towerlake.llm.tables import read_corpus_table
-from towerlake.runtime import materialise
+from towerlake.runtime import SESSION_SETTINGS, materialise
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the plan of sequences")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.appName("corpus").config(map=SESSION_SETTINGS).getOrCreate()
+    run(session, arguments.data_dir).write.parquet(arguments.output)
