@@ -49,16 +49,6 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
-@contextmanager
-def configured(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def values(rows: DataFrame, *columns: str) -> list:
     """Collect some columns or SQL expressions, sorted with nulls first; tuples if several."""
     found = [tuple(row) for row in rows.selectExpr(*columns).collect()]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, at, day, deliver, epoch, line
-from tests.support import archive, assert_same_rows, configured, measured, sql_over
+from tests.support import archive, assert_same_rows, measured, sql_over
 from towerlake.feeds import TOWER_FEED
 from towerlake.operators import skew
 from towerlake.operators.dates import on_dates
@@ -27,6 +27,7 @@ from towerlake.plans.load import DailyLoad
 from towerlake.plans.publish import adopt_history, publish_silver
 from towerlake.queries import monitoring, publishing_sql, quality_sql
 from towerlake.queries.catalogue import QUERIES
+from towerlake.runtime import configured
 from towerlake.sources.archive import read_table, table_path
 from towerlake.sources.deliveries import Delivery
 

@@ -30,6 +30,7 @@ def compact(store: Store, table: Table, largest_file_bytes: int = LARGEST_FILE_B
     if tasks := {tuple(partition): files for *partition, files in crowded.collect()}:
         stored = store.read(table, **dict(zip(keys, zip(*tasks), strict=True)))
         rows = stored.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        # The scope can take in partitions that are fine as they are; those get the shared task 0.
         own_tasks = deal_to_tasks(rows, keys, tasks, F.col("place")).where("task > 0")
         store.replace(table, own_tasks, rebalance=False)
 

@@ -69,6 +69,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, name: str, value: Any) -> Iterator[None]:
+    """Change a setting for the jobs inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def session_with(spark: SparkSession, defaults: Mapping[str, Any]) -> SparkSession:
     """Copy a session, adding settings that it leaves unset. The original stays as it is."""
     session, context = spark.newSession(), spark.sparkContext

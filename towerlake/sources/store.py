@@ -9,6 +9,7 @@ A table has one writer at a time; jobs that may overlap take turns with ``Store.
 from __future__ import annotations
 
 import random
+import re
 import time
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -48,10 +49,6 @@ class Table:
     order_by: tuple[str, ...] = ()
     clustered_by: tuple[str, ...] = ()
 
-    @property
-    def folder_pattern(self) -> str:
-        return "/".join(f"{column}=*" for column in self.partition_by)
-
 
 class Replaced(NamedTuple):
     """The replaced partitions, as a store of their own, and the totals of the new rows."""
@@ -69,12 +66,12 @@ def _partition_values(folder: str) -> dict[str, str]:
     }
 
 
-def _within(folders: list[str], scope: Mapping[str, Collection | None]) -> list[str]:
-    for column, values in scope.items():
-        if values is not None:
-            wanted = set(map(str, values))
-            folders = [folder for folder in folders if _partition_values(folder)[column] in wanted]
-    return folders
+def _pattern(column: str, values: set[str] | None) -> str:
+    """Match a column's folders. Dates and numbers are named, which spares listing the others."""
+    if not values or not all(re.fullmatch("[0-9-]+", value) for value in values):
+        return f"{column}=*"
+    named = ",".join(values)
+    return f"{column}={{{named}}}" if len(values) > 1 else f"{column}={named}"
 
 
 def _arranged(table: Table, rows: DataFrame, rebalance: bool) -> DataFrame:
@@ -145,14 +142,15 @@ class Store:
         aggregates in ``totals`` are taken during the write.
         """
         rows, observation = _arranged(table, rows, rebalance), Observation()
+        location = self.location(table)
         with self.files.temporary(f"{self.root}/_staging/") as staging:
             _write(table, rows.observe(observation, *totals) if totals else rows, staging)
-            written = self.files.find(staging, table.folder_pattern)
-            stored = self._folders(table, {})
-            emptied = _within(stored, scope) if scope else []
-            before = self._supersede(table, set(stored) & set(written) | set(emptied))
-            self.files.move(written, staging, self.location(table))
-            self.files.create_folder(self.location(table))
+            written = self.files.find(staging, "/".join(f"{c}=*" for c in table.partition_by))
+            outdated = set(self._folders(table, scope) if scope else ())
+            outdated.update(name for name in written if self.files.exists(f"{location}/{name}"))
+            before = self._supersede(table, outdated)
+            self.files.move(written, staging, location)
+            self.files.create_folder(location)
         return Replaced(before, observation.get if totals else {})
 
     def clear(self, table: Table, **scope: Collection | None) -> None:
@@ -173,7 +171,13 @@ class Store:
             time.sleep(random.uniform(0.1, 1))
 
     def _folders(self, table: Table, scope: Mapping[str, Collection | None]) -> list[str]:
-        return _within(self.files.find(self.location(table), table.folder_pattern), scope)
+        wanted = {c: set(map(str, values)) for c, values in scope.items() if values is not None}
+        pattern = "/".join(_pattern(column, wanted.get(column)) for column in table.partition_by)
+        return [
+            folder
+            for folder in self.files.find(self.location(table), pattern)
+            if all(_partition_values(folder)[column] in wanted[column] for column in wanted)
+        ]
 
     def _supersede(self, table: Table, folders: Collection[str]) -> Store:
         stamp = f"{utc_now():%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
