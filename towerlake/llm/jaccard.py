@@ -176,16 +176,21 @@ def _blocked(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Copy each row into the tiles in which it can have a link."""
-    prefix = F.slice("columns", 1, similarity.prefix_length())
-    probes = rows.select("row", "block", "size", F.explode(prefix).alias("column"))
+    """Copy each row into the tiles in which it can have a link.
+
+    From the first column that two rows share, their overlap is at most what both have ``left``.
+    """
+    prefix = F.posexplode(F.slice("columns", 1, similarity.prefix_length())).alias("at", "column")
+    probes = rows.select("row", "block", "size", "n_columns", prefix).selectExpr(
+        "row", "block", "size", "column", "n_columns - at AS left"
+    )
     reach = probes.groupBy("column", F.col("block").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
+        F.min("size").alias("smallest"), F.max("left").alias("most_left")
     )
     meetings = (
         probes.join(materialise(reach, "reach"), "column")
-        .where(f"largest * 100 >= size * {similarity.percent}")
-        .where(f"size * 100 >= smallest * {similarity.percent}")
+        .where(F.col("most_left") >= similarity.least_overlap())
+        .where(similarity.links(F.least("left", "most_left"), F.col("size"), F.col("smallest")))
         .select("row", "other")
         .distinct()
     )
