@@ -42,7 +42,10 @@ from towerlake.llm.words import (
 )
 from towerlake.operators.components import connected_components, smallest_reachable
 from towerlake.operators.skew import KeySet
-from towerlake.runtime import materialise
+from towerlake.runtime import configured, materialise
+
+# Every step ends in a stored table, so its shuffle files are not needed again.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A tile is multiplied in panels of columns. A panel with more products than this is made dense.
 _PANEL_COLUMNS = 2_048
@@ -291,9 +294,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key").alias("rank")
     members = _shingle_sets(docs, similarity.width, column_share=0)
     members = materialise(members.select(rank, "fingerprint", "size"), "members")
-    sets = materialise(_distinct_sets(docs, members, similarity), "sets")
-    shared = materialise(_shared_columns(docs, sets.where("may_link"), similarity), "shared")
-    linked = materialise(_linked_sets(shared, similarity), "linked")
+    with configured(docs.sparkSession, _DROP_SHUFFLE_FILES, True):
+        sets = materialise(_distinct_sets(docs, members, similarity), "sets")
+        shared = materialise(_shared_columns(docs, sets.where("may_link"), similarity), "shared")
+        linked = materialise(_linked_sets(shared, similarity), "linked")
     firsts = materialise(linked.groupBy("component").agg(F.min("rank").alias("first")), "firsts")
     linked = linked.drop("rank").join(firsts, "component")
     classes = sets.join(linked, "fingerprint", "left").select(
