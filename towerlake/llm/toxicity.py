@@ -32,13 +32,14 @@ _STRESSED_SHARE = 0.005
 class Training:
     """About ``most_examples`` texts of each kind are drawn by a hash if there are more.
 
-    A feature is a candidate if the log-likelihood ratio for its being commoner in toxic texts is
-    ``least_evidence``; the ``most_features`` best are fitted. Their L1 ``penalty`` is doubled at
-    ``doubtful_evidence`` and grows quickly below it.
+    A feature is a candidate if it is ``least_lift`` times as common in confirmed texts, with a
+    log-likelihood ratio of ``least_evidence``. The ``most_features`` best are fitted. Their L1
+    ``penalty`` is doubled at ``doubtful_evidence`` and grows quickly below it.
     """
 
     most_examples: int = 30_000
     most_features: int = 2_000
+    least_lift: float = 2.0
     least_evidence: float = 4.0
     doubtful_evidence: float = 10.0
     penalty: float = 0.2
@@ -112,9 +113,8 @@ def _candidates(examples: DataFrame, training: Training) -> dict[str, float]:
 
     toxic, others = F.col("toxic"), F.col("texts") - F.col("toxic")
     evidence = surprise(toxic, chance) + surprise(others, 1 - chance)
-    telling = counts.where(
-        (toxic > 1) & (toxic > F.col("texts") * chance) & (evidence >= training.least_evidence)
-    )
+    is_lifted = toxic >= F.col("texts") * min(chance * training.least_lift, (1 + chance) / 2)
+    telling = counts.where((toxic > 1) & is_lifted & (evidence >= training.least_evidence))
     best = telling.orderBy(evidence.desc(), "feature").limit(training.most_features)
     return dict(sorted(best.select("feature", evidence).collect()))
 
