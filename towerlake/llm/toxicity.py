@@ -42,7 +42,7 @@ class Training:
     least_lift: float = 2.0
     least_evidence: float = 4.0
     doubtful_evidence: float = 10.0
-    penalty: float = 0.2
+    penalty: float = 0.05
     steps: int = 600
     step_size: float = 0.1
 
@@ -97,6 +97,17 @@ def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"feature": names, "texts": texts, "toxic": toxic}).filter(texts > 0)
 
 
+def _most_general(evidence: dict[str, float]) -> dict[str, float]:
+    """Drop a feature if one of its stems tells as much, since the stem also covers new forms."""
+
+    def is_needless(feature: str) -> bool:
+        word, mark, _ = feature.partition("+")
+        stems = (word[:length] + mark for length in _STEM_LENGTHS if length < len(word))
+        return any(evidence.get(stem, 0) >= evidence[feature] for stem in stems)
+
+    return {feature: value for feature, value in evidence.items() if not is_needless(feature)}
+
+
 def _candidates(examples: DataFrame, training: Training) -> dict[str, float]:
     """Choose the features that confirmed texts have unusually often, each with its evidence."""
     counts = (
@@ -116,13 +127,17 @@ def _candidates(examples: DataFrame, training: Training) -> dict[str, float]:
     is_lifted = toxic >= F.col("texts") * min(chance * training.least_lift, (1 + chance) / 2)
     telling = counts.where((toxic > 1) & is_lifted & (evidence >= training.least_evidence))
     best = telling.orderBy(evidence.desc(), "feature").limit(training.most_features)
-    return dict(sorted(best.select("feature", evidence).collect()))
+    return _most_general(dict(sorted(best.select("feature", evidence).collect())))
 
 
 def _minimise_risk(
     patterns: pa.Table, penalties: np.ndarray, prior: float, training: Training
 ) -> np.ndarray:
-    """Fit non-negative weights, and a bias last, by projected Adam steps on the corrected risk."""
+    """Fit non-negative weights, and a bias last, by projected Adam steps on the corrected risk.
+
+    The loss is the squared error of the score. It must be bounded: under an unbounded one, a few
+    confirmed texts could offset any loss on clean ones.
+    """
     lists = patterns["columns"].combine_chunks()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     confirmed, unlabelled = (patterns[name].to_numpy() for name in ("confirmed", "unlabelled"))
@@ -132,11 +147,11 @@ def _minimise_risk(
     fitted = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
     momentum, spread = np.zeros((2, len(fitted)))
     for step in range(1, training.steps + 1):
-        margins = fitted[-1] + np.bincount(rows, fitted[columns], len(lists))
-        scores = _sigmoid(margins)
-        slopes = toxic_mass * (scores - 1) + clean_mass * scores
-        if clean_mass @ np.logaddexp(0, margins) < 0:
-            slopes = -clean_mass * scores
+        scores = _sigmoid(fitted[-1] + np.bincount(rows, fitted[columns], len(lists)))
+        errors = toxic_mass * (scores - 1) + clean_mass * scores
+        if clean_mass @ scores**2 < 0:
+            errors = -clean_mass * scores
+        slopes = 2 * errors * scores * (1 - scores)
         gradient = np.append(np.bincount(columns, slopes[rows], len(penalties)), slopes.sum())
         gradient += shrinkage
         momentum += 0.1 * (gradient - momentum)
