@@ -89,6 +89,13 @@ def test_documents_go_from_a_twentieth_of_hit_words_on(spark):
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [None, None, 1, 2, 3])
 
 
+def test_very_long_and_repetitive_items_are_matched_in_full(spark):
+    varied = " ".join(prose(random.Random(12), 100_000))
+    items = benchmark(spark, [(1, varied), (2, "so " * 100_000 + "what")])
+    found = find_contamination(documents(spark, [f"a {varied} z", "so " * 150_000]), items)
+    assert values(found, "n_hit", "longest_match") == [(100_000, 100_000), (150_000, 100_000)]
+
+
 def test_empty_tables(spark):
     found = find_contamination(documents(spark, ["a b"]), benchmark(spark, []))
     assert values(found, "n_words", "n_hit", "contaminated") == [(2, 0, False)]

@@ -19,13 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.suffix_array import narrow, sort_suffixes
+from towerlake.llm.suffix_array import Search
 from towerlake.llm.tables import row_key
 from towerlake.llm.words import (
     AT_PUNCTUATION,
     Words,
     as_lists,
-    distinct,
     map_texts,
     ranges,
     readable,
@@ -59,35 +58,58 @@ def _owners(words: Words) -> np.ndarray:
     return np.repeat(np.arange(len(words.counts)), words.counts + 1)
 
 
+def _covered(lengths: np.ndarray) -> np.ndarray:
+    """Mark the words inside matches, given the length of the match that starts at each word."""
+    positions = np.arange(len(lengths))
+    return np.maximum.accumulate(positions + lengths) > positions
+
+
+def _locate(windows: pd.DataFrame, order: np.ndarray) -> pd.DataFrame:
+    """List the occurrences of windows. Each is located once, however many items have it."""
+    low, high, length = windows[["low", "high", "length"]].drop_duplicates().to_numpy().T
+    sizes = high - low
+    repeated = {"low": np.repeat(low, sizes), "length": np.repeat(length, sizes)}
+    return pd.DataFrame(repeated | {"at": order[ranges(low, sizes)]})
+
+
+def _full_lengths(
+    symbols: np.ndarray, hit: np.ndarray, queries: np.ndarray, longest: np.ndarray
+) -> np.ndarray:
+    """Measure the match at every hit word, also where another document has a longer one."""
+    matched, separator = _covered(longest), symbols.max() + 1
+    passages = np.where(matched, queries, separator)[matched | np.roll(matched, 1)]
+    asked = hit | np.roll(hit, 1)
+    hits = np.append(np.where(hit, symbols, -1)[asked], -1)
+    search = Search(np.append(passages, separator + 1), hits, longest.max(initial=1))
+    lengths = np.zeros(len(symbols), dtype=np.int64)
+    lengths[asked] = search.longest(longest.max(initial=1))[0][:-1]
+    return lengths
+
+
 def _search_shard(docs: Words, items: Words, item_ids: pa.Array, window: int) -> dict:
     """Find per document the hit passages, the items that they are from, and the longest match."""
     symbols = _separated(docs, docs.ids, len(docs.vocabulary) + np.arange(len(docs.counts)))
     known = pc.index_in(items.vocabulary, docs.vocabulary).fill_null(-1).to_numpy()
     queries = _separated(items, known[items.ids], -1)
-    order = sort_suffixes(symbols, items.counts.max(initial=1))
     doc_at, item_at = _owners(docs), _owners(items)
-    needed = np.minimum(items.counts, window)[item_at]
-
-    longest: dict[tuple[int, int], int] = {}
-    sources = [np.zeros(0, dtype=np.int64)]
-    for length, starts, low, high in narrow(symbols, order, queries):
-        counts = needed[starts] <= length
-        intervals = zip(low[counts].tolist(), high[counts].tolist(), strict=True)
-        longest.update(dict.fromkeys(intervals, length))
-        if (is_window := needed[starts] == length).any():
-            windows = pd.DataFrame({"low": low, "size": high - low, "item": item_at[starts]})
-            sources.append(_doc_item_pairs(windows[is_window], doc_at, order, len(items.counts)))
+    needed = np.clip(items.counts, 1, window)[item_at]
 
+    search = Search(symbols, queries, items.counts.max(initial=1))
+    longest, (_, (low, high)) = search.longest()[0], search.longest(needed)
+    windows = pd.DataFrame({"low": low, "high": high, "length": needed, "item": item_at})
+    windows = windows[longest >= needed].drop_duplicates()
+    places = _locate(windows, search.order)
     match_at = np.zeros(len(symbols), dtype=np.int64)
-    for (low, high), length in sorted(longest.items(), key=lambda entry: entry[1]):
-        match_at[order[low:high]] = length
-    positions = np.arange(len(symbols))
-    hit = np.maximum.accumulate(positions + match_at) > positions
+    np.maximum.at(match_at, places["at"].to_numpy(), places["length"].to_numpy())
+    hit = _covered(match_at)
+    full = _full_lengths(symbols, hit, queries, longest * (longest >= window))
+
     starts, ends = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
     first_words = np.cumsum(docs.counts + 1) - docs.counts - 1
     offsets = first_words[doc_at[starts]]
     passages = pa.StructArray.from_arrays([starts - offsets, ends - offsets], ["start", "end"])
-    source_docs, source_items = np.divmod(distinct(np.concatenate(sources)), len(item_ids) or 1)
+    having = places.assign(doc=doc_at[places["at"]]).drop(columns="at").drop_duplicates()
+    sources = having.merge(windows)[["doc", "item"]].drop_duplicates().sort_values("doc")
 
     def per_doc(owners: np.ndarray, values: pa.Array) -> pa.Array:
         return as_lists(np.bincount(owners, minlength=len(docs.counts)), values)
@@ -95,21 +117,11 @@ def _search_shard(docs: Words, items: Words, item_ids: pa.Array, window: int) ->
     return {
         "n_words": docs.counts,
         "passages": per_doc(doc_at[starts], passages),
-        "item_ids": per_doc(source_docs, item_ids.take(source_items)),
-        "longest_match": np.maximum.reduceat(match_at, first_words),
+        "item_ids": per_doc(sources["doc"].to_numpy(), item_ids.take(sources["item"].to_numpy())),
+        "longest_match": np.maximum.reduceat(np.where(full > window, full, match_at), first_words),
     }
 
 
-def _doc_item_pairs(
-    windows: pd.DataFrame, doc_at: np.ndarray, order: np.ndarray, n_items: int
-) -> np.ndarray:
-    """Pair documents with items. A window is located once, however many items have it."""
-    low, size = windows[["low", "size"]].drop_duplicates().to_numpy().T
-    places = pd.DataFrame({"low": np.repeat(low, size), "doc": doc_at[order[ranges(low, size)]]})
-    pairs = places.drop_duplicates().merge(windows.drop_duplicates(), on="low")
-    return distinct((pairs["doc"] * n_items + pairs["item"]).to_numpy())
-
-
 def _search(texts: DataFrame, block: pa.Table, overlap: Overlap) -> DataFrame:
     items = split_words(block["text"].combine_chunks(), AT_PUNCTUATION)
     item_ids = block["item_id"].combine_chunks()

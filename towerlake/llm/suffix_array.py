@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
 import numpy as np
 
 from towerlake.llm.words import run_starts
@@ -37,37 +34,49 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def _first_at_least(
-    symbols: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    low, high = low.copy(), high.copy()
-    searching = np.flatnonzero(low < high)
-    while len(searching):
-        middle = (low[searching] + high[searching]) // 2
-        smaller = symbols[order[middle]] < wanted[searching]
-        low[searching[smaller]] = middle[smaller] + 1
-        high[searching[~smaller]] = middle[~smaller]
-        searching = searching[low[searching] < high[searching]]
-    return low
+class Search:
+    """Binary searches for every suffix of ``queries`` in the suffix array of ``symbols``.
+
+    The occurrences of a phrase are an interval of ``order``, and one binary search joins the
+    intervals of two phrases into that of both together. So the intervals of 1, 2, 4, ... symbols
+    take few passes even for very long matches. A negative query symbol matches nothing; the
+    queries end in one, and have at most ``depth`` others in a row.
+    """
 
+    def __init__(self, symbols: np.ndarray, queries: np.ndarray, depth: int):
+        self.order = sort_suffixes(symbols, depth)
+        self._rank = np.empty_like(self.order)
+        self._rank[self.order] = np.arange(len(symbols))
+        level = symbols[self.order].searchsorted([queries, queries + 1])
+        self._levels = [level]
+        while (occurs := level[0] < level[1]).any():
+            step = 1 << (len(self._levels) - 1)
+            starts = np.flatnonzero(occurs[:-step] & occurs[step:])
+            halves, level = level, np.zeros_like(level)
+            lengths = np.full(len(starts), step)
+            level[:, starts] = self._join(halves[:, starts], lengths, halves[:, starts + step])
+            self._levels.append(level)
 
-def narrow(
-    symbols: np.ndarray, order: np.ndarray, queries: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Binary-search every suffix of ``queries``, a symbol at a time, up to its longest match.
+    def longest(self, limit: np.ndarray | float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Give each suffix's longest match up to a limit, and the interval of its locations."""
+        found = np.zeros_like(self._levels[0]) + [[0], [len(self.order)]]
+        lengths = np.zeros(found.shape[1], dtype=np.int64)
+        for power, level in reversed(list(enumerate(self._levels))):
+            following = level[:, np.arange(len(lengths)) + lengths]
+            starts = np.flatnonzero((following[0] < following[1]) & (lengths + 2**power <= limit))
+            joined = self._join(found[:, starts], lengths[starts], following[:, starts])
+            occurs = joined[0] < joined[1]
+            found[:, starts[occurs]] = joined[:, occurs]
+            lengths[starts[occurs]] += 2**power
+        return lengths, found
 
-    For each length, yield the starts of the suffixes that match so far and the interval of
-    ``order`` that holds their occurrences. Negative query symbols match nothing, and the queries
-    must end in one.
-    """
-    starts = np.flatnonzero(queries >= 0)
-    low, high = np.zeros(len(starts), dtype=np.int64), np.full(len(starts), len(order))
-    for length in count(1):
-        following, wanted = symbols[length - 1 :], queries[starts + length - 1]
-        low = _first_at_least(following, order, low, high, wanted)
-        high = _first_at_least(following, order, low, high, wanted + 1)
-        matching = low < high
-        if not matching.any():
-            return
-        starts, low, high = starts[matching], low[matching], high[matching]
-        yield length, starts, low, high
+    def _join(self, first: np.ndarray, lengths: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Narrow the intervals of phrases to where the phrases of ``second`` follow them."""
+        low, high, offsets = (np.tile(values, 2) for values in (*first, lengths))
+        wanted, searching = second.ravel(), np.arange(len(low))
+        while len(searching := searching[low[searching] < high[searching]]):
+            middle = (low[searching] + high[searching]) // 2
+            smaller = self._rank[self.order[middle] + offsets[searching]] < wanted[searching]
+            low[searching[smaller]] = middle[smaller] + 1
+            high[searching[~smaller]] = middle[~smaller]
+        return low.reshape(2, -1)
