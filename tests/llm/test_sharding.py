@@ -53,7 +53,7 @@ def test_files_hold_the_same_shards_in_order_however_the_input_lies(spark, skewe
 
 
 def test_nulls_repeated_rows_a_huge_record_and_clashing_columns(spark):
-    texts = ODD_TEXTS * 3 + ["huge"]
+    texts = [*ODD_TEXTS[:-1], "huge\x00"] * 3 + ["huge"]
     docs = documents(spark, texts, doc_id=[None] * 25, n_chars=[None, 0, 5] * 8 + [500])
     sharded = by_text(with_clashing_columns(docs), 40)
     found = values(sharded, "shard", "slot", "`odd.name`")

@@ -118,7 +118,8 @@ def assign_shards(
     null or smaller size as 1. Shards can stay empty if records are fewer or larger than shards.
     Columns of the two names are replaced. The result does not depend on the partitioning.
     """
-    position = F.concat(readable(key.cast("string")), F.lit(_KEY_START), F.hex(F.xxhash64(tie)))
+    spelled = F.translate(readable(key.cast("string")), _KEY_START + _KEY_END, "\x02\x02")
+    position = F.concat(spelled, F.lit(_KEY_START), F.hex(F.xxhash64(tie)))
     weight = F.greatest(size.cast("bigint"), F.lit(1))
     records = materialise(rows.select(position.alias("position"), weight.alias("size")), "keys")
     splitters: list[str] = []
