@@ -17,8 +17,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import values
-from towerlake.llm.jaccard import Similarity, drop_near_duplicates, overlaps, similarity_classes
+from tests.support import measured, values
+from towerlake.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
+from towerlake.llm.sparse_product import overlaps
 
 
 def all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
@@ -65,6 +66,20 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, similarity):
     assert values(found, *found.columns) == all_pairs(texts, similarity.width, similarity.percent)
 
 
+def test_the_work_for_one_large_group_of_near_copies_grows_with_its_size(spark, tmp_path_factory):
+    rng, shuffled = random.Random(12), []
+    original = prose(rng, 120)
+    for size in (300, 1_200):
+        edits = rng.sample([(place, word) for place in range(120) for word in range(15)], size)
+        texts = [" ".join([*original[:at], f"x{word}", *original[at + 1 :]]) for at, word in edits]
+        docs = documents(spark, texts + [f"{text} end" for text in texts])
+        with measured(spark, tmp_path_factory.mktemp("group")) as work:
+            found = similarity_classes(docs, Similarity(3, 85, block_rows=20))
+        assert set(values(found, "component_id", "n_links")) == {(0, 2 * size - 1)}
+        shuffled.append(work["shuffled"])
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 @pytest.mark.parametrize("columns", [200, 20_000], ids=["dense", "sparse"])
 def test_a_tile_holds_every_overlap(columns):
     rng = random.Random(columns)

@@ -1,261 +1,31 @@
 """Exact Jaccard self-join as a blocked sparse product of the document-by-shingle matrix.
 
-With a row per distinct set of shingles, the product of the matrix and its transpose holds the
-overlap of every pair. A row of n shingles can only link at an overlap of ``percent`` % of n, and
-that bound removes nearly all of the product before it is formed:
-
-1. Rows with too many shingles of their own go, and then the columns that have a single row.
-2. Rows that now agree in size and columns are merged, and all are dealt into bounded blocks.
-3. A row joins the tile of two blocks only if the other block has rows of a fitting size in one of
-   its rarest columns; by the prefix principle (Chaudhuri et al., 2006) that loses no link.
-4. Each tile accumulates its overlaps, discards those below the bound, and reports for each row
-   its number of links and one row that it reaches. No list of pairs ever leaves a task.
-
-Shingles are compared by 64-bit hashes. Both sides of the joins that can meet a hot key are stored
-tables, which lets adaptive execution split that key.
+``incidence`` builds the matrix and ``sparse_product`` accumulates the overlaps of its rows. Copies
+are one row from the start, and rows that agree in size and in all shared columns are multiplied
+once. Both sides of the joins that can meet a hot key are stored tables, which lets adaptive
+execution split that key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerlake.llm.incidence import Similarity, distinct_sets, shared_columns, shingle_sets
+from towerlake.llm.sparse_product import find_links
 from towerlake.llm.tables import row_key
-from towerlake.llm.words import (
-    AT_WHITE_SPACE,
-    as_lists,
-    distinct,
-    map_texts,
-    ranges,
-    split_words,
-    string_hashes,
-    window_hashes,
-)
-from towerlake.operators.components import connected_components, smallest_reachable
+from towerlake.operators.components import connected_components
 from towerlake.operators.skew import KeySet
 from towerlake.runtime import configured, materialise
 
 # Every step ends in a stored table, so its shuffle files are not needed again.
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A tile is multiplied in panels of columns. A panel with more products than this is made dense.
-_PANEL_COLUMNS = 2_048
-_MOST_SPARSE_PRODUCTS = 500_000
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts link if their sets of ``width``-word shingles have ``percent`` % in common.
-
-    A block of the matrix holds about ``block_entries`` entries or ``block_rows`` rows. These two
-    bound a task's memory and never change the result.
-    """
-
-    width: int = 5
-    percent: int = 80
-    block_entries: int = 250_000
-    block_rows: int = 1_000
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("Shingles need a word or more, and percent must be from 1 to 100")
-
-    def least_overlap(self) -> Column:
-        return F.expr(f"(size * {self.percent} + 99) DIV 100")
-
-    def prefix_length(self) -> Column:
-        """Count the rarest shared columns of a row, of which any partner must have one."""
-        return F.col("n_columns") - self.least_overlap() + 1
-
-    def links(self, overlap, size, other_size):
-        """Apply the threshold, in whole numbers, to columns or arrays."""
-        return overlap * 100 >= (size + other_size - overlap) * self.percent
-
-
-def _shingle_sets(docs: DataFrame, width: int, column_share: float) -> DataFrame:
-    """Describe each text's set, and list its shingles in the first ``column_share`` of columns."""
-    last_column = np.uint64(min(int(column_share * 2**64), 2**64 - 1))
-
-    def shingle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = split_words(batch["text"], AT_WHITE_SPACE)
-        hashes = string_hashes(words.vocabulary)[words.ids]
-        sets = [
-            distinct(window_hashes(text, min(width, len(text) or 1)))
-            for text in np.split(hashes, np.cumsum(words.counts)[:-1])
-        ]
-        listed = [found[: found.searchsorted(last_column, "right")] for found in sets]
-        yield pa.record_batch(
-            {
-                "key": batch["key"],
-                "fingerprint": [xxhash.xxh3_128_digest(found) for found in sets],
-                "size": [len(found) for found in sets],
-                "shingles": as_lists(
-                    np.fromiter(map(len, listed), int), np.concatenate(listed).view(np.int64)
-                ),
-            }
-        )
-
-    texts = docs.select(row_key().alias("key"), "text")
-    key = texts.schema["key"].dataType.simpleString()
-    return map_texts(
-        texts, shingle, f"key {key}, fingerprint binary, size bigint, shingles array<bigint>"
-    )
-
-
-def _distinct_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the distinct sets, and tell which ``may_link`` for all that is known so far.
-
-    Counting a row's own shingles in some of the columns is enough to rule most rows out. The rest
-    are looked at in full, so the share only decides how much is shuffled.
-    """
-    share = max(2 * (100 - similarity.percent), 5) / 100
-    owner = F.xxhash64("fingerprint").alias("owner")
-    own_shingles = (
-        _shingle_sets(docs, similarity.width, share)
-        .select(owner, F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-        .where("owner = last_owner")
-        .groupBy("owner")
-        .agg(F.count("*").alias("own"))
-    )
-    most_overlap = F.col("size") - F.coalesce("own", F.lit(0))
-    return (
-        members.where("size > 0")
-        .groupBy("fingerprint", "size", owner)
-        .agg(F.count("*").alias("copies"), F.min("rank").alias("rank"))
-        .join(own_shingles, "owner", "left")
-        .withColumn("may_link", most_overlap >= similarity.least_overlap())
-        .withColumn("row", F.monotonically_increasing_id())
-        .drop("owner", "own")
-    )
-
-
-def _shared_columns(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """List the ``columns`` that each set shares with others, rarest first, if they are enough."""
-    texts = KeySet(sets.select("rank.key.text_hash")).having(docs, F.xxhash64("text"))
-    entries = (
-        _shingle_sets(texts, similarity.width, column_share=1)
-        .groupBy("fingerprint")
-        .agg(F.first("shingles").alias("shingles"))
-        .join(sets.select("fingerprint", "row"), "fingerprint")
-    )
-    entries = materialise(entries.select("row", "shingles"), "shingles").select(
-        "row", F.explode("shingles").alias("shingle")
-    )
-    heights = materialise(entries.groupBy("shingle").count().where("count > 1"), "columns")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    return (
-        entries.join(heights, "shingle")
-        .groupBy("row")
-        .agg(rarest_first.alias("columns"))
-        .join(sets, "row")
-        .where(F.size("columns") >= similarity.least_overlap())
-        .withColumn("pattern", F.struct(F.xxhash64("columns"), F.hash("columns"), "size"))
-    )
-
-
-def _blocked(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal rows into blocks by their ``home``, the smallest of the columns that aren't rare.
-
-    Near copies mostly have the same home. A bucket that is too heavy for a block is split evenly.
-    """
-    limit = similarity.block_entries
-    load = F.greatest("n_columns", F.lit(limit // similarity.block_rows))
-    buckets = 1 + 2 * (rows.agg(F.sum(load)).first()[0] or 0) // limit
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("home"), F.lit(buckets)))
-    splits = rows.groupBy("bucket").agg(F.ceil(F.sum(load) / limit).alias("splits"))
-    block = F.col("bucket") + F.pmod(F.xxhash64("row"), "splits") * buckets
-    return rows.join(materialise(splits, "splits"), "bucket").withColumn("block", block)
-
-
-def _tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Copy each row into the tiles in which it can have a link.
-
-    From the first column that two rows share, their overlap is at most what both have ``left``.
-    """
-    prefix = F.posexplode(F.slice("columns", 1, similarity.prefix_length())).alias("at", "column")
-    probes = rows.select("row", "block", "size", "n_columns", prefix).selectExpr(
-        "row", "block", "size", "column", "n_columns - at AS left"
-    )
-    reach = probes.groupBy("column", F.col("block").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("left").alias("most_left")
-    )
-    meetings = (
-        probes.join(materialise(reach, "reach"), "column")
-        .where(F.col("most_left") >= similarity.least_overlap())
-        .where(similarity.links(F.least("left", "most_left"), F.col("size"), F.col("smallest")))
-        .select("row", "other")
-        .distinct()
-    )
-    return rows.join(meetings, "row").select(
-        F.least("block", "other").alias("top"),
-        F.greatest("block", "other").alias("side"),
-        *("block", "row", "size", "weight", "columns"),
-    )
-
-
-def _panels(rows: pa.ListArray, columns: np.ndarray, edges: np.ndarray) -> list[tuple]:
-    """Sort a block's entries by column and cut them into panels of (rows, columns)."""
-    order = np.argsort(columns)
-    owners, columns = rows.value_parent_indices().to_numpy()[order], columns[order]
-    cuts = pairwise(columns.searchsorted(edges))
-    return [(owners[start:stop], columns[start:stop] % _PANEL_COLUMNS) for start, stop in cuts]
-
-
-def overlaps(top: pa.ListArray, side: pa.ListArray) -> np.ndarray:
-    """Multiply one block by the transpose of another; both list the columns of each row."""
-    columns, names = pd.factorize(np.concatenate([top.flatten(), side.flatten()]))
-    top_columns, side_columns = np.split(columns, [len(top.flatten())])
-    edges = np.arange(0, len(names) + _PANEL_COLUMNS, _PANEL_COLUMNS)
-    product = np.zeros((len(top), len(side)), dtype=np.int64)
-    panels = zip(_panels(top, top_columns, edges), _panels(side, side_columns, edges), strict=True)
-    for (top_rows, top_at), (side_rows, side_at) in panels:
-        heights = np.bincount(side_at, minlength=_PANEL_COLUMNS)
-        partners = heights[top_at]
-        if partners.sum() <= _MOST_SPARSE_PRODUCTS:
-            met = side_rows[ranges((np.cumsum(heights) - heights)[top_at], partners)]
-            np.add.at(product.ravel(), np.repeat(top_rows, partners) * len(side) + met, 1)
-        else:
-            left, right = (np.zeros((len(b), _PANEL_COLUMNS), np.float32) for b in (top, side))
-            left[top_rows, top_at] = right[side_rows, side_at] = 1
-            product += (left @ right.T).astype(np.int64)
-    return product
-
-
-def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Report per tile and linked ``row`` the documents that it links to, and a row it reaches."""
-
-    def multiply(blocks: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        top, side = (np.flatnonzero(pc.equal(tile["block"], block)) for block in blocks)
-        row, size, weight = (tile[name].to_numpy() for name in ("row", "size", "weight"))
-        columns = tile["columns"].combine_chunks()
-        overlap = overlaps(columns.take(top), columns.take(side))
-        linked = similarity.links(overlap, size[top, None], size[side])
-        left, right = np.nonzero(np.triu(linked, 1) if blocks[0] == blocks[1] else linked)
-        left, right = top[left], side[right]
-        links = np.zeros(len(row), dtype=np.int64)
-        np.add.at(links, left, weight[right])
-        np.add.at(links, right, weight[left])
-        reached = row[smallest_reachable(left, right, len(row))]
-        return pa.table({"row": row, "reached": reached, "links": links}).filter(links > 0)
-
-    schema = "row bigint, reached bigint, links bigint"
-    return tiles.groupBy("top", "side").applyInArrow(multiply, schema)
-
 
 def _linked_sets(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each set that links to another its ``component`` and the documents it ``links`` to."""
-    commoner = F.slice("columns", similarity.prefix_length(), F.col("n_columns"))
+    pattern = F.struct(F.xxhash64("columns"), F.hash("columns"), "size")
+    shared = shared.withColumn("pattern", pattern)
     rows = materialise(
         shared.groupBy("pattern", "size")
         .agg(
@@ -263,12 +33,10 @@ def _linked_sets(shared: DataFrame, similarity: Similarity) -> DataFrame:
             F.sum("copies").alias("weight"),
             F.first("columns").alias("columns"),
         )
-        .withColumn("n_columns", F.size("columns"))
-        .withColumn("home", F.array_min(commoner)),
+        .withColumn("n_columns", F.size("columns")),
         "rows",
     )
-    tiles = _tiles(_blocked(rows, similarity), similarity)
-    found = materialise(_multiply(tiles, similarity), "links")
+    found = materialise(find_links(rows, similarity), "links")
     components = connected_components(found.selectExpr("row AS source", "reached AS target"))
     link_each_other = similarity.links(F.col("n_columns"), F.col("size"), F.col("size"))
     patterns = (
@@ -292,11 +60,11 @@ def _linked_sets(shared: DataFrame, similarity: Similarity) -> DataFrame:
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each row's ``key`` its ``size``, ``n_links`` and the ``first`` key of its class."""
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key").alias("rank")
-    members = _shingle_sets(docs, similarity.width, column_share=0)
+    members = shingle_sets(docs, similarity.width, column_share=0)
     members = materialise(members.select(rank, "fingerprint", "size"), "members")
     with configured(docs.sparkSession, _DROP_SHUFFLE_FILES, True):
-        sets = materialise(_distinct_sets(docs, members, similarity), "sets")
-        shared = materialise(_shared_columns(docs, sets.where("may_link"), similarity), "shared")
+        sets = materialise(distinct_sets(docs, members, similarity), "sets")
+        shared = materialise(shared_columns(docs, sets.where("may_link"), similarity), "shared")
         linked = materialise(_linked_sets(shared, similarity), "linked")
     firsts = materialise(linked.groupBy("component").agg(F.min("rank").alias("first")), "firsts")
     linked = linked.drop("rank").join(firsts, "component")

@@ -85,18 +85,22 @@ WITH docs AS (
         least(len(w), 13) AS width
     FROM benchmark
 ), windows AS (
-    SELECT item, width,
-        unnest(list_transform(range(len(w) - width + 1), lambda i: w[i + 1:i + width])) AS phrase
-    FROM items WHERE len(w) > 0
+    SELECT item, width, unnest(range(len(w) - width + 1)) AS place, w FROM items WHERE len(w) > 0
+), placed AS (
+    SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS place FROM docs
+), onward AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+    ) AS w
+    FROM placed
 ), phrases AS (
-    SELECT doc_id, unnest(range(len(w) - width + 1)) AS place,
-        unnest(list_transform(range(len(w) - width + 1), lambda i: w[i + 1:i + width])) AS phrase
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT doc_id, place, w[1:width] AS phrase FROM onward, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS words, list_sort(list_distinct(list(item))) AS ids
     FROM (
         SELECT doc_id, item, unnest(range(place, place + width)) AS word
-        FROM phrases JOIN windows USING (phrase)
+        FROM phrases
+        JOIN (SELECT item, width, w[place + 1:place + width] AS phrase FROM windows) USING (phrase)
     ) GROUP BY 1
 )
 SELECT doc_id, len(w) AS n_words, coalesce(words, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
