@@ -54,7 +54,7 @@ def _encode(keys: DataFrame, count: int, error_rate: float, seed: int) -> _Level
         .groupBy(F.shiftright("bit", 6))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
     )
-    for index, word in zip(*filled.toArrow().to_pydict().values(), strict=True):
+    for index, word in filled.collect():
         words[index] = word
     return _Level(seed, probes, words)
 

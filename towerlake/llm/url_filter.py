@@ -6,6 +6,7 @@ universe of a Bloom filter cascade, which then judges every URL exactly, in one
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from towerlake.llm.bloom_cascade import build_cascade
 from towerlake.llm.tables import let, with_fields
-from towerlake.runtime import local_frame
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -29,8 +29,10 @@ _WORD_TAG = "word "
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Turn a few (verdict, host, path) rules into the table that ``judge_urls`` takes."""
-    columns = dict.fromkeys(("verdict", "host", "path"), "string")
-    return local_frame(spark, (dict(zip(columns, rule, strict=True)) for rule in rules), columns)
+    listed = F.from_json(F.lit(json.dumps(list(rules))), "array<array<string>>")
+    return spark.tvf.explode(listed).selectExpr(
+        "col[0] AS verdict", "col[1] AS host", "col[2] AS path"
+    )
 
 
 def _lower(host: Column | str) -> Column:
@@ -77,9 +79,9 @@ def judge_urls(
     labels = F.size(F.split("host", r"\.")).alias("labels")
     length = F.length("path").alias("length")
     shapes = rules.select("verdict", labels, length).distinct().collect()
-    words = ({"key": _WORD_TAG + word} for word in blocked_words)
+    words = F.lit([_WORD_TAG + word for word in blocked_words]).cast("array<string>")
     listed = rules.select(F.concat("verdict", F.lit(" "), "host", "path")).union(
-        local_frame(pages.sparkSession, words, {"key": "string"})
+        pages.sparkSession.tvf.explode(words)
     )
     keys = let(_address(), lambda url: F.concat(_rule_keys(url, shapes), _word_keys(url)))
     cascade = build_cascade(listed, pages.select(F.explode(keys)))
