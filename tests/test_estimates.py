@@ -7,6 +7,7 @@ from math import ceil
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, gold_row
@@ -103,6 +104,14 @@ def test_the_classifier_ranks_held_out_incidents_first(spark, tmp_path):
     assert PipelineModel.load(model_path).stages[-1].numFeatures == len(classifier.FEATURES)
 
 
+def test_a_classifier_works_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    features = dict.fromkeys(classifier.FEATURES, F.col("id"))
+    examples = spark.range(100).withColumns(features | {"is_incident": F.col("id") >= 50})
+    beliefs = classifier.with_probability(examples, classifier.train(examples))
+    assert values(beliefs.where("id IN (0, 99)"), "id", "probability") == [(0, 0.0), (99, 1.0)]
+
+
 def test_a_classifier_without_incidents_to_learn_from_is_undecided(spark):
     examples = spark.range(3).withColumn("is_incident", F.lit(False))
     beliefs = classifier.with_probability(examples, classifier.train(examples))

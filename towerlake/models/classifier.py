@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from towerlake.functions.sums import is_finite
 from towerlake.functions.times import unix_minutes
 from towerlake.operators.baselines import GOLD_METRICS
+from towerlake.runtime import work_folder
 
 _CHANGES = ("volume_change", "weekly_volume_change", "signal_change", "records_change")
 FEATURES = (
@@ -49,8 +50,10 @@ def with_features(scores: DataFrame) -> DataFrame:
     return scores.withColumns(changes).withColumns(context).withColumns(finite)
 
 
-def train(examples: DataFrame, trees: int = 30, depth: int = 7, seed: int = 0) -> PipelineModel:
-    """Fit a random forest to hours with features and ``is_incident``.
+def train(
+    examples: DataFrame, path: str | None = None, trees: int = 30, depth: int = 7, seed: int = 0
+) -> PipelineModel:
+    """Fit a random forest to hours with features and ``is_incident``, and save it in ``path``.
 
     Without examples of both kinds there is nothing to learn, and the model is undecided.
     """
@@ -67,7 +70,10 @@ def train(examples: DataFrame, trees: int = 30, depth: int = 7, seed: int = 0) -
         )
         stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]
     labelled = examples.withColumn("label", F.col("is_incident").cast("double"))
-    return Pipeline(stages=stages).fit(labelled)
+    path = path or work_folder(examples.sparkSession, "incident-model")
+    Pipeline(stages=stages).fit(labelled).save(path)
+    # A fresh forest holds its session, which can't be sent to tasks once it has observed a write.
+    return PipelineModel.load(path)
 
 
 def with_probability(hours: DataFrame, model: PipelineModel) -> DataFrame:
