@@ -149,8 +149,8 @@ def test_a_rebuild_reads_bronze_once_and_a_load_none_of_other_dates(spark, store
     path = deliver(folder, [line(tower, at(30)) for tower in range(1, 2_001)], day(30))
     with measured(spark, folder) as work:
         DailyLoad(store, Delivery(str(path), day(30), "new", at(31))).run()
-    assert work["read"] < 9 * 2_000
-    assert work["jobs"] <= 40
+    assert work["read"] < 8 * 2_000
+    assert work["jobs"] <= 33
 
 
 def test_raw_rows_become_scores_with_a_probe_one_scan_and_three_shuffles(spark, tmp_path):

@@ -148,7 +148,8 @@ def _repair_table(
         sizes = rows.groupBy("event_date").agg(F.count("*").alias(name))
         report = report.join(sizes, "event_date", "left").fillna(0)
     grain = F.lit(table.name.removeprefix("gold-")).alias("grain")
-    return report.select(grain, "*"), count_mismatches(silver, after, table, damaged, policy)
+    remaining = count_mismatches(silver, {table: after}, damaged, policy)
+    return report.select(grain, "*"), remaining[table]
 
 
 def repair_gold(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.functions.labels import severity
@@ -14,9 +15,10 @@ from towerlake.operators.anomalies import overall_status
 from towerlake.operators.baselines import dates_with_history
 from towerlake.operators.dates import is_among
 from towerlake.operators.reconcile import mismatches
+from towerlake.operators.rollups import DAILY
 from towerlake.plans.errors import ReconciliationFailed
 from towerlake.plans.journal import Record, counts_text, log_checks
-from towerlake.plans.publish import GOLD_GRAINS, publish_scores
+from towerlake.plans.publish import publish_scores
 from towerlake.runtime import local_frame, together
 from towerlake.settings import Detector, Policy
 from towerlake.sources.store import Store, Table
@@ -28,13 +30,34 @@ RECONCILIATION_CHECKS = {
 ANOMALY_CHECK = "historical_anomaly_detection"
 SCORE_COUNTS = ("evaluated_rows", "baseline_eligible_rows", "anomaly_rows")
 
+_PERIOD = "struct<hourly: boolean, start: timestamp_ntz>"
+
 
 def count_mismatches(
-    silver: DataFrame, gold: DataFrame, table: Table, dates: Collection[date], policy: Policy
-) -> int:
-    """Count the groups of one Gold table that disagree with Silver on some dates."""
-    compared = (rows.where(is_among(dates)) for rows in (silver, gold))
-    return mismatches(*compared, GOLD_GRAINS[table], non_finite=policy.reconcile_non_finite).count()
+    silver: DataFrame, gold: Mapping[Table, DataFrame], dates: Collection[date], policy: Policy
+) -> dict[Table, int]:
+    """Count each Gold table's groups that disagree with Silver on some dates, in one pass.
+
+    A *period* is an hour or a whole day, and a reading counts in one for each table.
+    """
+
+    def period(table: Table) -> Column:
+        hour = F.col("event_hour_utc") if table is GOLD_HOURLY else F.col("event_date")
+        return F.struct(F.lit(table is GOLD_HOURLY).alias("hourly"), hour.alias("start"))
+
+    def by_period(rows: DataFrame, *tables: Table) -> DataFrame:
+        periods = F.array(*(period(table).cast(_PERIOD) for table in tables))
+        return rows.where(is_among(dates)).select("*", F.inline(periods)).drop("event_hour_utc")
+
+    published = reduce(DataFrame.unionByName, (by_period(gold[table], table) for table in gold))
+    found = mismatches(
+        by_period(silver, *gold),
+        published,
+        (*DAILY, "hourly", "start"),
+        non_finite=policy.reconcile_non_finite,
+    )
+    counts = dict(found.groupBy("hourly").count().collect())
+    return {table: counts.get(table is GOLD_HOURLY, 0) for table in gold}
 
 
 def reconciliation_checks(counts: DataFrame) -> DataFrame:
@@ -89,14 +112,13 @@ def monitor(
 
     A mismatch doesn't raise here, so that the evidence is stored before the run fails.
     """
-    *mismatched, scored = together(
+    mismatched, scored = together(
         store.spark,
-        lambda: count_mismatches(silver, hourly, GOLD_HOURLY, dates, policy),
-        lambda: count_mismatches(silver, daily, GOLD_DAILY, dates, policy),
+        lambda: count_mismatches(silver, {GOLD_HOURLY: hourly, GOLD_DAILY: daily}, dates, policy),
         lambda: publish_scores(store, hourly, policy.detector, dates),
     )
     counts = local_frame(store.spark, [scored.totals], dict.fromkeys(SCORE_COUNTS, "bigint"))
-    checks = checks_of_run(store.spark, run_id, dict(zip(GOLD_GRAINS, mismatched))).unionByName(
+    checks = checks_of_run(store.spark, run_id, mismatched).unionByName(
         _anomaly_check(counts, run_id, policy.detector), allowMissingColumns=True
     )
     log_checks(store, checks, policy.feed_id)
