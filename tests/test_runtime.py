@@ -5,7 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from towerlake.runtime import SHARED_FOLDER_SETTING, materialise, session_with, shared_folder
+from towerlake.runtime import (
+    SHARED_FOLDER_SETTING,
+    materialise,
+    materialised,
+    session_with,
+    shared_folder,
+)
 from towerlake.sources.blobs import path_of
 
 
@@ -32,6 +38,22 @@ def test_lineage_is_cut_by_files_in_the_shared_folder(spark):
     assert files and all(path_of(name).startswith(path_of(shared_folder(spark))) for name in files)
 
 
+def test_a_materialised_step_leaves_only_its_result_and_a_failed_one_nothing(spark):
+    @materialised
+    def _doubled(rows, times):
+        stored = materialise(rows.union(rows), "halfway")
+        return _doubled(stored, times - 1) if times > 1 else stored
+
+    shared = Path(path_of(shared_folder(spark)))
+    numbers = materialise(spark.range(3), "numbers")
+    before = set(shared.iterdir())
+    with pytest.raises(TypeError):
+        _doubled(numbers, times=None)
+    assert set(shared.iterdir()) == before
+    assert _doubled(numbers, times=3).count() == 24
+    assert len(set(shared.iterdir()) - before) == 1 and numbers.count() == 3
+
+
 def test_a_copied_session_adds_defaults_without_touching_the_original(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     session = session_with(spark, {chosen: 3, unset: 5})

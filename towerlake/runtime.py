@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -14,9 +16,12 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from towerlake.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _MOST_JOBS_AT_ONCE = 8
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 # A load is dozens of short jobs. They compile more classes than Spark keeps by default, and
 # recording the Python line behind every column takes longer than building the column.
@@ -43,15 +48,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder under the shared one that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_SCRATCH_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's work folders below a new one, which is removed when the block ends."""
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).temporary(f"{shared}/scratch-") as folder:
+        outer = _SCRATCH_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH_FOLDER.reset(outer)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage with a table in the shared folder, which outlives any executor."""
-    spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, work_folder(rows.sparkSession, purpose))
+
+
+def materialised(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result and remove the tables made on the way."""
+
+    @wraps(step)
+    def store_result(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        folder = work_folder(rows.sparkSession, step.__name__.strip("_"))
+        with scratch_space(rows.sparkSession):
+            return _stored(step(rows, *args, **kwargs), folder)
+
+    return store_result
 
 
 def computed(summary: DataFrame) -> DataFrame:
