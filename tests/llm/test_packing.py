@@ -70,3 +70,11 @@ def test_repeated_rows_texts_without_words_and_an_empty_table(spark):
     assert values(plan, "sequence_id", "length") == [(None, 0), (None, 0), (0, 2), (1, 2)]
     assert values(pack_documents(documents(spark, [None])), "sequence_id") == [None]
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_a_much_repeated_row_is_shared_evenly_among_the_groups(spark):
+    docs = spark.range(1_003).selectExpr("7L AS doc_id", "'a b c' AS text", "'web' AS source")
+    plan = pack_documents(docs, Packing(capacity=8, group_pieces=101))
+    assert len(set(values(plan, "sequence_id"))) == 1_003
+    by_group = plan.selectExpr("sequence_id % 10 AS group").groupBy("group").count()
+    assert values(by_group, "count") == [100] * 7 + [101] * 3

@@ -2,8 +2,8 @@
 
 Only documents longer than a sequence are cut. No sequence gets two pieces of one source or of one
 cluster of duplicates, so a model never sees a text beside its own copy. Pieces are dealt by hash
-into groups of bounded size, which spreads even a dominant source evenly, and each group is packed
-in one task. Only lengths are shuffled, never texts.
+into groups of bounded size, which spreads a dominant source or a much repeated row evenly, and each
+group is packed in one task. Only lengths are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -82,6 +82,27 @@ def _count_words(texts: pa.Array) -> pa.Array:
     return pa.array(split_words(texts, AT_WHITE_SPACE).counts)
 
 
+def _starts(tokens: Column, step: int) -> Column:
+    """List where the pieces of a document start; an empty one has a single piece."""
+    return F.sequence(F.lit(0), F.greatest(tokens - 1, F.lit(0)), F.lit(step))
+
+
+def _dealt(pieces: DataFrame, groups: int) -> DataFrame:
+    """Give pieces a ``group``. Equal ones go round the groups in turn, so many ``copies`` each."""
+    first_group = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))
+    turns = F.sequence(F.lit(0), F.least("count", F.lit(groups)) - 1)
+    return (
+        pieces.groupBy(*pieces.columns)
+        .count()
+        .withColumn("turn", F.explode(turns))
+        .select(
+            *pieces.columns,
+            ((first_group + F.col("turn")) % groups).alias("group"),
+            F.expr(f"(count - turn + {groups - 1}) DIV {groups}").alias("copies"),
+        )
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     packing: Packing = Packing(),
@@ -105,7 +126,7 @@ def pack_documents(
         cluster.alias("cluster"),
         F.greatest(tokens, F.lit(0)).cast("bigint").alias("tokens"),
     )
-    starts = F.sequence(F.lit(0), F.greatest(F.col("tokens") - 1, F.lit(0)), F.lit(capacity))
+    starts = _starts(F.col("tokens"), capacity)
     pieces = (
         materialise(sized, "lengths")
         .select("key.*", "source", "cluster", "tokens", F.explode(starts).alias("start"))
@@ -116,7 +137,8 @@ def pack_documents(
     ties = [(name, "ascending") for name in pieces.columns]
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        group = group.drop_columns("group").sort_by([("length", "descending"), *ties])
+        group = group.take(np.repeat(np.arange(len(group)), group["copies"].to_numpy()))
+        group = group.drop_columns(["group", "copies"]).sort_by([("length", "descending"), *ties])
         lengths = group["length"].to_numpy()
         filled = group.filter(lengths > 0)
         places = np.zeros((len(group), 3), dtype=np.int64)
@@ -128,30 +150,34 @@ def pack_documents(
             group = group.append_column(name, pa.array(values, mask=lengths == 0))
         return group
 
-    group = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(groups))
     schema = ddl(dict(pieces.dtypes) | dict.fromkeys(_PLACE, "bigint"))
-    return pieces.withColumn("group", group).groupBy("group").applyInArrow(pack, schema)
+    return _dealt(pieces, groups).groupBy("group").applyInArrow(pack, schema)
 
 
 def packed_sequences(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Fill a plan made by words: each sequence's ``doc_ids``, ``texts`` and ``n_tokens``."""
-    texts = docs.select(row_key().alias("key"), "text").distinct()
-    placed = plan.where("length > 0").withColumn("key", F.struct("doc_id", "text_hash"))
-    cuts = placed.groupBy("key").agg(
-        F.collect_list(F.struct("sequence_id", "position", "start", "length")).alias("cuts")
-    )
+    """Fill a plan made by words: each sequence's ``doc_ids``, ``texts`` and ``n_tokens``.
+
+    Texts are cut where they are read. If the plan cuts any, its longest piece tells how.
+    """
+    step = plan.agg(F.max("length")).first()[0] or 1
 
     def cut_up(words: Column) -> Column:
-        def piece(cut: Column) -> Column:
-            taken = F.slice(words, (cut["start"] + 1).cast("int"), cut["length"].cast("int"))
-            return cut.withField("text", F.concat_ws(" ", taken))
+        def piece(start: Column) -> Column:
+            text = F.concat_ws(" ", F.slice(words, start + 1, step))
+            return F.struct(start.cast("bigint").alias("start"), text.alias("text"))
 
-        return F.transform("cuts", piece)
+        return F.transform(_starts(F.size(words), step), piece)
 
+    texts = (
+        docs.select(row_key().alias("key"), F.inline(let(words_of(F.col("text")), cut_up)))
+        .groupBy("key", "start")
+        .agg(F.first("text").alias("text"))
+    )
     in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "text")))
     return (
-        texts.join(cuts, "key")
-        .select("key.doc_id", F.inline(let(words_of(F.col("text")), cut_up)))
+        plan.where("length > 0")
+        .withColumn("key", F.struct("doc_id", "text_hash"))
+        .join(texts, ["key", "start"])
         .groupBy("sequence_id")
         .agg(
             in_order["doc_id"].alias("doc_ids"),
