@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same_rows, values
 from towerlake.llm.sharding import Sharding, assign_shards, write_shards
+from towerlake.runtime import configured
 
 
 def by_text(docs: DataFrame, shards: int) -> DataFrame:
@@ -65,3 +67,13 @@ def test_nulls_repeated_rows_a_huge_record_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert by_text(documents(spark, []), 4).collect() == []
+
+
+def test_large_shards_are_sorted_in_ranges_of_bounded_size(spark):
+    sharding = Sharding(1, ranges_per_shard=1, range_bytes=5_000)
+    assert sharding.ranges_in(1e15) == sharding.most_ranges
+    with configured(spark, "spark.sql.adaptive.enabled", False):
+        sharded = assign_shards(spark.range(4_000), F.lit("hot"), F.col("id"), F.lit(100), sharding)
+        slots, tasks = zip(*values(sharded, "slot", "spark_partition_id()"))
+    assert list(slots) == list(range(4_000))
+    assert max(Counter(tasks).values()) < 4_000 / 3

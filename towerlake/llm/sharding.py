@@ -31,16 +31,23 @@ _LEAST_PARTS = 32
 class Sharding:
     """Each border lies within ``tolerance`` of a shard, or half the largest record, of the ideal.
 
-    Samples and ranges are bounded by these settings and do not grow with the data.
+    A task sorts one range. A shard has ``ranges_per_shard`` of them, or more if they would exceed
+    ``range_bytes``. About ``most_ranges`` in all bound the samples and splitters for any input.
     """
 
     shards: int
     tolerance: float = 0.005
     ranges_per_shard: int = 16
+    range_bytes: int = 1 << 30
+    most_ranges: int = 100_000
 
     def __post_init__(self) -> None:
-        if min(self.shards, self.ranges_per_shard) < 1:
-            raise ValueError("There must be a shard or more, of a range or more")
+        if min(self.shards, self.ranges_per_shard, self.range_bytes) < 1:
+            raise ValueError("There must be a shard or more, of a range or more, of a byte or more")
+
+    def ranges_in(self, shard_bytes: float) -> float:
+        by_size = min(shard_bytes / self.range_bytes, self.most_ranges / self.shards)
+        return max(self.ranges_per_shard, by_size)
 
 
 def _key_of(position: str) -> str:
@@ -48,8 +55,9 @@ def _key_of(position: str) -> str:
 
 
 def _range_of(position: Column | str, splitters: list[str]) -> Column:
+    borders = np.array(splitters, dtype=object)
+
     def search(positions: pa.Array) -> pa.Array:
-        borders = np.array(splitters, dtype=object)
         return pa.array(borders.searchsorted(positions.to_numpy(zero_copy_only=False), "right"))
 
     return F.arrow_udf(search, "bigint")(position).alias("range")
@@ -66,15 +74,16 @@ def _measure(records: DataFrame, sharding: Sharding) -> pd.DataFrame:
     )
     ranges = totals.toArrow().to_pandas().sort_values("range")
     shard_bytes = ranges["bytes"].sum() / sharding.shards
+    per_shard = sharding.ranges_in(shard_bytes)
     width, end = ranges["bytes"] / shard_bytes, ranges["bytes"].cumsum() / shard_bytes
     middle = end - width / 2
     overhang = width / 2 - (middle - middle.round()).abs()
     ranges["one_key"] = ranges["low"].map(_key_of) == ranges["high"].map(_key_of)
     unavoidable = ranges["one_key"] * ranges["largest"].max() / 2 / shard_bytes
     overfull = (overhang > np.maximum(sharding.tolerance, unavoidable)) | (
-        width > np.maximum(2 / sharding.ranges_per_shard, 2 * unavoidable)
+        width > np.maximum(2 / per_shard, 2 * unavoidable)
     )
-    parts = np.maximum(np.ceil(width * sharding.ranges_per_shard), _LEAST_PARTS).astype(int)
+    parts = np.maximum(np.ceil(width * per_shard), _LEAST_PARTS).astype(int)
     divisible = ranges["low"] != ranges["high"]
     return ranges.assign(shard=middle.astype(int), parts=parts * (overfull & divisible))
 
