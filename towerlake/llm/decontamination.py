@@ -143,6 +143,7 @@ def _search(texts: DataFrame, block: pa.Table, overlap: Overlap) -> DataFrame:
 def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     texts = docs.select(row_key().alias("key"), "text")
     items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text"))
+    items = items.distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / overlap.block_bytes)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

@@ -122,8 +122,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of every document is verbatim benchmark text, and from which items."""
+    """Measure how much of every document is verbatim benchmark text, from which items and where."""
     docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    passages = F.transform("passages", lambda hit: F.concat_ws(":", hit["start"], hit["end"]))
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -132,4 +133,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
         "longest_match",
+        F.array_join(passages, ",").alias("passages"),
     )
