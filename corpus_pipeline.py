@@ -1,14 +1,16 @@
-"""From raw documents to a plan of training sequences.
+"""From raw documents to training sequences.
 
-Each stage works on all that the one before it kept. Its result is written as Parquet under the
-session's shared folder and read again, so a lost executor costs part of one stage at most. All
-stages but the last return the columns that they were given, extra ones included, and an empty
-table gives an empty result.
+Each stage works on all that the one before it kept. Its result is written as Parquet and read
+again, so a lost executor costs part of one stage at most, and a job that was stopped goes on after
+the last stage that it finished. All stages but the last return the columns that they were given,
+extra ones included, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from towerlake.llm.decontamination import drop_contaminated
 from towerlake.llm.jaccard import Similarity, drop_near_duplicates
 from towerlake.llm.language import keep_identified, learn_languages
-from towerlake.llm.packing import pack_documents
+from towerlake.llm.packing import pack_documents, packed_sequences
 from towerlake.llm.personal_data import mask_personal_data
 from towerlake.llm.tables import read_corpus_table
-from towerlake.runtime import SESSION_SETTINGS, materialise
+from towerlake.runtime import SESSION_SETTINGS, scratch_space, work_folder
+from towerlake.sources.filesystem import FileSystem
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,18 +62,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+def _stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read a table, building it first if it isn't there. It gets its name only when complete."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        with scratch_space(spark), files.temporary(f"{folder}-unfinished-") as unfinished:
+            build().write.parquet(unfinished)
+            files.rename(unfinished, folder)
+    return spark.read.parquet(folder)
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder, and return the plan of sequences.
+
+    Each stage's result stays under its name in ``output``, by default a new folder below the
+    session's shared one. Results that are there already are taken as they are.
+    """
+    output = output or work_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        docs = _stored_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Run all stages, then fill the plan with the cleaned texts, as ``sequences`` in ``output``."""
+    plan, (last_cleaning, _) = run(spark, sf_dir, output), STAGES[-2]
+    cleaned = spark.read.parquet(f"{output}/{last_cleaning}")
+    return _stored_once(spark, f"{output}/sequences", partial(packed_sequences, cleaned, plan))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the plan of sequences")
+    parser.add_argument("output", help="a new folder for the results, or that of a stopped job")
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus").config(map=SESSION_SETTINGS).getOrCreate()
-    run(session, arguments.data_dir).write.parquet(arguments.output)
+    write_sequences(session, arguments.data_dir, arguments.output)
