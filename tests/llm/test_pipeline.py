@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm.corpus import documents, with_clashing_columns
@@ -56,3 +57,19 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, data_dir):
 def test_an_empty_corpus_gives_an_empty_plan(spark, data_dir):
     plan = corpus_pipeline.run(spark, data_dir)
     assert "sequence_id" in plan.columns and plan.collect() == []
+
+
+def test_a_stopped_job_goes_on_and_its_sequences_hold_the_cleaned_texts(spark, tmp_path):
+    texts = [story(1), story(1), f"{story(2)} ann@example.org", story(99), None]
+    documents(spark, texts, lang=["en"] * 5).write.parquet(f"{tmp_path}/documents.parquet")
+    output = tmp_path / "output"
+    with pytest.raises(AnalysisException, match="benchmark"):
+        corpus_pipeline.write_sequences(spark, str(tmp_path), str(output))
+    assert {folder.name for folder in output.iterdir()} == {"language_id", "ngram_jaccard_join"}
+    finished = set(output.rglob("*"))
+
+    items = spark.createDataFrame([(1, story(99))], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    [sequence] = corpus_pipeline.write_sequences(spark, str(tmp_path), str(output)).collect()
+    assert (sequence.doc_ids, sequence.texts) == ([2, 0], [f"{story(2)} [EMAIL]", story(1)])
+    assert finished < set(output.rglob("*"))
