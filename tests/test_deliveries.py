@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyarrow.fs import S3FileSystem
 
 from tests.builders import DAY, at, day, deliver, epoch, frame, line
 from tests.support import values
 from towerlake.layers import PARSED_LINE
 from towerlake.operators.landing import corrupt_line_causes
 from towerlake.runtime import configured
+from towerlake.sources.blobs import tree_at
 from towerlake.sources.csv_format import HEADER, file_name
 from towerlake.sources.deliveries import Delivery, inspect, read_bronze
 from towerlake.sources.folders import list_files, read_files, with_header_lines
@@ -109,6 +111,28 @@ def test_files_are_reached_with_the_settings_of_the_session(spark, tmp_path):
     assert read_bronze(session, [source]).count() == 1
 
 
+def test_tasks_reach_a_bucket_with_the_endpoint_and_keys_of_the_session(spark):
+    # The endpoint and the keys are made up for the test, and no request is sent.
+    settings = {
+        "fs.s3a.endpoint": "https://storage.invalid",
+        "fs.s3a.endpoint.region": "eu-north-1",
+        "fs.s3a.access.key": "everyone",
+        "fs.s3a.secret.key": "made-up",
+        "fs.s3a.bucket.feeds.access.key": "loader",
+        "fs.s3a.bucket.other.secret.key": "unrelated",
+    }
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    expected = S3FileSystem(
+        endpoint_override="https://storage.invalid",
+        region="eu-north-1",
+        access_key="loader",
+        secret_key="made-up",
+    )
+    assert tree_at(session, "s3a://feeds/in").locate("7/a.csv") == (expected, "feeds/in/7/a.csv")
+
+
 def test_rows_carry_their_lineage(spark, tmp_path):
     path = deliver(tmp_path, [line()])
     row = read_bronze(spark, inspected(spark, path)).first()

@@ -11,20 +11,30 @@ import io
 import posixpath
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+from towerlake.sources.filesystem import hadoop_settings
 
 BLOCK_BYTES = 1 << 20
 
-# Hadoop schemes that Arrow knows by another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+
+# Hadoop's settings for S3, and Arrow's names for them.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
 
 _LOCATION = re.compile(
     r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL
 )
-_remote_roots: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def path_of(location: str) -> str:
@@ -32,64 +42,87 @@ def path_of(location: str) -> str:
     return _LOCATION.fullmatch(location)["path"]
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+def _resolve(location: str, s3_options: Mapping[str, str]) -> tuple[fs.FileSystem, str]:
     scheme, host, path = _LOCATION.fullmatch(location).groups("")
     if scheme in ("", "file"):
         return fs.LocalFileSystem(), path
-    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
-    if root not in _remote_roots:
-        _remote_roots[root] = fs.FileSystem.from_uri(root)
-    system, prefix = _remote_roots[root]
+    if scheme in _S3_SCHEMES:
+        is_placed = s3_options.keys() & {"region", "endpoint_override"}
+        place = {} if is_placed else {"region": fs.resolve_s3_region(host)}
+        return fs.S3FileSystem(**s3_options, **place), host + path
+    system, prefix = fs.FileSystem.from_uri(f"{scheme}://{host}/")
     return system, prefix.rstrip("/") + path
 
 
-def _open(location: str) -> io.BufferedReader:
-    system, path = _resolve(location)
-    return io.BufferedReader(system.open_input_stream(path, compression=None))
-
-
 def read_text(location: str) -> str:
-    with _open(location) as stream:
+    system, path = _resolve(location, {})
+    with system.open_input_stream(path, compression=None) as stream:
         return stream.read().decode()
 
 
-def write_text(location: str, text: str) -> None:
-    """Write a whole file. A task that is run again writes the same bytes again."""
-    system, path = _resolve(location)
-    system.create_dir(posixpath.dirname(path))
-    with system.open_output_stream(path, compression=None) as stream:
-        stream.write(text.encode())
-
-
-def first_line(location: str) -> str | None:
-    """Read up to the first LF or CRLF; None if there are no bytes at all."""
-    with _open(location) as stream:
-        line = stream.readline()
-    return re.sub(rb"\r?\n", b"", line).decode(errors="replace") if line else None
-
-
-def later_lines(location: str) -> Iterator[str]:
-    """Yield all that follows the first line, in blocks of whole lines."""
-    with _open(location) as stream:
-        stream.readline()
-        while block := stream.read(BLOCK_BYTES):
-            yield (block + stream.readline()).decode(errors="replace")
-
-
-def sha256(location: str) -> str:
-    with _open(location) as stream:
-        return hashlib.file_digest(stream, "sha256").hexdigest()
-
-
-def entries(root: str, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-    """Yield all that lies in ``root/folder`` as (path below root, size); folders have no size."""
-    system, top = _resolve(root)
-    selector = fs.FileSelector(
-        f"{top}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive
-    )
-    for info in system.get_file_info(selector):
-        yield info.path.removeprefix(f"{top}/"), info.size if info.is_file else None
-
-
-# Tasks receive these functions with their closures, so executors needn't have the package.
+class Tree:
+    """The files below a qualified ``root``, by relative path. Each task connects on first use."""
+
+    def __init__(self, root: str, s3_options: Mapping[str, str]):
+        self.root = root
+        self._s3_options = s3_options
+        self._connection: tuple[fs.FileSystem, str] | None = None
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        system, top = self._connection = self._connection or _resolve(self.root, self._s3_options)
+        return system, f"{top}/{path}"
+
+    def _open(self, path: str) -> io.BufferedReader:
+        system, location = self.locate(path)
+        return io.BufferedReader(system.open_input_stream(location, compression=None))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a whole file. A task that is run again writes the same bytes again."""
+        system, location = self.locate(path)
+        system.create_dir(posixpath.dirname(location))
+        with system.open_output_stream(location, compression=None) as stream:
+            stream.write(text.encode())
+
+    def first_line(self, path: str) -> str | None:
+        """Read up to the first LF or CRLF; None if there are no bytes at all."""
+        with self._open(path) as stream:
+            line = stream.readline()
+        return re.sub(rb"\r?\n", b"", line).decode(errors="replace") if line else None
+
+    def later_lines(self, path: str) -> Iterator[str]:
+        """Yield all that follows the first line, in blocks of whole lines."""
+        with self._open(path) as stream:
+            stream.readline()
+            while block := stream.read(BLOCK_BYTES):
+                yield (block + stream.readline()).decode(errors="replace")
+
+    def sha256(self, path: str) -> str:
+        with self._open(path) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        """Yield all that lies in a folder as (path, size); folders have no size."""
+        system, top = self.locate("")
+        selector = fs.FileSelector(
+            (top + folder).rstrip("/"), allow_not_found=True, recursive=recursive
+        )
+        for info in system.get_file_info(selector):
+            yield info.path.removeprefix(top), info.size if info.is_file else None
+
+
+def tree_at(spark: SparkSession, root: str) -> Tree:
+    """Reach a folder with the session's endpoint and keys for S3, a bucket's own ones first."""
+    scheme, bucket, _ = _LOCATION.fullmatch(root).groups("")
+    prefixes = ("fs.s3a", f"fs.s3a.bucket.{bucket}") if scheme in _S3_SCHEMES else ()
+    settings = hadoop_settings(spark)
+    options = {
+        option: value
+        for prefix in prefixes
+        for name, option in _S3_OPTIONS.items()
+        if (value := settings.get(f"{prefix}.{name}"))
+    }
+    return Tree(root, options)
+
+
+# Tasks receive this code with their closures, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

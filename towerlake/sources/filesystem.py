@@ -9,6 +9,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing, contextmanager
 from datetime import datetime, timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _EPOCH, _MILLISECOND = datetime(1970, 1, 1), timedelta(milliseconds=1)
@@ -19,14 +20,18 @@ def literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """Give the application's Hadoop configuration, with the session's settings laid over it."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._apache = spark.sparkContext._jvm.org.apache
         self._path = self._apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(location).getFileSystem(settings)
+        self._fs = self._path(location).getFileSystem(hadoop_settings(spark))
 
     def qualify(self, path: str) -> str:
         """Spell a path with its scheme and authority, as executors need it."""

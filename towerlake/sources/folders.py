@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.runtime import local_frame
-from towerlake.sources import blobs
+from towerlake.sources.blobs import Tree, tree_at
 from towerlake.sources.csv_format import parse_lines
 
 _LISTING = {"source_path": "string", "size_bytes": "bigint"}
@@ -20,14 +20,14 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "source_path")
 
 
-def _descend(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+def _descend(entries: DataFrame, tree: Tree, recursive: bool) -> DataFrame:
     """Replace each folder, which is an entry without a size, by what lies in it."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.drop_null()
             for folder in batch["source_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-                if found := list(blobs.entries(root, folder, recursive)):
+                if found := list(tree.entries(folder, recursive)):
                     yield pa.record_batch(list(zip(*found)), schema=batch.schema)
 
     return entries.mapInArrow(expand, entries.schema)
@@ -38,15 +38,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     The first two levels only name the folders; these are then walked in parallel.
     """
-    top = local_frame(spark, [{"source_path": ""}], _LISTING)
-    folders = _descend(_descend(top, root, recursive=False), root, recursive=False)
-    return _descend(_spread(folders), root, recursive=True).where("size_bytes IS NOT NULL")
+    tree, top = tree_at(spark, root), local_frame(spark, [{"source_path": ""}], _LISTING)
+    folders = _descend(_descend(top, tree, recursive=False), tree, recursive=False)
+    return _descend(_spread(folders), tree, recursive=True).where("size_bytes IS NOT NULL")
 
 
-def _with_detail(files: DataFrame, root: str, name: str, read: Callable[[str], str]) -> DataFrame:
+def _with_detail(files: DataFrame, name: str, read: Callable[[str], str]) -> DataFrame:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            details = [read(f"{root}/{path}") for path in batch["source_path"].to_pylist()]
+            details = [read(path) for path in batch["source_path"].to_pylist()]
             yield batch.append_column(name, pa.array(details, pa.string()))
 
     schema = files.withColumn(name, F.lit(None).cast("string")).schema
@@ -55,12 +55,12 @@ def _with_detail(files: DataFrame, root: str, name: str, read: Callable[[str], s
 
 def with_header_lines(files: DataFrame, root: str) -> DataFrame:
     """Add each listed file's ``header_line``, reading no further than its first line."""
-    return _with_detail(files, root, "header_line", blobs.first_line)
+    return _with_detail(files, "header_line", tree_at(files.sparkSession, root).first_line)
 
 
 def with_hashes(files: DataFrame, root: str) -> DataFrame:
     """Add each listed file's ``source_sha256``."""
-    return _with_detail(files, root, "source_sha256", blobs.sha256)
+    return _with_detail(files, "source_sha256", tree_at(files.sparkSession, root).sha256)
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -68,11 +68,12 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
 
     Each row carries its file's columns and ``source_file``, so no join is needed to add them.
     """
+    tree = tree_at(files.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, path in enumerate(batch["source_path"].to_pylist()):
-                for block in blobs.later_lines(f"{root}/{path}"):
+                for block in tree.later_lines(path):
                     yield batch.take([index]).append_column("block", pa.array([block]))
 
     blocks = _spread(files).mapInArrow(read, files.withColumn("block", F.lit("")).schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.runtime import work_folder
-from towerlake.sources import blobs
+from towerlake.sources.blobs import tree_at
 from towerlake.sources.deliveries import Delivery, parts_of
 from towerlake.sources.filesystem import FileSystem
 
@@ -61,13 +61,14 @@ def new_landing_folder(spark: SparkSession) -> str:
 
 def unpack_files(files: DataFrame, root: str) -> None:
     """Write each row's ``file_text`` to its ``source_path`` below a qualified ``root``."""
+    tree = tree_at(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, text in zip(*batch.to_pydict().values()):
                 if ".." in path.split("/"):
                     raise ValueError(f"The path {path!r} leaves the landing folder")
-                blobs.write_text(f"{root}/{path}", text)
+                tree.write_text(path, text)
             yield batch.select(["source_path"])
 
     tasks = files.sparkSession.sparkContext.defaultParallelism
