@@ -60,6 +60,7 @@ MAIN_JOBS = (
     "sources_to_process",
     "recovery_notices",
     "run_health",
+    "mended_file_retry",
 )
 CASES = [*((name, "awkward") for name in STATEMENTS), *((name, "sf0.01") for name in MAIN_JOBS)]
 

@@ -17,6 +17,9 @@ _LINES = """(
     FROM submitted_lines JOIN files USING (delivery_id) WHERE problem IS NULL
 )"""
 
+# Attempts of one run are judged apart, so their rows are no duplicates of each other.
+_EACH_FILE = "(SELECT * REPLACE (place AS run_id) FROM delivered)"
+
 _OUTCOMES = f"""
 contents AS (
     SELECT d.*, coalesce(header_line || chr(10) || coalesce((
@@ -32,7 +35,7 @@ contents AS (
              WHEN header_line <> {HEADER} THEN 'BAD_HEADER' END AS problem
     FROM contents
 ), delivered AS MATERIALIZED {parsed(_LINES)},
-verdicts AS MATERIALIZED {judged("delivered")},
+verdicts AS MATERIALIZED {judged(_EACH_FILE)},
 screened AS (
     SELECT files.*, count(v.place) AS input_rows,
         count(*) FILTER (quality_errors <> '') AS invalid_rows
