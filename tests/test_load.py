@@ -128,6 +128,15 @@ def test_a_retry_with_a_mended_file_takes_back_dates_that_it_no_longer_has(store
         assert values(store.read(table), "event_date") == [day(0)]
 
 
+def test_a_retry_with_a_header_alone_fails_and_changes_no_layer(store, submit):
+    submit(1, line(1), line(2), line(0)).run()
+    layers = (BRONZE, QUARANTINE, *DATED_LAYERS)
+    before = [set(store.read(table).inputFiles()) for table in layers]
+    with pytest.raises(UnknownRun):
+        submit(2, run_id="run-1").run()
+    assert all(before) and [set(store.read(table).inputFiles()) for table in layers] == before
+
+
 @pytest.mark.parametrize("stage", STAGES[1:])
 def test_a_stage_under_an_unknown_run_id_fails_and_only_logs(store, submit, stage):
     with pytest.raises(UnknownRun, match="same run id"):

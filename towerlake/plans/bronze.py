@@ -39,13 +39,15 @@ def index_runs(store: Store, rows: DataFrame, feed: Feed) -> Census:
 def publish_bronze(store: Store, sources: Sequence[SourceFile], policy: Policy = Policy()) -> int:
     """Load files and count their rows. Each replaces its run's earlier rows, on any date.
 
-    The splits of a file become its Parquet files, without a shuffle.
+    A file without rows replaces nothing. The splits of a file become its Parquet files, without a
+    shuffle.
     """
     feed, run_ids = tower_feed(policy), [source.run_id for source in sources]
     rows, count = read_bronze(store.spark, sources, policy), F.count("*").alias("rows")
-    written = store.replace(BRONZE, rows, rebalance=False, totals=[count], run_id=run_ids)
-    _index(store, date_statistics(store.read(BRONZE, run_id=run_ids), feed), feed)
-    store.clear(ROLLED_BACK, run_id=run_ids)
+    written = store.replace(BRONZE, rows, rebalance=False, totals=[count], whole="run_id")
+    if written.totals["rows"]:
+        _index(store, date_statistics(store.read(BRONZE, run_id=run_ids), feed), feed)
+        store.clear(ROLLED_BACK, run_id=run_ids)
     return written.totals["rows"]
 
 

@@ -45,6 +45,7 @@ class Run:
         self.feed = tower_feed(policy)
         self.summary: Row | None = None
         self._census: Census | None = None
+        self._received: int | None = None
 
     def census(self) -> Census:
         self._census = self._census or run_census(self.store, self.run_id, self.feed)
@@ -58,11 +59,12 @@ class Run:
 
     def bronze(self, source: SourceFile) -> Record:
         described, self._census = require_conforming(source), None
-        return {"rows": publish_bronze(self.store, [source], self.policy)} | described
+        self._received = publish_bronze(self.store, [source], self.policy)
+        return {"rows": self._received} | described
 
     def silver(self) -> Record:
         """Publish the quarantine and the summary first, so that a failing run leaves evidence."""
-        if self.run_id not in self.store.partitions(BRONZE, "run_id"):
+        if self._received == 0 or self.run_id not in self.store.partitions(BRONZE, "run_id"):
             raise self._unknown("rows")
         summary = self.summary = screen_run(self.store, self.run_id, self.census(), self.policy)
         if summary.status == "FAIL":

@@ -134,18 +134,22 @@ class Store:
         *,
         rebalance: bool = True,
         totals: Sequence[Column] = (),
+        whole: str | None = None,
         **scope: Collection | None,
     ) -> Replaced:
         """Replace the partitions that occur in ``rows``, and empty the others in the scope.
 
         The table stays as it is until all rows are written, so they may be read from it. The
-        aggregates in ``totals`` are taken during the write.
+        aggregates in ``totals`` are taken during the write. With ``whole``, a partition column,
+        the scope is the values that the rows have in it.
         """
         rows, observation = _arranged(table, rows, rebalance), Observation()
         location = self.location(table)
         with self.files.temporary(f"{self.root}/_staging/") as staging:
             _write(table, rows.observe(observation, *totals) if totals else rows, staging)
             written = self.files.find(staging, "/".join(f"{c}=*" for c in table.partition_by))
+            if whole:
+                scope[whole] = {_partition_values(name)[whole] for name in written}
             outdated = set(self._folders(table, scope) if scope else ())
             outdated.update(name for name in written if self.files.exists(f"{location}/{name}"))
             before = self._supersede(table, outdated)
