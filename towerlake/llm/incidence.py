@@ -27,7 +27,7 @@ from towerlake.llm.words import (
     window_hashes,
 )
 from towerlake.operators.skew import KeySet
-from towerlake.runtime import materialise
+from towerlake.runtime import materialise, materialised
 
 
 @dataclass(frozen=True)
@@ -89,6 +89,7 @@ def shingle_sets(docs: DataFrame, width: int, column_share: float) -> DataFrame:
     )
 
 
+@materialised
 def distinct_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Number the distinct sets, and tell which ``may_link`` for all that is known so far.
 
@@ -118,6 +119,7 @@ def distinct_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     )
 
 
+@materialised
 def shared_columns(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """List the ``columns`` that each set shares with others, rarest first, if they are enough."""
     texts = KeySet(sets.select("rank.key.text_hash")).having(docs, F.xxhash64("text"))

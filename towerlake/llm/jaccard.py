@@ -16,12 +16,13 @@ from towerlake.llm.sparse_product import find_links
 from towerlake.llm.tables import row_key
 from towerlake.operators.components import connected_components
 from towerlake.operators.skew import KeySet
-from towerlake.runtime import configured, materialise
+from towerlake.runtime import configured, materialise, materialised
 
 # Every step ends in a stored table, so its shuffle files are not needed again.
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@materialised
 def _linked_sets(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each set that links to another its ``component`` and the documents it ``links`` to."""
     pattern = F.struct(F.xxhash64("columns"), F.hash("columns"), "size")
@@ -36,7 +37,7 @@ def _linked_sets(shared: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("n_columns", F.size("columns")),
         "rows",
     )
-    found = materialise(find_links(rows, similarity), "links")
+    found = find_links(rows, similarity)
     components = connected_components(found.selectExpr("row AS source", "reached AS target"))
     link_each_other = similarity.links(F.col("n_columns"), F.col("size"), F.col("size"))
     patterns = (
@@ -57,23 +58,27 @@ def _linked_sets(shared: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each row's ``key`` its ``size``, ``n_links`` and the ``first`` key of its class."""
-    rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key").alias("rank")
-    members = shingle_sets(docs, similarity.width, column_share=0)
-    members = materialise(members.select(rank, "fingerprint", "size"), "members")
+@materialised
+def _classes(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each ``fingerprint`` the ``first`` key of its class and its documents' ``n_links``."""
     with configured(docs.sparkSession, _DROP_SHUFFLE_FILES, True):
-        sets = materialise(distinct_sets(docs, members, similarity), "sets")
-        shared = materialise(shared_columns(docs, sets.where("may_link"), similarity), "shared")
-        linked = materialise(_linked_sets(shared, similarity), "linked")
+        sets = distinct_sets(docs, members, similarity)
+        linked = _linked_sets(shared_columns(docs, sets.where("may_link"), similarity), similarity)
     firsts = materialise(linked.groupBy("component").agg(F.min("rank").alias("first")), "firsts")
     linked = linked.drop("rank").join(firsts, "component")
-    classes = sets.join(linked, "fingerprint", "left").select(
+    return sets.join(linked, "fingerprint", "left").select(
         "fingerprint",
         F.coalesce("first.key", "rank.key").alias("first"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    return members.join(materialise(classes, "classes"), "fingerprint", "left").select(
+
+
+def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each row's ``key`` its ``size``, ``n_links`` and the ``first`` key of its class."""
+    rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key").alias("rank")
+    members = shingle_sets(docs, similarity.width, column_share=0)
+    members = materialise(members.select(rank, "fingerprint", "size"), "members")
+    return members.join(_classes(docs, members, similarity), "fingerprint", "left").select(
         "rank.key",
         "size",
         F.coalesce("first", "rank.key").alias("first"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from towerlake.llm.incidence import Similarity
 from towerlake.llm.words import ranges
 from towerlake.operators.components import smallest_reachable
-from towerlake.runtime import materialise
+from towerlake.runtime import materialise, materialised
 
 _NO_CLIQUE = -1
 
@@ -153,6 +153,7 @@ def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.groupBy("top", "side").applyInArrow(multiply, schema)
 
 
+@materialised
 def find_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Link rows that have a number ``row``, a ``size``, shared ``columns`` and a ``weight``.
 
