@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.llm.tables import with_fields
@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 _WHOLE_WORD = 0
 _GRAM_WIDTHS = (4, 3, 2, 1)
 
+# Scoring takes about forty times the memory of the text, so it is done in small slices.
+_SCORED_BYTES = 1 << 20
+
 
 def _grams(words: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash the n-grams of words, and tell which word each is from. Spaces mark a word's ends."""
@@ -148,6 +151,10 @@ def learn_languages(
     return LanguageModel(languages.tolist(), features, log_shares)
 
 
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    return per_text(docs, model.predict, "lang_pred string, score double", size=_SCORED_BYTES)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judging each row by its whole text alone.
 
@@ -155,7 +162,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score 0. A tie goes to the first language in the alphabet; so does a text in an unknown script,
     with score 0. Columns of these names are replaced.
     """
-    return with_fields(docs, per_text(docs, model.predict, "lang_pred string, score double"))
+    return with_fields(docs, _prediction(docs, model))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.4) -> DataFrame:
@@ -165,5 +172,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    guess = per_text(docs, model.predict, "lang_pred string, score double")
-    return docs.where(guess["score"] >= least_score)
+    return docs.where(_prediction(docs, model)["score"] >= least_score)

@@ -122,12 +122,16 @@ def _ask_for_small_batches(rows: DataFrame) -> None:
 
 
 def per_text(
-    rows: DataFrame, kernel: Callable[[pa.Array], pa.Array], returns: str, column: str = "text"
+    rows: DataFrame,
+    kernel: Callable[[pa.Array], pa.Array],
+    returns: str,
+    column: str = "text",
+    size: int = SLICE_BYTES,
 ) -> Column:
     """Make a column for the rows from a kernel that gives one value for each text."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in _slices(texts, SLICE_BYTES)])
+        return pa.concat_arrays([kernel(texts[part]) for part in _slices(texts, size)])
 
     _ask_for_small_batches(rows)
     return F.arrow_udf(in_slices, returns)(readable(column))
