@@ -108,6 +108,11 @@ def test_a_salted_join_shares_a_hot_key_among_tasks(spark):
     assert joined.count() == 8_000
 
 
+def test_the_salted_copies_of_stored_medians_are_not_broadcast(spark, awkward_archive):
+    baselines = QUERIES["approx_reading_baseline"](spark, awkward_archive)
+    assert "BroadcastExchange" not in operators_of(baselines)
+
+
 @pytest.mark.parametrize("named_keys", [5, 1])
 @pytest.mark.parametrize("name", PER_KEY_QUERIES)
 def test_results_do_not_depend_on_which_keys_count_as_crowded(

@@ -88,7 +88,7 @@ def reading_baselines(silver: DataFrame, detector: Detector = Detector()) -> Dat
     """Give median and MAD of single readings per region and hour of day over the latest dates.
 
     These groups are too large to sort, so one pass finds the medians and a second the deviations.
-    The medians are stored in between, so Spark knows their size when it plans the join.
+    The medians are stored in between, and reach their readings through a shuffle.
     """
     series = ["region", "hour_of_day_utc"]
     measures = {"volume": F.col("data_volume_mb"), "signal": F.col("signal_strength")}

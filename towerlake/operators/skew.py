@@ -95,10 +95,12 @@ def join_salted(
 
     Use this before aggregating by the same keys. Without the salt, that aggregation would build on
     the join's partitioning, and adaptive execution would leave a hot key in one task.
+
+    The copies are never broadcast: Spark would judge them by the size of a single, compressed one.
     """
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     salted = rows.withColumn("salt", F.pmod(F.hash(*varying), ways))
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
 class KeySet:
