@@ -5,10 +5,11 @@ from math import inf, nan
 import pytest
 
 from tests.builders import DAY, MIDNIGHT, at, bronze, day, epoch, reading
-from tests.support import values
+from tests.support import assert_same_rows, values
 from towerlake.feeds import DATE_MISMATCH_RULE, DUPLICATE_RULE, TOWER_FEED, tower_feed
+from towerlake.operators import validation
 from towerlake.operators.quality import apply_gate, rule_counts
-from towerlake.operators.validation import validate
+from towerlake.operators.validation import rejected, suspects, validate
 from towerlake.settings import Gate, Policy
 
 
@@ -107,3 +108,16 @@ def test_rule_counts_show_clean_rules_and_sole_reasons(spark):
         ("signal_strength_out_of_range", 1, 0),
         ("tower_id_non_positive", 1, 1),
     ]
+
+
+@pytest.mark.parametrize(("words", "most_kept"), [(2**19, 5), (1, 100)])
+def test_the_suspects_are_few_and_hold_every_rejected_row(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(validation, "_BITMAP_WORDS", words)
+    sound = [reading(tower_id=tower) for tower in range(1, 501)]
+    copies = reading(tower_id=1, region=" North "), reading(tower_id=2, signal_strength=0.0)
+    rows = bronze(spark, *sound, *copies, reading(2, tower_id=3), reading(tower_id=None))
+    doubtful = suspects(rows, TOWER_FEED)
+    assert 5 <= doubtful.count() <= most_kept
+    shown = (*rows.columns, "array_join(quality_errors, ',') AS errors")
+    found, expected = (rejected(validate(some, TOWER_FEED)) for some in (doubtful, rows))
+    assert_same_rows(found.selectExpr(*shown), expected.selectExpr(*shown))

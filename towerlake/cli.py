@@ -27,7 +27,7 @@ from towerlake.plans.outbox import notices_since, write_payloads
 from towerlake.plans.publish import adopt_history
 from towerlake.plans.stages import Run
 from towerlake.queries.catalogue import QUERIES
-from towerlake.runtime import SESSION_SETTINGS, ddl
+from towerlake.runtime import SESSION_SETTINGS, TASK_SIZES, ddl
 from towerlake.settings import Settings, SignalRange
 from towerlake.sources.filesystem import FileSystem
 from towerlake.sources.store import Store
@@ -146,7 +146,8 @@ def _compact(store: Store, settings: Settings, arguments: argparse.Namespace) ->
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("towerlake").config(map=SESSION_SETTINGS).getOrCreate()
+    settings = SESSION_SETTINGS | TASK_SIZES
+    return SparkSession.builder.appName("towerlake").config(map=settings).getOrCreate()
 
 
 def _on_store(command: Command, arguments: argparse.Namespace) -> int:

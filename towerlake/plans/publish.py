@@ -18,11 +18,11 @@ from towerlake.operators.dates import is_among
 from towerlake.operators.health import ROW_QUALITY_CHECK
 from towerlake.operators.quality import apply_gate, verdict_counts
 from towerlake.operators.rollups import DAILY, HOURLY, rollup
-from towerlake.operators.validation import rejected, validate
+from towerlake.operators.validation import rejected, suspects, validate
 from towerlake.operators.versions import Census, build_silver
 from towerlake.plans.bronze import index_runs, read_history
 from towerlake.plans.journal import counts_text, log_checks
-from towerlake.runtime import local_frame, together
+from towerlake.runtime import cached, local_frame, together
 from towerlake.settings import Detector, Gate, Policy
 from towerlake.sources.store import Replaced, Store, Table
 
@@ -62,7 +62,8 @@ def publish_quarantine(
     store: Store, rows: DataFrame, feed: Feed = TOWER_FEED, run_ids: Collection[str] | None = None
 ) -> Replaced:
     """Store the invalid rows with their reasons, replacing some runs' quarantine or all of it."""
-    return store.replace(QUARANTINE, for_quarantine(validate(rows, feed)), run_id=run_ids)
+    with cached(suspects(rows, feed)) as doubtful:
+        return store.replace(QUARANTINE, for_quarantine(validate(doubtful, feed)), run_id=run_ids)
 
 
 def gate_checks(summaries: DataFrame, gate: Gate) -> DataFrame:

@@ -39,7 +39,7 @@ from towerlake.plans.outbox import write_payloads
 from towerlake.plans.publish import adopt_history, publish_quarantine, publish_scores
 from towerlake.runtime import local_frame, materialise, together, work_folder
 from towerlake.settings import Policy, Settings
-from towerlake.sources.archive import read_table
+from towerlake.sources.archive import read_table, sized_for
 from towerlake.sources.deliveries import Delivery
 from towerlake.sources.store import Store
 from towerlake.sources.unpack import unpack_deliveries
@@ -216,6 +216,7 @@ def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_last_runs(_daily_gold(store), admissions)
 
 
+@sized_for("bronze_readings", "redelivery_lines")
 def mended_file_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry old run ids with mended files; gives what every layer holds per region and date."""
     mended = read_table(spark, data_dir, "redeliveries")

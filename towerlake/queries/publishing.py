@@ -45,7 +45,7 @@ from towerlake.plans.side_feeds import screen_feed
 from towerlake.plans.stages import Run
 from towerlake.runtime import computed, local_frame, materialise, together
 from towerlake.settings import SignalRange
-from towerlake.sources.archive import ARCHIVED_AS, read_dataset, read_table
+from towerlake.sources.archive import ARCHIVED_AS, read_dataset, read_table, sized_for
 from towerlake.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -106,6 +106,7 @@ def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.roll_back_failed_runs(_store_with_silver(_history(spark, data_dir)))
 
 
+@sized_for("bronze_readings")
 def quarantine_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected row of every run with all its reasons; gives the quarantine."""
     store = Store.scratch(spark)

@@ -58,6 +58,10 @@ class FileSystem:
         status = self._fs.getFileStatus(self._path(path))
         return status.getLen(), _EPOCH + status.getModificationTime() * _MILLISECOND
 
+    def total_size(self, path: str) -> int:
+        """Add up the bytes of a file, or of all files below a folder; 0 if there is neither."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def set_time(self, path: str, modified_at: datetime) -> None:
         self._fs.setTimes(self._path(path), (modified_at - _EPOCH) // _MILLISECOND, -1)
 
