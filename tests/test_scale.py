@@ -101,6 +101,14 @@ def test_a_large_date_is_rebuilt_by_several_tasks_that_hold_one_date_each(spark)
     assert max(sizes) <= max(120_000 / spark.sparkContext.defaultParallelism, 21_000)
 
 
+@pytest.mark.parametrize("date_rows", [3_000_000, 18_000_000])
+def test_the_tasks_of_a_rebuild_do_not_grow_with_its_dates(spark, date_rows):
+    rows = spark.sql("SELECT 'North' AS region, 1L AS tower_id, 0L AS epoch_seconds")
+    census = Census({day(offset): date_rows for offset in range(20)}, is_even=True)
+    tasks = census.by_date(TOWER_FEED.standardise(rows), TOWER_FEED).rdd.getNumPartitions()
+    assert 20 * date_rows / tasks <= 500_000
+
+
 def test_a_salted_join_shares_a_hot_key_among_tasks(spark):
     rows, lookup = spark.range(8_000).selectExpr("0 AS key", "id"), spark.sql("SELECT 0 AS key")
     joined = skew.join_salted(rows.hint("merge"), lookup, ["key"], ["id"])

@@ -16,6 +16,7 @@ PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SIZED_QUERIES = [
     "mended_file_retry",
     "quarantine_publish",
+    "daily_load",
 ]
 
 

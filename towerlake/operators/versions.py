@@ -23,7 +23,7 @@ LOAD_ORDER = ("processed_timestamp_utc", "run_id")
 
 # Fewer rows aren't worth a file of their own; many more would make a task's sort spill.
 _FEWEST_TASK_ROWS = 20_000
-_MOST_TASK_ROWS = 6_000_000
+_MOST_TASK_ROWS = 500_000
 _STRAY_DATE_ROWS = 5_000
 
 # A layout distributes rows by their key and adds ``slot``: one number that follows from the key

@@ -105,6 +105,7 @@ def _with_last_runs(rows: DataFrame, queue: Sequence[Admission]) -> DataFrame:
     return rows.join(last_runs, "event_date", "left").select(*rows.columns, "last_run_id")
 
 
+@sized_for("bronze_readings", "delivery_lines")
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the next daily file end to end; gives all hourly Gold, marking the rebuilt dates."""
     store, queue = _store_and_queue(_next_delivery(spark, data_dir), data_dir)
