@@ -17,6 +17,7 @@ SIZED_QUERIES = [
     "mended_file_retry",
     "quarantine_publish",
     "daily_load",
+    "failed_run_rollback",
 ]
 
 
