@@ -18,6 +18,7 @@ SIZED_QUERIES = [
     "quarantine_publish",
     "daily_load",
     "failed_run_rollback",
+    "load_restart",
 ]
 
 
