@@ -19,6 +19,7 @@ SIZED_QUERIES = [
     "daily_load",
     "failed_run_rollback",
     "load_restart",
+    "silver_merge_changes",
 ]
 
 
