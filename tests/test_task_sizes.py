@@ -20,6 +20,7 @@ SIZED_QUERIES = [
     "failed_run_rollback",
     "load_restart",
     "silver_merge_changes",
+    "silver_publish",
 ]
 
 
