@@ -21,6 +21,7 @@ SIZED_QUERIES = [
     "load_restart",
     "silver_merge_changes",
     "silver_publish",
+    "silver_rebuild",
 ]
 
 
