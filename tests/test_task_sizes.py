@@ -22,6 +22,7 @@ SIZED_QUERIES = [
     "silver_merge_changes",
     "silver_publish",
     "silver_rebuild",
+    "stale_anomaly_scores",
 ]
 
 
