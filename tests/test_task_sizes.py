@@ -23,6 +23,7 @@ SIZED_QUERIES = [
     "silver_publish",
     "silver_rebuild",
     "stale_anomaly_scores",
+    "concurrent_publish",
 ]
 
 
