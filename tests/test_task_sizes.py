@@ -24,6 +24,7 @@ SIZED_QUERIES = [
     "silver_rebuild",
     "stale_anomaly_scores",
     "concurrent_publish",
+    "delivery_backfill",
 ]
 
 
