@@ -25,6 +25,7 @@ SIZED_QUERIES = [
     "stale_anomaly_scores",
     "concurrent_publish",
     "delivery_backfill",
+    "quarantine_replay",
 ]
 
 
