@@ -139,6 +139,19 @@ def test_every_reading_is_totalled_once_or_set_aside(store):
     assert reasons == sorted((once | {"duplicate": 2}).items())
 
 
+def test_the_state_of_an_open_hour_does_not_grow_with_its_readings(store):
+    started = []
+
+    def job(rows, store):
+        started.append(provisional.emit_provisional_hours(rows, store))
+        return started[-1]
+
+    sender(store, "bronze_readings", job)(*(reading(tower_id=n) for n in range(1, 2_001)))
+    states = [state for batch in started[0].recentProgress for state in batch.stateOperators]
+    assert 0 < max(state.numRowsTotal for state in states) < 200
+    assert store.read(provisional.WAITING, batch_id=[0]).count() == 2_000
+
+
 def test_provisional_hours_account_for_every_row_of_an_archive(spark, store):
     rows = read_table(spark, archive("sf0.001"), "bronze_readings")
     job = provisional.emit_provisional_hours

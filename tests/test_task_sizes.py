@@ -26,6 +26,7 @@ SIZED_QUERIES = [
     "concurrent_publish",
     "delivery_backfill",
     "quarantine_replay",
+    "stream_provisional_hours",
 ]
 
 
