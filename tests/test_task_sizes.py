@@ -27,6 +27,7 @@ SIZED_QUERIES = [
     "delivery_backfill",
     "quarantine_replay",
     "stream_provisional_hours",
+    "staged_load",
 ]
 
 
