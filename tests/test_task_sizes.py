@@ -28,6 +28,11 @@ SIZED_QUERIES = [
     "quarantine_replay",
     "stream_provisional_hours",
     "staged_load",
+    "gold_daily_publish",
+    "gold_rebuild",
+    "gold_as_of",
+    "gold_daily_local_time",
+    "bronze_to_anomalies",
 ]
 
 
