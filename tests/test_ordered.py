@@ -103,6 +103,16 @@ def test_least_within_equals_the_minimum_over_all_moments_of_a_span(spark):
     ]
 
 
+def test_least_within_does_not_broadcast_the_cells_of_stored_spans(spark, tmp_path):
+    rows = spark.createDataFrame([(1, at(), at(1))], "key int, a timestamp_ntz, b timestamp_ntz")
+    rows.write.parquet(str(tmp_path / "spans"))
+    spans = spark.read.parquet(str(tmp_path / "spans"))
+    moments = spans.selectExpr("key", "a AS time", "7 AS value")
+    found = least_within(moments, spans, ["key"], "time", "a", "b", F.col("value"))
+    assert [row.least for row in found.collect()] == [7]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_follow_chains_that_no_single_batch_sees(spark):
     chain = Random(0).sample(range(60), 60)
     star = [(100, leaf) for leaf in range(101, 130)]

@@ -34,6 +34,7 @@ SIZED_QUERIES = [
     "gold_daily_local_time",
     "bronze_to_anomalies",
     "gold_hourly_publish",
+    "notice_outbox",
 ]
 
 

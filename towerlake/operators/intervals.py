@@ -92,5 +92,6 @@ def least_within(
         .groupBy(*keys, "level", F.expr("shiftright(microsecond, level) AS cell"))
         .agg(F.min(value).alias("least"))
     )
-    found = lookups.join(minima, [*keys, "level", "cell"])
+    # Spark doesn't count the dozens of cells per row, and would broadcast far too much.
+    found = lookups.hint("merge").join(minima, [*keys, "level", "cell"])
     return found.groupBy(*spans.columns).agg(F.min("least").alias("least"))

@@ -10,7 +10,7 @@ from towerlake.operators import health, incidents, manifest
 from towerlake.operators.notices import notices
 from towerlake.plans.outbox import hand_to_relay
 from towerlake.runtime import materialise
-from towerlake.sources.archive import read_table
+from towerlake.sources.archive import read_table, sized_for
 
 # The first and the last processing date that every feed should have loaded.
 LOGGED_PERIOD = date(2024, 10, 7), date(2024, 11, 3)
@@ -76,6 +76,7 @@ def incident_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sized_for("run_log", "manifest_events", "quality_log")
 def notice_outbox(
     spark: SparkSession, data_dir: str, outbox: str | None = None, runbook_url: str | None = None
 ) -> DataFrame:
