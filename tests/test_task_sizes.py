@@ -35,6 +35,9 @@ SIZED_QUERIES = [
     "bronze_to_anomalies",
     "gold_hourly_publish",
     "notice_outbox",
+    "rule_counts",
+    "worst_towers",
+    "in_run_duplicates",
 ]
 
 
