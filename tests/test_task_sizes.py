@@ -38,6 +38,7 @@ SIZED_QUERIES = [
     "rule_counts",
     "worst_towers",
     "in_run_duplicates",
+    "run_quality_gate",
 ]
 
 
