@@ -39,6 +39,8 @@ SIZED_QUERIES = [
     "worst_towers",
     "in_run_duplicates",
     "run_quality_gate",
+    "delivery_outcomes",
+    "bronze_ingest",
 ]
 
 

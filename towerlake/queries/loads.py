@@ -175,6 +175,7 @@ def landing_stage(
     return checked
 
 
+@sized_for("delivery_lines")
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all conforming deliveries into Bronze, malformed lines included; gives the rows."""
     store = Store.scratch(spark)
@@ -184,6 +185,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(BRONZE).select(*PARSED_LINE, *lineage)
 
 
+@sized_for("delivery_lines")
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all deliveries through the gate into an empty Silver; gives each one's outcome."""
     deliveries = _unpack(_deliveries(spark, data_dir), data_dir)
