@@ -69,6 +69,14 @@ def test_a_batch_of_one_row_shuffles_only_its_own_key_or_hour(store, tmp_path, j
     assert store.read(table).count() == size + (table is SILVER)
 
 
+def test_new_readings_reach_silver_through_one_shuffle(store, tmp_path):
+    send = sender(store, "bronze_readings", readings.maintain_silver)
+    with measured(store.spark, tmp_path) as work:
+        send(*(reading(1, epoch_seconds=epoch() + second) for second in range(2_000)))
+    assert store.read(SILVER).count() == 2_000
+    assert work["shuffled"] / 2 < 1.1 * 2_000
+
+
 def test_hourly_gold_takes_back_what_corrections_replace(store):
     send = sender(store, "bronze_readings", readings.maintain_hourly_gold)
     send(reading(1), reading(1, epoch_seconds=epoch(at(1))))

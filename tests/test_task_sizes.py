@@ -41,6 +41,8 @@ SIZED_QUERIES = [
     "run_quality_gate",
     "delivery_outcomes",
     "bronze_ingest",
+    "stream_silver_upsert",
+    "stream_gold_hourly",
 ]
 
 

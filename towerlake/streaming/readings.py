@@ -18,7 +18,7 @@ from towerlake.layers import GOLD_HOURLY, SILVER
 from towerlake.operators.rollups import HOURLY, rollup
 from towerlake.operators.skew import KeySet
 from towerlake.operators.validation import accepted, validate
-from towerlake.operators.versions import build_silver
+from towerlake.operators.versions import Census, build_silver, date_statistics
 from towerlake.plans.publish import for_quarantine, with_update_time
 from towerlake.runtime import together
 from towerlake.sources.store import Store, Table
@@ -58,10 +58,11 @@ def _merge(
     Invalid and outdated versions are remembered too. They keep an older row from reviving a
     withdrawn key, and let a second copy in a later batch be recognised as a duplicate. The other
     rows of a touched date are copied without a shuffle; a date that the table lacks is built whole.
+    ``derive`` has to leave its rows grouped by date, as they are written without another shuffle.
     """
     store, unit_hash = batch.store, F.xxhash64(*unit)
     seen = by_batch(f"{table.name}-versions", _DATED_BRONZE, "event_date")
-    batch.write(seen, feed.standardise(batch.rows).where("event_date IS NOT NULL"))
+    batch.write(seen, feed.standardise(batch.rows).where("event_date IS NOT NULL"), rebalance=False)
     dates = store.partitions(seen, "event_date", batch_id=[batch.id])
     known = store.partitions(table, "event_date", event_date=dates)
     arrived = store.read(seen, event_date=known, batch_id=[batch.id])
@@ -69,7 +70,7 @@ def _merge(
     history = touched.having(store.read(seen, event_date=known), unit_hash)
     derived = with_update_time(derive(history.union(store.read(seen, event_date=dates - known))))
     unchanged = touched.lacking(store.read(table, event_date=known), unit_hash)
-    current = unchanged.union(derived.select(*table.columns).hint("rebalance", "event_date"))
+    current = unchanged.union(derived.select(*table.columns))
     store.replace(table, current, rebalance=False, event_date=dates)
 
 
@@ -78,8 +79,12 @@ def maintain_silver(
 ) -> StreamingQuery:
     """Insert, update and delete in Silver after each batch, whatever order the rows come in."""
 
+    def resolve(history: DataFrame) -> DataFrame:
+        census = Census.of(date_statistics(history, feed).collect())
+        return build_silver(history, feed, census.by_date, census.is_even)
+
     def upsert(batch: Batch) -> None:
-        _merge(batch, SILVER, feed.key, lambda history: build_silver(history, feed), feed)
+        _merge(batch, SILVER, feed.key, resolve, feed)
 
     return start(bronze, store, "silver", upsert, interval)
 
@@ -89,7 +94,10 @@ def maintain_hourly_gold(
 ) -> StreamingQuery:
     """Keep hourly Gold current. An hour is totalled anew, as a distinct count can't be undone."""
 
+    def total(history: DataFrame) -> DataFrame:
+        return rollup(build_silver(history, feed), HOURLY).hint("rebalance", "event_date")
+
     def refresh(batch: Batch) -> None:
-        _merge(batch, GOLD_HOURLY, HOURLY, lambda h: rollup(build_silver(h, feed), HOURLY), feed)
+        _merge(batch, GOLD_HOURLY, HOURLY, total, feed)
 
     return start(bronze, store, "gold-hourly", refresh, interval)
